@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.scaling.checkpoints import materialize
+from basketry.scaling.concurrency import together
 from basketry.sources.edge_csv import parse_edge_lines
 from basketry.sources.itemset_files import parse_itemset_lines
 from basketry.sources.json_lines import parse_business_lines, parse_review_lines
@@ -39,6 +40,10 @@ def _route(parsed: DataFrame, good: str, quarantined: Sequence[str], path: str)
     """Parse once, keeping the raw text only of the lines that are quarantined."""
     set_aside = F.col("status").isin(*quarantined)
     parsed = materialize(parsed.withColumn("line", F.when(set_aside, F.col("line"))))
-    parsed.where(F.col("status") == good).drop("line", "status").write.parquet(f"{path}/table")
-    parsed.where(set_aside).write.parquet(f"{path}/quarantine")
+    typed = parsed.where(F.col("status") == good).drop("line", "status")
+    together(
+        parsed.sparkSession,
+        lambda: typed.write.parquet(f"{path}/table"),
+        lambda: parsed.where(set_aside).write.parquet(f"{path}/quarantine"),
+    )
     return parsed.drop("line")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from basketry.functions.thresholds import check_support
 from basketry.operators.apriori import apriori_levels
 from basketry.sources.lines import rows_fingerprint
-from basketry.sources.stored import CommitLog
+from basketry.sources.stored import Commit, CommitLog
 
 _LEVEL_SCHEMA = "itemset array<string>, k bigint, support bigint"
 
@@ -28,15 +28,15 @@ def mine_by_level(
     spark = members.sparkSession
     log = CommitLog(spark, path)
     inputs = {"baskets": rows_fingerprint(members.select("basket_id", "item")), "support": min_support}
-    finished = list(log.history())[::-1]
+    finished = log.history()
     if finished and finished[0]["inputs"] != inputs:
         raise InputChanged(f"{path} was mined from {finished[0]['inputs']}, not from {inputs}")
 
-    def read(commits: list[dict]) -> DataFrame:
+    def read(commits: list[Commit]) -> DataFrame:
         return spark.read.schema(_LEVEL_SCHEMA).parquet(*map(log.location, commits))
 
     previous = read(finished[-1:]) if finished else None
-    levels = apriori_levels(members, min_support, len(finished) + 1, previous)
+    levels = apriori_levels(members, min_support, previous=previous)
     while not finished or (finished[-1]["n_itemsets"] and len(finished) != stop_after):
         level, size = next(levels), len(finished) + 1
         notes = {"inputs": inputs, "size": size, "n_itemsets": level.n_rows}

@@ -15,9 +15,9 @@ from basketry.operators.preparation import (
     project_edges,
     with_both_ids,
 )
-from basketry.scaling.checkpoints import materialize
+from basketry.scaling.checkpoints import materialize, measure
 from basketry.sources import files
-from basketry.sources.edge_csv import EDGE_SCHEMA, read_edges_csv
+from basketry.sources.edge_csv import EDGE_SCHEMA, EdgeReader, read_edges_csv
 from basketry.sources.json_lines import parse_review_lines
 from basketry.sources.stored import KeyedTable, PartitionedTable
 
@@ -29,7 +29,7 @@ class EdgeCounts(KeyedTable):
         super().__init__(spark, path, f"{EDGE_SCHEMA}, n_rows bigint, n_files bigint", EDGE_COLUMNS)
 
     def load(
-        self, inbox: str, names: Sequence[str] | None = None, header: str | None = None
+        self, inbox: str, names: Sequence[str] | None = None, read: EdgeReader = read_edges_csv
     ) -> list[str]:
         """Add the CSV files ``names`` in ``inbox``, by default all; return those that were new.
 
@@ -44,14 +44,11 @@ class EdgeCounts(KeyedTable):
 
         path = F.regexp_replace("file_path", "^[^/]*(//[^/]*)?", "")
         file = F.substring_index(path, "/", files.path_depth(self.spark, inbox) + 2)
-        delivery = materialize(
-            read_edges_csv(self.spark, [f"{inbox}/{name}" for name in new], header)
-            .groupBy(*self.key)
-            .agg(F.count("*").alias("n_rows"), F.count_distinct(file).alias("n_files"))
+        edges = read(self.spark, [f"{inbox}/{name}" for name in new])
+        counts = edges.groupBy(*self.key).agg(
+            F.count("*").alias("n_rows"), F.count_distinct(file).alias("n_files")
         )
-        known = self.read().join(delivery, self.key, "left_semi")
-        totals = (F.sum(name).alias(name) for name in ("n_rows", "n_files"))
-        self.upsert(delivery.unionByName(known).groupBy(*self.key).agg(*totals), files=new)
+        self.increment(counts, files=new)
         return new
 
 
@@ -80,11 +77,11 @@ class ReviewStore(KeyedTable):
 
         values = F.struct(*self._VALUES)
         action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
+        last = F.max_by(values, "line_id").alias("delivered")
+        delivered = measure(parsed.where(~rejected).groupBy("review_id").agg(last))
+        stored = self.read(delivered).select("review_id", values.alias("stored"))
         changes = materialize(
-            parsed.where(~rejected)
-            .groupBy("review_id")
-            .agg(F.max_by(values, "line_id").alias("delivered"))
-            .join(self.read().select("review_id", values.alias("stored")), "review_id", "left")
+            delivered.rows.join(stored, "review_id", "left")
             .where(~F.col("delivered").eqNullSafe(F.col("stored")))
             .select("review_id", "delivered.*", action.alias("action"))
         )
@@ -143,9 +140,12 @@ class EdgesByState(PartitionedTable):
     ) -> None:
         """Prepare every state, or only ``states`` and leave the others as they are."""
         listed = directory.where(F.col("state") != "").select("business_id", "state")
-        if states is not None:
-            listed = listed.where(F.col("state").isin(list(states)))
-        self.replace(join_reviews(listed, with_both_ids(project_edges(reviews))), states)
+        edges = with_both_ids(project_edges(reviews))
+        if states is None:
+            self.replace(join_reviews(listed, edges))
+        else:
+            chosen = listed.where(F.col("state").isin(list(states)))
+            self.replace_partitions(join_reviews(chosen, edges), states)
 
 
 class ItemsetTable(KeyedTable):

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.functions.thresholds import check_support
 from basketry.operators.baskets import basket_members, basket_rows
 from basketry.operators.fpgrowth import independent_itemsets
 from basketry.operators.itemsets import compare_miners
-from basketry.operators.son import confirmed, son
+from basketry.operators.son import chunked_members, confirmed, son
+from basketry.scaling.concurrency import together
 from basketry.sources import files
-from basketry.sources.edge_csv import read_edges_csv
+from basketry.sources.edge_csv import EdgeReader, read_edges_csv
 from basketry.sources.itemset_files import read_itemsets, write_itemsets
 from basketry.sources.reports import write_comparison, write_itemset_report
 
-EdgeReader = Callable[[SparkSession, str], DataFrame]
-
 # What a basket is in each case: 1 is a user's businesses, 2 is a business's users.
 CASES = {1: "user", 2: "business"}
 
@@ -36,8 +33,10 @@ def report_itemsets(
     if case not in CASES:
         raise ValueError(f"case must be 1 (user baskets) or 2 (business baskets), not {case!r}")
     check_support(support)
-    members = basket_members(basket_rows(read(spark, input_path), CASES[case]))
-    return _mine_and_report(members, support, n_chunks, output_path)
+    members = chunked_members(read(spark, input_path), CASES[case], 0, support, n_chunks)
+    candidates = son(members, support)
+    write_itemset_report(candidates, confirmed(candidates), output_path)
+    return confirmed(candidates)
 
 
 def report_active_itemsets(
@@ -56,11 +55,16 @@ def report_active_itemsets(
     ``saved_path``, by default a sibling of the report, gets the folders ``parquet`` and ``text``.
     """
     check_support(support)
-    members = basket_members(basket_rows(read(spark, input_path), "user"), more_than)
-    frequent = _mine_and_report(members, support, n_chunks, output_path)
+    members = chunked_members(read(spark, input_path), "user", more_than, support, n_chunks)
+    candidates = son(members, support)
+    frequent = confirmed(candidates)
     saved_path = saved_path or f"{output_path.rstrip('/')}-saved"
-    write_itemsets(frequent, f"{saved_path}/parquet", "parquet")
-    write_itemsets(frequent, f"{saved_path}/text", "text")
+    together(
+        spark,
+        lambda: write_itemset_report(candidates, frequent, output_path),
+        lambda: write_itemsets(frequent, f"{saved_path}/parquet", "parquet"),
+        lambda: write_itemsets(frequent, f"{saved_path}/text", "text"),
+    )
     return frequent
 
 
@@ -74,23 +78,20 @@ def compare_with_saved(
     *,
     read: EdgeReader = read_edges_csv,
 ) -> DataFrame:
-    """Mine the active users with a second miner; write and return the three ``label,count`` rows.
+    """Run :func:`cross_check` on the baskets of the users with over ``more_than`` rows."""
+    check_support(support)
+    members = basket_members(basket_rows(read(spark, input_path), "user"), more_than)
+    return cross_check(independent_itemsets(members, support), saved_path, output_path)
+
+
+def cross_check(mined: DataFrame, saved_path: str, output_path: str) -> DataFrame:
+    """Compare saved itemsets with a second miner's; write and return three ``label,count`` rows.
 
     ``saved_path`` is what :func:`report_active_itemsets` saved, or any itemsets in the text layout.
     """
-    check_support(support)
+    spark = mined.sparkSession
     if "parquet" in files.list_names(spark, saved_path):
         saved = read_itemsets(spark, f"{saved_path}/parquet", "parquet")
     else:
         saved = read_itemsets(spark, saved_path, "text")
-    members = basket_members(basket_rows(read(spark, input_path), "user"), more_than)
-    return write_comparison(compare_miners(saved, independent_itemsets(members, support)), output_path)
-
-
-def _mine_and_report(
-    members: DataFrame, support: int, n_chunks: int | None, output_path: str
-) -> DataFrame:
-    candidates = son(members, support, n_chunks)
-    frequent = confirmed(candidates)
-    write_itemset_report(candidates, frequent, output_path)
-    return frequent
+    return write_comparison(compare_miners(saved, mined), output_path)

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from basketry.operators.preparation import filter_businesses, join_reviews, project_edges
 from basketry.scaling.checkpoints import materialize_with_totals
+from basketry.scaling.concurrency import together
 from basketry.sources.edge_csv import write_edges_csv
 from basketry.sources.json_lines import BUSINESS_SCHEMA, REVIEW_IDS_SCHEMA, read_json_lines
 
@@ -35,8 +36,11 @@ def prepare_edges(
     Malformed lines go to ``quarantine_path``, by default a sibling of the output. With ``strict``
     they fail the job instead, before anything is written. Blank lines are skipped.
     """
-    businesses = _read_checked(spark, business_path, BUSINESS_SCHEMA, strict)
-    reviews = _read_checked(spark, review_path, REVIEW_IDS_SCHEMA, strict)
+    businesses, reviews = together(
+        spark,
+        lambda: _read_checked(spark, business_path, BUSINESS_SCHEMA, strict),
+        lambda: _read_checked(spark, review_path, REVIEW_IDS_SCHEMA, strict),
+    )
     if not strict:
         lines = businesses.select("file_path", "line").unionByName(reviews.select("file_path", "line"))
         malformed = lines.where(F.col("line").isNotNull())

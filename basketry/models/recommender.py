@@ -27,7 +27,7 @@ class Recommender:
 
     @classmethod
     def train(
-        cls, members: DataFrame, n_neighbours: int = 20, min_support: int = 2, shrinkage: int = 5
+        cls, members: DataFrame, n_neighbours: int = 10, min_support: int = 3, shrinkage: int = 5
     ) -> Recommender:
         """Learn from ``(basket_id, item)``.
 

@@ -4,7 +4,8 @@ They pass three shapes of table between them:
 
 * **edges** ``(user_id, business_id)``: one row per interaction, repeats included.
 * **members** ``(basket_id, item)``: baskets in long form, one row per distinct item of a basket.
-  A basket of any size fits this form, which an array does not guarantee.
+  A basket of any size fits this form, which an array does not guarantee. The miners and the
+  containment join also take baskets that arrive as lists, ``(basket_id, members)``, untidied.
 * **itemsets** ``(itemset, k, support)``: a sorted array of ids, its size, and the number of
   baskets that hold all of it.
 

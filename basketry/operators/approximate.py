@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import support_for_share
-from basketry.operators.baskets import members_of_lists
 from basketry.operators.containment import count_matches, encode_for
 from basketry.operators.encoding import least_support
 from basketry.operators.growth import frequent_itemsets
@@ -33,7 +32,7 @@ def sampled_itemsets(
         picked = records.where(_uniform("basket_id") < enough / n_baskets)
         sample, totals = materialize_with_totals(picked, n_sampled=F.count("*"))
         n_sampled = totals["n_sampled"]
-    found = frequent_itemsets(members_of_lists(sample), support_for_share(n_sampled, min_share))
+    found = frequent_itemsets(sample, support_for_share(n_sampled, min_share))
     estimate = F.round(F.col("support") * (n_baskets / max(n_sampled, 1))).cast("long")
     return found.select("itemset", "k", estimate.alias("est_support"))
 

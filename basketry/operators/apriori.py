@@ -6,48 +6,76 @@ complete result that can be published, and mining can continue from it later.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import count, islice
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.itemsets import itemset_size
-from basketry.operators.containment import count_matches
+from basketry.functions.itemsets import contains_all, items_after, itemset_size
 from basketry.operators.counting import filter_support
-from basketry.operators.growth import encode_frequent, frequent_code_pairs
-from basketry.operators.itemsets import one_larger
-from basketry.scaling.checkpoints import Measured, measure
+from basketry.operators.growth import all_tails, encode_frequent
+from basketry.scaling.checkpoints import Measured, materialize, measure
+from basketry.scaling.joins import lookup
 
 
-def apriori(members: DataFrame, min_support: int, max_size: int | None = None) -> DataFrame:
-    """``(itemset, k, support)`` for every set held by at least ``min_support`` baskets."""
+def apriori(
+    members: DataFrame,
+    min_support: int | Column,
+    *,
+    per: Sequence[str] = (),
+    max_size: int | None = None,
+) -> DataFrame:
+    """The same result, from the same arguments, as :func:`basketry.frequent_itemsets`."""
     if max_size is not None and max_size < 1:
         raise ValueError(f"max_size must be at least 1, not {max_size}")
-    levels = islice(apriori_levels(members, min_support), max_size)
+    levels = islice(apriori_levels(members, min_support, per=per), max_size)
     return reduce(DataFrame.unionByName, (level.rows for level in levels))
 
 
 def apriori_levels(
-    members: DataFrame, min_support: int, first_size: int = 1, previous: DataFrame | None = None
+    members: DataFrame,
+    min_support: int | Column,
+    *,
+    per: Sequence[str] = (),
+    previous: DataFrame | None = None,
 ) -> Iterator[Measured]:
     """Yield the frequent itemsets of each size, up to and including the first empty size.
 
-    To start at a ``first_size`` above 2, pass the itemsets of the size before it as ``previous``.
+    To continue an earlier run, pass the itemsets of its last size as ``previous``.
     """
-    baskets = encode_frequent(members, min_support)
-    level = measure(baskets.encode_itemsets(previous)) if first_size > 2 else None
-    for size in count(first_size):
-        if size == 1:
-            counted = baskets.dictionary.rows.select(F.array("code").alias("codes"), "support")
-        elif size == 2:
-            # Pairs are read off the baskets: far fewer occur than frequent items could form.
-            pairs = frequent_code_pairs(baskets)
-            counted = pairs.select(F.array("head", "partner").alias("codes"), "support")
-        else:
-            counted = count_matches(baskets, one_larger(level, "codes"))
-        level = measure(baskets.decode_itemsets(filter_support(counted, min_support)))
-        yield level.select("itemset", itemset_size("itemset").alias("k"), "support")
-        if level.n_rows == 0:
-            return
+    published = [*per, "itemset", itemset_size("itemset").alias("k"), "support"]
+    baskets = encode_frequent(members, min_support, per)
+    if previous is None:
+        level = baskets.single_items()
+        yield level.select(*published)
+    else:
+        level = measure(baskets.encode_itemsets(previous))
+
+    # Every size reads the tails again, so equal ones are merged once.
+    tails, _ = all_tails(baskets)
+    tails = materialize(
+        tails.groupBy("head", "tail", "min_support").agg(F.sum("weight").alias("weight"))
+    )
+    while level.n_rows:
+        level = measure(baskets.decode_itemsets(_next_size(tails, level)))
+        yield level.select(*published)
+
+
+def _next_size(tails: DataFrame, level: Measured) -> DataFrame:
+    """``(codes, support)`` for the frequent sets that add one later item to a set of ``level``.
+
+    Candidates are read off the baskets, because far fewer occur than the sets could form.
+    """
+    codes = F.col("codes")
+    by_head = level.select(codes, codes[0].alias("head"), items_after(codes, 0).alias("rest"))
+    counted = (
+        lookup(tails, by_head, "head")
+        .where((F.size("tail") > F.size("rest")) & contains_all("tail", "rest"))
+        .withColumn("added", F.explode("tail"))
+        .where(F.col("added") > F.element_at(codes, -1))
+        .groupBy(F.concat(codes, F.array("added")).alias("codes"), "min_support")
+        .agg(F.sum("weight").alias("support"))
+    )
+    return filter_support(counted, F.col("min_support")).drop("min_support")

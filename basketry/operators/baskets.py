@@ -34,14 +34,20 @@ def basket_members(rows: DataFrame, more_than: int = 0, per: Sequence[str] = ())
     if more_than > 0:
         counted = materialize(counted)
         sizes = counted.groupBy(*keys).agg(F.sum("times").alias("n_rows"))
-        counted = lookup(counted, filter_baskets(sizes, more_than).select(*keys), keys, "left_semi")
+        counted = lookup(counted, filter_baskets(sizes, more_than), keys, "left_semi", "n_rows")
     return materialize(counted.drop("times"))
 
 
-def members_of_lists(baskets: DataFrame, items: str = "members") -> DataFrame:
-    """Baskets that arrive as arrays, in long form. Null and repeated elements are dropped."""
-    others = [name for name in baskets.columns if name != items]
-    return baskets.select(*others, F.explode(distinct_items(items)).alias("item"))
+def item_column(members: DataFrame) -> str:
+    """``item`` for baskets in long form, ``members`` for baskets that arrive as lists."""
+    return "item" if "item" in members.columns else "members"
+
+
+def long_form(members: DataFrame) -> DataFrame:
+    """Baskets of either form with one ``item`` per row. A list's nulls and repeats are dropped."""
+    if item_column(members) == "item":
+        return members
+    return members.withColumn("item", F.explode(distinct_items("members"))).drop("members")
 
 
 def filter_baskets(baskets: DataFrame, more_than: int) -> DataFrame:
@@ -101,7 +107,7 @@ def baskets_by_business(edges: DataFrame) -> DataFrame:
         F.sum("times").alias("n_rows"),
     )
     position = (F.col("position") - F.col("rows_before")).alias("position")
-    return lookup(placed, totals, "basket_id").select(
+    return lookup(placed, totals, "basket_id", n_facts="n_items").select(
         "basket_id", "item", "times", position, "n_items", "n_rows"
     )
 

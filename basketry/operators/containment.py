@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.itemsets import contains_all, items_after
+from basketry.operators.baskets import item_column
 from basketry.operators.counting import item_supports
 from basketry.operators.encoding import EncodedBaskets, encode_baskets
 from basketry.scaling.checkpoints import Measured, measure
@@ -21,7 +22,8 @@ from basketry.scaling.joins import lookup
 def containment_join(members: DataFrame, itemsets: DataFrame) -> DataFrame:
     """One row per basket and row of ``itemsets`` whose non-empty ``itemset`` the basket holds.
 
-    The result has the columns of both sides except ``item``. Rows of ``itemsets`` must be distinct.
+    The result has the columns of both sides except ``item``. If members have a ``value``, such as
+    a time, a match has its items' ``values``. Rows of ``itemsets`` must be distinct.
     """
     baskets = encode_for(members, itemsets)
     return matches(baskets, measure(baskets.encode_itemsets(itemsets)), itemsets.columns)
@@ -34,7 +36,7 @@ def candidate_support(
 
     With ``per``, baskets are counted separately for each group of these columns of ``members``.
     """
-    baskets = encode_for(members.select(*per, "basket_id", "item"), candidates)
+    baskets = encode_for(members.select(*per, "basket_id", item_column(members)), candidates)
     return count_matches(baskets, baskets.encode_itemsets(candidates), per).drop("codes")
 
 
@@ -49,31 +51,45 @@ def matches(
 ) -> DataFrame:
     """The baskets' keys and the ``carry`` columns of each row of ``wanted`` that a basket holds.
 
-    ``wanted`` has sorted ``codes``. The condition ``only`` limits which baskets are tested; it may
-    use their keys and ``head``, the code of the itemset's rarest item.
+    ``wanted`` has sorted ``codes``. If the baskets have values, so has each match, in the order of
+    those codes. The condition ``only`` limits which baskets are tested; it may use their keys and
+    ``head``, the code of the itemset's rarest item.
     """
     only = F.lit(True) if only is None else only
-    head = F.col("codes")[0].alias("head")
-    by_head = wanted.select(*carry, head, items_after("codes", 0).alias("_rest"))
-    found = (
-        lookup(baskets.tails().where(only), by_head, "head")
-        .where(contains_all("tail", "_rest"))
-        .select(*baskets.keys, *carry)
+    by_head = wanted.select(
+        *carry,
+        F.col("codes").alias("_all"),
+        F.col("codes")[0].alias("head"),
+        items_after("codes", 0).alias("_rest"),
     )
+    columns = [*baskets.keys, *carry]
+    found = lookup(baskets.tails().where(only), by_head, "head").where(contains_all("tail", "_rest"))
+    if baskets.has_values:
+        # The head is not in its tail, so its position is 0, which is where its value is.
+        values = F.transform("_all", lambda code: F.col("values")[F.array_position("tail", code)])
+        found = found.select(*columns, values.alias("values"))
+    else:
+        found = found.select(*columns)
     if baskets.wide is None:
         return found
+    return found.unionByName(_wide_matches(baskets, by_head, columns, only).select(*found.columns))
 
-    held = baskets.wide.select(*baskets.keys, "code")
-    heads = held.withColumnRenamed("code", "head").where(only)
-    tested = lookup(heads, wanted.select(*carry, head, F.col("codes").alias("_all")), "head")
-    required = tested.select(*baskets.keys, *carry, "_all", F.explode("_all").alias("code"))
-    complete = (
-        lookup(required, held, held.columns, "left_semi")
-        .groupBy(*baskets.keys, *carry, "_all")
-        .agg(F.count("*").alias("_n_held"))
+
+def _wide_matches(
+    baskets: EncodedBaskets, by_head: Measured, columns: Sequence[str], only: Column
+) -> DataFrame:
+    """Matches in baskets that have no array: look up each item, and count those found."""
+    heads = baskets.wide.select(*baskets.keys, F.col("code").alias("head")).where(only)
+    required = lookup(heads, by_head, "head").select(*columns, "_all", F.explode("_all").alias("code"))
+    totals = [F.count("*").alias("_n_held")]
+    if baskets.has_values:
+        totals.append(F.sort_array(F.collect_list(F.struct("code", "value")))["value"].alias("values"))
+    return (
+        lookup(required, baskets.wide, [*baskets.keys, "code"])
+        .groupBy(*columns, "_all")
+        .agg(*totals)
         .where(F.col("_n_held") == F.size("_all"))
     )
-    return found.unionByName(complete.select(*found.columns))
 
 
 def count_matches(

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.baskets import ORIENTATIONS, prune_baskets
-from basketry.operators.growth import frequent_itemsets
+from basketry.functions.itemsets import item_combinations
+from basketry.operators.baskets import ORIENTATIONS, long_form, prune_baskets
+from basketry.operators.growth import encode_frequent, mine_encoded
 from basketry.operators.preparation import EDGE_COLUMNS, with_both_ids
 from basketry.operators.wide import co_occurrences
 from basketry.scaling.checkpoints import materialize, materialize_with_totals
 
+# Up to this many possible subsets, every task counts them all and only the counts are shuffled.
+_FEW_SUBSETS = 100_000
+
 
 def filter_support(counts: DataFrame, min_support: int | Column) -> DataFrame:
     """Keep the rows whose ``support`` is at least ``min_support``."""
@@ -19,7 +25,7 @@ def filter_support(counts: DataFrame, min_support: int | Column) -> DataFrame:
 
 def item_supports(members: DataFrame) -> DataFrame:
     """``(item, support)``."""
-    return members.groupBy("item").agg(F.count("*").alias("support"))
+    return long_form(members).groupBy("item").agg(F.count("*").alias("support"))
 
 
 def item_counts(edges: DataFrame) -> DataFrame:
@@ -60,5 +66,11 @@ def pair_counts(rows: DataFrame, min_item_support: int) -> DataFrame:
 
 
 def itemset_counts(members: DataFrame, k: int) -> DataFrame:
-    """``(itemset, k, support)`` for every set of exactly ``k`` items that some basket holds."""
-    return frequent_itemsets(members, 1, max_size=k).where(F.col("k") == k)
+    """``(itemset, support)`` for every set of exactly ``k`` items that some basket holds."""
+    baskets = encode_frequent(members, 1)
+    if baskets.wide is None and math.comb(baskets.dictionary.n_rows, k) <= _FEW_SUBSETS:
+        subsets = baskets.packed.select(F.explode(item_combinations("codes", k)).alias("codes"))
+        found = baskets.decode_itemsets(subsets.groupBy("codes").agg(F.count("*").alias("support")))
+    else:
+        found = mine_encoded(baskets, max_size=k).where(F.col("k") == k)
+    return found.select("itemset", "support")

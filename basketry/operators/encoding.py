@@ -10,17 +10,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry import settings
-from basketry.functions.itemsets import items_after
+from basketry.functions.evaluation import evaluated_once
+from basketry.functions.itemsets import canonical_itemset, items_after
 from basketry.functions.thresholds import CLASSES_PER_DOUBLING, magnitude
+from basketry.operators.baskets import item_column, long_form
 from basketry.scaling.checkpoints import Measured, materialize, materialize_with_totals, measure
 from basketry.scaling.joins import lookup
 
 # A code's low bits are a unique row id (enough for 2**22 partitions), its high bits a size class.
 _ROW_ID_BITS = 55
+# With more pairs than this for each item, partitions are sized by that work and not by their bytes.
+_PAIRS_PER_CELL = 6
 
 
 @dataclass(frozen=True)
@@ -46,11 +50,27 @@ class EncodedBaskets:
     n_cells: int
     n_pairs: int
 
+    @property
+    def has_values(self) -> bool:
+        """Whether ``packed`` has ``values`` in the order of its codes, and ``wide`` a ``value``."""
+        return "values" in self.packed.columns
+
+    def single_items(self) -> Measured:
+        """The dictionary as itemsets of size one: ``(*per, itemset, support, codes)``."""
+        return self.dictionary.select(
+            *self.per, F.array("item").alias("itemset"), "support", F.array("code").alias("codes")
+        )
+
     def tails(self) -> DataFrame:
-        """One row per item of a packed basket: it as ``head``, the later codes as ``tail``."""
+        """One row per item of a packed basket: it as ``head``, the later codes as ``tail``.
+
+        Any ``values`` are those of the head and the tail.
+        """
         placed = self.packed.select("*", F.posexplode("codes").alias("_index", "head"))
-        tail = items_after("codes", F.col("_index"))
-        return placed.select(*self.keys, "head", tail.alias("tail"))
+        later = [items_after("codes", F.col("_index")).alias("tail")]
+        if self.has_values:
+            later.append(items_after("values", F.col("_index") - 1).alias("values"))
+        return placed.select(*self.keys, "head", *later)
 
     def with_key(self, name: str, value: Column) -> EncodedBaskets:
         """The same baskets with a key column added or replaced."""
@@ -65,7 +85,7 @@ class EncodedBaskets:
         """Add ``codes`` to distinct rows with an ``itemset``; drop those with an unknown item."""
         listed = itemsets.select("*", F.explode("itemset").alias("item"))
         return (
-            lookup(listed, self.dictionary.select("item", "code"), "item")
+            self._look_up(listed, [*self.per, "item"])
             .groupBy(*itemsets.columns)
             .agg(F.sort_array(F.collect_list("code")).alias("codes"))
             .where(F.size("codes") == F.size("itemset"))
@@ -73,15 +93,28 @@ class EncodedBaskets:
 
     def decode_itemsets(self, coded: DataFrame) -> DataFrame:
         """Add ``itemset`` and the ``per`` columns to distinct rows with ``codes``."""
-        listed = coded.select("*", F.explode("codes").alias("code"))
-        if not self.dictionary.fits_broadcast:
-            listed = materialize(listed)
         return (
-            lookup(listed, self.dictionary.select(*self.per, "item", "code"), "code")
+            self._look_up(coded.select("*", F.explode("codes").alias("code")), ["code"])
             .groupBy(*self.per, *coded.columns)
             .agg(F.sort_array(F.collect_list("item")).alias("itemset"))
         )
 
+    def decode_sequences(self, coded: DataFrame) -> DataFrame:
+        """Like :meth:`decode_itemsets`, but add a ``sequence`` in the order of the codes."""
+        listed = coded.select("*", F.posexplode("codes").alias("_index", "code"))
+        in_order = F.sort_array(F.collect_list(F.struct("_index", "item")))
+        return (
+            self._look_up(listed, ["code"])
+            .groupBy(*self.per, *coded.columns)
+            .agg(in_order["item"].alias("sequence"))
+        )
+
+    def _look_up(self, rows: DataFrame, on: list[str]) -> DataFrame:
+        # A shuffle join reads its rows twice, and these may be the outcome of a whole mining run.
+        if not self.dictionary.fits_broadcast:
+            rows = materialize(rows)
+        return lookup(rows, self.dictionary.select(*self.per, "item", "code"), on)
+
 
 def least_support(code: Column | str) -> Column:
     """A lower bound on the support of a code's item, within a fifth of the true value."""
@@ -93,30 +126,59 @@ def encode_baskets(
 ) -> EncodedBaskets:
     """Keep the members whose item is listed in ``(*per, item, support)``, and pack them.
 
-    Every column of ``members`` other than ``item`` is taken to belong to the basket.
+    A column named ``value`` stays with its item. Every other column belongs to the basket.
     """
+    spark = members.sparkSession
     code = F.shiftleft(magnitude("support"), _ROW_ID_BITS) + F.monotonically_increasing_id()
-    dictionary = measure(supports.withColumn("code", code))
-    keys = [name for name in members.columns if name != "item"]
-    coded = lookup(members, dictionary.select(*per, "item", "code"), [*per, "item"])
-    coded = coded.select(*keys, "code")
+    dictionary = measure(supports.select(*per, "item", "support", code.alias("code")))
+    keys = [name for name in members.columns if name not in (item_column(members), "value")]
 
-    max_items = settings.PACKED_ITEMS.of(members.sparkSession)
+    max_items = settings.PACKED_ITEMS.of(spark)
+    few_items = dictionary.n_rows <= max_items
     wide = None
-    if dictionary.n_rows > max_items:
-        if not dictionary.fits_broadcast:
-            coded = materialize(coded)
-        coded, wide = split_wide(coded, keys, max_items)
+    if few_items and dictionary.fits_broadcast and item_column(members) == "members":
+        packed = _code_lists(members, dictionary.rows, per).select(*keys, "codes")
+    else:
+        coded = lookup(long_form(members), dictionary, [*per, "item"], n_facts="support")
+        coded = coded.drop("item", "support")
+        if not few_items:
+            coded = coded if dictionary.fits_broadcast else materialize(coded)
+            coded, wide = split_wide(coded, keys, max_items)
+        packed = _pack(coded, keys)
 
     size = F.size("codes").cast("long")
     packed, totals = materialize_with_totals(
-        coded.groupBy(*keys).agg(F.sort_array(F.collect_list("code")).alias("codes")),
-        n_cells=F.sum(size),
-        n_pairs=F.sum(F.shiftright(size * (size - 1), 1)),
+        packed, n_cells=F.sum(size), n_pairs=F.sum(F.shiftright(size * (size - 1), 1))
     )
+    if totals["n_pairs"] > _PAIRS_PER_CELL * totals["n_cells"]:
+        n_tasks = totals["n_pairs"] // settings.TASK_CELLS.of(spark)
+        packed = packed.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
     return EncodedBaskets(dictionary, list(per), keys, packed, wide, **totals)
 
 
+def _code_lists(lists: DataFrame, dictionary: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Code lists in place, without a shuffle, from a dictionary that was measured to be short."""
+    popular_first = F.sort_array(F.collect_list(F.struct("code", "item")), asc=False)
+    code_of = dictionary.groupBy(*per).agg(
+        F.map_from_arrays(popular_first["item"], popular_first["code"]).alias("code_of")
+    )
+    if per:
+        lists = lists.join(F.broadcast(code_of), list(per))
+    else:
+        lists = lists.withColumn("code_of", code_of.scalar())
+    codes = F.transform("members", lambda item: F.try_element_at("code_of", item))
+    coded = lists.withColumn("codes", evaluated_once(canonical_itemset(codes)))
+    return coded.where(F.size("codes") > 0)
+
+
+def _pack(coded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    baskets = coded.groupBy(*keys)
+    if "value" not in coded.columns:
+        return baskets.agg(F.sort_array(F.collect_list("code")).alias("codes"))
+    cells = F.sort_array(F.collect_list(F.struct("code", "value")))
+    return baskets.agg(cells["code"].alias("codes"), cells["value"].alias("values"))
+
+
 def oversized_baskets(members: DataFrame, keys: Sequence[str], max_items: int) -> Measured:
     """``keys`` and ``width`` of the baskets that have more than ``max_items`` rows."""
     widths = members.groupBy(*keys).agg(F.count("*").alias("width"))

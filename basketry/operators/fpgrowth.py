@@ -12,6 +12,7 @@ from basketry import settings
 from basketry.functions.itemsets import itemset_size
 from basketry.functions.thresholds import check_support
 from basketry.operators.apriori import apriori
+from basketry.operators.baskets import long_form
 from basketry.operators.counting import filter_support, item_supports
 from basketry.operators.encoding import oversized_baskets
 from basketry.scaling.checkpoints import materialize_with_totals, measure
@@ -36,7 +37,7 @@ def fpgrowth_itemsets(
     items = measure(filter_support(item_supports(members), min_support))
     if items.n_rows > settings.FPGROWTH_ITEMS.of(spark):
         raise TooLargeForMllib(f"{items.n_rows} frequent items are too many")
-    kept = lookup(members, items.select("item"), "item", "left_semi")
+    kept = lookup(long_form(members), items, "item", "left_semi", "support")
     if oversized_baskets(kept, ["basket_id"], _MAX_TREE_DEPTH).n_rows:
         raise TooLargeForMllib(f"a basket has over {_MAX_TREE_DEPTH} frequent items")
 

@@ -69,11 +69,13 @@ def connected_groups(links: DataFrame) -> DataFrame:
     named = first_edges.groupBy(F.col("node").alias("item")).agg(F.count("*").alias("n_links"))
     named = named.withColumn("node", F.col("item"))
     for renaming in renamings:
-        named = lookup(named, renaming, "node", "left")
-        named = named.select("item", "n_links", F.coalesce("name", "node").alias("node"))
         if not renaming.fits_broadcast:
             named = materialize(named)
+        named = lookup(named, renaming, "node", "left")
+        named = named.select("item", "n_links", F.coalesce("name", "node").alias("node"))
+    named = materialize(named)
     groups = named.groupBy("node").agg(
         F.min("item").alias("group_id"), F.count("*").alias("group_size")
     )
-    return lookup(named, groups, "node").select("item", "group_id", "group_size", "n_links")
+    grouped = lookup(named, groups, "node", n_facts="group_size")
+    return grouped.select("item", "group_id", "group_size", "n_links")

@@ -18,13 +18,14 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry import settings
 from basketry.functions.itemsets import itemset_size
 from basketry.functions.thresholds import check_support
 from basketry.operators import growth_task
+from basketry.operators.baskets import item_column, long_form
 from basketry.operators.encoding import EncodedBaskets, encode_baskets
 from basketry.operators.wide import wide_tails
 from basketry.scaling.checkpoints import materialize, materialize_with_totals, measure, stage
@@ -44,7 +45,7 @@ def frequent_itemsets(
     """``(*per, itemset, k, support)`` for every set held by at least ``min_support`` baskets.
 
     Args:
-        members: distinct ``(basket_id, item)`` rows. They are read several times.
+        members: the baskets, in long form or as lists. They are read several times.
         min_support: a count, or a column that is constant within each group.
         per: non-null columns whose groups are mined separately, all in one run.
         max_size: the largest itemset size wanted. Baskets count in full either way.
@@ -78,28 +79,44 @@ def frequent_pairs(members: DataFrame, min_support: int) -> DataFrame:
 
 
 def encode_frequent(
-    members: DataFrame, min_support: int | Column, per: Sequence[str] = (), weight: int | Column = 1
+    members: DataFrame,
+    min_support: int | Column,
+    per: Sequence[str] = (),
+    *,
+    weight: int | Column = 1,
+    value: str | None = None,
+    in_any_group: bool = False,
 ) -> EncodedBaskets:
     """Reduce baskets to their frequent items and encode them, ready for :func:`mine_encoded`.
 
-    A basket counts ``weight`` times. Keep the result to match itemsets against the same baskets
-    later without another shuffle.
+    Keep the result to match itemsets against the same baskets later without another shuffle.
+
+    Args:
+        weight: how many baskets each one stands for.
+        value: a column to keep with each member.
+        in_any_group: keep an item in all groups if it is frequent in one. Mining then returns
+            it as a single item of every group that has it, whatever its support there.
     """
     if not isinstance(min_support, Column):
         check_support(min_support)
     weighted = members.select(
         *per,
         "basket_id",
-        "item",
+        item_column(members),
         F.lit(weight).cast("long").alias("weight"),
         F.lit(min_support).cast("long").alias("min_support"),
+        *([F.col(value).alias("value")] if value else []),
     )
+    frequent = F.col("support") >= F.col("min_support")
+    if in_any_group:
+        frequent = F.bool_or(frequent).over(Window.partitionBy("item"))
     supports = (
-        weighted.groupBy(*per, "item", "min_support")
+        long_form(weighted)
+        .groupBy(*per, "item", "min_support")
         .agg(F.sum("weight").alias("support"))
-        .where(F.col("support") >= F.col("min_support"))
+        .withColumn("kept", frequent)
     )
-    return encode_baskets(weighted, supports.drop("min_support"), per)
+    return encode_baskets(weighted, supports.where("kept"), per)
 
 
 def mine_encoded(
@@ -110,13 +127,10 @@ def mine_encoded(
     With ``merge_inseparable``, items that always occur together are taken together, so forty of
     them give dozens of rows rather than 2**40. Every closed itemset is still returned.
     """
-    singles = baskets.dictionary.rows.select(
-        *baskets.per, F.array("item").alias("itemset"), "support", F.array("code").alias("codes")
-    )
-    found = singles
+    found = baskets.single_items().rows
     if baskets.dictionary.n_rows > 1 and max_size != 1:
         larger = _grow(baskets, max_size, merge_inseparable)
-        found = singles.unionByName(baskets.decode_itemsets(larger))
+        found = found.unionByName(baskets.decode_itemsets(larger))
     return found.select(
         *baskets.per,
         "itemset",
@@ -128,7 +142,20 @@ def mine_encoded(
 
 def frequent_code_pairs(baskets: EncodedBaskets) -> DataFrame:
     """``(head, partner, support)`` for the frequent pairs of encoded baskets."""
-    tails, _ = _all_tails(baskets)
+    tails, _ = all_tails(baskets)
+    return _frequent_partners(tails)
+
+
+def all_tails(baskets: EncodedBaskets) -> tuple[DataFrame, int]:
+    """The non-empty tails of all baskets, and how many cells the wide baskets contribute."""
+    tails = baskets.tails().drop("values").where(F.size("tail") > 0)
+    if baskets.wide is None:
+        return tails, 0
+    wide, totals = materialize_with_totals(wide_tails(baskets), n_cells=F.sum(F.size("tail")))
+    return tails.unionByName(wide), totals["n_cells"]
+
+
+def _frequent_partners(tails: DataFrame) -> DataFrame:
     return (
         tails.select("head", F.explode("tail").alias("partner"), "weight", "min_support")
         .groupBy("head", "partner", "min_support")
@@ -144,7 +171,7 @@ def _grow(baskets: EncodedBaskets, max_size: int | None, merge_inseparable: bool
         pairs = frequent_code_pairs(baskets)
         return pairs.select(F.array("head", "partner").alias("codes"), "support")
 
-    tails, n_wide_cells = _all_tails(baskets)
+    tails, n_wide_cells = all_tails(baskets)
     max_cells = settings.TASK_CELLS.of(tails.sparkSession)
     n_cells = baskets.n_pairs + n_wide_cells
     # A head gets at most one tail from each basket, so it never has more cells than all baskets.
@@ -160,15 +187,6 @@ def _grow(baskets: EncodedBaskets, max_size: int | None, merge_inseparable: bool
     return _grow_in_tasks(tails, n_cells, max_size, merge_inseparable)
 
 
-def _all_tails(baskets: EncodedBaskets) -> tuple[DataFrame, int]:
-    """The non-empty tails of all baskets, and how many cells the wide baskets contribute."""
-    tails = baskets.tails().where(F.size("tail") > 0)
-    if baskets.wide is None:
-        return tails, 0
-    wide, totals = materialize_with_totals(wide_tails(baskets), n_cells=F.sum(F.size("tail")))
-    return tails.unionByName(wide), totals["n_cells"]
-
-
 def _grow_in_tasks(
     tails: DataFrame, n_cells: int, max_size: int | None, merge_inseparable: bool
 ) -> DataFrame:
@@ -194,7 +212,8 @@ def _grow_by_splitting(
 ) -> DataFrame:
     """Mine the tails of heavy heads as baskets of their own, one group per head."""
     merged = stage(
-        tails.groupBy("head", "tail", "min_support")
+        _pruned(tails)
+        .groupBy("head", "tail", "min_support")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("basket_id", F.monotonically_increasing_id())
     )
@@ -206,8 +225,23 @@ def _grow_by_splitting(
         "min_support",
     )
     endings = mine_encoded(
-        encode_frequent(members, F.col("min_support"), ["prefix"], F.col("weight")),
+        encode_frequent(members, F.col("min_support"), ["prefix"], weight=F.col("weight")),
         max_size=max_size and max_size - 1,
         merge_inseparable=merge_inseparable,
     )
     return endings.select(F.concat(F.array("prefix"), "itemset").alias("codes"), "support")
+
+
+def _pruned(tails: DataFrame) -> DataFrame:
+    """Drop from each tail the items that are not frequent with its head, if that needs no shuffle.
+
+    On dense data few different tails remain, so merging them collapses the data before it moves.
+    """
+    pairs = measure(_frequent_partners(tails))
+    if not pairs.fits_broadcast:
+        return tails
+    partners = pairs.rows.groupBy("head").agg(F.collect_list("partner").alias("partners"))
+    short_list = F.size("partners") <= settings.PACKED_ITEMS.of(tails.sparkSession)
+    tail = F.when(short_list, F.array_intersect("tail", "partners")).otherwise(F.col("tail"))
+    pruned = tails.join(F.broadcast(partners), "head").withColumn("tail", tail)
+    return pruned.where(F.size("tail") > 0)

@@ -9,8 +9,7 @@ from basketry.functions.itemsets import itemset_size
 from basketry.operators.containment import matches
 from basketry.operators.counting import filter_support
 from basketry.operators.growth import encode_frequent, mine_encoded
-from basketry.scaling.checkpoints import measure
-from basketry.scaling.joins import lookup
+from basketry.scaling.checkpoints import materialize, measure
 
 
 def first_visit_sequences(rows: DataFrame, time: str, min_support: int) -> DataFrame:
@@ -20,25 +19,19 @@ def first_visit_sequences(rows: DataFrame, time: str, min_support: int) -> DataF
     item before; other items may come between. The items of a frequent sequence form a frequent
     itemset, so it is enough to put each occurrence of a frequent itemset into its basket's order.
     """
-    visits = measure(
+    visits = materialize(
         rows.where(F.col(time).isNotNull())
         .groupBy("basket_id", "item")
         .agg(F.min(time).alias("first_at"))
     )
-    baskets = encode_frequent(visits.rows, min_support)
-    itemsets = mine_encoded(baskets).where(F.col("k") > 1)
-    wanted = measure(itemsets.withColumn("itemset_id", F.monotonically_increasing_id()))
-    stops = matches(baskets, wanted, ["itemset_id", "itemset"]).select(
-        "basket_id", "itemset_id", F.explode("itemset").alias("item")
-    )
+    baskets = encode_frequent(visits, min_support, value="first_at")
+    itemsets = measure(mine_encoded(baskets).where(F.col("k") > 1).select("codes"))
     followed = (
-        lookup(stops, visits, ["basket_id", "item"])
-        .groupBy("itemset_id", "basket_id")
-        .agg(F.sort_array(F.collect_list(F.struct("first_at", "item"))).alias("path"))
-        .where(F.size(F.array_distinct("path.first_at")) == F.size("path"))
-        .groupBy(F.col("path.item").alias("sequence"))
+        matches(baskets, itemsets, ["codes"])
+        .where(F.size(F.array_distinct("values")) == F.size("codes"))
+        .groupBy(F.sort_array(F.arrays_zip("values", "codes"))["codes"].alias("codes"))
         .agg(F.count("*").alias("support"))
     )
-    return filter_support(followed, min_support).select(
+    return baskets.decode_sequences(filter_support(followed, min_support)).select(
         "sequence", itemset_size("sequence").alias("k"), "support"
     )

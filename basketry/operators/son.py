@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.evaluation import evaluated_once
 from basketry.functions.thresholds import check_support
-from basketry.operators.baskets import basket_members, basket_rows
-from basketry.operators.containment import candidate_support
-from basketry.operators.growth import frequent_itemsets
+from basketry.operators.baskets import basket_members, basket_rows, item_column
+from basketry.operators.containment import count_matches
+from basketry.operators.growth import encode_frequent, frequent_itemsets, mine_encoded
 from basketry.scaling.checkpoints import materialize, materialize_with_totals
 
 # Under this support a chunk makes every subset of a few similar baskets a candidate.
@@ -29,11 +30,19 @@ _MAX_DEFAULT_CHUNKS = 4
 
 @dataclass(frozen=True)
 class Chunking:
-    """How baskets are split: the size and the local support of every non-empty chunk."""
+    """The number of baskets in every non-empty chunk, and the support to share out among them."""
 
-    n_chunks: int
     sizes: dict[int, int]
-    thresholds: dict[int, int]
+    min_support: int
+
+    @property
+    def thresholds(self) -> dict[int, int]:
+        """Each chunk's share of the support, rounded up.
+
+        This stays in whole numbers: floating point can come out one too high and lose itemsets.
+        """
+        total = sum(self.sizes.values())
+        return {chunk: -(-size * self.min_support // total) for chunk, size in self.sizes.items()}
 
 
 def default_chunks(min_support: int) -> int:
@@ -41,73 +50,79 @@ def default_chunks(min_support: int) -> int:
     return max(1, min(_MAX_DEFAULT_CHUNKS, min_support // _MIN_CHUNK_SUPPORT))
 
 
-def chunk_of(basket_id: str, n_chunks: int) -> Column:
-    """The first eight hex digits of the MD5 of the id's text, modulo ``n_chunks``."""
-    digest = F.md5(F.col(basket_id).cast("string"))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % n_chunks
+def with_chunk(rows: DataFrame, n_chunks: int) -> DataFrame:
+    """Add ``chunk``: the first eight hex digits of the MD5 of ``basket_id``, modulo ``n_chunks``."""
+    if n_chunks < 1:
+        raise ValueError(f"there must be at least one chunk, not {n_chunks}")
+    if n_chunks == 1:
+        return rows.withColumn("chunk", F.lit(0).cast("long"))
+    digits = F.substring(F.md5(F.col("basket_id").cast("string")), 1, 8)
+    return rows.withColumn("chunk", evaluated_once(F.conv(digits, 16, 10).cast("long") % n_chunks))
 
 
-def chunk_thresholds(baskets: DataFrame, min_support: int, n_chunks: int) -> Chunking:
-    """Split a table with one row per ``basket_id``, and share the support out by chunk size.
+def chunked_members(
+    edges: DataFrame, by: str, more_than: int, min_support: int, n_chunks: int | None = None
+) -> DataFrame:
+    """``(chunk, basket_id, item)`` for the baskets of edges, ready for :func:`son`."""
+    check_support(min_support)
+    n_chunks = default_chunks(min_support) if n_chunks is None else n_chunks
+    return basket_members(with_chunk(basket_rows(edges, by), n_chunks), more_than, per=["chunk"])
 
-    The shares are rounded up in whole numbers. Floating point can come out one too high, which
-    would lose frequent itemsets.
-    """
+
+def chunk_thresholds(members: DataFrame, min_support: int) -> Chunking:
+    """Measure the chunks of baskets that have a ``chunk``. Empty lists count as baskets too."""
     check_support(min_support)
-    if n_chunks < 1:
-        raise ValueError(f"there must be at least one chunk, not {n_chunks}")
-    sizes = dict(baskets.groupBy(chunk_of("basket_id", n_chunks)).count().collect())
-    total = sum(sizes.values())
-    thresholds = {chunk: -(-size * min_support // total) for chunk, size in sizes.items()}
-    return Chunking(n_chunks, sizes, thresholds)
+    baskets = members.select("chunk", "basket_id")
+    if item_column(members) == "item":
+        baskets = baskets.distinct()
+    return Chunking(dict(baskets.groupBy("chunk").count().collect()), min_support)
 
 
 def local_itemsets(members: DataFrame, chunking: Chunking) -> DataFrame:
     """``(chunk, itemset, k, local_support, chunk_baskets, threshold)`` for each chunk's result."""
-    chunked = members.withColumn("chunk", chunk_of("basket_id", chunking.n_chunks))
     threshold = _per_chunk(chunking.thresholds)
     return (
-        frequent_itemsets(chunked, threshold, per=["chunk"])
+        frequent_itemsets(members, threshold, per=["chunk"])
         .withColumnRenamed("support", "local_support")
         .withColumns({"chunk_baskets": _per_chunk(chunking.sizes), "threshold": threshold})
     )
 
 
 def son_candidates(members: DataFrame, chunking: Chunking) -> DataFrame:
-    """The first pass: ``(itemset, k, n_chunks, local_support)``, summed over those chunks."""
-    return (
-        local_itemsets(members, chunking)
-        .groupBy("itemset", "k")
-        .agg(F.count("*").alias("n_chunks"), F.sum("local_support").alias("local_support"))
-    )
+    """The first pass alone: ``(itemset, k)`` of the sets that are frequent in some chunk."""
+    return local_itemsets(members, chunking).select("itemset", "k").distinct()
 
 
-def son(
-    members: DataFrame,
-    min_support: int,
-    n_chunks: int | None = None,
-    baskets: DataFrame | None = None,
-) -> DataFrame:
+def son(members: DataFrame, min_support: int) -> DataFrame:
     """Both passes: checkpointed ``(itemset, k, n_chunks, support, frequent)`` per candidate.
 
-    Pass ``baskets``, one row per ``basket_id``, if there are empty baskets that should count
-    towards the chunks' sizes.
+    ``members`` have a ``chunk``. The passes share one encoding of the baskets, and the second
+    counts a candidate only in the chunks where the first did not.
     """
-    if baskets is None:
-        baskets = members.select("basket_id").distinct()
-    if n_chunks is None:
-        n_chunks = default_chunks(min_support)
-    chunking = chunk_thresholds(baskets, min_support, n_chunks)
-
-    # A set that is frequent in every chunk has been counted in full already.
-    counted = F.col("n_chunks") == len(chunking.sizes)
+    chunking = chunk_thresholds(members, min_support)
+    threshold = _per_chunk(chunking.thresholds)
+    encoded = encode_frequent(members, threshold, ["chunk"], in_any_group=len(chunking.sizes) > 1)
+
+    all_chunks = F.lit(sorted(chunking.sizes)).cast("array<bigint>")
     candidates, totals = materialize_with_totals(
-        son_candidates(members, chunking), n_open=F.count_if(~counted)
+        mine_encoded(encoded)
+        .groupBy("itemset", "k")
+        .agg(
+            F.count_if(F.col("support") >= threshold).alias("n_chunks"),
+            F.sum("support").alias("support"),
+            F.array_except(all_chunks, F.collect_list("chunk")).alias("uncounted"),
+        ),
+        n_uncounted=F.sum(F.size("uncounted")),
     )
-    verified = candidates.where(counted).withColumnRenamed("local_support", "support")
-    if totals["n_open"]:
-        recounted = candidate_support(members, candidates.where(~counted).drop("local_support"))
-        verified = materialize(verified.unionByName(recounted))
+    verified = candidates.drop("uncounted")
+    if totals["n_uncounted"]:
+        gaps = candidates.select("itemset", "k", "n_chunks", F.explode("uncounted").alias("chunk"))
+        recounted = count_matches(encoded, encoded.encode_itemsets(gaps)).select(*verified.columns)
+        verified = materialize(
+            verified.unionByName(recounted)
+            .groupBy("itemset", "k", "n_chunks")
+            .agg(F.sum("support").alias("support"))
+        )
     return verified.withColumn("frequent", F.col("support") >= min_support)
 
 
@@ -120,15 +135,15 @@ def son_frequent_itemsets(
     edges: DataFrame, by: str, min_support: int, n_chunks: int | None = None
 ) -> DataFrame:
     """The frequent itemsets of user or business baskets. The chunking does not change them."""
-    return confirmed(son(basket_members(basket_rows(edges, by)), min_support, n_chunks))
+    return confirmed(son(chunked_members(edges, by, 0, min_support, n_chunks), min_support))
 
 
 def son_active_baskets(
     edges: DataFrame, more_than: int, min_support: int, n_chunks: int | None = None
 ) -> DataFrame:
     """The frequent itemsets among the users who have more than ``more_than`` edges."""
-    members = basket_members(basket_rows(edges, "user"), more_than)
-    return confirmed(son(members, min_support, n_chunks))
+    members = chunked_members(edges, "user", more_than, min_support, n_chunks)
+    return confirmed(son(members, min_support))
 
 
 def _per_chunk(values: dict[int, int]) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import support_for_share
-from basketry.operators.baskets import members_of_lists
 from basketry.operators.containment import matches
 from basketry.operators.growth import encode_frequent, mine_encoded
 from basketry.scaling.checkpoints import Measured, materialize, measure
@@ -20,7 +19,7 @@ def pattern_scores(records: DataFrame, min_share: float) -> DataFrame:
     frequent sets that the basket holds, over the number of frequent sets. Low means unusual.
     """
     n_baskets = records.count()
-    baskets = encode_frequent(members_of_lists(records), support_for_share(n_baskets, min_share))
+    baskets = encode_frequent(records, support_for_share(n_baskets, min_share))
     frequent = measure(mine_encoded(baskets).drop("itemset"))
     held = (
         matches(baskets, frequent, ["k", "support"])

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from basketry.functions.itemsets import itemset_size
 from basketry.functions.thresholds import support_for_share
-from basketry.operators.baskets import members_of_lists, prune_baskets
+from basketry.operators.baskets import prune_baskets
 from basketry.operators.containment import candidate_support
 from basketry.operators.counting import filter_support, item_supports
 from basketry.operators.growth import encode_frequent, frequent_itemsets, mine_encoded
 from basketry.operators.wide import co_occurrences
 from basketry.scaling.checkpoints import materialize, materialize_with_totals
 from basketry.scaling.joins import lookup
+from basketry.scaling.ranking import first_per_group
 
 
 def most_popular_item(members: DataFrame) -> str | None:
@@ -57,9 +58,9 @@ def emerging_itemsets(
     and ``growth``, which is null for a set that is entirely new.
     """
     n_before, n_after = before.count(), after.count()
-    frequent = frequent_itemsets(members_of_lists(after), support_for_share(n_after, min_share))
+    frequent = frequent_itemsets(after, support_for_share(n_after, min_share))
     later = materialize(frequent.withColumnRenamed("support", "support_after"))
-    earlier = candidate_support(members_of_lists(before), later.select("itemset"))
+    earlier = candidate_support(before, later.select("itemset"))
     both = later.join(earlier, "itemset", "left").select(
         "itemset", "k", F.coalesce("support", F.lit(0)).alias("support_before"), "support_after"
     )
@@ -86,13 +87,19 @@ def top_itemsets(members: DataFrame, limit: int) -> DataFrame:
     )
     _, reached = _best(probe, [F.desc("support")], limit)
 
-    baskets = encode_frequent(members, max(1, reached))
-    pairs, to_beat = _best(mine_encoded(baskets, max_size=2).where("k = 2"), ranking, limit)
+    baskets = encode_frequent(members, max(2, reached))
+    repeated = mine_encoded(baskets, max_size=2).where("k = 2").drop("codes")
+    pairs, to_beat = _best(repeated, ranking, limit)
+    if not to_beat:
+        pairs, to_beat = _best(_with_single_meetings(pairs, members, limit), ranking, limit)
+    if not to_beat:
+        baskets = encode_frequent(members, 1)
+
     # A set ranks behind all its subsets, and one of k items has at least 2**(k-1) - 1 of them.
     larger = mine_encoded(
         baskets.with_key("min_support", F.lit(to_beat + 1)), max_size=(limit + 1).bit_length()
     )
-    best = pairs.unionByName(larger.where("k > 2")).orderBy(*ranking).limit(limit)
+    best = pairs.unionByName(larger.where("k > 2").drop("codes")).orderBy(*ranking).limit(limit)
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("support"), "k", "itemset", "support")))
     return (
         best.agg(ranked.alias("ranked"))
@@ -106,6 +113,21 @@ def top_itemsets(members: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def _with_single_meetings(repeated: DataFrame, members: DataFrame, limit: int) -> DataFrame:
+    """Add enough of the pairs that only one basket holds to fill a list of ``limit`` pairs.
+
+    These tie in support and rank by ids, and a basket's first ``limit`` pairs in that order are
+    among its first ``limit + 1`` items.
+    """
+    leading = materialize(first_per_group(members, "basket_id", ["item"], limit + 1))
+    single = (
+        co_occurrences(leading, ["basket_id"], "item", at_most=limit + 1)
+        .select(F.array("item_a", "item_b").alias("itemset"))
+        .join(repeated, "itemset", "left_anti")
+    )
+    return repeated.unionByName(single.withColumns({"k": F.lit(2), "support": F.lit(1)}))
+
+
 def _best(rows: DataFrame, order: Sequence[Column | str], limit: int) -> tuple[DataFrame, int]:
     """The first ``limit`` rows and the last one's support, or 0 if there are fewer rows."""
     best, totals = materialize_with_totals(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketry.functions.thresholds import support_for_share
 from basketry.functions.times import utc_midnight
 from basketry.operators import graphs, rules, similarity
-from basketry.operators.baskets import basket_count, members_of_lists
+from basketry.operators.baskets import basket_count
 from basketry.operators.growth import frequent_itemsets
 from basketry.operators.itemsets import flatten_itemsets
 from basketry.plans.inputs import ACTIVE_ROWS, MIN_SHARE, MIN_SUPPORT, ready_baskets, review_members
@@ -34,10 +34,10 @@ def rule_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     records, early = ready_baskets(spark, folder), F.col("made_at") < utc_midnight("2024-01-01")
     training, test = records.where(early), records.where(~early)
     n_training = training.count()
-    found = frequent_itemsets(members_of_lists(training), support_for_share(n_training, MIN_SHARE))
+    found = frequent_itemsets(training, support_for_share(n_training, MIN_SHARE))
     learned = rules.association_rules(found, n_training, _MIN_CONFIDENCE)
     saved = stage(learned, new_folder(spark, "rules")).drop("support", "lift")
-    tested = rules.evaluate_rules(members_of_lists(test), saved)
+    tested = rules.evaluate_rules(test, saved)
     return flatten_itemsets(tested.withColumnRenamed("confidence", "train_confidence"), "antecedent")
 
 

@@ -10,7 +10,7 @@ from basketry.jobs import ingest
 from basketry.jobs.preparation import prepare_edges
 from basketry.operators.itemsets import flatten_itemsets
 from basketry.operators.preparation import EDGE_COLUMNS, with_filled_ids
-from basketry.plans.inputs import STATE, unpacked, watched_itemsets
+from basketry.plans.inputs import STATE, raw_json_files, watched_itemsets
 from basketry.scaling.checkpoints import new_folder
 from basketry.scaling.joins import lookup
 from basketry.sources.edge_csv import archived_header, read_exported_edges, write_edges_csv
@@ -20,8 +20,7 @@ from basketry.sources.tables import read_table
 
 def prepare_state_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the raw directory and reviews into the CSV of one state's user-business pairs."""
-    businesses = unpacked(spark, folder, "business_lines")
-    reviews = unpacked(spark, folder, "review_lines")
+    businesses, reviews = raw_json_files(spark, folder)
     return prepare_edges(spark, businesses, reviews, STATE, new_folder(spark, "pairs"))
 
 

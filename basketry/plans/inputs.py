@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.functions.thresholds import support_for_share
-from basketry.operators.baskets import basket_members, basket_rows, members_of_lists
+from basketry.operators.baskets import basket_members, basket_rows
 from basketry.operators.itemsets import as_itemsets
 from basketry.scaling.checkpoints import new_folder
+from basketry.scaling.concurrency import together
 from basketry.sources.lines import write_lines
 from basketry.sources.tables import read_table
 
@@ -29,11 +32,14 @@ def ready_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "basket_records", spread_by="basket_id")
 
 
-def ready_members(spark: SparkSession, folder: str) -> tuple[DataFrame, int, int]:
-    """The ready-made baskets in long form, their number (empty ones too), and the usual support."""
-    n_baskets = read_table(spark, folder, "basket_records").count()
-    members = members_of_lists(ready_baskets(spark, folder).select("basket_id", "members"))
-    return members, n_baskets, support_for_share(n_baskets, MIN_SHARE)
+def ready_count(spark: SparkSession, folder: str) -> int:
+    """The number of ready-made baskets, empty ones included."""
+    return read_table(spark, folder, "basket_records").count()
+
+
+def ready_support(spark: SparkSession, folder: str) -> int:
+    """The usual share of the ready-made baskets, as a count."""
+    return support_for_share(ready_count(spark, folder), MIN_SHARE)
 
 
 def watch_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +55,9 @@ def watched_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 def unpacked(spark: SparkSession, folder: str, name: str) -> str:
     """Restore a table of archived lines to text files, and return their folder."""
     return write_lines(read_table(spark, folder, name, spread_by="line_id"), new_folder(spark, name))
+
+
+def raw_json_files(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of the restored directory and of the restored reviews."""
+    names = ("business_lines", "review_lines")
+    return together(spark, *(partial(unpacked, spark, folder, name) for name in names))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.functions.thresholds import support_for_share
 from basketry.functions.times import utc_midnight
 from basketry.operators import condensed, rules, son, summaries, targeted
 from basketry.operators.growth import frequent_itemsets
 from basketry.operators.itemsets import flatten_itemsets, itemsets_by_size
-from basketry.plans.inputs import MIN_SHARE, ready_baskets, ready_members
+from basketry.plans.inputs import MIN_SHARE, ready_baskets, ready_count, ready_support
 from basketry.scaling.checkpoints import materialize, new_folder
 from basketry.sources.reports import FREQUENT_HEADING, write_sections
 
@@ -18,28 +19,28 @@ _N_CHUNKS = 3
 
 def ready_basket_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Mine the frequent itemsets, each with its share of the baskets."""
-    members, n_baskets, min_support = ready_members(spark, folder)
-    frequent = frequent_itemsets(members, min_support)
+    baskets, n_baskets = ready_baskets(spark, folder), ready_count(spark, folder)
+    frequent = frequent_itemsets(baskets, support_for_share(n_baskets, MIN_SHARE))
     return flatten_itemsets(frequent.withColumn("share", F.col("support") / n_baskets))
 
 
 def chunk_local_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Mine each of three reproducible chunks at its share of the support."""
-    members, _, min_support = ready_members(spark, folder)
-    chunking = son.chunk_thresholds(ready_baskets(spark, folder), min_support, _N_CHUNKS)
-    return flatten_itemsets(son.local_itemsets(members, chunking))
+    baskets = son.with_chunk(ready_baskets(spark, folder), _N_CHUNKS)
+    chunking = son.chunk_thresholds(baskets, ready_support(spark, folder))
+    return flatten_itemsets(son.local_itemsets(baskets, chunking))
 
 
 def chunk_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Verify the chunks' itemsets against all baskets, keeping the false candidates in view."""
-    members, _, min_support = ready_members(spark, folder)
-    return flatten_itemsets(son.son(members, min_support, _N_CHUNKS, ready_baskets(spark, folder)))
+    baskets = son.with_chunk(ready_baskets(spark, folder), _N_CHUNKS)
+    return flatten_itemsets(son.son(baskets, ready_support(spark, folder)))
 
 
 def itemset_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write the frequent itemsets as a report, and return its lines."""
-    members, _, min_support = ready_members(spark, folder)
-    frequent = materialize(frequent_itemsets(members, min_support))
+    baskets, min_support = ready_baskets(spark, folder), ready_support(spark, folder)
+    frequent = materialize(frequent_itemsets(baskets, min_support))
     write_sections({FREQUENT_HEADING: frequent}, new_folder(spark, "report"))
     return itemsets_by_size(frequent)
 
@@ -53,13 +54,14 @@ def emerging_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def negative_border(spark: SparkSession, folder: str) -> DataFrame:
     """Find the smallest infrequent itemsets, which are the first that could turn frequent."""
-    members, _, min_support = ready_members(spark, folder)
-    return flatten_itemsets(condensed.negative_border(members, min_support))
+    baskets, min_support = ready_baskets(spark, folder), ready_support(spark, folder)
+    return flatten_itemsets(condensed.negative_border(baskets, min_support))
 
 
 def pair_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Measure which frequent items attract or avoid each other."""
-    return rules.pair_correlations(*ready_members(spark, folder))
+    baskets, n_baskets = ready_baskets(spark, folder), ready_count(spark, folder)
+    return rules.pair_correlations(baskets, n_baskets, support_for_share(n_baskets, MIN_SHARE))
 
 
 def basket_pattern_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,5 +71,5 @@ def basket_pattern_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def itemset_cover_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Choose ten itemsets that together explain as much of the baskets as possible."""
-    members, _, min_support = ready_members(spark, folder)
-    return flatten_itemsets(summaries.greedy_cover(members, min_support, 10))
+    baskets, min_support = ready_baskets(spark, folder), ready_support(spark, folder)
+    return flatten_itemsets(summaries.greedy_cover(baskets, min_support, 10))

@@ -8,20 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.jobs.chain import run_chain
-from basketry.jobs.mining import (
-    EdgeReader,
-    compare_with_saved,
-    report_active_itemsets,
-    report_itemsets,
-)
+from basketry.jobs.mining import cross_check, report_active_itemsets, report_itemsets
 from basketry.operators.baskets import basket_members, basket_rows
+from basketry.operators.fpgrowth import independent_itemsets
 from basketry.operators.growth import frequent_itemsets
 from basketry.operators.itemsets import align_itemsets, flatten_itemsets, overlap_counts
-from basketry.operators.son import son_active_baskets
-from basketry.plans.inputs import ACTIVE_ROWS, MIN_SUPPORT, STATE, unpacked
+from basketry.operators.son import chunked_members, confirmed, son
+from basketry.plans.inputs import ACTIVE_ROWS, MIN_SUPPORT, STATE, raw_json_files, unpacked
 from basketry.scaling.checkpoints import materialize, new_folder
-from basketry.sources.edge_csv import archived_header, read_edges_csv
+from basketry.scaling.concurrency import together
+from basketry.sources.edge_csv import EdgeReader, archived_header, read_edges_csv
 from basketry.sources.itemset_files import read_itemsets, write_itemsets
+from basketry.sources.lines import LINE_FEED
 from basketry.sources.reports import write_comparison
 from basketry.sources.tables import read_table
 
@@ -51,16 +49,19 @@ def active_user_itemset_report(spark: SparkSession, folder: str) -> DataFrame:
 def miner_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Save what SON finds among the active users, and check it against a second miner."""
     edges, read = _edge_files(spark, folder)
-    saved, output = new_folder(spark, "saved"), new_folder(spark, "comparison")
-    first = son_active_baskets(read(spark, edges), ACTIVE_ROWS, MIN_SUPPORT)
-    write_itemsets(first, f"{saved}/parquet")
-    return compare_with_saved(spark, ACTIVE_ROWS, MIN_SUPPORT, edges, saved, output, read=read)
+    members = chunked_members(read(spark, edges), "user", ACTIVE_ROWS, MIN_SUPPORT)
+    saved = new_folder(spark, "saved")
+    _, second = together(
+        spark,
+        lambda: write_itemsets(confirmed(son(members, MIN_SUPPORT)), f"{saved}/parquet"),
+        lambda: materialize(independent_itemsets(members, MIN_SUPPORT)),
+    )
+    return cross_check(second, saved, new_folder(spark, "comparison"))
 
 
 def reviews_to_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole chain on the raw lines, for users with over two pairs and a support of eight."""
-    businesses = unpacked(spark, folder, "business_lines")
-    reviews = unpacked(spark, folder, "review_lines")
+    businesses, reviews = raw_json_files(spark, folder)
     outputs = run_chain(spark, businesses, reviews, STATE, 2, 8, new_folder(spark, "chain"))
     return flatten_itemsets(spark.read.parquet(f"{outputs.saved}/parquet"))
 
@@ -69,8 +70,8 @@ def saved_itemsets_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each itemset whether it is in the hand-kept list, in a fresh result, or in both."""
     edges, read = _edge_files(spark, folder)
     members = basket_members(basket_rows(read(spark, edges), "user"), ACTIVE_ROWS)
-    saved = read_itemsets(spark, unpacked(spark, folder, "itemset_lines"), "text").distinct()
-    aligned = materialize(align_itemsets(saved, frequent_itemsets(members, MIN_SUPPORT)))
+    saved = read_itemsets(spark, unpacked(spark, folder, "itemset_lines"), "text", LINE_FEED)
+    aligned = materialize(align_itemsets(saved.distinct(), frequent_itemsets(members, MIN_SUPPORT)))
     labels = ("Saved", "Mined", "Intersection")
     write_comparison(overlap_counts(aligned), new_folder(spark, "comparison"), labels)
     found_in = F.when(~F.col("in_right"), "saved").when(~F.col("in_left"), "mined").otherwise("both")
@@ -79,5 +80,9 @@ def saved_itemsets_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def _edge_files(spark: SparkSession, folder: str) -> tuple[str, EdgeReader]:
     """The archived CSV lines as files, and a reader that knows their header."""
-    header = archived_header(read_table(spark, folder, "edge_lines"))
-    return unpacked(spark, folder, "edge_lines"), partial(read_edges_csv, header=header)
+    path, header = together(
+        spark,
+        lambda: unpacked(spark, folder, "edge_lines"),
+        lambda: archived_header(read_table(spark, folder, "edge_lines")),
+    )
+    return path, partial(read_edges_csv, header=header, line_end=LINE_FEED)

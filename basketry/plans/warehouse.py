@@ -50,7 +50,7 @@ def order_brand_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_triple_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the orders for every three brands that are ever ordered together."""
-    return flatten_itemsets(itemset_counts(_order_brands(spark, folder), 3).drop("k"))
+    return flatten_itemsets(itemset_counts(_order_brands(spark, folder), 3))
 
 
 def _order_brands(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,32 +19,44 @@ _SAMPLED_ROWS_PER_SALT = 100
 
 
 def lookup(
-    facts: DataFrame, table: Measured | DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: Measured | DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    n_facts: str | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``table``: by broadcast if it measures small, else with hot keys salted.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``table`` has one row per key
+    and knows about how many facts have that key, name that column as ``n_facts``; this saves a pass
+    over the facts in search of hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if isinstance(table, DataFrame):
         table = measure(table)
     if table.fits_broadcast:
         return facts.join(F.broadcast(table.rows), keys, how)
-    return salted_join(facts, table.rows, keys, how)
+    loads = table.rows.select(*keys, n_facts) if n_facts else _estimated_loads(facts, keys)
+    return _salted_join(facts, table.rows, keys, how, _hot_keys(loads.toDF(*keys, "_n_facts")))
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Shuffle join that deals the rows of each hot key of ``facts`` out to several tasks.
+def _salted_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, hot: Measured
+) -> DataFrame:
+    """Shuffle join that deals the facts of each hot key out to ``_n_salts`` tasks.
 
-    Only the hot keys' rows of ``table`` are replicated. The salt is a hash of the row, so a task
-    that is run again sends every row to the same place.
+    Only the hot keys' rows of ``table`` are replicated. The salt is a hash of the row and its
+    partition: that spreads even exact copies, yet a task that is run again deals the same way.
     """
-    hot = _hot_keys(facts, keys)
     if hot.n_rows == 0:
         return facts.join(table, keys, how)
     n_salts = F.coalesce("_n_salts", F.lit(1))
+    anywhere = F.xxhash64(*facts.columns, F.spark_partition_id())
+    # A row with a null key matches nothing, so it may go to any task.
+    matchable = reduce(and_, (F.col(key).isNotNull() for key in keys))
+    salt = F.when(matchable, F.pmod(anywhere, n_salts)).otherwise(anywhere)
     dealt = facts.join(F.broadcast(hot.rows), keys, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(*facts.columns), n_salts).alias("_salt")
+        *facts.columns, salt.alias("_salt")
     )
     replicated = table.join(F.broadcast(hot.rows), keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
@@ -50,16 +64,20 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -
     return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> Measured:
-    """Estimate which keys need several tasks. The estimate only steers balance, not results."""
-    rows_per_key = settings.ROWS_PER_KEY.of(facts.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_key)
+def _hot_keys(loads: DataFrame) -> Measured:
+    """The keys that need several tasks, and how many."""
+    rows_per_key = settings.ROWS_PER_KEY.of(loads.sparkSession)
     return measure(
-        facts.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_key)).alias("_n_salts"))
-        .where(F.col("_n_salts") > 1)
-        .orderBy(F.desc("_n_salts"))
+        loads.where(F.col("_n_facts") > rows_per_key)
+        .orderBy(F.desc("_n_facts"))
         .limit(_MAX_HOT_KEYS)
+        .withColumn("_n_salts", F.ceil(F.col("_n_facts") / rows_per_key))
+        .drop("_n_facts")
     )
+
+
+def _estimated_loads(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per key, judged from a sample. This only steers the balance; every row is joined."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / settings.ROWS_PER_KEY.of(facts.sparkSession))
+    sample = facts.select(*keys).sample(fraction=fraction, seed=0)
+    return sample.groupBy(*keys).agg(F.count("*") / fraction)

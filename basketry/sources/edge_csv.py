@@ -7,18 +7,24 @@ files of :func:`write_edges_csv`, in which a quoted id may hold a line break.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.functions.evaluation import evaluated_once
 from basketry.sources.lines import read_lines
 
 EDGE_SCHEMA = "user_id string, business_id string"
 
+# Either reader, perhaps with further arguments bound: a function of a session and paths.
+EdgeReader = Callable[[SparkSession, str | Sequence[str]], DataFrame]
+
 _DIALECT = {
     "escape": '"',
+    # Left at its default, this makes the parser swallow NUL characters in quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -38,9 +44,8 @@ def parse_edge_lines(lines: DataFrame, header: str | None) -> DataFrame:
     fields are ignored.
     """
     # Spark's CSV parser repairs bad quoting silently, so it only gets the fields that passed.
-    # As generator outputs, both steps run once however many filters refer to them later.
-    leading = F.explode(F.array(F.regexp_extract("line", _RECORD, 1)))
-    fields = F.explode(F.array(F.from_csv("_leading", EDGE_SCHEMA, _DIALECT)))
+    leading = evaluated_once(F.regexp_extract("line", _RECORD, 1))
+    fields = evaluated_once(F.from_csv("_leading", EDGE_SCHEMA, _DIALECT))
     parsed = lines.withColumn("_leading", leading).withColumn("_fields", fields)
 
     user, business = F.col("_fields.user_id"), F.col("_fields.business_id")
@@ -66,14 +71,17 @@ def drop_header_rows(parsed: DataFrame) -> DataFrame:
 
 
 def read_edges_csv(
-    spark: SparkSession, paths: str | Sequence[str], header: str | None = None
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    header: str | None = None,
+    line_end: str | None = None,
 ) -> DataFrame:
     """``(file_path, user_id, business_id)`` from untidy CSV files, by position.
 
     Every line equal to ``header`` is dropped; by default that is the first file's first line.
     """
-    lines = read_lines(spark, paths)
-    header = _first_line(lines) if header is None else header
+    lines = read_lines(spark, paths, line_end)
+    header = _first_line(lines, line_end) if header is None else header
     return drop_header_rows(parse_edge_lines(lines, header))
 
 
@@ -88,16 +96,18 @@ def write_edges_csv(edges: DataFrame, path: str) -> None:
     edges.select("user_id", "business_id").write.options(**_DIALECT).csv(path, header=True)
 
 
-def read_exported_edges(spark: SparkSession, path: str) -> DataFrame:
-    """``(user_id, business_id)`` exactly as :func:`write_edges_csv` was given them.
+def read_exported_edges(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``(file_path, user_id, business_id)``, with the ids that :func:`write_edges_csv` was given.
 
     The one exception is an empty id, which CSV cannot tell from a missing one and reads as null.
     """
-    return spark.read.options(**_DIALECT).csv(path, EDGE_SCHEMA, header=True, multiLine=True)
+    paths = paths if isinstance(paths, str) else list(paths)
+    edges = spark.read.options(**_DIALECT).csv(paths, EDGE_SCHEMA, header=True, multiLine=True)
+    return edges.select(F.col("_metadata.file_path").alias("file_path"), *edges.columns)
 
 
-def _first_line(lines: DataFrame) -> str | None:
+def _first_line(lines: DataFrame, line_end: str | None) -> str | None:
     for location in sorted(lines.inputFiles()):
-        if first := read_lines(lines.sparkSession, unquote(location)).first():
+        if first := read_lines(lines.sparkSession, unquote(location), line_end).first():
             return first["line"]
     return None

@@ -7,6 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    system, path = _locate(spark, location)
+    return system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder is empty."""
     system, path = _locate(spark, folder)

@@ -30,12 +30,15 @@ def write_itemsets(itemsets: DataFrame, path: str, fmt: str = "parquet") -> None
         sort_itemsets(itemsets).select(saved_itemset("itemset")).write.text(path)
 
 
-def read_itemsets(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_itemsets(
+    spark: SparkSession, path: str, fmt: str = "parquet", line_end: str | None = None
+) -> DataFrame:
     """``(itemset, k)`` for each saved itemset. Text lines that are not itemsets are skipped."""
     if _checked(fmt) == "parquet":
         saved = spark.read.schema("itemset array<string>").parquet(path)
     else:
-        saved = parse_itemset_lines(read_lines(spark, path)).where(F.col("status") == "ok")
+        lines = parse_itemset_lines(read_lines(spark, path, line_end))
+        saved = lines.where(F.col("status") == "ok")
     return saved.select("itemset", itemset_size("itemset").alias("k"))
 
 

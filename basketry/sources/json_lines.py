@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.functions.evaluation import evaluated_once
 from basketry.functions.times import parse_utc
-from basketry.sources.lines import read_lines
+from basketry.sources.lines import LINE_FEED, read_lines
 
 BUSINESS_SCHEMA = T.StructType().add("business_id", T.StringType()).add("state", T.StringType())
 REVIEW_IDS_SCHEMA = T.StructType().add("user_id", T.StringType()).add("business_id", T.StringType())
@@ -26,7 +27,9 @@ _END_KEY = "_end_of_line"
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """``(file_path, line, status, ...)`` for JSON-lines files; see :func:`parse_json_lines`."""
-    return parse_json_lines(read_lines(spark, path), schema)
+    # Only a line feed ends a record: a carriage return is white space to JSON.
+    lines = read_lines(spark, path, LINE_FEED)
+    return parse_json_lines(lines.replace("\r", "", "line"), schema)
 
 
 def parse_json_lines(
@@ -44,8 +47,7 @@ def parse_json_lines(
     wrapped = F.concat(F.lit("["), "line", F.lit(f',{{"{_END_KEY}":"'), seal, F.lit('"}]'))
     element = T.StructType([_raw_field(field) for field in schema]).add(_END_KEY, T.StringType())
     values = F.from_json(wrapped, T.ArrayType(element), _STANDARD_JSON)
-    # As a generator's output, the parse runs once however many filters refer to it later.
-    parsed = lines.withColumn("_values", F.explode(F.array(values)))
+    parsed = lines.withColumn("_values", evaluated_once(values))
 
     intact = (F.array_size("_values") == 2) & (F.get("_values", 1)[_END_KEY] == seal)
     record = F.col("_record")

@@ -7,17 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LINE_FEED = "\n"
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``(file_path, line)`` for every line of the files."""
+
+def read_lines(
+    spark: SparkSession, paths: str | Sequence[str], line_end: str | None = None
+) -> DataFrame:
+    """``(file_path, line)`` for every line of the files. By default LF, CRLF and CR end a line."""
     paths = paths if isinstance(paths, str) else list(paths)
-    lines = spark.read.schema("line string").text(paths, recursiveFileLookup=True)
+    lines = spark.read.schema("line string").text(paths, lineSep=line_end, recursiveFileLookup=True)
     return lines.select(F.col("_metadata.file_path").alias("file_path"), "line")
 
 
 def write_lines(lines: DataFrame, path: str) -> str:
     """Turn archived lines back into text files, and return ``path``. A null line becomes empty."""
-    lines.select("line").write.text(path)
+    lines.select("line").write.text(path, lineSep=LINE_FEED)
     return path
 
 

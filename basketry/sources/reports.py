@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.itemsets import saved_itemset
-from basketry.scaling.checkpoints import measure
-from basketry.scaling.joins import lookup
 from basketry.sources import files
 
 # The fixed wording that readers of these reports look for.
@@ -49,22 +47,20 @@ def write_sections(sections: Mapping[str, DataFrame], path: str) -> None:
             for number, itemsets in enumerate(sections.values())
         ),
     )
-    # One row per line of the report.
-    starts = measure(listed.groupBy("section", "k").agg(F.min("itemset").alias("first")))
-    first_size = dict(starts.rows.groupBy("section").min("k").collect())
+    # One row per line of the report, so no more than there are itemset sizes.
+    identity = F.to_json(F.struct("section", "itemset"))
+    starts = listed.groupBy("section", "k").agg(F.min("itemset").alias("itemset"))
+    starts = sorted(starts.select("section", "k", identity).collect())
 
-    separator = F.when(F.col("itemset") != F.col("first"), ",")
+    separator = F.when(~identity.isin([first for _, _, first in starts]), ",")
     unwritten = ""
     for number, heading in enumerate(sections):
         unwritten += f"{_BLANK_LINE if number else ''}{heading}\n"
-        if number in first_size:
-            opens_section = (F.col("section") == number) & (F.col("k") == first_size[number])
-            separator, unwritten = separator.when(opens_section, unwritten), ""
+        if opening := next((first for section, _, first in starts if section == number), None):
+            separator, unwritten = separator.when(identity == opening, unwritten), ""
     (
-        lookup(listed, starts, ["section", "k"])
-        .select("section", "k", "itemset", separator.otherwise(_BLANK_LINE).alias("separator"))
-        .orderBy("section", "k", "itemset")
-        .select(F.concat("separator", F.lit("("), saved_itemset("itemset")))
+        listed.orderBy("section", "k", "itemset")
+        .select(F.concat(separator.otherwise(_BLANK_LINE), F.lit("("), saved_itemset("itemset")))
         .write.text(path, lineSep=")")
     )
     if unwritten:

@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.scaling.checkpoints import Measured, measure
+from basketry.scaling.joins import lookup
 from basketry.sources import files
 
-# Reading merges this many sets of changes at most; then the table is rewritten in one piece.
-_MAX_CHANGE_SETS = 16
+# A commit's notes, together with its "version" and "folder".
+Commit = dict[str, Any]
 
 
 class CommitLog:
@@ -29,29 +30,30 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._known: list[Commit] = []
 
-    def history(self) -> Iterator[dict[str, Any]]:
-        """The commits, newest first: each one's notes, ``version`` and ``folder``."""
-        for name in reversed(self._commit_names()):
-            yield json.loads(files.read_small_file(self.spark, f"{self.path}/_commits/{name}"))
+    def history(self) -> list[Commit]:
+        """All commits, oldest first."""
+        while files.exists(self.spark, entry := self._entry(len(self._known))):
+            self._known.append(json.loads(files.read_small_file(self.spark, entry)))
+        return list(self._known)
 
-    def latest(self, note: str) -> dict[str, Any] | None:
+    def latest(self, note: str) -> Commit | None:
         """The newest commit that has the note."""
-        return next((commit for commit in self.history() if note in commit), None)
+        return next((commit for commit in reversed(self.history()) if note in commit), None)
 
-    def location(self, commit: dict[str, Any]) -> str:
+    def location(self, commit: Commit) -> str:
         """Where a commit's data is."""
         return f"{self.path}/{commit['folder']}"
 
     def commit(
         self, write: Callable[[str], object], prefix: str = "commit=", **notes: Any
-    ) -> dict[str, Any]:
+    ) -> Commit:
         """Let ``write`` fill a new folder, then publish that folder with ``notes``."""
-        version = self.next_version()
+        version = len(self.history())
         commit = {**notes, "version": version, "folder": f"{prefix}{version}-{uuid.uuid4().hex}"}
         write(self.location(commit))
-        entry = f"{self.path}/_commits/{version:010d}.json"
-        files.publish_small_file(self.spark, entry, json.dumps(commit))
+        files.publish_small_file(self.spark, self._entry(version), json.dumps(commit))
         return commit
 
     def once(self, stage: str, inputs: dict[str, Any], write: Callable[[str], object]) -> str:
@@ -61,137 +63,147 @@ class CommitLog:
                 return self.location(commit)
         return self.location(self.commit(write, f"{stage}-", stage=stage, inputs=inputs))
 
-    def next_version(self) -> int:
-        """The number that the next commit will have. It is 0 while there is none."""
-        return len(self._commit_names())
-
-    def _commit_names(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/_commits")
+    def _entry(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}.json"
 
 
 class StoredTable:
     """A table made of one full commit and the partial commits after it."""
 
+    # With more partial commits than this, the table is rewritten in one piece.
+    max_partial_commits = 256
+
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.log = CommitLog(spark, path)
         self.schema = T.StructType.fromDDL(schema)
 
+    def read(self) -> DataFrame:
+        """The table as it is now. Later commits do not change the returned DataFrame."""
+        return self._scan(self._live_commits()).select(*self.schema.names)
+
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows`` the whole table."""
+        self.log.commit(self._writer(self._conform(rows)).parquet, full=True, **notes)
+
     def unused_folders(self) -> list[str]:
         """Superseded and half-written folders, which a retention job may remove between runs."""
         used = {commit["folder"] for commit in self._live_commits()}
         names = files.list_names(self.spark, self.log.path)
         return [f"{self.log.path}/{name}" for name in names if name not in used]
 
-    def _live_commits(self) -> list[dict[str, Any]]:
-        """The commits that make up the table, newest first."""
-        live = []
-        for commit in self.log.history():
-            live.append(commit)
-            if commit["full"]:
-                break
-        return live
+    def _add(self, rows: DataFrame, **notes: Any) -> Commit:
+        if len(self._live_commits()) > self.max_partial_commits:
+            self.replace(self.read())
+        return self.log.commit(self._writer(rows).parquet, full=False, **notes)
+
+    def _live_commits(self) -> list[Commit]:
+        history = self.log.history()
+        return history[max((c["version"] for c in history if c["full"]), default=0) :]
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
-    def _scan(self, commits: Sequence[dict[str, Any]], *extra: T.StructField) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit], *extra: T.StructField) -> DataFrame:
+        """The commits' rows, each with the ``_version`` that wrote it."""
         schema = T.StructType([*self.schema, *extra, T.StructField("commit", T.StringType())])
-        if not commits:
+        if commits:
+            reader = self.spark.read.schema(schema).option("basePath", self.log.path)
+            rows = reader.parquet(*map(self.log.location, commits))
+        else:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).where(F.lit(False)).select(*nulls)
-        locations = map(self.log.location, commits)
-        return self.spark.read.schema(schema).option("basePath", self.log.path).parquet(*locations)
+            rows = self.spark.range(1).where(F.lit(False)).select(*nulls)
+        return rows.withColumn("_version", F.substring_index("commit", "-", 1).cast("int"))
 
 
 class AppendTable(StoredTable):
-    """A table that only grows."""
-
-    def read(self) -> DataFrame:
-        """The table as it is now."""
-        return self._scan(self._live_commits()).select(*self.schema.names)
+    """A table that grows by whole batches of rows."""
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows to the table."""
-        self.log.commit(self._conform(rows).write.parquet, full=False, **notes)
+        self._add(self._conform(rows), **notes)
+
+
+class PartitionedTable(AppendTable):
+    """A table with a folder per value of one column, each of which can be replaced alone."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str) -> None:
+        super().__init__(spark, path, schema)
+        self.partition_by = partition_by
+
+    def read(self) -> DataFrame:
+        """The table as it is now. A filter on the partition column skips the other folders."""
+        live = self._live_commits()
+        rows = self._scan(live)
+        replaced_in = {value: c["version"] for c in live for value in c.get("replaces", [])}
+        if replaced_in:
+            versions = F.from_json(F.lit(json.dumps(replaced_in)), "map<string, int>")
+            oldest = F.try_element_at(versions, F.col(self.partition_by).cast("string"))
+            rows = rows.where(F.col("_version") >= F.coalesce(oldest, F.lit(0)))
+        return rows.select(*self.schema.names)
+
+    def replace_partitions(self, rows: DataFrame, values: Sequence[Any], **notes: Any) -> None:
+        """Put ``rows`` in the place of the partitions ``values``, and leave the others alone."""
+        self.append(rows, replaces=[str(value) for value in values], **notes)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(self.partition_by)
 
 
 class KeyedTable(StoredTable):
     """A table with one row per non-null key. An upsert writes only the changed rows."""
 
-    _CHANGE_FIELDS = (
-        T.StructField("_version", T.IntegerType()),
-        T.StructField("_deleted", T.BooleanType()),
-    )
+    # Every read has to merge the partial commits, so there must be fewer of them.
+    max_partial_commits = 16
+
+    _DELETED = T.StructField("_deleted", T.BooleanType())
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later commits do not change the returned DataFrame."""
+    def read(self, matching: Measured | DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or just the rows that agree with a row of ``matching``.
+
+        ``matching`` has some or all of the key columns. If it is small, as a batch of changes
+        usually is, the rest of the table is scanned but not shuffled.
+        """
         live = self._live_commits()
-        base = self._scan([commit for commit in live if commit["full"]]).select(*self.schema.names)
         partial = [commit for commit in live if not commit["full"]]
-        if not partial:
-            return base
-        changes = latest = self._scan(partial, *self._CHANGE_FIELDS)
+        base = self._scan([commit for commit in live if commit["full"]]).select(*self.schema.names)
+        changes = self._scan(partial, self._DELETED)
+        if matching is not None and live:
+            matching = measure(matching) if isinstance(matching, DataFrame) else matching
+            on = [name for name in self.key if name in matching.rows.columns]
+            base, changes = (lookup(rows, matching, on, "left_semi") for rows in (base, changes))
+
+        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
         if len(partial) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            latest = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        return latest.where(~F.col("_deleted")).select(*self.schema.names).unionByName(untouched)
-
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make ``rows`` the whole table."""
-        self.log.commit(self._conform(rows).write.parquet, full=True, **notes)
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        return self._surviving(changes).unionByName(untouched)
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, **notes: Any) -> DataFrame:
-        """Insert or replace ``rows`` and remove the other keys in ``delete``, all at once.
-
-        Returns ``rows`` as they were stored, so that further steps need not compute them again.
-        """
-        if len(self._live_commits()) > _MAX_CHANGE_SETS:
-            self.replace(self.read())
+    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, **notes: Any) -> Commit:
+        """Insert or replace ``rows`` and remove the other keys in ``delete``, all at once."""
         changes = self._conform(rows).withColumn("_deleted", F.lit(False))
         if delete is not None:
             removed = delete.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(self.log.next_version()))
-        return self.upserted(self.log.commit(changes.write.parquet, full=False, **notes))
-
-    def upserted(self, commit: dict[str, Any]) -> DataFrame:
-        """The rows that one upsert inserted or replaced."""
-        changes = self._scan([commit], *self._CHANGE_FIELDS)
-        return changes.where(~F.col("_deleted")).select(*self.schema.names)
+        return self._add(changes, **notes)
 
+    def increment(self, steps: DataFrame, **notes: Any) -> Commit:
+        """Add each row's values to those stored under its key, which start at zero."""
+        steps = measure(self._conform(steps))
+        totals = (F.sum(name).alias(name) for name in self.schema.names if name not in self.key)
+        merged = steps.rows.unionByName(self.read(steps.select(*self.key)))
+        return self.upsert(merged.groupBy(*self.key).agg(*totals), **notes)
 
-class PartitionedTable(StoredTable):
-    """A table with a folder per value of one column, so that a value can be read or replaced alone."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str) -> None:
-        super().__init__(spark, path, schema)
-        self.partition_by = partition_by
-
-    def read(self) -> DataFrame:
-        """The table as it is now. A filter on the partition column skips the other folders."""
-        live = self._live_commits()
-        rows = self._scan(live)
-        version = F.substring_index("commit", "-", 1).cast("int")
-        value = F.col(self.partition_by).cast("string")
-        seen: set[str] = set()
-        for commit in live:
-            if replaced := set(commit["replaces"]) - seen:
-                rows = rows.where(~value.isin(replaced) | (version >= commit["version"]))
-                seen |= replaced
-        return rows.select(*self.schema.names)
-
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows to the table."""
-        self.replace(rows, [], **notes)
+    def upserted(self, commit: Commit) -> DataFrame:
+        """The rows that one upsert inserted or replaced."""
+        return self._surviving(self._scan([commit], self._DELETED))
 
-    def replace(self, rows: DataFrame, values: Sequence[Any] | None = None, **notes: Any) -> None:
-        """Put ``rows`` in the place of the partitions ``values``, or of the whole table."""
-        writer = self._conform(rows).write.partitionBy(self.partition_by)
-        replaces = [str(value) for value in values or []]
-        self.log.commit(writer.parquet, full=values is None, replaces=replaces, **notes)
+    def _surviving(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("_deleted")).select(*self.schema.names)

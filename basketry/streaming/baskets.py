@@ -10,7 +10,7 @@ from basketry.functions.itemsets import canonical_itemset
 from basketry.functions.times import MICROS_PER_HOUR, time_slot
 from basketry.operators.baskets import filter_baskets
 from basketry.operators.preparation import with_both_ids
-from basketry.scaling.checkpoints import materialize
+from basketry.scaling.checkpoints import materialize, measure
 from basketry.sources.stored import KeyedTable
 from basketry.streaming.base import StreamJob, discard, has_batch
 
@@ -73,7 +73,7 @@ class TripBaskets(StreamJob):
             return
         # Reviews within one slot of the gap's length are always on the same trip. Merging them
         # first leaves even the busiest user no more rows than the calendar has slots.
-        pieces = materialize(
+        pieces = measure(
             reviews.groupBy("user_id", time_slot("reviewed_at", self.gap_hours).alias("slot"))
             .agg(
                 F.min("reviewed_at").alias("trip_start"),
@@ -83,9 +83,9 @@ class TripBaskets(StreamJob):
             )
             .drop("slot")
         )
-        stored = self.table.read().join(pieces.select("user_id"), "user_id", "left_semi")
+        stored = self.table.read(pieces.select("user_id"))
         parts = stored.withColumn("old_start", F.col("trip_start"))
-        trips = materialize(self._merge(parts.unionByName(pieces, allowMissingColumns=True)))
+        trips = materialize(self._merge(parts.unionByName(pieces.rows, allowMissingColumns=True)))
         absorbed = F.explode(F.array_remove("old_starts", F.col("trip_start"))).alias("trip_start")
         self.table.upsert(trips, delete=trips.select("user_id", absorbed), batch_id=batch_id)
 

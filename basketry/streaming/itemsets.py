@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from basketry.functions.thresholds import share_rounded_up, support_for_share
 from basketry.functions.times import utc_date
-from basketry.operators.baskets import members_of_lists
 from basketry.operators.growth import frequent_itemsets, frequent_pairs
 from basketry.scaling.checkpoints import measure
 from basketry.scaling.joins import lookup
@@ -57,11 +56,11 @@ class QuarterlyItemsets(StreamJob):
 
         baskets = self.baskets.read().where(quarter.isin(touched))
         sizes = measure(baskets.groupBy("quarter_start").agg(F.count("*").alias("n_baskets")))
-        members = members_of_lists(lookup(baskets, sizes, "quarter_start"))
+        members = lookup(baskets, sizes, "quarter_start")
         by_share = share_rounded_up(F.col("n_baskets"), self.min_share)
         threshold = F.greatest(by_share, F.lit(self.min_support))
         mined = frequent_itemsets(members, threshold, per=["quarter_start", "n_baskets"])
-        self.itemsets.replace(mined, touched, batch_id=batch_id)
+        self.itemsets.replace_partitions(mined, touched, batch_id=batch_id)
 
 
 class HeavyPairs(StreamJob):
@@ -97,7 +96,7 @@ class HeavyPairs(StreamJob):
 
         # Half of the new slack lets the batch skip its rare pairs; the other half ages the summary.
         skipped = (slack - slack_before) // 2
-        counted = frequent_pairs(members_of_lists(arrived), skipped + 1)
+        counted = frequent_pairs(arrived, skipped + 1)
         missed_now = F.when(F.col("support").isNull(), skipped).otherwise(0)
         merged = self.summary.read().join(counted, self.summary.key, "full")
         merged = merged.withColumns(

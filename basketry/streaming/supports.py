@@ -115,22 +115,17 @@ class PairSupport(StreamJob):
         counted = touched.where(~(turns_wide & F.col("is_new")))
         counted = counted.withColumn("changes", turns_wide | F.col("is_new"))
         others = counted.select(*_MEMBER, "changes").toDF("basket_id", "other", "other_changes")
-        steps = materialize(
+        steps = (
             counted.where("changes")
             .join(others, "basket_id")
             .where(~F.col("other_changes") | (F.col("item") < F.col("other")))
             .groupBy(
                 F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b")
             )
-            .agg(F.sum(F.when(turns_wide, -1).otherwise(1)).alias("step"))
-        )
-        support = F.coalesce("support", F.lit(0)) + F.col("step")
-        self.counts.upsert(
-            steps.join(self.counts.read(), _PAIR, "left").withColumn("support", support),
-            batch_id=batch_id,
-            max_items=max_items,
-            any_wide=before["any_wide"] or totals["n_wide"] > 0,
+            .agg(F.sum(F.when(turns_wide, -1).otherwise(1)).alias("support"))
         )
+        any_wide = before["any_wide"] or totals["n_wide"] > 0
+        self.counts.increment(steps, batch_id=batch_id, max_items=max_items, any_wide=any_wide)
 
     def _with_wide_baskets(self, changed: DataFrame, max_items: int) -> DataFrame:
         """The full supports that differ from the stored ones, counting the wide baskets too."""
@@ -195,23 +190,17 @@ class WatchlistAlerts(StreamJob):
 
     def _apply(self, visits: DataFrame, batch_id: int) -> None:
         """Every step writes absolute values, so a repeated batch does no harm."""
-        visits = self.visits.upsert(lookup(visits, self.items, "item", "left_semi"), batch_id=batch_id)
-        completions = self.completions.upsert(self._completions_of(visits), batch_id=batch_id)
-        self.alerts.upsert(self._alerts_for(completions), batch_id=batch_id)
+        commit = self.visits.upsert(lookup(visits, self.items, "item", "left_semi"))
+        commit = self.completions.upsert(self._completions_of(self.visits.upserted(commit)))
+        self.alerts.upsert(self._alerts_for(self.completions.upserted(commit)), batch_id=batch_id)
 
     def _completions_of(self, changed: DataFrame) -> DataFrame:
-        users = changed.select("basket_id").distinct()
-        visits = measure(lookup(self.visits.read(), users, "basket_id", "left_semi"))
-        held = containment_join(visits.rows.select(*_MEMBER), self.watched)
-        return (
-            lookup(held.withColumn("item", F.explode("itemset")), visits, _MEMBER)
-            .groupBy("itemset", "basket_id")
-            .agg(F.max("first_at").alias("completed_at"))
-        )
+        visits = materialize(self.visits.read(changed.select("basket_id").distinct()))
+        held = containment_join(visits.withColumnRenamed("first_at", "value"), self.watched)
+        return held.withColumn("completed_at", F.array_max("values"))
 
     def _alerts_for(self, changed: DataFrame) -> DataFrame:
-        itemsets = changed.select("itemset").distinct()
-        completions = materialize(lookup(self.completions.read(), itemsets, "itemset", "left_semi"))
+        completions = materialize(self.completions.read(changed.select("itemset").distinct()))
         supports = completions.groupBy("itemset").agg(F.count("*").alias("support"))
         return (
             first_per_group(completions, "itemset", ["completed_at"], self.min_support)
