@@ -63,7 +63,8 @@ def run_chain(
     saved = f"{mined}/saved"
 
     def compare(folder: str) -> None:
-        compare_with_saved(spark, more_than, support, pairs, saved, folder, read=read_exported_edges)
+        paths = {"saved_path": saved, "output_path": folder}
+        compare_with_saved(spark, more_than, support, pairs, read=read_exported_edges, **paths)
 
     compared = stages.once("comparison", thresholds, compare)
     return ChainOutputs(pairs, f"{prepared}/quarantine", f"{mined}/report", saved, compared)

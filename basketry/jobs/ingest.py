@@ -32,7 +32,7 @@ def ingest_edges(lines: DataFrame, header: str, path: str) -> DataFrame:
 
 
 def ingest_itemsets(lines: DataFrame, path: str) -> DataFrame:
-    """Write ``path/table`` and ``path/quarantine`` from saved itemsets; return every parsed line."""
+    """Write ``path/table`` and ``path/quarantine`` from itemset lines; return every parsed line."""
     return _route(parse_itemset_lines(lines), "ok", ("malformed",), path)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from basketry.functions.thresholds import check_support
 from basketry.operators.apriori import apriori_levels
+from basketry.operators.baskets import long_form
+from basketry.sources.itemset_files import ITEMSET_SCHEMA
 from basketry.sources.lines import rows_fingerprint
 from basketry.sources.stored import Commit, CommitLog
 
-_LEVEL_SCHEMA = "itemset array<string>, k bigint, support bigint"
-
 
 class InputChanged(ValueError):
     """The folder holds sizes that were mined from other baskets or at another support."""
@@ -27,13 +27,14 @@ def mine_by_level(
     check_support(min_support)
     spark = members.sparkSession
     log = CommitLog(spark, path)
-    inputs = {"baskets": rows_fingerprint(members.select("basket_id", "item")), "support": min_support}
+    fingerprint = rows_fingerprint(long_form(members).select("basket_id", "item"))
+    inputs = {"baskets": fingerprint, "support": min_support}
     finished = log.history()
     if finished and finished[0]["inputs"] != inputs:
         raise InputChanged(f"{path} was mined from {finished[0]['inputs']}, not from {inputs}")
 
     def read(commits: list[Commit]) -> DataFrame:
-        return spark.read.schema(_LEVEL_SCHEMA).parquet(*map(log.location, commits))
+        return spark.read.schema(ITEMSET_SCHEMA).parquet(*map(log.location, commits))
 
     previous = read(finished[-1:]) if finished else None
     levels = apriori_levels(members, min_support, previous=previous)

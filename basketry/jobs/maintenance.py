@@ -18,6 +18,7 @@ from basketry.operators.preparation import (
 from basketry.scaling.checkpoints import materialize, measure
 from basketry.sources import files
 from basketry.sources.edge_csv import EDGE_SCHEMA, EdgeReader, read_edges_csv
+from basketry.sources.itemset_files import ITEMSET_SCHEMA
 from basketry.sources.json_lines import parse_review_lines
 from basketry.sources.stored import KeyedTable, PartitionedTable
 
@@ -90,7 +91,7 @@ class ReviewStore(KeyedTable):
 
 
 class StatePairs(KeyedTable):
-    """One state's user-business pairs; ``n_rows`` is a pair's reviews times the business's listings."""
+    """One state's user-business pairs; ``n_rows`` is a pair's reviews times its listings."""
 
     def __init__(self, spark: SparkSession, path: str, state: str) -> None:
         super().__init__(spark, path, f"{EDGE_SCHEMA}, n_rows bigint", EDGE_COLUMNS)
@@ -107,10 +108,11 @@ class StatePairs(KeyedTable):
 
         Only the reviews of businesses whose listings changed are shuffled and written.
         """
+        listed_now = listing_counts(new, self.state).toDF("business_id", "n_new")
         relisted = (
             listing_counts(old, self.state)
             .toDF("business_id", "n_old")
-            .join(listing_counts(new, self.state).toDF("business_id", "n_new"), "business_id", "full")
+            .join(listed_now, "business_id", "full")
             .fillna(0)
             .where(F.col("n_old") != F.col("n_new"))
         )
@@ -125,7 +127,8 @@ class StatePairs(KeyedTable):
             )
             .withColumn("action", action)
         )
-        self.upsert(changes.where(~gone).withColumnRenamed("new_rows", "n_rows"), changes.where(gone))
+        remaining = changes.where(~gone).withColumnRenamed("new_rows", "n_rows")
+        self.upsert(remaining, delete=changes.where(gone))
         return changes
 
 
@@ -152,7 +155,7 @@ class ItemsetTable(KeyedTable):
     """The itemsets that are frequent in the current baskets, with their supports."""
 
     def __init__(self, spark: SparkSession, path: str, min_support: int) -> None:
-        super().__init__(spark, path, "itemset array<string>, k bigint, support bigint", ["itemset"])
+        super().__init__(spark, path, ITEMSET_SCHEMA, ["itemset"])
         self.min_support = min_support
 
     def rebuild(self, members: DataFrame) -> None:
@@ -173,7 +176,8 @@ class ItemsetTable(KeyedTable):
         )
         fresh = frequent_itemsets(members, self.min_support).toDF("itemset", "k", "new_support")
         stored = self.read().toDF("itemset", "k", "old_support")
-        merged = materialize(stored.join(fresh, ["itemset", "k"], "full").withColumn("action", action))
+        merged = materialize(stored.join(fresh, ["itemset", "k"], "full"))
+        merged = merged.withColumn("action", action)
         written = merged.where(F.col("action").isin("insert", "update")).withColumn("support", new)
         self.upsert(written, delete=merged.where(new.isNull()))
         return merged

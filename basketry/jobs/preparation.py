@@ -42,7 +42,7 @@ def prepare_edges(
         lambda: _read_checked(spark, review_path, REVIEW_IDS_SCHEMA, strict),
     )
     if not strict:
-        lines = businesses.select("file_path", "line").unionByName(reviews.select("file_path", "line"))
+        lines = businesses.select("file_path", "line").union(reviews.select("file_path", "line"))
         malformed = lines.where(F.col("line").isNotNull())
         malformed.write.parquet(quarantine_path or f"{output_path.rstrip('/')}-quarantine")
 

@@ -20,7 +20,7 @@ _POPULARITY = "item string, rank bigint"
 
 @dataclass(frozen=True)
 class Recommender:
-    """Each item's strongest ``neighbours``, and every item's ``popularity`` rank to fall back on."""
+    """Each item's strongest ``neighbours``, and a ``popularity`` ranking to fall back on."""
 
     neighbours: DataFrame
     popularity: DataFrame
@@ -34,11 +34,9 @@ class Recommender:
         An affinity is the share of an item's baskets that hold the suggestion too. ``shrinkage``
         imaginary baskets without it keep rare items from looking certain.
         """
+        ends = F.stack(F.lit(2), "item_a", "support_a", "item_b", "item_b", "support_b", "item_a")
         directed = frequent_pairs(members, min_support).select(
-            F.stack(F.lit(2), "item_a", "support_a", "item_b", "item_b", "support_b", "item_a").alias(
-                "item", "n_baskets", "suggestion"
-            ),
-            "support",
+            ends.alias("item", "n_baskets", "suggestion"), "support"
         )
         affinity = F.col("support") / (F.col("n_baskets") + shrinkage)
         scored = directed.select("item", "suggestion", affinity.alias("affinity"))
@@ -59,7 +57,9 @@ class Recommender:
             spark.read.schema(_POPULARITY).parquet(f"{path}/popularity"),
         )
 
-    def recommend(self, members: DataFrame, limit: int, popular: DataFrame | None = None) -> DataFrame:
+    def recommend(
+        self, members: DataFrame, limit: int, popular: DataFrame | None = None
+    ) -> DataFrame:
         """``(basket_id, position, item, score)``: the ``limit`` best items that a basket lacks.
 
         The score sums the squared affinities from the basket's items, so that one strong tie beats
@@ -77,12 +77,13 @@ class Recommender:
         return _best(scored.groupBy("basket_id", "item").agg(F.max("score").alias("score")), limit)
 
     def most_popular(self, members: DataFrame, limit: int) -> DataFrame:
-        """The baseline, in the same columns: the ``limit`` most popular items that a basket lacks."""
+        """The baseline, in the same columns: the most popular items that a basket lacks."""
         # Such an item is within ``limit`` ranks of the top, or of a top item that the basket holds.
         widths = measure(basket_widths(members))
         popularity = measure(self.popularity)
         held = lookup(lookup(members, popularity, "item"), widths, "basket_id")
-        in_the_way = held.where(F.col("rank") < F.col("n_items") + limit).select("basket_id", "rank")
+        near_top = F.col("rank") < F.col("n_items") + limit
+        in_the_way = held.where(near_top).select("basket_id", "rank")
         following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + limit))
         free = (
             in_the_way.unionByName(widths.rows.select("basket_id", F.lit(0).alias("rank")))

@@ -53,9 +53,10 @@ def describe_segments(assigned: DataFrame, n_items: int) -> DataFrame:
     """``(segment, n_baskets, common_items)``, listing a segment's ``n_items`` most common items."""
     counts = assigned.select("segment", F.explode("itemset").alias("item"))
     counts = counts.groupBy("segment", "item").count()
+    in_order = F.sort_array(F.collect_list(F.struct("position", "item")))
     common = (
         first_per_group(counts, "segment", [F.desc("count"), "item"], n_items)
         .groupBy("segment")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "item")))["item"].alias("common_items"))
+        .agg(in_order["item"].alias("common_items"))
     )
     return assigned.groupBy("segment").agg(F.count("*").alias("n_baskets")).join(common, "segment")

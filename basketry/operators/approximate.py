@@ -97,7 +97,7 @@ def sampled_supports(members: DataFrame, itemsets: DataFrame, n_tests: int = 819
 
 
 def size_quantiles(sizes: DataFrame, permilles: Sequence[int], accuracy: int = 20_000) -> DataFrame:
-    """``(basket_by, permille, n_baskets, est_size)``, with ranks off by at most ``1 / accuracy``."""
+    """``(basket_by, permille, n_baskets, est_size)``; ranks are off by ``1 / accuracy`` at most."""
     fractions = [permille / 1000 for permille in permilles]
     return (
         sizes.groupBy("basket_by")

@@ -28,7 +28,7 @@ def basket_rows(edges: DataFrame, by: str, keep: Sequence[str] = ()) -> DataFram
 
 
 def basket_members(rows: DataFrame, more_than: int = 0, per: Sequence[str] = ()) -> DataFrame:
-    """Distinct, checkpointed ``(*per, basket_id, item)`` of baskets with over ``more_than`` rows."""
+    """Checkpointed members ``(*per, basket_id, item)`` of baskets with over ``more_than`` rows."""
     keys = [*per, "basket_id"]
     counted = rows.groupBy(*keys, "item").agg(F.count("*").alias("times"))
     if more_than > 0:
@@ -71,7 +71,7 @@ def prune_baskets(members: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def pruning_summary(members: DataFrame, items: DataFrame) -> DataFrame:
-    """``(basket_id, items, n_removed)`` for each basket that pruning to ``items`` leaves non-empty."""
+    """``(basket_id, items, n_removed)`` for each basket that holds any of ``items``."""
     listed = items.select("item").distinct().withColumn("kept", F.lit(True))
     return (
         lookup(members, listed, "item", "left")

@@ -26,7 +26,7 @@ def maximal_itemsets(members: DataFrame, min_support: int) -> DataFrame:
 
 
 def closed_itemset_baskets(members: DataFrame, min_support: int, min_size: int) -> DataFrame:
-    """``(itemset, k, basket_id)`` for each closed set of ``min_size`` or more and basket with it."""
+    """``(itemset, k, basket_id)``: who holds each closed set of ``min_size`` or more items."""
     baskets = encode_frequent(members, min_support)
     closed = _without_superset(baskets, ["support"]).where(F.col("k") >= min_size)
     return matches(baskets, measure(closed), ["itemset", "k"]).select("itemset", "k", "basket_id")

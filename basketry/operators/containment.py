@@ -63,7 +63,8 @@ def matches(
         items_after("codes", 0).alias("_rest"),
     )
     columns = [*baskets.keys, *carry]
-    found = lookup(baskets.tails().where(only), by_head, "head").where(contains_all("tail", "_rest"))
+    tested = lookup(baskets.tails().where(only), by_head, "head")
+    found = tested.where(contains_all("tail", "_rest"))
     if baskets.has_values:
         # The head is not in its tail, so its position is 0, which is where its value is.
         values = F.transform("_all", lambda code: F.col("values")[F.array_position("tail", code)])
@@ -80,10 +81,12 @@ def _wide_matches(
 ) -> DataFrame:
     """Matches in baskets that have no array: look up each item, and count those found."""
     heads = baskets.wide.select(*baskets.keys, F.col("code").alias("head")).where(only)
-    required = lookup(heads, by_head, "head").select(*columns, "_all", F.explode("_all").alias("code"))
+    tested = lookup(heads, by_head, "head")
+    required = tested.select(*columns, "_all", F.explode("_all").alias("code"))
     totals = [F.count("*").alias("_n_held")]
     if baskets.has_values:
-        totals.append(F.sort_array(F.collect_list(F.struct("code", "value")))["value"].alias("values"))
+        cells = F.sort_array(F.collect_list(F.struct("code", "value")))
+        totals.append(cells["value"].alias("values"))
     return (
         lookup(required, baskets.wide, [*baskets.keys, "code"])
         .groupBy(*columns, "_all")

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.itemsets import item_combinations
+from basketry.functions.itemsets import items_after
 from basketry.operators.baskets import ORIENTATIONS, long_form, prune_baskets
 from basketry.operators.growth import encode_frequent, mine_encoded
 from basketry.operators.preparation import EDGE_COLUMNS, with_both_ids
@@ -69,7 +69,13 @@ def itemset_counts(members: DataFrame, k: int) -> DataFrame:
     """``(itemset, support)`` for every set of exactly ``k`` items that some basket holds."""
     baskets = encode_frequent(members, 1)
     if baskets.wide is None and math.comb(baskets.dictionary.n_rows, k) <= _FEW_SUBSETS:
-        subsets = baskets.packed.select(F.explode(item_combinations("codes", k)).alias("codes"))
+        nothing = F.array().cast("array<bigint>")
+        subsets = baskets.packed.select(nothing, "codes").toDF("codes", "later")
+        for _ in range(k):
+            subsets = subsets.select("*", F.posexplode("later").alias("index", "code")).select(
+                F.concat("codes", F.array("code")).alias("codes"),
+                items_after("later", F.col("index")).alias("later"),
+            )
         found = baskets.decode_itemsets(subsets.groupBy("codes").agg(F.count("*").alias("support")))
     else:
         found = mine_encoded(baskets, max_size=k).where(F.col("k") == k)

@@ -7,6 +7,7 @@ possible shuffle key, gets the least work. Baskets too large for an array stay i
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -158,15 +159,19 @@ def encode_baskets(
 
 def _code_lists(lists: DataFrame, dictionary: DataFrame, per: Sequence[str]) -> DataFrame:
     """Code lists in place, without a shuffle, from a dictionary that was measured to be short."""
-    popular_first = F.sort_array(F.collect_list(F.struct("code", "item")), asc=False)
-    code_of = dictionary.groupBy(*per).agg(
-        F.map_from_arrays(popular_first["item"], popular_first["code"]).alias("code_of")
-    )
-    if per:
-        lists = lists.join(F.broadcast(code_of), list(per))
-    else:
-        lists = lists.withColumn("code_of", code_of.scalar())
-    codes = F.transform("members", lambda item: F.try_element_at("code_of", item))
+    group = F.to_json(F.struct(*per)) if per else F.lit("")
+    entries = dictionary.select("code", group, F.col("item").cast("string")).collect()
+    by_group: dict[str, dict[str, int]] = {}
+    # Spark searches a map from its start, so the popular items go first.
+    for code, name, item in sorted(entries, reverse=True):
+        by_group.setdefault(name, {})[item] = code
+    code_maps = F.from_json(F.lit(json.dumps(by_group)), "map<string, map<string, bigint>>")
+
+    def coded_with(code_of: Column) -> Column:
+        return F.transform("members", lambda item: code_of[item.cast("string")])
+
+    # The outer transform picks the group's map once per basket, without copying it into the row.
+    codes = F.transform(F.array(code_maps[group]), coded_with)[0]
     coded = lists.withColumn("codes", evaluated_once(canonical_itemset(codes)))
     return coded.where(F.size("codes") > 0)
 

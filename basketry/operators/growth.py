@@ -34,6 +34,9 @@ from basketry.scaling.joins import lookup
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(growth_task)
 
+# The average shard is this many times smaller than a task may hold, which evens out the hashing.
+_SHARDS_PER_LIMIT = 64
+
 
 def frequent_itemsets(
     members: DataFrame,
@@ -193,7 +196,7 @@ def _grow_in_tasks(
     """Finish heads that each fit one task, in as many shards as ``n_cells`` calls for."""
     spark = tails.sparkSession
     max_cells = settings.TASK_CELLS.of(spark)
-    n_shards = max(4 * spark.sparkContext.defaultParallelism, 4 * n_cells // max_cells)
+    n_shards = spark.sparkContext.defaultParallelism + n_cells * _SHARDS_PER_LIMIT // max_cells
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = pa.Table.from_batches(batches)

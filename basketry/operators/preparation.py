@@ -14,7 +14,7 @@ EDGE_COLUMNS = ["user_id", "business_id"]
 def project_edges(
     rows: DataFrame, user_column: str = "user_id", business_column: str = "business_id"
 ) -> DataFrame:
-    """Any two columns as ``(user_id, business_id)``. Ids are text, so ``100`` sorts before ``98``."""
+    """Two columns as ``(user_id, business_id)``. Ids are text, so ``100`` sorts before ``98``."""
     return rows.select(
         F.col(user_column).cast("string").alias("user_id"),
         F.col(business_column).cast("string").alias("business_id"),

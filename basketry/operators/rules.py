@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.itemsets import item_combinations
 from basketry.functions.thresholds import reaches_share
 from basketry.operators.containment import candidate_support, containment_join
 from basketry.operators.growth import encode_frequent, frequent_code_pairs
@@ -15,10 +16,11 @@ from basketry.scaling.ranking import first_per_group
 
 
 def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float) -> DataFrame:
-    """``(antecedent, consequent, support, confidence, lift)`` from a complete mining result.
+    """``(antecedent, consequent, support, confidence, base_rate, lift)`` from all frequent sets.
 
     A rule leads from a set to one further item. Its confidence is the share of the set's baskets
-    that hold the item too, and its lift is how many times the item's overall share that is.
+    that hold the item too, the base rate is the item's share of all baskets, and the lift is the
+    ratio of the two.
     """
     found = measure(itemsets.select("itemset", "k", "support"))
     splits = (
@@ -41,12 +43,38 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
         "consequent",
         "support",
         confidence.alias("confidence"),
+        (F.col("consequent_support") / n_baskets).alias("base_rate"),
         (confidence * n_baskets / F.col("consequent_support")).alias("lift"),
     )
 
 
+def productive_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float) -> DataFrame:
+    """The rules that are more confident than every simpler rule to the same item.
+
+    Adds ``improvement`` (Bayardo, Agrawal and Gunopulos, ICDE 1999): the lead over the best rule
+    from any part of the antecedent, the empty part included. Most other rules merely repeat a
+    simpler one with some popular item added.
+    """
+    every_rule = measure(association_rules(itemsets, n_baskets, min_confidence=0))
+    confident = every_rule.rows.where(F.col("confidence") >= min_confidence)
+    longest = confident.agg(F.max(F.size("antecedent"))).first()[0] or 1
+    parts = F.concat(*(item_combinations("antecedent", k + 1) for k in range(longest)))
+    simpler = every_rule.select(
+        F.col("antecedent").alias("part"), "consequent", F.col("confidence").alias("rival")
+    )
+    # The whole antecedent is no rival to itself, so it stands in for the empty part.
+    is_whole = F.col("part") == F.col("antecedent")
+    rival = F.when(is_whole, F.col("base_rate")).otherwise(F.col("rival"))
+    return (
+        lookup(confident.withColumn("part", F.explode(parts)), simpler, ["part", "consequent"])
+        .groupBy(*confident.columns)
+        .agg(F.min(F.col("confidence") - rival).alias("improvement"))
+        .where(F.col("improvement") > 0)
+    )
+
+
 def apply_rules(members: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
-    """``(basket_id, position, item, confidence)``: the best items that a basket does not hold yet."""
+    """``(basket_id, position, item, confidence)``: the best items that a basket still lacks."""
     conditions = rules.select(F.col("antecedent").alias("itemset"), "consequent", "confidence")
     suggested = (
         containment_join(members, materialize(conditions))
@@ -72,7 +100,7 @@ def evaluate_rules(members: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def pair_correlations(members: DataFrame, n_baskets: int, min_support: int) -> DataFrame:
-    """``(item_a, item_b, support, lift, phi)`` for any two frequent items, even if they never meet."""
+    """``(item_a, item_b, support, lift, phi)`` for any two frequent items, even at support 0."""
     baskets = encode_frequent(members, min_support)
     together = frequent_code_pairs(baskets.with_key("min_support", F.lit(1)))
     pairs = every_pair(baskets.dictionary.rows).withColumns(

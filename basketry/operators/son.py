@@ -51,7 +51,7 @@ def default_chunks(min_support: int) -> int:
 
 
 def with_chunk(rows: DataFrame, n_chunks: int) -> DataFrame:
-    """Add ``chunk``: the first eight hex digits of the MD5 of ``basket_id``, modulo ``n_chunks``."""
+    """Add ``chunk``: the first eight hex digits of the basket id's MD5, modulo ``n_chunks``."""
     if n_chunks < 1:
         raise ValueError(f"there must be at least one chunk, not {n_chunks}")
     if n_chunks == 1:

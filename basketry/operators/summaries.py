@@ -1,4 +1,4 @@
-"""Using frequent itemsets to describe the baskets: which are typical, and which sets explain most."""
+"""Describing baskets by frequent itemsets: which are typical, and which sets explain the most."""
 
 from __future__ import annotations
 

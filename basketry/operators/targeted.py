@@ -1,4 +1,4 @@
-"""Mining aimed at one question: around an item, between two periods, or without a set support."""
+"""Mining aimed at one question: around an item, for the best sets, or to choose thresholds."""
 
 from __future__ import annotations
 
@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.itemsets import itemset_size
-from basketry.functions.thresholds import support_for_share
 from basketry.operators.baskets import prune_baskets
-from basketry.operators.containment import candidate_support
 from basketry.operators.counting import filter_support, item_supports
 from basketry.operators.growth import encode_frequent, frequent_itemsets, mine_encoded
 from basketry.operators.wide import co_occurrences
@@ -49,28 +47,6 @@ def anchored_itemsets(members: DataFrame, anchor: str | None, min_support: int)
     )
 
 
-def emerging_itemsets(
-    before: DataFrame, after: DataFrame, min_share: float, min_growth: int
-) -> DataFrame:
-    """The sets frequent in ``after`` whose share of baskets grew ``min_growth``-fold or more.
-
-    Both inputs are ``(basket_id, members)``. The result has ``support_before``, ``support_after``
-    and ``growth``, which is null for a set that is entirely new.
-    """
-    n_before, n_after = before.count(), after.count()
-    frequent = frequent_itemsets(after, support_for_share(n_after, min_share))
-    later = materialize(frequent.withColumnRenamed("support", "support_after"))
-    earlier = candidate_support(before, later.select("itemset"))
-    both = later.join(earlier, "itemset", "left").select(
-        "itemset", "k", F.coalesce("support", F.lit(0)).alias("support_before"), "support_after"
-    )
-    # Products of two basket counts can pass 2**63.
-    now = F.col("support_after").cast("decimal(38,0)") * n_before
-    then = F.col("support_before").cast("decimal(38,0)") * n_after
-    growth = F.try_divide(now.cast("double"), then.cast("double"))
-    return both.where(now >= then * min_growth).withColumn("growth", growth)
-
-
 def top_itemsets(members: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` best-supported sets of two or more items, with their ``position``.
 

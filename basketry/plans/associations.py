@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,14 @@ _MIN_CONFIDENCE = 0.5
 
 def association_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Derive the rules 'at least half the users of these businesses also review that one'."""
-    return flatten_itemsets(_review_rules(review_members(spark, folder)), "antecedent")
+    found = _review_rules(review_members(spark, folder))
+    return flatten_itemsets(found.drop("base_rate"), "antecedent")
+
+
+def productive_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep those of the rules that are more confident than every simpler one."""
+    found = _review_rules(review_members(spark, folder), rules.productive_rules)
+    return flatten_itemsets(found.drop("base_rate", "lift"), "antecedent")
 
 
 def rule_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,15 +39,16 @@ def rule_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn and store rules from the ready-made baskets before 2024, and test them on later ones."""
+    """Learn and store rules from the ready-made baskets before 2024; test them on later ones."""
     records, early = ready_baskets(spark, folder), F.col("made_at") < utc_midnight("2024-01-01")
     training, test = records.where(early), records.where(~early)
     n_training = training.count()
     found = frequent_itemsets(training, support_for_share(n_training, MIN_SHARE))
     learned = rules.association_rules(found, n_training, _MIN_CONFIDENCE)
-    saved = stage(learned, new_folder(spark, "rules")).drop("support", "lift")
-    tested = rules.evaluate_rules(test, saved)
-    return flatten_itemsets(tested.withColumnRenamed("confidence", "train_confidence"), "antecedent")
+    saved = stage(learned, new_folder(spark, "rules"))
+    tested = rules.evaluate_rules(test, saved.select("antecedent", "consequent", "confidence"))
+    tested = tested.withColumnRenamed("confidence", "train_confidence")
+    return flatten_itemsets(tested, "antecedent")
 
 
 def related_businesses(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +76,7 @@ def dense_core(spark: SparkSession, folder: str) -> DataFrame:
     return both.toDF("side", "id", "degree")
 
 
-def _review_rules(members: DataFrame) -> DataFrame:
-    found = frequent_itemsets(members, MIN_SUPPORT)
-    return rules.association_rules(found, basket_count(members), _MIN_CONFIDENCE)
+def _review_rules(
+    members: DataFrame, derive: Callable[..., DataFrame] = rules.association_rules
+) -> DataFrame:
+    return derive(frequent_itemsets(members, MIN_SUPPORT), basket_count(members), _MIN_CONFIDENCE)

@@ -13,8 +13,8 @@ from basketry.plans.common_sql import (
 )
 
 
-def _rules(sets: str) -> str:
-    """``(ids, consequent, whole, support, confidence, n_consequent)`` at a confidence of a half."""
+def _rules(sets: str, min_confidence: float = 0.5) -> str:
+    """``(ids, consequent, whole, support, confidence, n_consequent)`` for each rule."""
     return f"""
     WITH sets AS ({sets}), splits AS (
         SELECT *, [id FOR id IN whole IF id <> consequent] AS ids
@@ -22,15 +22,29 @@ def _rules(sets: str) -> str:
     )
     SELECT s.*, s.support / a.support AS confidence, c.support AS n_consequent
     FROM splits s JOIN sets a ON a.ids = s.ids JOIN sets c ON c.ids = [consequent]
-    WHERE 2 * s.support >= a.support"""
+    WHERE s.support >= {min_confidence} * a.support"""
 
 
+_N_USERS = f"(SELECT count(DISTINCT basket_id) FROM ({USER_MEMBERS}))"
+
 RULES = f"""
 SELECT {FLAT} AS antecedent, consequent, support, confidence,
-       confidence * (SELECT count(DISTINCT basket_id) FROM ({USER_MEMBERS})) / n_consequent AS lift
+       confidence * {_N_USERS} / n_consequent AS lift
 FROM ({_rules(FREQUENT_REVIEW_SETS)})
 """
 
+PRODUCTIVE_RULES = f"""
+WITH rules AS ({_rules(FREQUENT_REVIEW_SETS, 0)}), rivalled AS (
+    SELECT r.ids, r.consequent, r.support, r.confidence,
+           r.confidence - greatest(max(s.confidence), r.n_consequent / {_N_USERS}) AS improvement
+    FROM rules r LEFT JOIN rules s
+      ON s.consequent = r.consequent AND s.ids <> r.ids AND list_has_all(r.ids, s.ids)
+    GROUP BY r.ids, r.consequent, r.support, r.confidence, r.n_consequent
+)
+SELECT {FLAT} AS antecedent, * EXCLUDE (ids)
+FROM rivalled WHERE confidence >= 0.5 AND improvement > 0
+"""
+
 RECOMMENDATIONS_BY_RULE = f"""
 WITH rules AS ({_rules(FREQUENT_REVIEW_SETS)}), offered AS (
     SELECT basket_id, consequent AS item, max(confidence) AS confidence
@@ -43,7 +57,8 @@ FROM offered ANTI JOIN ({USER_MEMBERS}) USING (basket_id, item) QUALIFY position
 
 _TRAINING = "made_at < TIMESTAMPTZ '2024-01-01 00:00:00Z'"
 _TRAINING_SETS = frequent_sets(
-    f"{READY_MEMBERS} AND {_TRAINING}", f"(SELECT count(*) FROM basket_records WHERE {_TRAINING}) / 100"
+    f"{READY_MEMBERS} AND {_TRAINING}",
+    f"(SELECT count(*) FROM basket_records WHERE {_TRAINING}) / 100",
 )
 _TEST_MEMBERS = f"{READY_MEMBERS} AND NOT {_TRAINING}"
 

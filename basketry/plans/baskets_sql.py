@@ -9,7 +9,9 @@ SELECT 'user' AS basket_by, user_id AS basket_id, business_id AS item FROM ({REV
 UNION ALL SELECT 'business', business_id, user_id FROM ({REVIEW_EDGES})
 """
 
-BASKET_SIZES = f"SELECT basket_by, count(*) AS n_rows FROM ({_BOTH_WAYS}) GROUP BY basket_by, basket_id"
+BASKET_SIZES = f"""
+SELECT basket_by, count(*) AS n_rows FROM ({_BOTH_WAYS}) GROUP BY basket_by, basket_id
+"""
 
 USER_BASKETS = f"""
 SELECT user_id, count(*) AS n_rows, count(DISTINCT business_id) AS n_items,

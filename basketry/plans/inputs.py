@@ -54,7 +54,8 @@ def watched_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpacked(spark: SparkSession, folder: str, name: str) -> str:
     """Restore a table of archived lines to text files, and return their folder."""
-    return write_lines(read_table(spark, folder, name, spread_by="line_id"), new_folder(spark, name))
+    lines = read_table(spark, folder, name, spread_by="line_id")
+    return write_lines(lines, new_folder(spark, name))
 
 
 def raw_json_files(spark: SparkSession, folder: str) -> list[str]:

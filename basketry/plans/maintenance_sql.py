@@ -36,7 +36,8 @@ WITH archive AS (SELECT DISTINCT review_id, user_id, business_id, stars FROM rev
 delivery AS (
     SELECT try_cast(doc ->> 'review_id' AS BIGINT) AS review_id,
            doc ->> 'user_id' AS user_id, doc ->> 'business_id' AS business_id,
-           if(json_type(doc, 'stars') LIKE '%BIGINT', try_cast(doc ->> 'stars' AS INT), NULL) AS stars
+           if(json_type(doc, 'stars') LIKE '%BIGINT',
+              try_cast(doc ->> 'stars' AS INT), NULL) AS stars
     FROM ({json_objects("review_lines")})
     WHERE json_type(doc, 'review_id') LIKE '%BIGINT' AND review_id IS NOT NULL
     QUALIFY line_id = max(line_id) OVER (PARTITION BY review_id)

@@ -46,7 +46,8 @@ LIKED_SETS = flat(frequent_sets(_LIKED, 10))
 
 ANCHORED_SETS = flat(f"""
 WITH top AS (
-    SELECT item AS anchor, count(*) AS n FROM ({USER_MEMBERS}) GROUP BY ALL ORDER BY 2 DESC, 1 LIMIT 1
+    SELECT item AS anchor, count(*) AS n FROM ({USER_MEMBERS})
+    GROUP BY ALL ORDER BY n DESC, anchor LIMIT 1
 )
 SELECT ids, support, anchor, support / n AS share
 FROM ({frequent_sets(USER_MEMBERS, 8)}) JOIN top ON list_contains(ids, anchor)
@@ -91,7 +92,8 @@ CLOSED_SETS = flat(f"FROM ({FREQUENT_REVIEW_SETS}) ANTI JOIN ({_ONE_SMALLER}) US
 MAXIMAL_SETS = flat(f"FROM ({FREQUENT_REVIEW_SETS}) ANTI JOIN ({_ONE_SMALLER}) USING (ids)")
 
 _HUNDREDTH_PAIR = f"""coalesce((
-SELECT p.support FROM ({shared_baskets(USER_MEMBERS)}) p WHERE a < b ORDER BY 1 DESC LIMIT 1 OFFSET 99
+SELECT p.support FROM ({shared_baskets(USER_MEMBERS)}) p
+WHERE a < b ORDER BY 1 DESC LIMIT 1 OFFSET 99
 ), 1)"""
 
 TOP_SETS = flat(f"""

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import support_for_share
-from basketry.functions.times import utc_midnight
-from basketry.operators import condensed, rules, son, summaries, targeted
+from basketry.functions.times import utc_date, utc_midnight
+from basketry.operators import condensed, periods, rules, son, summaries
 from basketry.operators.growth import frequent_itemsets
 from basketry.operators.itemsets import flatten_itemsets, itemsets_by_size
 from basketry.plans.inputs import MIN_SHARE, ready_baskets, ready_count, ready_support
-from basketry.scaling.checkpoints import materialize, new_folder
+from basketry.scaling.checkpoints import materialize, new_folder, stage
 from basketry.sources.reports import FREQUENT_HEADING, write_sections
 
 _N_CHUNKS = 3
@@ -48,10 +48,26 @@ def itemset_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 def emerging_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Find the frequent itemsets whose share has at least doubled since July 2023."""
     records, early = ready_baskets(spark, folder), F.col("made_at") < utc_midnight("2023-07-01")
-    emerging = targeted.emerging_itemsets(records.where(early), records.where(~early), MIN_SHARE, 2)
+    emerging = periods.emerging_itemsets(records.where(early), records.where(~early), MIN_SHARE, 2)
     return flatten_itemsets(emerging)
 
 
+def stable_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the itemsets that are frequent in every calendar year, and how their share varies."""
+    year = F.year(utc_date("made_at"))
+    return flatten_itemsets(periods.stable_itemsets(ready_baskets(spark, folder), year, MIN_SHARE))
+
+
+def appended_basket_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the itemsets of the baskets before 2024, then update them by mining only the rest."""
+    early = (F.col("made_at") < utc_midnight("2024-01-01")).eqNullSafe(True)
+    records = ready_baskets(spark, folder)
+    old, added = records.where(early), records.where(~early)
+    mined = frequent_itemsets(old, support_for_share(old.count(), MIN_SHARE))
+    stored = stage(mined, new_folder(spark, "itemsets"))
+    return flatten_itemsets(periods.itemsets_after_append(stored, old, added, MIN_SHARE))
+
+
 def negative_border(spark: SparkSession, folder: str) -> DataFrame:
     """Find the smallest infrequent itemsets, which are the first that could turn frequent."""
     baskets, min_support = ready_baskets(spark, folder), ready_support(spark, folder)

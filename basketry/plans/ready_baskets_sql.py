@@ -53,6 +53,34 @@ FROM later LEFT JOIN ({supports(f"{READY_MEMBERS} AND {_EARLY}", "FROM later")})
 WHERE support_after * {_N_BEFORE} >= 2 * support_before * {_N_AFTER}
 """)
 
+_YEARS = """
+SELECT basket_id, year(made_at AT TIME ZONE 'UTC') AS period,
+       count(*) OVER (PARTITION BY period) AS n_baskets
+FROM basket_records WHERE made_at IS NOT NULL
+"""
+
+_YEARLY_SETS = frequent_sets(
+    f"FROM ({READY_MEMBERS}) JOIN ({_YEARS}) USING (basket_id)",
+    "n_baskets / 100",
+    "period, n_baskets,",
+)
+
+SETS_OF_EVERY_YEAR = flat(f"""
+SELECT ids, sum(s.support)::BIGINT AS support,
+       min(s.support / n_baskets) AS min_share, max(s.support / n_baskets) AS max_share
+FROM ({_YEARLY_SETS}) s
+GROUP BY ids HAVING count(*) = (SELECT count(DISTINCT period) FROM ({_YEARS}))
+""")
+
+_BEFORE_2024 = f"{READY_MEMBERS} AND made_at < TIMESTAMPTZ '2024-01-01 00:00:00Z'"
+
+SETS_AFTER_APPEND = flat(f"""
+WITH overall AS ({FREQUENT_READY_SETS})
+SELECT ids, coalesce(earlier.support, 0) AS old_support,
+       overall.support - old_support AS added_support, overall.support
+FROM overall LEFT JOIN ({supports(_BEFORE_2024, "FROM overall")}) earlier USING (ids)
+""")
+
 NEGATIVE_BORDER = flat(f"""
 WITH frequent AS ({FREQUENT_READY_SETS}), bordering AS (
     SELECT DISTINCT [item] AS ids FROM ({READY_MEMBERS})

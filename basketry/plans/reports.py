@@ -46,6 +46,20 @@ def active_user_itemset_report(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_itemsets(frequent)
 
 
+def user_report_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """List the user report's candidates with their true supports, to see what chunking costs."""
+    edges, read = _edge_files(spark, folder)
+    members = chunked_members(read(spark, edges), "user", 0, MIN_SUPPORT)
+    return flatten_itemsets(son(members, MIN_SUPPORT))
+
+
+def second_miner_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """List what the cross-checking miner finds among the active users, not just how much."""
+    edges, read = _edge_files(spark, folder)
+    members = basket_members(basket_rows(read(spark, edges), "user"), ACTIVE_ROWS)
+    return flatten_itemsets(independent_itemsets(members, MIN_SUPPORT))
+
+
 def miner_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Save what SON finds among the active users, and check it against a second miner."""
     edges, read = _edge_files(spark, folder)
@@ -60,7 +74,7 @@ def miner_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reviews_to_itemsets(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole chain on the raw lines, for users with over two pairs and a support of eight."""
+    """Run the whole chain on the raw lines, for users with over two pairs at a support of eight."""
     businesses, reviews = raw_json_files(spark, folder)
     outputs = run_chain(spark, businesses, reviews, STATE, 2, 8, new_folder(spark, "chain"))
     return flatten_itemsets(spark.read.parquet(f"{outputs.saved}/parquet"))
@@ -74,7 +88,9 @@ def saved_itemsets_audit(spark: SparkSession, folder: str) -> DataFrame:
     aligned = materialize(align_itemsets(saved.distinct(), frequent_itemsets(members, MIN_SUPPORT)))
     labels = ("Saved", "Mined", "Intersection")
     write_comparison(overlap_counts(aligned), new_folder(spark, "comparison"), labels)
-    found_in = F.when(~F.col("in_right"), "saved").when(~F.col("in_left"), "mined").otherwise("both")
+    found_in = (
+        F.when(~F.col("in_right"), "saved").when(~F.col("in_left"), "mined").otherwise("both")
+    )
     return flatten_itemsets(aligned.select("itemset", "k", found_in.alias("found_in"), "support"))
 
 

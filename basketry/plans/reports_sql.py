@@ -6,6 +6,7 @@ from basketry.plans.common_sql import (
     active_members,
     flat,
     frequent_sets,
+    supports,
     transposed,
 )
 from basketry.plans.files_sql import STATE_EDGES
@@ -18,6 +19,23 @@ SHARED_USER_SETS = flat(frequent_sets(transposed(active_members(CSV_EDGES, 0)),
 
 ACTIVE_USER_SETS = flat(_ACTIVE_SETS)
 
+_CHUNKED_USERS = """
+SELECT basket_id, ('0x' || md5(basket_id)[1:8])::BIGINT % 2 AS chunk,
+       (count(*) OVER (PARTITION BY chunk) * 15 - 1) // count(*) OVER () + 1 AS threshold
+FROM edges GROUP BY basket_id
+"""
+
+_LOCAL_SETS = frequent_sets(
+    f"FROM edges JOIN ({_CHUNKED_USERS}) USING (basket_id)", "threshold", "chunk, threshold,"
+)
+
+REPORT_CANDIDATES = flat(f"""
+WITH edges AS ({active_members(CSV_EDGES, 0)}),
+candidates AS (SELECT ids, count(*) AS n_chunks FROM ({_LOCAL_SETS}) GROUP BY ids)
+SELECT *, support >= 15 AS frequent
+FROM candidates JOIN ({supports("FROM edges", "FROM candidates")}) USING (ids)
+""")
+
 AGREEING_MINER_COUNTS = f"""
 SELECT unnest(['Task2', 'Task3', 'Intersection']) AS label, count(*) AS count FROM ({_ACTIVE_SETS})
 """
@@ -28,7 +46,8 @@ STATE_SETS = flat(frequent_sets(active_members(_FILLED_EDGES, 2), 8))
 
 SAVED_AND_MINED_SETS = flat(f"""
 SELECT ids, support,
-       CASE WHEN support IS NULL THEN 'saved' WHEN was_saved THEN 'both' ELSE 'mined' END AS found_in
+       CASE WHEN support IS NULL THEN 'saved' WHEN was_saved THEN 'both'
+            ELSE 'mined' END AS found_in
 FROM (SELECT DISTINCT ids, true AS was_saved FROM ({SAVED_LINES}) WHERE ids IS NOT NULL)
 FULL JOIN ({_ACTIVE_SETS}) USING (ids)
 """)

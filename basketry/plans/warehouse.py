@@ -25,7 +25,8 @@ def region_supplier_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     suppliers = table("supplier").join(nations, F.col("s_nationkey") == F.col("n_nationkey"))
     lines = table("lineitem").select("l_orderkey", "l_suppkey")
     lines = lookup(lines, suppliers.select(F.col("s_suppkey").alias("l_suppkey")), "l_suppkey")
-    lines = lookup(lines, table("orders").withColumnRenamed("o_orderkey", "l_orderkey"), "l_orderkey")
+    orders = table("orders").withColumnRenamed("o_orderkey", "l_orderkey")
+    lines = lookup(lines, orders, "l_orderkey")
     members = basket_members(_rows(lines, "o_custkey", "l_suppkey"), ACTIVE_ROWS)
     return flatten_itemsets(frequent_itemsets(members, 40))
 

@@ -22,7 +22,9 @@ WHERE c_mktsegment = 'BUILDING' AND l_partkey IS NOT NULL
 
 SUPPLIER_SETS = flat(frequent_sets(active_members(_EUROPEAN_LINES, 5), 40))
 
-BRAND_SETS = flat(frequent_sets(_ORDER_BRANDS, "(SELECT count(DISTINCT basket_id) FROM member) / 200"))
+BRAND_SETS = flat(
+    frequent_sets(_ORDER_BRANDS, "(SELECT count(DISTINCT basket_id) FROM member) / 200")
+)
 
 CUSTOMER_SETS = flat(frequent_sets(_PART_BUYERS, 5))
 

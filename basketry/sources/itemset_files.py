@@ -19,6 +19,7 @@ from basketry.functions.itemsets import (
 from basketry.operators.itemsets import sort_itemsets
 from basketry.sources.lines import read_lines
 
+ITEMSET_SCHEMA = "itemset array<string>, k bigint, support bigint"
 FORMATS = ("parquet", "text")
 
 

@@ -70,7 +70,7 @@ def write_sections(sections: Mapping[str, DataFrame], path: str) -> None:
 def write_comparison(
     summary: DataFrame, path: str, labels: Sequence[str] = COMPARISON_LABELS
 ) -> DataFrame:
-    """Write one row ``(n_left, n_right, n_common)`` as three ``label,count`` lines; return those."""
+    """Write, and return, one row ``(n_left, n_right, n_common)`` as three ``label,count`` lines."""
     labelled = summary.select("n_left", "n_right", "n_common").toDF(*labels)
     labelled.unpivot([], list(labels), "label", "count").write.csv(path)
     return summary.sparkSession.read.csv(path, "label string, count bigint")

@@ -41,4 +41,5 @@ class StateEdges(StreamJob):
         return pairs.writeStream.format("parquet").option("path", f"{self.path}/pairs")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(f"review_id bigint, {EDGE_SCHEMA}").parquet(f"{self.path}/pairs")
+        schema = f"review_id bigint, {EDGE_SCHEMA}"
+        return self.spark.read.schema(schema).parquet(f"{self.path}/pairs")

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from basketry.functions.thresholds import share_rounded_up, support_for_share
+from basketry.functions.thresholds import support_for_share
 from basketry.functions.times import utc_date
-from basketry.operators.growth import frequent_itemsets, frequent_pairs
-from basketry.scaling.checkpoints import measure
-from basketry.scaling.joins import lookup
+from basketry.operators.growth import frequent_pairs
+from basketry.operators.periods import itemsets_per_period
 from basketry.sources.stored import KeyedTable, PartitionedTable
 from basketry.streaming.base import StreamJob, has_batch
 
@@ -55,11 +54,7 @@ class QuarterlyItemsets(StreamJob):
         touched = [name for (name,) in arrived.select(quarter).distinct().collect()]
 
         baskets = self.baskets.read().where(quarter.isin(touched))
-        sizes = measure(baskets.groupBy("quarter_start").agg(F.count("*").alias("n_baskets")))
-        members = lookup(baskets, sizes, "quarter_start")
-        by_share = share_rounded_up(F.col("n_baskets"), self.min_share)
-        threshold = F.greatest(by_share, F.lit(self.min_support))
-        mined = frequent_itemsets(members, threshold, per=["quarter_start", "n_baskets"])
+        mined = itemsets_per_period(baskets, "quarter_start", self.min_share, self.min_support)
         self.itemsets.replace_partitions(mined, touched, batch_id=batch_id)
 
 
@@ -77,7 +72,9 @@ class HeavyPairs(StreamJob):
         super().__init__(spark, path)
         self.min_share = min_share
         self.error = error
-        schema = "item_a string, item_b string, est_support bigint, max_missed bigint, heavy boolean"
+        schema = (
+            "item_a string, item_b string, est_support bigint, max_missed bigint, heavy boolean"
+        )
         self.summary = KeyedTable(spark, f"{path}/summary", schema, ["item_a", "item_b"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -101,7 +98,7 @@ class HeavyPairs(StreamJob):
         merged = self.summary.read().join(counted, self.summary.key, "full")
         merged = merged.withColumns(
             {
-                "est_support": F.coalesce("est_support", F.lit(0)) + F.coalesce("support", F.lit(0)),
+                "est_support": F.zeroifnull("est_support") + F.zeroifnull("support"),
                 "max_missed": F.coalesce("max_missed", F.lit(slack_before)) + missed_now,
             }
         )

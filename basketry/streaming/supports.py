@@ -120,7 +120,8 @@ class PairSupport(StreamJob):
             .join(others, "basket_id")
             .where(~F.col("other_changes") | (F.col("item") < F.col("other")))
             .groupBy(
-                F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b")
+                F.least("item", "other").alias("item_a"),
+                F.greatest("item", "other").alias("item_b"),
             )
             .agg(F.sum(F.when(turns_wide, -1).otherwise(1)).alias("support"))
         )
@@ -133,8 +134,9 @@ class PairSupport(StreamJob):
         _, wide = split_wide(members, ["basket_id"], max_items)
         wide = wide.withColumns({"weight": F.lit(1), "min_support": F.lit(self.min_support)})
         counts = materialize(self.counts.read())
+        narrow_pairs = counts.toDF("code_a", "code_b", "weight")
         in_wide = (
-            promising_wide_pairs(wide, ["basket_id", "weight"], counts.toDF("code_a", "code_b", "weight"))
+            promising_wide_pairs(wide, ["basket_id", "weight"], narrow_pairs)
             .select("code_a", "code_b", "weight")
             .toDF(*_PAIR, "n_wide")
         )
@@ -155,7 +157,9 @@ class WatchlistAlerts(StreamJob):
     A batch only revisits its own users, and then the itemsets that those users hold.
     """
 
-    def __init__(self, spark: SparkSession, path: str, watched: DataFrame, min_support: int) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, watched: DataFrame, min_support: int
+    ) -> None:
         super().__init__(spark, path)
         self.min_support = min_support
         self.watched = materialize(watched.select("itemset").distinct())

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from pytest import approx
 
 # Ids that break code which trims, converts, normalises or sorts by anything but code point.
-ODD_IDS = ["", "7", "007", " 7", "100", "98", "a,b", "it's", 'q"q', "b\\", "é", "é", "ｚ", "𝔞"]
+ODD_IDS = ["", "7", "007", " 7", "100", "98", "a,b", "it's", 'q"q', "b\\"]
+ODD_IDS += ["é", "e\u0301", "ｚ", "𝔞"]
 
 # Six users' businesses. User 4 has a repeat.
 SIX_USERS = {

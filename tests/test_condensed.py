@@ -21,7 +21,8 @@ def closed_sets(baskets, min_support):
 def test_closed_itemsets(spark, set_limit, task_cells):
     set_limit(settings.TASK_CELLS, task_cells)
     baskets = random_baskets(14)
-    assert mapping(condensed.closed_itemsets(members_of(spark, baskets), 3)) == closed_sets(baskets, 3)
+    found = condensed.closed_itemsets(members_of(spark, baskets), 3)
+    assert mapping(found) == closed_sets(baskets, 3)
 
 
 def test_maximal_itemsets(spark, any_width):

@@ -61,8 +61,9 @@ def test_sketches_count_a_hot_item_and_empty_ids(spark):
     rows = members_of(spark, {"": ["rare"]}).union(many)
     period = F.when(F.col("basket_id").endswith("0"), "tenth")
     found = approximate.sketched_supports(rows, period, "all")
-    estimated = mapping(found.withColumn("key", F.concat_ws(" ", "item", "period")), "key", "est_support")
-    assert estimated == pytest.approx({"hot all": 100_000, "hot tenth": 10_000, "rare all": 1}, rel=0.05)
+    estimated = mapping(found, F.concat_ws(" ", "item", "period"), "est_support")
+    true = {"hot all": 100_000, "hot tenth": 10_000, "rare all": 1}
+    assert estimated == pytest.approx(true, rel=0.05)
 
 
 def test_yearly_supports_of_the_sample_reviews(spark, tables, duck):
@@ -90,7 +91,8 @@ def test_supports_of_popular_sets_are_estimated_from_some_of_their_baskets(spark
 def test_estimated_supports_of_the_sample_watch_lists(spark, tables, duck):
     holders = grouped(duck.sql(common_sql.transposed(common_sql.USER_MEMBERS)).fetchall())
     watched = duck.sql(common_sql.WATCH_ENTRIES).select("ids").distinct().fetchall()
-    found = {row.itemset: row for row in estimates.approx_watchlist_support(spark, tables).collect()}
+    rows = estimates.approx_watchlist_support(spark, tables).collect()
+    found = {row.itemset: row for row in rows}
     assert len(found) == len(watched)
     for (ids,) in watched:
         row, users = found["|".join(ids)], [holders[item] for item in ids]
@@ -213,7 +215,8 @@ def test_a_planted_set_is_recovered_although_no_basket_holds_it(spark):
     rng = random.Random(0)
     planted, others = [f"p{n:02d}" for n in range(20)], [f"o{n}" for n in range(300)]
     friends = {
-        f"friend{n}": planted[: 2 * n] + planted[2 * n + 2 :] + rng.sample(others, 3) for n in range(5)
+        f"friend{n}": planted[: 2 * n] + planted[2 * n + 2 :] + rng.sample(others, 3)
+        for n in range(5)
     }
     noise = {f"u{n}": rng.sample(others, 12) for n in range(60)}
     baskets = friends | noise | {"hanger-on": planted[8:], "everything": planted + others}

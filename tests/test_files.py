@@ -91,9 +91,9 @@ def test_csv_lines_are_parsed_like_a_strict_parser_would(spark):
     rng = random.Random(0)
     pieces = ['"', '"', '""', ",", ",", '","', "a", "07", " ", "\\", "#", "𝔞", "\t", "\r", "\0"]
     lines = ["".join(rng.choices(pieces, k=rng.randint(0, 8))) for _ in range(20_000)]
-    lines += [None, 'a,"' + 'x""' * 20_000 + '"' + ",y" * 20_000, "﻿a,b", "null,NaN"]
+    lines += [None, 'a,"' + 'x""' * 20_000 + '"' + ",y" * 20_000, "\ufeffa,b", "null,NaN"]
     found = parsed_rows(edge_csv.parse_edge_lines(lines_of(spark, lines), header=None))
-    assert [(line, row) for line, row in zip(lines, found, strict=True) if row != expected(line)] == []
+    assert [line for line, row in zip(lines, found, strict=True) if row != expected(line)] == []
 
 
 def test_the_first_line_is_dropped_wherever_it_occurs(spark, tmp_path):
@@ -107,7 +107,7 @@ def test_the_first_line_is_dropped_wherever_it_occurs(spark, tmp_path):
 
 def test_any_id_survives_the_csv_export(spark, tmp_path):
     rng = random.Random(0)
-    pieces = ['"', ",", "a", " ", "\\", "\n", "\r", "\r\n", "#", "\t", "𝔞", "﻿", "\0"]
+    pieces = ['"', ",", "a", " ", "\\", "\n", "\r", "\r\n", "#", "\t", "𝔞", "\ufeff", "\0"]
     ids = ["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(3000)] + ODD_IDS[1:]
     edges = edges_of(spark, {key: [key, key] for key in ids} | {"user_id": ["business_id"]})
     edge_csv.write_edges_csv(edges.repartition(3), str(tmp_path / "out"))

@@ -135,7 +135,7 @@ def test_active_users_are_mined_saved_and_cross_checked(run, edge_file, tmp_path
     assert folder_text(tmp_path / "other") == "Task2,2\nTask3,4\nIntersection,1\n"
 
 
-def test_the_chain_resumes_but_never_reuses_other_inputs(spark, raw_files, tmp_path, stop_at_commit):
+def test_the_chain_resumes_only_with_the_same_inputs(spark, raw_files, tmp_path, stop_at_commit):
     def counts():
         return [len(folders(tmp_path / "out", s)) for s in ("preparation", "mining", "comparison")]
 

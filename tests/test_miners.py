@@ -17,6 +17,7 @@ from tests.helpers import (
     mapping,
     members_of,
     random_baskets,
+    records_of,
     rows_of,
 )
 
@@ -69,7 +70,8 @@ def test_the_size_cap_limits_itemsets_and_not_baskets(spark, mine, max_size):
 def test_heads_too_heavy_for_one_task_are_split(spark, set_limit, max_size):
     set_limit(settings.TASK_CELLS, 12)
     baskets = random_baskets(5)
-    expected = {ids: n for ids, n in all_supports(baskets, 4).items() if len(ids) <= (max_size or 99)}
+    frequent = all_supports(baskets, 4)
+    expected = {ids: n for ids, n in frequent.items() if not max_size or len(ids) <= max_size}
     assert mapping(frequent_itemsets(members_of(spark, baskets), 4, max_size=max_size)) == expected
 
 
@@ -96,15 +98,25 @@ def test_a_basket_with_a_third_of_all_rows_is_not_paired_up(spark):
     assert rows_of(mine_encoded(baskets), "k", "support") == {(1, 3): n_items, (2, 3): n_items // 2}
 
 
-def test_groups_are_mined_apart_at_their_own_support(spark, any_width):
+@pytest.mark.parametrize("mine", [frequent_itemsets, apriori])
+def test_groups_are_mined_apart_at_their_own_support(spark, any_width, mine):
     groups = {3: random_baskets(7, 15), 5: random_baskets(8)}
     first, second = (members_of(spark, b).withColumn("group", F.lit(s)) for s, b in groups.items())
-    found = frequent_itemsets(first.union(second), F.col("group"), per=["group"])
+    found = mine(first.union(second), F.col("group"), per=["group"])
     assert rows_of(found, "group", "itemset", "support") == {
-        (s, ids, n): 1 for s, baskets in groups.items() for ids, n in all_supports(baskets, s).items()
+        (group, ids, n): 1
+        for group, baskets in groups.items()
+        for ids, n in all_supports(baskets, group).items()
     }
 
 
+@pytest.mark.parametrize("mine", [frequent_itemsets, two_pass, fpgrowth_itemsets])
+def test_baskets_may_arrive_as_untidy_lists(spark, any_width, mine):
+    baskets = random_baskets(24)
+    lists = [[*items, None, *items] for items in baskets.values()] + [[], None, [None]]
+    assert mapping(mine(records_of(spark, lists), 6)) == all_supports(baskets, 6)
+
+
 def test_pairs_come_with_the_supports_of_their_items(spark, no_broadcasts):
     baskets = random_baskets(9)
     supports = all_supports(baskets, 4)
@@ -133,7 +145,8 @@ def test_candidates_follow_the_chunks_and_not_the_partitions(spark, n_partitions
         for ids in local[0] | local[1]
     }
     chunking = son.chunk_thresholds(members, 8)
-    assert mapping(son.son_candidates(members, chunking), value="k").keys() == {*local[0], *local[1]}
+    first_pass = son.son_candidates(members, chunking)
+    assert mapping(first_pass, value="k").keys() == {*local[0], *local[1]}
 
 
 def test_son_on_business_baskets_and_on_active_users(spark):

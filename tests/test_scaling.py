@@ -60,7 +60,8 @@ def test_a_part_is_measured_while_all_rows_are_kept(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, no_broadcasts, skewed, how):
-    table = frame(spark, [(0, "a"), (0, "b"), (7, "c"), (99, "d"), (None, "e")], "key long, v string")
+    rows = [(0, "a"), (0, "b"), (7, "c"), (99, "d"), (None, "e")]
+    table = frame(spark, rows, "key long, value string")
     assert rows_of(lookup(skewed, table, "key", how)) == rows_of(skewed.join(table, "key", how))
 
 

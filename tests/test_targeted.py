@@ -7,9 +7,10 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry import frequent_itemsets
-from basketry.operators import rules, targeted
+from basketry.operators import periods, rules, targeted
 from basketry.operators.baskets import basket_rows
 from basketry.operators.sequences import first_visit_sequences
 from tests.helpers import (
@@ -40,10 +41,30 @@ def test_the_anchor_is_the_smallest_of_the_most_popular_items(spark):
 def test_emerging_sets_have_exactly_doubled_or_are_new(spark):
     before = records_of(spark, [["a"], ["c"], ["c"], [], None, ["d"]])
     after = records_of(spark, [["a", "b"], ["c"], None])
-    found = targeted.emerging_itemsets(before, after, 0.01, 2)
+    found = periods.emerging_itemsets(before, after, 0.01, 2)
     assert mapping(found, value="growth") == {("a",): 2.0, ("b",): None, ("a", "b"): None}
 
 
+def test_an_append_can_promote_and_demote_sets(spark):
+    old = records_of(spark, [["a", "b"], ["a", "b"], ["c"], None])
+    added = records_of(spark, [["a", "c"], ["c", "a", None], ["c", "d"], ["d"]])
+    found = periods.itemsets_after_append(frequent_itemsets(old, 2), old, added, 0.5)
+    assert rows_of(found) == {(("a",), 1, 2, 2, 4): 1, (("c",), 1, 1, 3, 4): 1}
+
+
+def test_a_period_without_frequent_sets_leaves_none_stable(spark):
+    records = records_of(spark, [["a", "b"], ["a"], []])
+    period = F.col("basket_id")
+    assert mapping(periods.stable_itemsets(records, F.nullif(period, F.lit(2)), 1)) == {("a",): 2}
+    assert periods.stable_itemsets(records, period, 1).isEmpty()
+
+
+def test_a_rule_that_only_adds_a_popular_item_is_not_productive(spark):
+    members = members_of(spark, {"1": "abz", "2": "abz", "3": "z", "4": "z"})
+    found = rules.productive_rules(frequent_itemsets(members, 2), 4, 0.5)
+    assert mapping(found, "antecedent", "improvement") == {("a",): 0.5, ("b",): 0.5}
+
+
 @pytest.mark.parametrize(
     ("baskets", "limit"),
     [
@@ -66,7 +87,8 @@ def test_top_itemsets_of_large_equal_baskets_are_pairs(spark):
 
 
 def test_the_sweep_has_a_row_even_where_nothing_is_left(spark):
-    found = targeted.threshold_sweep(basket_rows(edges_of(spark, SIX_USERS), "user"), [0, 2, 9], [3, 5])
+    rows = basket_rows(edges_of(spark, SIX_USERS), "user")
+    found = targeted.threshold_sweep(rows, [0, 2, 9], [3, 5])
     assert sorted(rows_of(found).elements()) == [
         (0, 3, 6, 8, 4, 3),
         (0, 5, 6, 0, 0, 0),
@@ -91,14 +113,18 @@ def test_sequences_use_first_visits_and_ties_give_no_order(spark, any_width):
         for path in combinations(times, length)
         if all(times[a] < times[b] for a, b in pairwise(path))
     )
-    found = first_visit_sequences(frame(spark, visits, "basket_id string, item string, t int"), "t", 3)
+    rows = frame(spark, visits, "basket_id string, item string, time int")
+    found = first_visit_sequences(rows, "time", 3)
     assert mapping(found, "sequence") == {path: n for path, n in followers.items() if n >= 3}
 
 
 def test_rules_are_derived_applied_and_tested(spark):
     members = members_of(spark, {"1": "ab", "2": "ab", "3": "a", "4": "ac", "5": "c"})
     learned = rules.association_rules(frequent_itemsets(members, 2), 5, 0.5)
-    assert rows_of(learned).keys() == {(("a",), "b", 2, 0.5, 1.25), (("b",), "a", 2, 1.0, 1.25)}
+    assert rows_of(learned).keys() == {
+        (("a",), "b", 2, 0.5, 0.4, 1.25),
+        (("b",), "a", 2, 1.0, 0.8, 1.25),
+    }
     suggested = rules.apply_rules(members, learned, 3)
     assert rows_of(suggested).keys() == {("3", 1, "b", 0.5), ("4", 1, "b", 0.5)}
     tested = rules.evaluate_rules(members_of(spark, {"6": "a", "7": "ac"}), learned)
