@@ -11,6 +11,7 @@ from basketry.operators.baskets import basket_widths
 from basketry.operators.counting import item_supports
 from basketry.operators.growth import frequent_pairs
 from basketry.scaling.checkpoints import materialize, measure
+from basketry.scaling.concurrency import together
 from basketry.scaling.joins import lookup
 from basketry.scaling.ranking import first_per_group, numbered
 
@@ -46,8 +47,11 @@ class Recommender:
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        self.neighbours.write.parquet(f"{path}/neighbours")
-        self.popularity.write.parquet(f"{path}/popularity")
+        together(
+            self.neighbours.sparkSession,
+            lambda: self.neighbours.write.parquet(f"{path}/neighbours"),
+            lambda: self.popularity.write.parquet(f"{path}/popularity"),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Recommender:
@@ -81,7 +85,7 @@ class Recommender:
         # Such an item is within ``limit`` ranks of the top, or of a top item that the basket holds.
         widths = measure(basket_widths(members))
         popularity = measure(self.popularity)
-        held = lookup(lookup(members, popularity, "item"), widths, "basket_id")
+        held = lookup(lookup(members, popularity, "item"), widths, "basket_id", n_facts="n_items")
         near_top = F.col("rank") < F.col("n_items") + limit
         in_the_way = held.where(near_top).select("basket_id", "rank")
         following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + limit))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from basketry.scaling.checkpoints import materialize
 from basketry.scaling.ranking import first_per_group
 
+_MIN_PARTITIONS = 8
+_CELLS_PER_PARTITION = 4_000_000
+
 
 def train_segments(
     baskets: DataFrame, n_segments: int, n_features: int = 4096, max_passes: int = 10, seed: int = 1
@@ -30,18 +33,19 @@ def train_segments(
     vectorizer = CountVectorizerModel.from_vocabulary(
         [row["item"] for row in common], "itemset", "features", binary=True
     )
-    # Equal baskets are merged, and a fixed layout makes the seeded start the same in every run.
-    n_partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Equal baskets are merged. A layout that depends only on the data makes the seeded start, and
+    # so the segments, the same in every run and on every cluster.
+    n_cells = sum(row["count"] for row in common)
     distinct = (
         baskets.groupBy("itemset")
         .agg(F.count("*").alias("weight"))
-        .repartition(n_partitions, "itemset")
+        .repartition(max(_MIN_PARTITIONS, n_cells // _CELLS_PER_PARTITION), "itemset")
         .sortWithinPartitions("itemset")
     )
-    means = KMeans(
-        k=n_segments, maxIter=max_passes, seed=seed, weightCol="weight", predictionCol="segment"
-    ).fit(materialize(vectorizer.transform(distinct).select("features", "weight")))
-    return PipelineModel([vectorizer, means])
+    # MLlib's other solver fails when there are fewer different baskets than segments.
+    means = KMeans(k=n_segments, maxIter=max_passes, seed=seed, solver="row", weightCol="weight")
+    points = materialize(vectorizer.transform(distinct).select("features", "weight"))
+    return PipelineModel([vectorizer, means.setPredictionCol("segment").fit(points)])
 
 
 def assign_segments(model: PipelineModel, baskets: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry import settings
 from basketry.functions.itemsets import distinct_items
 from basketry.operators.preparation import with_both_ids
-from basketry.scaling.checkpoints import materialize
+from basketry.scaling.checkpoints import materialize, materialize_with_totals
 from basketry.scaling.joins import lookup
 from basketry.scaling.ranking import numbered
 
@@ -38,6 +39,20 @@ def basket_members(rows: DataFrame, more_than: int = 0, per: Sequence[str] = ())
     return materialize(counted.drop("times"))
 
 
+def counted_baskets(rows: DataFrame, n_items: int) -> tuple[DataFrame, int]:
+    """Checkpointed baskets of ``(basket_id, item)`` rows, and their number.
+
+    ``n_items`` bounds the number of different items. If it is small, no basket can be wide, so a
+    single shuffle makes lists of them. Otherwise they come in long form.
+    """
+    if n_items > settings.PACKED_ITEMS.of(rows.sparkSession):
+        members = basket_members(rows)
+        return members, basket_count(members)
+    lists = rows.groupBy("basket_id").agg(F.collect_set("item").alias("members"))
+    lists, totals = materialize_with_totals(lists, n_baskets=F.count("*"))
+    return lists, totals["n_baskets"]
+
+
 def item_column(members: DataFrame) -> str:
     """``item`` for baskets in long form, ``members`` for baskets that arrive as lists."""
     return "item" if "item" in members.columns else "members"

@@ -152,8 +152,7 @@ def encode_baskets(
         packed, n_cells=F.sum(size), n_pairs=F.sum(F.shiftright(size * (size - 1), 1))
     )
     if totals["n_pairs"] > _PAIRS_PER_CELL * totals["n_cells"]:
-        n_tasks = totals["n_pairs"] // settings.TASK_CELLS.of(spark)
-        packed = packed.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
+        packed = packed.repartition(settings.tasks_for(spark, totals["n_pairs"]), *keys)
     return EncodedBaskets(dictionary, list(per), keys, packed, wide, **totals)
 
 
@@ -197,5 +196,5 @@ def split_wide(
     oversized = oversized_baskets(members, keys, max_items)
     if oversized.n_rows == 0:
         return members, None
-    narrow = lookup(members, oversized, keys, "left_anti")
-    return narrow, materialize(lookup(members, oversized, keys))
+    narrow = lookup(members, oversized, keys, "left_anti", n_facts="width")
+    return narrow, materialize(lookup(members, oversized, keys, n_facts="width"))

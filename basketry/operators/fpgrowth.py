@@ -43,16 +43,16 @@ def fpgrowth_itemsets(
 
     found = items.rows.select(F.array("item").alias("items"), F.col("support").alias("freq"))
     if items.n_rows:
+        size = itemset_size("items")
         baskets, totals = materialize_with_totals(
-            kept.groupBy("basket_id").agg(F.collect_list("item").alias("items")), n=F.count("*")
+            kept.groupBy("basket_id").agg(F.collect_list("item").alias("items")),
+            n_baskets=F.count("*"),
+            n_cells=F.sum(size * size),
         )
+        n_tasks = num_partitions or settings.tasks_for(spark, totals["n_cells"])
         # MLlib rounds share * baskets up. Half a basket less keeps float error from adding one.
-        found = (
-            FPGrowth(minSupport=(min_support - 0.5) / totals["n"])
-            .setNumPartitions(num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
-            .fit(baskets)
-            .freqItemsets
-        )
+        miner = FPGrowth(minSupport=(min_support - 0.5) / totals["n_baskets"])
+        found = miner.fit(baskets.repartition(n_tasks, "basket_id")).freqItemsets
     return found.select(
         F.sort_array("items").alias("itemset"),
         itemset_size("items").alias("k"),

@@ -35,7 +35,7 @@ def co_occurrences(
         n_blocks = F.coalesce(F.ceil(F.col("width") / block_size), F.lit(1))
         own = F.pmod(F.xxhash64(item), n_blocks)
         every = F.explode(F.sequence(F.lit(0), n_blocks - 1))
-        sized = lookup(members, oversized, keys, "left")
+        sized = lookup(members, oversized, keys, "left", n_facts="width")
         left = sized.select(*members.columns, own.alias("_block_a"), every.alias("_block_b"))
         right = sized.select(*members.columns, every.alias("_block_a"), own.alias("_block_b"))
     left = left.withColumnsRenamed({name: f"{name}_a" for name in values})

@@ -2,39 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import support_for_share
 from basketry.functions.times import utc_midnight
+from basketry.models.rules import RuleSet
 from basketry.operators import graphs, rules, similarity
 from basketry.operators.baskets import basket_count
 from basketry.operators.growth import frequent_itemsets
 from basketry.operators.itemsets import flatten_itemsets
 from basketry.plans.inputs import ACTIVE_ROWS, MIN_SHARE, MIN_SUPPORT, ready_baskets, review_members
-from basketry.scaling.checkpoints import new_folder, stage
+from basketry.scaling.checkpoints import new_folder
 
 _MIN_CONFIDENCE = 0.5
 
 
 def association_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Derive the rules 'at least half the users of these businesses also review that one'."""
-    found = _review_rules(review_members(spark, folder))
+    found = _review_rules(review_members(spark, folder)).rules
     return flatten_itemsets(found.drop("base_rate"), "antecedent")
 
 
 def productive_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Keep those of the rules that are more confident than every simpler one."""
-    found = _review_rules(review_members(spark, folder), rules.productive_rules)
+    members = review_members(spark, folder)
+    itemsets = frequent_itemsets(members, MIN_SUPPORT)
+    found = rules.productive_rules(itemsets, basket_count(members), _MIN_CONFIDENCE)
     return flatten_itemsets(found.drop("base_rate", "lift"), "antecedent")
 
 
 def rule_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Recommend each user up to three businesses that the rules lead to."""
     members = review_members(spark, folder)
-    suggested = rules.apply_rules(members, _review_rules(members), 3)
+    suggested = _review_rules(members).recommend(members, 3)
     return suggested.withColumnsRenamed({"basket_id": "user_id", "item": "business_id"})
 
 
@@ -42,11 +43,11 @@ def rule_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and store rules from the ready-made baskets before 2024; test them on later ones."""
     records, early = ready_baskets(spark, folder), F.col("made_at") < utc_midnight("2024-01-01")
     training, test = records.where(early), records.where(~early)
-    n_training = training.count()
-    found = frequent_itemsets(training, support_for_share(n_training, MIN_SHARE))
-    learned = rules.association_rules(found, n_training, _MIN_CONFIDENCE)
-    saved = stage(learned, new_folder(spark, "rules"))
-    tested = rules.evaluate_rules(test, saved.select("antecedent", "consequent", "confidence"))
+    n_training, path = training.count(), new_folder(spark, "rules")
+    min_support = support_for_share(n_training, MIN_SHARE)
+    RuleSet.train(training, n_training, min_support, _MIN_CONFIDENCE).save(path)
+
+    tested = RuleSet.load(spark, path).evaluate(test).drop("support", "base_rate", "lift")
     tested = tested.withColumnRenamed("confidence", "train_confidence")
     return flatten_itemsets(tested, "antecedent")
 
@@ -76,7 +77,5 @@ def dense_core(spark: SparkSession, folder: str) -> DataFrame:
     return both.toDF("side", "id", "degree")
 
 
-def _review_rules(
-    members: DataFrame, derive: Callable[..., DataFrame] = rules.association_rules
-) -> DataFrame:
-    return derive(frequent_itemsets(members, MIN_SUPPORT), basket_count(members), _MIN_CONFIDENCE)
+def _review_rules(members: DataFrame) -> RuleSet:
+    return RuleSet.train(members, basket_count(members), MIN_SUPPORT, _MIN_CONFIDENCE)

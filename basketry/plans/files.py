@@ -26,13 +26,13 @@ def prepare_state_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_review_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Type the raw review lines, and say what is wrong with each unusable one."""
-    lines = read_table(spark, folder, "review_lines", spread_by="line_id")
+    lines = read_table(spark, folder, "review_lines", spread_by=["line_id"])
     return ingest.ingest_reviews(lines, new_folder(spark, "reviews")).drop("file_name")
 
 
 def read_business_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Type the raw directory, flagging broken lines and businesses that are listed repeatedly."""
-    lines = read_table(spark, folder, "business_lines", spread_by="line_id")
+    lines = read_table(spark, folder, "business_lines", spread_by=["line_id"])
     parsed = ingest.ingest_businesses(lines, new_folder(spark, "businesses")).drop("file_name")
     listings = (
         parsed.where(F.col("status") == "ok")
@@ -46,13 +46,13 @@ def read_business_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_edge_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read untidy CSV lines by position, flagging headers and broken lines."""
     header = archived_header(read_table(spark, folder, "edge_lines"))
-    lines = read_table(spark, folder, "edge_lines", spread_by="line_id")
+    lines = read_table(spark, folder, "edge_lines", spread_by=["line_id"])
     return ingest.ingest_edges(lines, header, new_folder(spark, "edges")).drop("file_name")
 
 
 def read_saved_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Bring hand-kept itemset lines into canonical form, flagging those off the layout."""
-    lines = read_table(spark, folder, "itemset_lines", spread_by="line_id")
+    lines = read_table(spark, folder, "itemset_lines", spread_by=["line_id"])
     parsed = ingest.ingest_itemsets(lines, new_folder(spark, "itemsets"))
     return flatten_itemsets(parsed.drop("file_name"))
 

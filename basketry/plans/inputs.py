@@ -29,7 +29,7 @@ def review_members(spark: SparkSession, folder: str, by: str = "user") -> DataFr
 
 def ready_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """The ready-made baskets, ``(basket_id, made_at, members)``."""
-    return read_table(spark, folder, "basket_records", spread_by="basket_id")
+    return read_table(spark, folder, "basket_records", spread_by=["basket_id"])
 
 
 def ready_count(spark: SparkSession, folder: str) -> int:
@@ -54,7 +54,7 @@ def watched_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpacked(spark: SparkSession, folder: str, name: str) -> str:
     """Restore a table of archived lines to text files, and return their folder."""
-    lines = read_table(spark, folder, name, spread_by="line_id")
+    lines = read_table(spark, folder, name, spread_by=["line_id"])
     return write_lines(lines, new_folder(spark, name))
 
 

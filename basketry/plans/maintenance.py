@@ -34,7 +34,7 @@ def review_delivery_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the raw delivery into the stored archive, and say what happened to each review."""
     store = ReviewStore(spark, new_folder(spark, "reviews"))
     store.store_archive(read_table(spark, folder, "reviews"))
-    delivery = read_table(spark, folder, "review_lines", spread_by="line_id")
+    delivery = read_table(spark, folder, "review_lines", spread_by=["line_id"])
     changes = store.apply_delivery(delivery, new_folder(spark, "quarantine"))
     explained = store.read().join(changes.select("review_id", "action"), "review_id", "left")
     return explained.fillna("unchanged", ["action"])
@@ -43,7 +43,7 @@ def review_delivery_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def directory_edge_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Move one state's stored pairs to the new directory, and list the pairs that changed."""
     reviews, old = read_table(spark, folder, "reviews"), read_table(spark, folder, "businesses")
-    new = parse_business_lines(read_table(spark, folder, "business_lines", spread_by="line_id"))
+    new = parse_business_lines(read_table(spark, folder, "business_lines", spread_by=["line_id"]))
     pairs = StatePairs(spark, new_folder(spark, "pairs"), STATE)
     pairs.rebuild(reviews, old)
     return pairs.refresh(reviews, old, new)

@@ -9,7 +9,7 @@ from basketry.functions.itemsets import flat_itemset
 from basketry.functions.thresholds import support_for_share
 from basketry.jobs.levels import mine_by_level
 from basketry.operators import condensed, itemsets, targeted
-from basketry.operators.baskets import basket_count, basket_members, basket_rows
+from basketry.operators.baskets import basket_members, basket_rows, counted_baskets
 from basketry.operators.growth import frequent_itemsets
 from basketry.operators.itemsets import flatten_itemsets
 from basketry.operators.preparation import join_reviews, project_edges, with_both_ids
@@ -38,17 +38,18 @@ def surviving_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def per_state_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Mine each state by itself, over the users with more than two pairs there."""
-    edges = _reviews_with(spark, folder, "state", once=False)
+    edges = join_reviews(_listings(spark, folder, "state"), _edges(spark, folder))
     members = basket_members(basket_rows(edges, "user", keep=["state"]), 2, per=["state"])
     return flatten_itemsets(frequent_itemsets(members, MIN_SUPPORT, per=["state"]))
 
 
 def category_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Find the kinds of business that at least 3% of users combine."""
-    edges = _reviews_with(spark, folder, "category", once=True)
-    members = basket_members(edges.select("user_id", "category").toDF("basket_id", "item"))
-    min_support = support_for_share(basket_count(members), 0.03)
-    return flatten_itemsets(frequent_itemsets(members, min_support))
+    categories = _listings(spark, folder, "category").distinct()
+    rows = join_reviews(categories, _edges(spark, folder)).select("user_id", "category")
+    n_categories = categories.select("category").distinct().count()
+    baskets, n_baskets = counted_baskets(rows.toDF("basket_id", "item"), n_categories)
+    return flatten_itemsets(frequent_itemsets(baskets, support_for_share(n_baskets, 0.03)))
 
 
 def liked_business_itemsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,9 +110,11 @@ def reviewer_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _reviews_with(spark: SparkSession, folder: str, column: str, once: bool) -> DataFrame:
-    """The reviews' pairs with each non-empty value, or each listing, of a directory column."""
+def _edges(spark: SparkSession, folder: str) -> DataFrame:
+    return with_both_ids(project_edges(read_table(spark, folder, "reviews")))
+
+
+def _listings(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """The directory's rows that have a non-empty ``column``."""
     directory = read_table(spark, folder, "businesses")
-    listed = directory.where(F.col(column) != "").select("business_id", column)
-    edges = with_both_ids(project_edges(read_table(spark, folder, "reviews")))
-    return join_reviews(listed.distinct() if once else listed, edges)
+    return directory.where(F.col(column) != "").select("business_id", column)

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import support_for_share
-from basketry.operators.baskets import basket_count, basket_members
+from basketry.operators.baskets import basket_members, counted_baskets
 from basketry.operators.counting import itemset_counts
 from basketry.operators.growth import frequent_itemsets
 from basketry.operators.itemsets import flatten_itemsets
 from basketry.plans.inputs import ACTIVE_ROWS
+from basketry.scaling.checkpoints import measure
+from basketry.scaling.concurrency import together
 from basketry.scaling.joins import lookup
 from basketry.sources.tables import read_table
 
@@ -22,13 +24,15 @@ def region_supplier_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     table = partial(read_table, spark, folder)
     europe = table("region").where(F.col("r_name") == "EUROPE")
     nations = table("nation").join(europe, F.col("n_regionkey") == F.col("r_regionkey"))
-    suppliers = table("supplier").join(nations, F.col("s_nationkey") == F.col("n_nationkey"))
-    lines = table("lineitem").select("l_orderkey", "l_suppkey")
-    lines = lookup(lines, suppliers.select(F.col("s_suppkey").alias("l_suppkey")), "l_suppkey")
-    orders = table("orders").withColumnRenamed("o_orderkey", "l_orderkey")
-    lines = lookup(lines, orders, "l_orderkey")
-    members = basket_members(_rows(lines, "o_custkey", "l_suppkey"), ACTIVE_ROWS)
-    return flatten_itemsets(frequent_itemsets(members, 40))
+    european = table("supplier").join(nations, F.col("s_nationkey") == F.col("n_nationkey"))
+    suppliers, orders = together(
+        spark,
+        lambda: measure(european.select(F.col("s_suppkey").alias("l_suppkey"))),
+        lambda: measure(table("orders").withColumnRenamed("o_orderkey", "l_orderkey")),
+    )
+    lines = lookup(table("lineitem").select("l_orderkey", "l_suppkey"), suppliers, "l_suppkey")
+    rows = _rows(lookup(lines, orders, "l_orderkey"), "o_custkey", "l_suppkey")
+    return flatten_itemsets(frequent_itemsets(basket_members(rows, ACTIVE_ROWS), 40))
 
 
 def part_customer_itemsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,20 +48,24 @@ def part_customer_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_brand_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Find the brands that come together in at least one order out of two hundred."""
-    members = _order_brands(spark, folder)
-    min_support = support_for_share(basket_count(members), 1 / 200)
-    return flatten_itemsets(frequent_itemsets(members, min_support))
+    baskets, n_baskets = _order_brands(spark, folder)
+    return flatten_itemsets(frequent_itemsets(baskets, support_for_share(n_baskets, 1 / 200)))
 
 
 def brand_triple_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the orders for every three brands that are ever ordered together."""
-    return flatten_itemsets(itemset_counts(_order_brands(spark, folder), 3))
+    baskets, _ = _order_brands(spark, folder)
+    return flatten_itemsets(itemset_counts(baskets, 3))
 
 
-def _order_brands(spark: SparkSession, folder: str) -> DataFrame:
-    lines = read_table(spark, folder, "lineitem").select("l_orderkey", "l_partkey")
+def _order_brands(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     parts = read_table(spark, folder, "part").withColumnRenamed("p_partkey", "l_partkey")
-    return basket_members(_rows(lookup(lines, parts, "l_partkey"), "l_orderkey", "p_brand"))
+    brands, n_brands = together(
+        spark, lambda: measure(parts), parts.select("p_brand").distinct().count
+    )
+    lines = read_table(spark, folder, "lineitem", spread_by=["l_orderkey"])
+    lines = lookup(lines.select("l_orderkey", "l_partkey"), brands, "l_partkey")
+    return counted_baskets(_rows(lines, "l_orderkey", "p_brand"), n_brands)
 
 
 def _rows(lines: DataFrame, basket: str, item: str) -> DataFrame:

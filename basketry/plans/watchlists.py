@@ -18,7 +18,7 @@ def watchlist_matches(spark: SparkSession, folder: str) -> DataFrame:
     """List the users whose basket holds each watched itemset."""
     members = review_members(spark, folder)
     held = containment_join(members, watched_itemsets(spark, folder))
-    return lookup(held, basket_widths(members), "basket_id").select(
+    return lookup(held, basket_widths(members), "basket_id", n_facts="n_items").select(
         flat_itemset("itemset").alias("itemset"),
         F.col("basket_id").alias("user_id"),
         "k",

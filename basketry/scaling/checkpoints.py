@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import queue
 import tempfile
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -14,6 +16,8 @@ from basketry import settings
 
 # What a value costs in one of Spark's rows, besides any text that it holds.
 _SLOT_BYTES = 16
+# How long to wait for observed totals before computing them in a job of their own.
+_REPORT_SECONDS = 30
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +50,22 @@ def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFram
     observation = Observation()
     metrics = [total.alias(name) for name, total in totals.items()]
     saved = materialize(rows.observe(observation, *metrics))
-    return saved, {name: value or 0 for name, value in observation.get.items()}
+    values = _reported(observation) or saved.agg(*metrics).first().asDict()
+    return saved, {name: value or 0 for name, value in values.items()}
+
+
+def _reported(observation: Observation) -> dict[str, int] | None:
+    """The observed values, or None if they do not come.
+
+    They travel as a listener event, which a very busy application may drop, and Spark itself would
+    wait for that event for ever.
+    """
+    arrived = queue.SimpleQueue()
+    threading.Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
+    try:
+        return arrived.get(timeout=_REPORT_SECONDS)
+    except queue.Empty:
+        return None
 
 
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:

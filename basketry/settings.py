@@ -36,3 +36,8 @@ TASK_CELLS = Limit("spark.basketry.taskCells", 4_000_000)
 
 # MLlib's FP-Growth ships its list of frequent items to every task, so that list must stay short.
 FPGROWTH_ITEMS = Limit("spark.basketry.fpGrowthItems", 1_000_000)
+
+
+def tasks_for(spark: SparkSession, n_cells: int) -> int:
+    """How many tasks to spread work on this many basket items over: at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, n_cells // TASK_CELLS.of(spark))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.sources import files
@@ -39,17 +41,17 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, folder: str, name: str, spread_by: str | None = None
+    spark: SparkSession, folder: str, name: str, spread_by: Sequence[str] = ()
 ) -> DataFrame:
     """Read a table with its declared schema.
 
-    Name a unique column as ``spread_by`` when each row means a lot of work. A table that is too
-    small for Spark to split is then dealt out to all cores; a large one is left as it is.
+    Name columns as ``spread_by`` when each row means a lot of work. A table that is too small for
+    Spark to split is then dealt out to all cores by them; a large one is left as it is.
     """
     path = table_path(folder, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     if spread_by:
         n_cores = spark.sparkContext.defaultParallelism
         if len(table.inputFiles()) < n_cores and files.total_bytes(spark, path) in _WORTH_SPREADING:
-            return table.repartition(n_cores, spread_by)
+            return table.repartition(n_cores, *spread_by)
     return table

@@ -174,6 +174,13 @@ def test_segments_separate_unlike_baskets_whatever_the_partitioning(spark):
     assert mapping(described, "common_items", "n_baskets") == {("a", "b"): 3, ("y", "z"): 2}
 
 
+@pytest.mark.parametrize("lists", [[["a"], ["a"]], [["a", "b"], ["a", "b", "c"], ["a", "c"]]])
+def test_there_may_be_fewer_different_baskets_than_segments(spark, lists):
+    baskets = as_itemsets(records_of(spark, lists), "members")
+    assigned = segments.assign_segments(segments.train_segments(baskets, 20), baskets)
+    assert len(rows_of(assigned, "segment")) == len(set(map(tuple, lists)))
+
+
 def test_segments_explain_a_tenth_of_the_sample_baskets_spread(spark, tables, duck):
     def spread(baskets):
         counts = Counter(item for items in baskets for item in items)

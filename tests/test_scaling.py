@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import time
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from basketry import settings
+from basketry.scaling import checkpoints
 from basketry.scaling.checkpoints import measure, measure_part, new_folder, shared_folder
 from basketry.scaling.concurrency import together
 from basketry.scaling.joins import lookup
@@ -58,6 +61,12 @@ def test_a_part_is_measured_while_all_rows_are_kept(spark):
     assert (everything.count(), part.n_rows, part.rows.count()) == (10, 3, 3)
 
 
+def test_totals_are_computed_again_if_their_report_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(checkpoints, "_REPORT_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(5)))
+    assert measure(spark.range(7)).n_rows == 7
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, no_broadcasts, skewed, how):
     rows = [(0, "a"), (0, "b"), (7, "c"), (99, "d"), (None, "e")]
