@@ -6,11 +6,17 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from basketry.jobs.chain import ChainOutputs, run_chain
+from pyspark.errors import AnalysisException
+
+from basketry.jobs.chain import run_chain
+from basketry.jobs.levels import mine_file_by_level
+from basketry.jobs.maintenance import load_edge_files
 from basketry.jobs.mining import CASES, compare_with_saved, report_active_itemsets, report_itemsets
-from basketry.jobs.preparation import prepare_edges
+from basketry.jobs.preparation import MalformedInput, prepare_edges
+from basketry.plans.catalog import QUERIES, describe_queries, write_query
 from basketry.session import build_session
 from basketry.sources.edge_csv import read_exported_edges
+from basketry.sources.stored import InputChanged
 
 
 def positive(text: str) -> int:
@@ -29,6 +35,10 @@ _ARGUMENTS = {
     "support": {"type": positive, "help": "how many baskets must hold a frequent itemset"},
     "input_path": {"help": "CSV of user-business pairs"},
     "saved_path": {"help": "what mine-active saved, or itemsets in the text layout"},
+    "inbox": {"help": "the folder in which CSV files arrive"},
+    "table_path": {"help": "the stored table"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries listed below"},
+    "folder": {"help": "the folder of Parquet tables"},
     "output_path": {"help": "the folder to write"},
     "--quarantine": {"dest": "quarantine_path", "help": "default: <output>-quarantine"},
     "--strict": {"action": "store_true", "help": "fail on malformed lines"},
@@ -69,6 +79,17 @@ _COMMANDS: dict[str, tuple[Callable[..., object], str, str]] = {
         "business_path review_path state more_than support output_path",
         "prepare, mine and compare, resuming after a stop",
     ),
+    "mine-levels": (
+        mine_file_by_level,
+        "case support input_path output_path --exported",
+        "store the frequent itemsets size by size, resuming after a stop",
+    ),
+    "load": (
+        load_edge_files,
+        "inbox table_path --exported",
+        "add newly arrived CSV files to a table of pair counts, each exactly once",
+    ),
+    "query": (write_query, "name folder output_path", "run a ready-made query"),
 }
 
 
@@ -81,6 +102,9 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=purpose, description=purpose, argument_default=argparse.SUPPRESS
         )
         command.set_defaults(job=job)
+        if job is write_query:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = describe_queries()
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
@@ -91,7 +115,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("basketry").setLevel(logging.INFO)
-    result = arguments.pop("job")(build_session(), **arguments)
-    if isinstance(result, ChainOutputs):
-        for name, folder in vars(result).items():
-            print(f"{name}: {folder}")
+    job = arguments.pop("job")
+    try:
+        job(build_session(), **arguments)
+    except (AnalysisException, FileExistsError, InputChanged, MalformedInput) as problem:
+        raise SystemExit(f"basketry: {problem}") from problem

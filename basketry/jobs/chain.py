@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,8 @@ from basketry.sources.edge_csv import read_exported_edges
 from basketry.sources.lines import files_fingerprint
 from basketry.sources.stored import CommitLog
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ChainOutputs:
@@ -67,4 +70,7 @@ def run_chain(
         compare_with_saved(spark, more_than, support, pairs, read=read_exported_edges, **paths)
 
     compared = stages.once("comparison", thresholds, compare)
-    return ChainOutputs(pairs, f"{prepared}/quarantine", f"{mined}/report", saved, compared)
+    outputs = ChainOutputs(pairs, f"{prepared}/quarantine", f"{mined}/report", saved, compared)
+    for name, folder in asdict(outputs).items():
+        logger.info("%s: %s", name, folder)
+    return outputs

@@ -2,44 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 from basketry.functions.thresholds import check_support
+from basketry.jobs.mining import orientation
 from basketry.operators.apriori import apriori_levels
-from basketry.operators.baskets import long_form
+from basketry.operators.baskets import basket_members, basket_rows, long_form
+from basketry.sources.edge_csv import EdgeReader, read_edges_csv
 from basketry.sources.itemset_files import ITEMSET_SCHEMA
 from basketry.sources.lines import rows_fingerprint
 from basketry.sources.stored import Commit, CommitLog
 
 
-class InputChanged(ValueError):
-    """The folder holds sizes that were mined from other baskets or at another support."""
-
-
 def mine_by_level(
     members: DataFrame, min_support: int, path: str, stop_after: int | None = None
 ) -> DataFrame:
     """Store ``(itemset, k, support)`` under ``path`` size by size, and return all stored sizes.
 
     Sizes that an earlier run finished are kept, and a half-written one is mined again. The run ends
-    at the first empty size, or pauses once the size ``stop_after`` is stored.
+    at the first empty size, or pauses once the size ``stop_after`` is stored. Resuming with other
+    baskets or another support raises ``InputChanged``.
     """
     check_support(min_support)
     spark = members.sparkSession
     log = CommitLog(spark, path)
     fingerprint = rows_fingerprint(long_form(members).select("basket_id", "item"))
-    inputs = {"baskets": fingerprint, "support": min_support}
+    log.pin({"baskets": fingerprint, "support": min_support})
     finished = log.history()
-    if finished and finished[0]["inputs"] != inputs:
-        raise InputChanged(f"{path} was mined from {finished[0]['inputs']}, not from {inputs}")
 
     def read(commits: list[Commit]) -> DataFrame:
         return spark.read.schema(ITEMSET_SCHEMA).parquet(*map(log.location, commits))
 
     previous = read(finished[-1:]) if finished else None
     levels = apriori_levels(members, min_support, previous=previous)
-    while not finished or (finished[-1]["n_itemsets"] and len(finished) != stop_after):
+    while all(done["n_itemsets"] for done in finished) and len(finished) < (stop_after or math.inf):
         level, size = next(levels), len(finished) + 1
-        notes = {"inputs": inputs, "size": size, "n_itemsets": level.n_rows}
+        notes = {"size": size, "n_itemsets": level.n_rows}
         finished.append(log.commit(level.rows.write.parquet, f"size{size}-", **notes))
     return read(finished)
+
+
+def mine_file_by_level(
+    spark: SparkSession,
+    case: int,
+    support: int,
+    input_path: str,
+    output_path: str,
+    *,
+    read: EdgeReader = read_edges_csv,
+) -> DataFrame:
+    """Run :func:`mine_by_level` on the user or business baskets of a CSV of pairs."""
+    rows = basket_rows(read(spark, input_path), orientation(case))
+    return mine_by_level(basket_members(rows), support, output_path)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.growth import frequent_itemsets
 from basketry.operators.preparation import (
     EDGE_COLUMNS,
     join_reviews,
@@ -22,6 +22,8 @@ from basketry.sources.itemset_files import ITEMSET_SCHEMA
 from basketry.sources.json_lines import parse_review_lines
 from basketry.sources.stored import KeyedTable, PartitionedTable
 
+logger = logging.getLogger(__name__)
+
 
 class EdgeCounts(KeyedTable):
     """How many lines, and how many files, each user-business pair has been loaded from."""
@@ -53,6 +55,14 @@ class EdgeCounts(KeyedTable):
         return new
 
 
+def load_edge_files(
+    spark: SparkSession, inbox: str, table_path: str, *, read: EdgeReader = read_edges_csv
+) -> None:
+    """Add the files in ``inbox`` that are not loaded yet to the counts at ``table_path``."""
+    new = EdgeCounts(spark, table_path).load(inbox, read=read)
+    logger.info("loaded %d new files from %s", len(new), inbox)
+
+
 class ReviewStore(KeyedTable):
     """One row per review, with the values that baskets are built from."""
 
@@ -154,16 +164,11 @@ class EdgesByState(PartitionedTable):
 class ItemsetTable(KeyedTable):
     """The itemsets that are frequent in the current baskets, with their supports."""
 
-    def __init__(self, spark: SparkSession, path: str, min_support: int) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, ITEMSET_SCHEMA, ["itemset"])
-        self.min_support = min_support
-
-    def rebuild(self, members: DataFrame) -> None:
-        """Store the itemsets from scratch."""
-        self.replace(frequent_itemsets(members, self.min_support))
 
-    def refresh(self, members: DataFrame) -> DataFrame:
-        """Merge in what differs for these baskets; return every itemset with its ``action``.
+    def refresh(self, mined: DataFrame) -> DataFrame:
+        """Merge in what differs in a new mining result; return every itemset with its ``action``.
 
         ``old_support`` is null for an insert and ``new_support`` for a delete.
         """
@@ -174,8 +179,8 @@ class ItemsetTable(KeyedTable):
             .when(old == new, "keep")
             .otherwise("update")
         )
-        fresh = frequent_itemsets(members, self.min_support).toDF("itemset", "k", "new_support")
-        stored = self.read().toDF("itemset", "k", "old_support")
+        fresh = mined.withColumnRenamed("support", "new_support")
+        stored = self.read().withColumnRenamed("support", "old_support")
         merged = materialize(stored.join(fresh, ["itemset", "k"], "full"))
         merged = merged.withColumn("action", action)
         written = merged.where(F.col("action").isin("insert", "update")).withColumn("support", new)

@@ -19,6 +19,13 @@ from basketry.sources.reports import write_comparison, write_itemset_report
 CASES = {1: "user", 2: "business"}
 
 
+def orientation(case: int) -> str:
+    """Whose baskets a case stands for."""
+    if case not in CASES:
+        raise ValueError(f"case must be 1 (user baskets) or 2 (business baskets), not {case!r}")
+    return CASES[case]
+
+
 def report_itemsets(
     spark: SparkSession,
     case: int,
@@ -30,10 +37,10 @@ def report_itemsets(
     read: EdgeReader = read_edges_csv,
 ) -> DataFrame:
     """Mine all baskets with SON, write the report, and return the frequent itemsets."""
-    if case not in CASES:
-        raise ValueError(f"case must be 1 (user baskets) or 2 (business baskets), not {case!r}")
+    by = orientation(case)
     check_support(support)
-    members = chunked_members(read(spark, input_path), CASES[case], 0, support, n_chunks)
+    files.require_new(spark, output_path)
+    members = chunked_members(read(spark, input_path), by, 0, support, n_chunks)
     candidates = son(members, support)
     write_itemset_report(candidates, confirmed(candidates), output_path)
     return confirmed(candidates)
@@ -55,10 +62,11 @@ def report_active_itemsets(
     ``saved_path``, by default a sibling of the report, gets the folders ``parquet`` and ``text``.
     """
     check_support(support)
+    saved_path = saved_path or f"{output_path.rstrip('/')}-saved"
+    files.require_new(spark, output_path, saved_path)
     members = chunked_members(read(spark, input_path), "user", more_than, support, n_chunks)
     candidates = son(members, support)
     frequent = confirmed(candidates)
-    saved_path = saved_path or f"{output_path.rstrip('/')}-saved"
     together(
         spark,
         lambda: write_itemset_report(candidates, frequent, output_path),
@@ -78,20 +86,17 @@ def compare_with_saved(
     *,
     read: EdgeReader = read_edges_csv,
 ) -> DataFrame:
-    """Run :func:`cross_check` on the baskets of the users with over ``more_than`` rows."""
+    """Mine the active users with a second miner; write and return three ``label,count`` rows."""
     check_support(support)
+    files.require_new(spark, output_path)
+    saved = load_saved(spark, saved_path)
     members = basket_members(basket_rows(read(spark, input_path), "user"), more_than)
-    return cross_check(independent_itemsets(members, support), saved_path, output_path)
+    summary = compare_miners(saved, independent_itemsets(members, support))
+    return write_comparison(summary, output_path)
 
 
-def cross_check(mined: DataFrame, saved_path: str, output_path: str) -> DataFrame:
-    """Compare saved itemsets with a second miner's; write and return three ``label,count`` rows.
-
-    ``saved_path`` is what :func:`report_active_itemsets` saved, or any itemsets in the text layout.
-    """
-    spark = mined.sparkSession
+def load_saved(spark: SparkSession, saved_path: str) -> DataFrame:
+    """What :func:`report_active_itemsets` saved, or any itemsets in the text layout."""
     if "parquet" in files.list_names(spark, saved_path):
-        saved = read_itemsets(spark, f"{saved_path}/parquet", "parquet")
-    else:
-        saved = read_itemsets(spark, saved_path, "text")
-    return write_comparison(compare_miners(saved, mined), output_path)
+        return read_itemsets(spark, f"{saved_path}/parquet", "parquet")
+    return read_itemsets(spark, saved_path, "text")

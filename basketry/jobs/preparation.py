@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from basketry.operators.preparation import filter_businesses, join_reviews, project_edges
 from basketry.scaling.checkpoints import materialize_with_totals
 from basketry.scaling.concurrency import together
+from basketry.sources import files
 from basketry.sources.edge_csv import write_edges_csv
 from basketry.sources.json_lines import BUSINESS_SCHEMA, REVIEW_IDS_SCHEMA, read_json_lines
 
@@ -36,6 +37,8 @@ def prepare_edges(
     Malformed lines go to ``quarantine_path``, by default a sibling of the output. With ``strict``
     they fail the job instead, before anything is written. Blank lines are skipped.
     """
+    quarantine_path = quarantine_path or f"{output_path.rstrip('/')}-quarantine"
+    files.require_new(spark, output_path, quarantine_path)
     businesses, reviews = together(
         spark,
         lambda: _read_checked(spark, business_path, BUSINESS_SCHEMA, strict),
@@ -43,8 +46,7 @@ def prepare_edges(
     )
     if not strict:
         lines = businesses.select("file_path", "line").union(reviews.select("file_path", "line"))
-        malformed = lines.where(F.col("line").isNotNull())
-        malformed.write.parquet(quarantine_path or f"{output_path.rstrip('/')}-quarantine")
+        lines.where(F.col("line").isNotNull()).write.parquet(quarantine_path)
 
     listed = filter_businesses(businesses, state).select("business_id")
     edges = project_edges(join_reviews(listed, project_edges(reviews)))

@@ -42,7 +42,7 @@ def negative_border(members: DataFrame, min_support: int) -> DataFrame:
     border = materialize(one_larger(frequent, "codes").join(frequent.rows, "codes", "left_anti"))
 
     # Most of a border is pairs, and reading pairs off the baskets beats testing each of them.
-    pairs = frequent_code_pairs(baskets.with_key("min_support", F.lit(1)))
+    pairs = frequent_code_pairs(baskets.merged.with_key("min_support", F.lit(1)))
     supports = count_matches(baskets, border.where(F.size("codes") > 2)).unionByName(
         pairs.select(F.array("head", "partner").alias("codes"), "support")
     )

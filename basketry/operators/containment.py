@@ -100,10 +100,12 @@ def count_matches(
 ) -> DataFrame:
     """Add ``per`` and ``support`` to the rows with ``codes`` that at least one basket holds."""
     wanted = measure(coded.withColumn("_itemset_id", F.monotonically_increasing_id()))
+    # A condition on single baskets cannot be applied to one that stands for many.
+    counted = baskets.merged if only is None else baskets.with_key("weight", F.lit(1))
     counts = (
-        matches(baskets, wanted, ["_itemset_id"], only)
+        matches(counted, wanted, ["_itemset_id"], only)
         .groupBy("_itemset_id", *per)
-        .agg(F.count("*").alias("support"))
+        .agg(F.sum("weight").alias("support"))
     )
     described = F.broadcast(wanted.rows) if wanted.fits_broadcast else wanted.rows
     return counts.join(described, "_itemset_id").select(*coded.columns, *per, "support")

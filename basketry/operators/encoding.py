@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from basketry.scaling.joins import lookup
 _ROW_ID_BITS = 55
 # With more pairs than this for each item, partitions are sized by that work and not by their bytes.
 _PAIRS_PER_CELL = 6
+# Equal baskets are merged if that leaves at most this share of them.
+_DISTINCT_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,7 @@ class EncodedBaskets:
             ``width``. None if there are no such baskets.
         n_cells: the number of codes in ``packed``.
         n_pairs: the number of pairs of codes that share a row of ``packed``.
+        many_copies: whether enough rows of ``packed`` are equal for merging them to pay.
     """
 
     dictionary: Measured
@@ -50,6 +55,19 @@ class EncodedBaskets:
     wide: DataFrame | None
     n_cells: int
     n_pairs: int
+    many_copies: bool = False
+
+    @cached_property
+    def merged(self) -> EncodedBaskets:
+        """The baskets with a ``weight``, in which one may stand for all that are equal to it."""
+        weighted = self if "weight" in self.keys else self.with_key("weight", F.lit(1).cast("long"))
+        if not self.many_copies:
+            return weighted
+        shared = [name for name in self.keys if name not in ("basket_id", "weight")]
+        packed = weighted.packed.groupBy(*shared, "codes").agg(
+            F.min("basket_id").alias("basket_id"), F.sum("weight").alias("weight")
+        )
+        return replace(weighted, **_stored(packed) | {"many_copies": False})
 
     @property
     def has_values(self) -> bool:
@@ -82,6 +100,17 @@ class EncodedBaskets:
             wide=None if self.wide is None else self.wide.withColumn(name, value),
         )
 
+    def for_all_copies(self, results: DataFrame) -> DataFrame:
+        """Hand a result per ``basket_id`` of :attr:`merged` to all baskets that it stands for."""
+        if not self.many_copies:
+            return results
+        stand_ins = self.merged.packed.select("codes", F.col("basket_id").alias("_stand_in"))
+        copies = lookup(self.packed.select("basket_id", "codes"), stand_ins, "codes").drop("codes")
+        if self.wide is not None:
+            copies = copies.union(self.wide.select("basket_id", "basket_id").distinct())
+        by_stand_in = results.withColumnRenamed("basket_id", "_stand_in")
+        return lookup(copies, by_stand_in, "_stand_in").select(*results.columns)
+
     def encode_itemsets(self, itemsets: DataFrame) -> DataFrame:
         """Add ``codes`` to distinct rows with an ``itemset``; drop those with an unknown item."""
         listed = itemsets.select("*", F.explode("itemset").alias("item"))
@@ -146,14 +175,25 @@ def encode_baskets(
             coded = coded if dictionary.fits_broadcast else materialize(coded)
             coded, wide = split_wide(coded, keys, max_items)
         packed = _pack(coded, keys)
+    return EncodedBaskets(dictionary, list(per), keys, wide=wide, **_stored(packed))
+
 
+def _stored(packed: DataFrame) -> dict[str, Any]:
+    """Checkpoint packed baskets, and return the fields of :class:`EncodedBaskets` about them."""
     size = F.size("codes").cast("long")
+    has_pairs = size > 1
     packed, totals = materialize_with_totals(
-        packed, n_cells=F.sum(size), n_pairs=F.sum(F.shiftright(size * (size - 1), 1))
+        packed,
+        n_cells=F.sum(size),
+        n_pairs=F.sum(F.shiftright(size * (size - 1), 1)),
+        n_baskets=F.count_if(has_pairs),
+        n_distinct=F.approx_count_distinct(F.when(has_pairs, F.xxhash64("codes"))),
     )
     if totals["n_pairs"] > _PAIRS_PER_CELL * totals["n_cells"]:
-        packed = packed.repartition(settings.tasks_for(spark, totals["n_pairs"]), *keys)
-    return EncodedBaskets(dictionary, list(per), keys, packed, wide, **totals)
+        n_tasks = settings.tasks_for(packed.sparkSession, totals["n_pairs"])
+        packed = packed.repartition(n_tasks, "basket_id")
+    many_copies = totals.pop("n_distinct") < _DISTINCT_SHARE * totals.pop("n_baskets")
+    return {"packed": packed, "many_copies": many_copies, **totals}
 
 
 def _code_lists(lists: DataFrame, dictionary: DataFrame, per: Sequence[str]) -> DataFrame:

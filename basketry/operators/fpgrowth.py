@@ -20,7 +20,8 @@ from basketry.scaling.joins import lookup
 
 logger = logging.getLogger(__name__)
 
-# MLlib serializes its trees recursively, and a much longer basket overflows the JVM's stack.
+# MLlib serializes its trees recursively. With the JVM's default stack, a basket of about 350 items
+# overflows it and takes the executor down.
 _MAX_TREE_DEPTH = 200
 
 

@@ -48,7 +48,7 @@ def frequent_itemsets(
     """``(*per, itemset, k, support)`` for every set held by at least ``min_support`` baskets.
 
     Args:
-        members: the baskets, in long form or as lists. They are read several times.
+        members: the baskets, as distinct rows in long form or as lists. They are read repeatedly.
         min_support: a count, or a column that is constant within each group.
         per: non-null columns whose groups are mined separately, all in one run.
         max_size: the largest itemset size wanted. Baskets count in full either way.
@@ -151,7 +151,7 @@ def frequent_code_pairs(baskets: EncodedBaskets) -> DataFrame:
 
 def all_tails(baskets: EncodedBaskets) -> tuple[DataFrame, int]:
     """The non-empty tails of all baskets, and how many cells the wide baskets contribute."""
-    tails = baskets.tails().drop("values").where(F.size("tail") > 0)
+    tails = baskets.merged.tails().drop("values").where(F.size("tail") > 0)
     if baskets.wide is None:
         return tails, 0
     wide, totals = materialize_with_totals(wide_tails(baskets), n_cells=F.sum(F.size("tail")))
@@ -176,9 +176,9 @@ def _grow(baskets: EncodedBaskets, max_size: int | None, merge_inseparable: bool
 
     tails, n_wide_cells = all_tails(baskets)
     max_cells = settings.TASK_CELLS.of(tails.sparkSession)
-    n_cells = baskets.n_pairs + n_wide_cells
+    n_cells = baskets.merged.n_pairs + n_wide_cells
     # A head gets at most one tail from each basket, so it never has more cells than all baskets.
-    if baskets.n_cells + n_wide_cells > max_cells:
+    if baskets.merged.n_cells + n_wide_cells > max_cells:
         loads = tails.groupBy("head").agg(F.sum(F.size("tail")).alias("n_cells"))
         heavy = measure(loads.where(F.col("n_cells") > max_cells).select("head"))
         if heavy.n_rows:

@@ -22,7 +22,7 @@ def pattern_scores(records: DataFrame, min_share: float) -> DataFrame:
     baskets = encode_frequent(records, support_for_share(n_baskets, min_share))
     frequent = measure(mine_encoded(baskets).drop("itemset"))
     held = (
-        matches(baskets, frequent, ["k", "support"])
+        matches(baskets.merged, frequent, ["k", "support"])
         .groupBy("basket_id")
         .agg(
             F.count("*").alias("n_itemsets"),
@@ -30,7 +30,7 @@ def pattern_scores(records: DataFrame, min_share: float) -> DataFrame:
             (F.sum("support") / float(n_baskets * frequent.n_rows)).alias("score"),
         )
     )
-    scored = records.select("basket_id").join(held, "basket_id", "left")
+    scored = records.select("basket_id").join(baskets.for_all_copies(held), "basket_id", "left")
     return scored.fillna(0, ["n_itemsets", "max_k", "score"])
 
 
@@ -47,11 +47,11 @@ def greedy_cover(members: DataFrame, min_support: int, limit: int) -> DataFrame:
     candidates = measure(itemsets.withColumn("itemset_id", F.monotonically_increasing_id()))
     # Baskets that hold the same candidates behave alike, so the choices run on merged profiles.
     profiles = materialize(
-        matches(baskets, candidates, ["itemset_id"])
-        .groupBy("basket_id")
+        matches(baskets.merged, candidates, ["itemset_id"])
+        .groupBy("basket_id", "weight")
         .agg(F.sort_array(F.collect_list("itemset_id")).alias("held"))
         .groupBy("held")
-        .agg(F.count("*").alias("n_baskets"))
+        .agg(F.sum("weight").alias("n_baskets"))
     )
 
     chosen: list[Row] = []

@@ -72,9 +72,8 @@ def top_itemsets(members: DataFrame, limit: int) -> DataFrame:
         baskets = encode_frequent(members, 1)
 
     # A set ranks behind all its subsets, and one of k items has at least 2**(k-1) - 1 of them.
-    larger = mine_encoded(
-        baskets.with_key("min_support", F.lit(to_beat + 1)), max_size=(limit + 1).bit_length()
-    )
+    demanding = baskets.merged.with_key("min_support", F.lit(to_beat + 1))
+    larger = mine_encoded(demanding, max_size=(limit + 1).bit_length())
     best = pairs.unionByName(larger.where("k > 2").drop("codes")).orderBy(*ranking).limit(limit)
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("support"), "k", "itemset", "support")))
     return (

@@ -50,7 +50,7 @@ def wide_tails(baskets: EncodedBaskets) -> DataFrame:
     A tail keeps only the codes that can be frequent together with its head, so its length follows
     the result and not the basket. The baskets' keys must include ``weight`` and ``min_support``.
     """
-    narrow_pairs = baskets.tails().select(
+    narrow_pairs = baskets.merged.tails().select(
         F.col("head").alias("code_a"), F.explode("tail").alias("code_b"), "weight"
     )
     return (

@@ -9,14 +9,17 @@ from basketry.functions.itemsets import flat_itemset, itemset_size
 from basketry.operators import baskets, counting
 from basketry.operators.growth import frequent_pairs
 from basketry.plans.inputs import ACTIVE_ROWS, MIN_SUPPORT, review_members
-from basketry.scaling.checkpoints import new_folder, stage
+from basketry.scaling.checkpoints import new_folder
 from basketry.sources.tables import read_table
 
 
 def user_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """Store every user's basket, and mark the active users."""
     built = baskets.baskets_by_user(read_table(spark, folder, "reviews"))
-    return stage(built, new_folder(spark, "user-baskets")).select(
+    path = new_folder(spark, "user-baskets")
+    built.write.parquet(path)
+    stored = spark.read.schema(built.schema).parquet(path)
+    return stored.select(
         F.col("basket_id").alias("user_id"),
         "n_rows",
         itemset_size("items").alias("n_items"),

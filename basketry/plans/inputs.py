@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.functions.thresholds import support_for_share
 from basketry.operators.baskets import basket_members, basket_rows
 from basketry.operators.itemsets import as_itemsets
-from basketry.scaling.checkpoints import new_folder
+from basketry.scaling.checkpoints import scratch_folder
 from basketry.scaling.concurrency import together
 from basketry.sources.lines import write_lines
 from basketry.sources.tables import read_table
@@ -55,7 +55,7 @@ def watched_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 def unpacked(spark: SparkSession, folder: str, name: str) -> str:
     """Restore a table of archived lines to text files, and return their folder."""
     lines = read_table(spark, folder, name, spread_by=["line_id"])
-    return write_lines(lines, new_folder(spark, name))
+    return write_lines(lines, scratch_folder(spark))
 
 
 def raw_json_files(spark: SparkSession, folder: str) -> list[str]:

@@ -9,10 +9,12 @@ from basketry.functions.times import utc_midnight
 from basketry.jobs.maintenance import EdgesByState, ItemsetTable, ReviewStore, StatePairs
 from basketry.operators.baskets import basket_rows
 from basketry.operators.containment import candidate_support
+from basketry.operators.growth import frequent_itemsets
 from basketry.operators.itemsets import flatten_itemsets
 from basketry.operators.preparation import audit_join, state_summary
 from basketry.plans.inputs import ACTIVE_ROWS, MIN_SUPPORT, STATE
 from basketry.scaling.checkpoints import materialize, new_folder
+from basketry.scaling.concurrency import together
 from basketry.sources.json_lines import parse_business_lines
 from basketry.sources.tables import read_table
 
@@ -60,9 +62,13 @@ def itemset_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
             F.bool_or(received >= utc_midnight("2022-07-01")).alias("new"),
         )
     )
-    table = ItemsetTable(spark, new_folder(spark, "itemsets"), MIN_SUPPORT)
-    table.rebuild(windows.where("old"))
-    changes = table.refresh(windows.where("new"))
+    table = ItemsetTable(spark, new_folder(spark, "itemsets"))
+    _, mined = together(
+        spark,
+        lambda: table.replace(frequent_itemsets(windows.where("old"), MIN_SUPPORT)),
+        lambda: materialize(frequent_itemsets(windows.where("new"), MIN_SUPPORT)),
+    )
+    changes = table.refresh(mined)
 
     # An insert still needs its support in the old window, and a delete that in the new one.
     needed_for = F.array(F.when(F.col("old"), "insert"), F.when(F.col("new"), "delete"))

@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.jobs.chain import run_chain
-from basketry.jobs.mining import cross_check, report_active_itemsets, report_itemsets
+from basketry.jobs.mining import load_saved, report_active_itemsets, report_itemsets
 from basketry.operators.baskets import basket_members, basket_rows
 from basketry.operators.fpgrowth import independent_itemsets
 from basketry.operators.growth import frequent_itemsets
-from basketry.operators.itemsets import align_itemsets, flatten_itemsets, overlap_counts
+from basketry.operators.itemsets import (
+    align_itemsets,
+    compare_miners,
+    flatten_itemsets,
+    overlap_counts,
+)
 from basketry.operators.son import chunked_members, confirmed, son
 from basketry.plans.inputs import ACTIVE_ROWS, MIN_SUPPORT, STATE, raw_json_files, unpacked
 from basketry.scaling.checkpoints import materialize, new_folder
@@ -70,7 +75,8 @@ def miner_comparison(spark: SparkSession, folder: str) -> DataFrame:
         lambda: write_itemsets(confirmed(son(members, MIN_SUPPORT)), f"{saved}/parquet"),
         lambda: materialize(independent_itemsets(members, MIN_SUPPORT)),
     )
-    return cross_check(second, saved, new_folder(spark, "comparison"))
+    summary = compare_miners(load_saved(spark, saved), second)
+    return write_comparison(summary, new_folder(spark, "comparison"))
 
 
 def reviews_to_itemsets(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry import settings
+from basketry.sources import files
 
 # What a value costs in one of Spark's rows, besides any text that it holds.
 _SLOT_BYTES = 16
+_VARIABLE_LENGTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 # How long to wait for observed totals before computing them in a job of their own.
 _REPORT_SECONDS = 30
 
@@ -35,10 +37,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
+    """An unused path inside the shared folder, for results that should outlast the application."""
     return f"{shared_folder(spark)}/basketry/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path inside the shared folder, for data that only this application needs.
+
+    It lies in a folder that is created here, and that is removed when the application ends.
+    """
+    own = new_folder(spark, "scratch")
+    system, path = files.locate(spark, own)
+    if not system.exists(path) and system.mkdirs(path):
+        system.deleteOnExit(path)
+    return f"{own}/data"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a reliable checkpoint."""
     shared_folder(rows.sparkSession)
@@ -68,13 +82,13 @@ def _reported(observation: Observation) -> dict[str, int] | None:
         return None
 
 
-def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as Parquet and continue from the files.
 
     Loops use this instead of a checkpoint: a checkpoint inherits the size estimate of its plan,
     and estimates that are multiplied in every iteration soon stall the optimizer.
     """
-    folder = folder or new_folder(rows.sparkSession, "stage")
+    folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -120,17 +134,13 @@ def measure_part(rows: DataFrame, condition: Column) -> tuple[DataFrame, Measure
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    return sum(_value_bytes(field) for field in rows.schema)
-
-
-def _value_bytes(field: T.StructField) -> Column:
-    """A generous estimate of the memory that one value of the column takes."""
-    kind = field.dataType
-    if not isinstance(kind, (T.StringType, T.ArrayType, T.StructType)):
-        return F.lit(_SLOT_BYTES)
-    value = F.col(field.name)
-    payload = F.octet_length(value.cast("string"))
-    if isinstance(kind, T.ArrayType):
-        slots = F.array_size(value) * _SLOT_BYTES
-        payload = slots if isinstance(kind.elementType, T.NumericType) else slots + payload
-    return F.coalesce(payload, F.lit(0)) + _SLOT_BYTES
+    """A generous estimate of the memory that one row takes."""
+    terms = [f"{_SLOT_BYTES * len(rows.schema)}L"]
+    for field in rows.schema:
+        kind, value = field.dataType, f"`{field.name}`"
+        if isinstance(kind, T.ArrayType):
+            terms.append(f"zeroifnull(array_size({value})) * {_SLOT_BYTES}L")
+            kind = kind.elementType
+        if isinstance(kind, _VARIABLE_LENGTH):
+            terms.append(f"zeroifnull(octet_length(string({value})))")
+    return F.expr(" + ".join(terms))

@@ -9,13 +9,20 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.exists(path)
 
 
+def require_new(spark: SparkSession, *locations: str) -> None:
+    """Fail now, rather than after hours of work, if an output is already there."""
+    for location in locations:
+        if exists(spark, location):
+            raise FileExistsError(f"{location} exists already")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder is empty."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     if not system.exists(path):
         return []
     names = (status.getPath().getName() for status in system.listStatus(path))
@@ -24,19 +31,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def total_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything in a folder."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.getContentSummary(path).getLength()
 
 
 def path_depth(spark: SparkSession, location: str) -> int:
     """How many names the absolute path of a location consists of."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.makeQualified(path).depth()
 
 
 def read_small_file(spark: SparkSession, location: str) -> str:
     """The text of a marker or other small file."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -46,18 +53,18 @@ def read_small_file(spark: SparkSession, location: str) -> str:
 
 def publish_small_file(spark: SparkSession, location: str, text: str) -> None:
     """Create a file that appears either complete or not at all. It must not exist yet."""
-    system, path = _locate(spark, location)
-    _, draft = _locate(spark, f"{location.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    system, path = locate(spark, location)
+    _, draft = locate(spark, f"{location.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):
-        raise FileExistsError(location)
+        raise FileExistsError(f"{location} exists already")
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
     """Hadoop's ``FileSystem`` and ``Path`` for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -24,6 +24,10 @@ from basketry.sources import files
 Commit = dict[str, Any]
 
 
+class InputChanged(ValueError):
+    """A run was to be resumed with other inputs or parameters than it was started with."""
+
+
 class CommitLog:
     """The record of which folders under ``path`` are complete, with notes about each."""
 
@@ -63,6 +67,14 @@ class CommitLog:
                 return self.location(commit)
         return self.location(self.commit(write, f"{stage}-", stage=stage, inputs=inputs))
 
+    def pin(self, inputs: dict[str, Any]) -> None:
+        """Record what everything under this path is made from, or check it against the record."""
+        record = f"{self.path}/_inputs.json"
+        if not files.exists(self.spark, record):
+            files.publish_small_file(self.spark, record, json.dumps(inputs))
+        elif (pinned := json.loads(files.read_small_file(self.spark, record))) != inputs:
+            raise InputChanged(f"{self.path} was made from {pinned}, not from {inputs}")
+
     def _entry(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
 

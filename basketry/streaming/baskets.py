@@ -19,7 +19,7 @@ class ActiveBaskets(StreamJob):
     """Upserts the basket of every user who has more than ``more_than`` reviews."""
 
     def __init__(self, spark: SparkSession, path: str, more_than: int) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, more_than=more_than)
         self.more_than = more_than
         schema = "user_id string, n_rows bigint, basket array<string>, last_reviewed_at timestamp"
         self.table = KeyedTable(spark, f"{path}/baskets", schema, ["user_id"])
@@ -52,7 +52,7 @@ class TripBaskets(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_hours: int) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, gap_hours=gap_hours)
         self.gap_hours = gap_hours
         schema = (
             "user_id string, trip_start timestamp, trip_end timestamp, "

@@ -19,7 +19,7 @@ class StateEdges(StreamJob):
     """Appends ``(review_id, user_id, business_id)`` once per review and listing in ``state``."""
 
     def __init__(self, spark: SparkSession, path: str, businesses: DataFrame, state: str) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, state=state)
         self.listings = filter_businesses(businesses, state).select("business_id")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

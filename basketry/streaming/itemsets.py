@@ -23,7 +23,7 @@ class QuarterlyItemsets(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, min_support: int, min_share: float) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, min_support=min_support, min_share=min_share)
         self.min_support = min_support
         self.min_share = min_share
         self.baskets = PartitionedTable(
@@ -69,7 +69,7 @@ class HeavyPairs(StreamJob):
     def __init__(self, spark: SparkSession, path: str, min_share: float, error: float) -> None:
         if not 0 < error <= min_share:
             raise ValueError(f"error must be positive and at most min_share, not {error}")
-        super().__init__(spark, path)
+        super().__init__(spark, path, min_share=min_share, error=error)
         self.min_share = min_share
         self.error = error
         schema = (

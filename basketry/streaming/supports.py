@@ -18,6 +18,7 @@ from basketry.operators.wide import promising_wide_pairs
 from basketry.scaling.checkpoints import materialize, materialize_with_totals, measure
 from basketry.scaling.joins import lookup
 from basketry.scaling.ranking import first_per_group
+from basketry.sources.lines import rows_fingerprint
 from basketry.sources.stored import AppendTable, KeyedTable
 from basketry.streaming.base import StreamJob, discard, has_batch
 
@@ -66,7 +67,7 @@ class PairSupport(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, min_support: int) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, min_support=min_support)
         self.min_support = min_support
         member, pair = "basket_id string, item string", "item_a string, item_b string"
         self.members = AppendTable(spark, f"{path}/members", f"{member}, batch_id bigint")
@@ -160,9 +161,10 @@ class WatchlistAlerts(StreamJob):
     def __init__(
         self, spark: SparkSession, path: str, watched: DataFrame, min_support: int
     ) -> None:
-        super().__init__(spark, path)
-        self.min_support = min_support
         self.watched = materialize(watched.select("itemset").distinct())
+        fingerprint = rows_fingerprint(self.watched)
+        super().__init__(spark, path, watched=fingerprint, min_support=min_support)
+        self.min_support = min_support
         self.items = measure(self.watched.select(F.explode("itemset").alias("item")).distinct())
         self.visits = KeyedTable(
             spark, f"{path}/visits", "basket_id string, item string, first_at timestamp", _MEMBER

@@ -71,6 +71,16 @@ def test_the_cover_equals_a_plain_greedy_choice(spark, seed, min_support):
     assert rows_of(summaries.greedy_cover(members_of(spark, baskets), min_support, 10)) == expected
 
 
+def test_every_copy_of_a_basket_gets_its_score(spark, any_width):
+    lists = [sorted(items) for items in random_baskets(25, 20).values()] * 3
+    frequent = all_supports(dict(enumerate(lists)), 12)
+    held = [[n for ids, n in frequent.items() if set(ids) <= set(items)] for items in lists]
+    scores = sorted(summaries.pattern_scores(records_of(spark, lists), 0.2).collect())
+    assert [row.n_itemsets for row in scores] == list(map(len, held))
+    expected = [sum(supports) / 60 / len(frequent) for supports in held]
+    assert [row.score for row in scores] == pytest.approx(expected)
+
+
 def test_empty_baskets_count_and_score_zero(spark):
     records = records_of(spark, [["a", "b", "a"], ["b", None, "a"], ["a"], ["c"], [], None])
     scores = sorted(summaries.pattern_scores(records, 1 / 3).collect())

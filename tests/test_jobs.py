@@ -6,15 +6,14 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
-from basketry import cli
+from basketry import cli, frequent_itemsets
 from basketry.jobs import chain, maintenance
-from basketry.jobs.levels import InputChanged, mine_by_level
+from basketry.jobs.levels import mine_by_level
 from basketry.jobs.mining import report_itemsets
-from basketry.jobs.preparation import MalformedInput
 from basketry.sources import files
 from basketry.sources.edge_csv import read_exported_edges
+from basketry.sources.stored import InputChanged
 from tests.helpers import (
     SIX_USERS,
     all_supports,
@@ -103,14 +102,14 @@ def test_prepare_writes_pairs_and_quarantines_broken_lines(spark, run, raw_files
 
 
 def test_strict_preparation_fails_before_writing(run, raw_files, tmp_path):
-    with pytest.raises(MalformedInput, match="1 lines"):
+    with pytest.raises(SystemExit, match="1 lines .* are not JSON objects"):
         run("prepare", *raw_files, "NV", tmp_path / "pairs", "--strict")
     assert folders(tmp_path, "pairs") == []
 
 
 def test_mine_writes_the_report_and_never_overwrites_it(run, edge_file, tmp_path):
     run("mine", 1, 3, edge_file, tmp_path / "report", "--chunks", 2)
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(SystemExit, match="exists already"):
         run("mine", 2, 3, edge_file, tmp_path / "report")
     assert folder_text(tmp_path / "report") == REPORT
 
@@ -135,6 +134,22 @@ def test_active_users_are_mined_saved_and_cross_checked(run, edge_file, tmp_path
     assert folder_text(tmp_path / "other") == "Task2,2\nTask3,4\nIntersection,1\n"
 
 
+def test_levels_loads_and_queries_run_from_the_command_line(spark, run, edge_file, tmp_path):
+    run("mine-levels", 1, 4, edge_file, tmp_path / "levels")
+    assert mapping(spark.read.parquet(f"{tmp_path}/levels/size*")) == all_supports(SIX_USERS, 4)
+    with pytest.raises(SystemExit, match="was made from"):
+        run("mine-levels", 2, 4, edge_file, tmp_path / "levels")
+
+    write_file(tmp_path / "inbox" / "a.csv", "user_id,business_id", '"1', '",x')
+    run("load", tmp_path / "inbox", tmp_path / "counts", "--exported")
+    counts = maintenance.EdgeCounts(spark, f"{tmp_path}/counts")
+    assert rows_of(counts.read()) == {("1\n", "x", 1, 1): 1}
+
+    edges_of(spark, {"u": "bab"}).write.parquet(f"{tmp_path}/reviews.parquet")
+    run("query", "user_baskets", tmp_path, tmp_path / "result")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == {("u", 3, 2, "a|b", False): 1}
+
+
 def test_the_chain_resumes_only_with_the_same_inputs(spark, raw_files, tmp_path, stop_at_commit):
     def counts():
         return [len(folders(tmp_path / "out", s)) for s in ("preparation", "mining", "comparison")]
@@ -229,15 +244,16 @@ def test_one_state_is_rebuilt_alone(spark, tmp_path):
 
 
 def test_the_itemset_table_follows_the_baskets(spark, tmp_path):
-    table = maintenance.ItemsetTable(spark, str(tmp_path), 2)
-    table.rebuild(members_of(spark, {"1": "ab", "2": "ab"}))
+    table = maintenance.ItemsetTable(spark, str(tmp_path))
+    table.replace(frequent_itemsets(members_of(spark, {"1": "ab", "2": "ab"}), 2))
     new = {"1": "ac", "2": "ac", "3": "ab", "4": "b"}
-    assert mapping(table.refresh(members_of(spark, new)), value="action") == {
+    mined = frequent_itemsets(members_of(spark, new), 2)
+    assert mapping(table.refresh(mined), value="action") == {
         ("a",): "update",
         ("b",): "keep",
         ("c",): "insert",
         ("a", "b"): "delete",
         ("a", "c"): "insert",
     }
-    assert rows_of(table.refresh(members_of(spark, new)), "action") == {("keep",): 4}
+    assert rows_of(table.refresh(mined), "action") == {("keep",): 4}
     assert mapping(table.read()) == all_supports(new, 2)

@@ -98,6 +98,17 @@ def test_a_basket_with_a_third_of_all_rows_is_not_paired_up(spark):
     assert rows_of(mine_encoded(baskets), "k", "support") == {(1, 3): n_items, (2, 3): n_items // 2}
 
 
+def test_a_third_of_the_baskets_being_copies_costs_no_more_than_one_of_them(spark):
+    copied = F.lit([f"c{number:02d}" for number in range(12)])
+    others = F.array(F.col("id") % 300, 1000 + F.floor(F.col("id") / 300)).cast("array<string>")
+    members = F.when(F.col("id") < 30_000, copied).otherwise(others)
+    records = spark.range(90_000).select("id", members).toDF("basket_id", "members")
+    baskets = encode_frequent(records, 2)
+    assert baskets.merged.n_pairs == 60_000 + 66
+    found = rows_of(mine_encoded(baskets), "support")
+    assert found == {(30_000,): 2**12 - 1, (200,): 300, (300,): 200}
+
+
 @pytest.mark.parametrize("mine", [frequent_itemsets, apriori])
 def test_groups_are_mined_apart_at_their_own_support(spark, any_width, mine):
     groups = {3: random_baskets(7, 15), 5: random_baskets(8)}

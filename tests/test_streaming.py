@@ -16,6 +16,7 @@ from basketry.functions.itemsets import itemset_size
 from basketry.operators.itemsets import as_itemsets, flatten_itemsets
 from basketry.plans import common_sql, streams, streams_sql
 from basketry.sources import files
+from basketry.sources.stored import InputChanged
 from basketry.sources.tables import SCHEMAS
 from basketry.streaming.baskets import ActiveBaskets, TripBaskets
 from basketry.streaming.edges import StateEdges
@@ -113,6 +114,13 @@ def test_active_baskets(spark, tmp_path, reviews, expected, run_with_failure):
     assert_same_rows(found, expected(streams_sql.ACTIVE_BASKETS))
 
 
+def test_a_job_is_not_resumed_with_other_parameters(spark, tmp_path, reviews):
+    stream = Inbox(spark, tmp_path, "reviews").deliver(reviews)
+    ActiveBaskets(spark, f"{tmp_path}/job", 5).catch_up(stream)
+    with pytest.raises(InputChanged):
+        ActiveBaskets(spark, f"{tmp_path}/job", 2).catch_up(stream)
+
+
 def test_monthly_support(spark, tmp_path, reviews, expected, run_with_failure):
     job = MonthlySupport(spark, f"{tmp_path}/job")
     found = run_with_failure(job, job.table, "reviews", thirds(reviews))
