@@ -21,29 +21,34 @@ _POPULARITY = "item string, rank bigint"
 
 @dataclass(frozen=True)
 class Recommender:
-    """Each item's strongest ``neighbours``, and a ``popularity`` ranking to fall back on."""
+    """Each item's ``neighbours``, and a ``popularity`` ranking to fall back on."""
 
     neighbours: DataFrame
     popularity: DataFrame
 
     @classmethod
     def train(
-        cls, members: DataFrame, n_neighbours: int = 10, min_support: int = 3, shrinkage: int = 5
+        cls, members: DataFrame, min_affinity: float = 0.1, min_support: int = 3, shrinkage: int = 5
     ) -> Recommender:
         """Learn from ``(basket_id, item)``.
 
         An affinity is the share of an item's baskets that hold the suggestion too. ``shrinkage``
-        imaginary baskets without it keep rare items from looking certain.
+        imaginary baskets without it keep rare items from looking certain. A very popular item
+        meets everything but predicts little, so ``min_affinity`` leaves it few neighbours.
         """
         ends = F.stack(F.lit(2), "item_a", "support_a", "item_b", "item_b", "support_b", "item_a")
-        directed = frequent_pairs(members, min_support).select(
-            ends.alias("item", "n_baskets", "suggestion"), "support"
-        )
         affinity = F.col("support") / (F.col("n_baskets") + shrinkage)
-        scored = directed.select("item", "suggestion", affinity.alias("affinity"))
-        best = first_per_group(scored, "item", [F.desc("affinity"), "suggestion"], n_neighbours)
-        ranked = numbered(item_supports(members), F.desc("support"), "item")
-        return cls(best.drop("position"), ranked.select("item", F.col("position").alias("rank")))
+        pairs, ranked = together(
+            members.sparkSession,
+            lambda: frequent_pairs(members, min_support),
+            lambda: numbered(item_supports(members), F.desc("support"), "item"),
+        )
+        neighbours = (
+            pairs.select(ends.alias("item", "n_baskets", "suggestion"), "support")
+            .select("item", "suggestion", affinity.alias("affinity"))
+            .where(F.col("affinity") >= min_affinity)
+        )
+        return cls(neighbours, ranked.select("item", F.col("position").alias("rank")))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
@@ -83,8 +88,11 @@ class Recommender:
     def most_popular(self, members: DataFrame, limit: int) -> DataFrame:
         """The baseline, in the same columns: the most popular items that a basket lacks."""
         # Such an item is within ``limit`` ranks of the top, or of a top item that the basket holds.
-        widths = measure(basket_widths(members))
-        popularity = measure(self.popularity)
+        widths, popularity = together(
+            members.sparkSession,
+            lambda: measure(basket_widths(members)),
+            lambda: measure(self.popularity),
+        )
         held = lookup(lookup(members, popularity, "item"), widths, "basket_id", n_facts="n_items")
         near_top = F.col("rank") < F.col("n_items") + limit
         in_the_way = held.where(near_top).select("basket_id", "rank")

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.scaling.checkpoints import materialize
+from basketry.scaling.checkpoints import materialize, measure
 from basketry.scaling.ranking import first_per_group
 
 _MIN_PARTITIONS = 8
-_CELLS_PER_PARTITION = 4_000_000
+_BYTES_PER_PARTITION = 128 << 20
 
 
 def train_segments(
@@ -20,32 +20,20 @@ def train_segments(
 ) -> PipelineModel:
     """Learn up to ``n_segments`` segments from one or more baskets, each given as an ``itemset``.
 
-    The model has one dimension for each of the ``n_features`` most common items, which bounds its
-    size. Rarer items are about equally far from every centre, so they would hardly move a basket.
+    Items are hashed into ``n_features`` dimensions, which bounds the model's size however many
+    different items there are.
     """
-    common = (
-        baskets.select(F.explode("itemset").alias("item"))
-        .groupBy("item")
-        .count()
-        .orderBy(F.desc("count"), "item")
-        .take(n_features)
-    )
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        [row["item"] for row in common], "itemset", "features", binary=True
-    )
     # Equal baskets are merged. A layout that depends only on the data makes the seeded start, and
     # so the segments, the same in every run and on every cluster.
-    n_cells = sum(row["count"] for row in common)
-    distinct = (
-        baskets.groupBy("itemset")
-        .agg(F.count("*").alias("weight"))
-        .repartition(max(_MIN_PARTITIONS, n_cells // _CELLS_PER_PARTITION), "itemset")
-        .sortWithinPartitions("itemset")
-    )
+    distinct = measure(baskets.groupBy("itemset").agg(F.count("*").alias("weight")))
+    n_partitions = max(_MIN_PARTITIONS, distinct.n_bytes // _BYTES_PER_PARTITION)
+    laid_out = distinct.rows.repartition(n_partitions, "itemset").sortWithinPartitions("itemset")
+
+    hashing = HashingTF(inputCol="itemset", outputCol="features", binary=True)
     # MLlib's other solver fails when there are fewer different baskets than segments.
     means = KMeans(k=n_segments, maxIter=max_passes, seed=seed, solver="row", weightCol="weight")
-    points = materialize(vectorizer.transform(distinct).select("features", "weight"))
-    return PipelineModel([vectorizer, means.setPredictionCol("segment").fit(points)])
+    stages = [hashing.setNumFeatures(n_features), means.setPredictionCol("segment")]
+    return Pipeline(stages=stages).fit(materialize(laid_out))
 
 
 def assign_segments(model: PipelineModel, baskets: DataFrame) -> DataFrame:

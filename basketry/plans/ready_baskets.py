@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import support_for_share
 from basketry.functions.times import utc_date, utc_midnight
+from basketry.jobs.maintenance import ItemsetTable
 from basketry.operators import condensed, periods, rules, son, summaries
 from basketry.operators.growth import frequent_itemsets
 from basketry.operators.itemsets import flatten_itemsets, itemsets_by_size
 from basketry.plans.inputs import MIN_SHARE, ready_baskets, ready_count, ready_support
-from basketry.scaling.checkpoints import materialize, new_folder, stage
+from basketry.scaling.checkpoints import materialize, new_folder
 from basketry.sources.reports import FREQUENT_HEADING, write_sections
 
 _N_CHUNKS = 3
@@ -63,9 +64,11 @@ def appended_basket_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     early = (F.col("made_at") < utc_midnight("2024-01-01")).eqNullSafe(True)
     records = ready_baskets(spark, folder)
     old, added = records.where(early), records.where(~early)
-    mined = frequent_itemsets(old, support_for_share(old.count(), MIN_SHARE))
-    stored = stage(mined, new_folder(spark, "itemsets"))
-    return flatten_itemsets(periods.itemsets_after_append(stored, old, added, MIN_SHARE))
+    table = ItemsetTable(spark, new_folder(spark, "itemsets"))
+    table.replace(frequent_itemsets(old, support_for_share(old.count(), MIN_SHARE)))
+    updated = materialize(periods.itemsets_after_append(table.read(), old, added, MIN_SHARE))
+    table.replace(updated)
+    return flatten_itemsets(updated)
 
 
 def negative_border(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,16 +145,20 @@ class PartitionedTable(AppendTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str) -> None:
         super().__init__(spark, path, schema)
         self.partition_by = partition_by
+        self._folder = f"{partition_by}_key"
 
-    def read(self) -> DataFrame:
-        """The table as it is now. A filter on the partition column skips the other folders."""
+    def read(self, values: Sequence[Any] | None = None) -> DataFrame:
+        """The table as it is now, or only the partitions ``values``, skipping all other folders."""
         live = self._live_commits()
-        rows = self._scan(live)
+        rows = self._scan(live, T.StructField(self._folder, T.StringType()))
+        if values is not None:
+            wanted = F.array(*(_folder_name(F.lit(str(value))) for value in values))
+            rows = rows.where(F.array_contains(wanted.cast("array<string>"), F.col(self._folder)))
         replaced_in = {value: c["version"] for c in live for value in c.get("replaces", [])}
         if replaced_in:
-            versions = F.from_json(F.lit(json.dumps(replaced_in)), "map<string, int>")
-            oldest = F.try_element_at(versions, F.col(self.partition_by).cast("string"))
-            rows = rows.where(F.col("_version") >= F.coalesce(oldest, F.lit(0)))
+            names = F.array(*(_folder_name(F.lit(value)) for value in replaced_in))
+            versions = F.map_from_arrays(names, F.lit(list(replaced_in.values())))
+            rows = rows.where(F.col("_version") >= F.zeroifnull(versions[F.col(self._folder)]))
         return rows.select(*self.schema.names)
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[Any], **notes: Any) -> None:
@@ -162,7 +166,8 @@ class PartitionedTable(AppendTable):
         self.append(rows, replaces=[str(value) for value in values], **notes)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.partition_by)
+        name = _folder_name(F.col(self.partition_by).cast("string"))
+        return rows.withColumn(self._folder, name).write.partitionBy(self._folder)
 
 
 class KeyedTable(StoredTable):
@@ -219,3 +224,8 @@ class KeyedTable(StoredTable):
 
     def _surviving(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("_deleted")).select(*self.schema.names)
+
+
+def _folder_name(value: Column) -> Column:
+    """The value itself if every file system can tell it from all others, or else its digest."""
+    return F.when(value.rlike(r"\A[A-Z0-9-]{1,30}\z"), value).otherwise(F.md5(value))

@@ -53,7 +53,7 @@ class QuarterlyItemsets(StreamJob):
         quarter = F.col("quarter_start").cast("string")
         touched = [name for (name,) in arrived.select(quarter).distinct().collect()]
 
-        baskets = self.baskets.read().where(quarter.isin(touched))
+        baskets = self.baskets.read(touched)
         mined = itemsets_per_period(baskets, "quarter_start", self.min_share, self.min_support)
         self.itemsets.replace_partitions(mined, touched, batch_id=batch_id)
 

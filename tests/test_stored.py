@@ -53,13 +53,20 @@ def test_many_change_sets_are_folded_together_and_nothing_is_deleted(spark, keye
     assert [Path(folder).is_dir() for folder in keyed.unused_folders()] == [True] * 3
 
 
-def test_replacing_a_partition_leaves_the_others(spark, tmp_path):
-    table = stored.PartitionedTable(spark, str(tmp_path), SCHEMA, "key")
-    others = [(key, 1) for key in ("nv", "NV ", "007", "a/b=%", "é")]
-    table.replace(frame(spark, [("NV", 1), ("AZ", 1), *others], SCHEMA))
-    table.replace_partitions(frame(spark, [("NV", 2)], SCHEMA), ["NV", "AZ"])
-    table.append(frame(spark, [("NV", 3)], SCHEMA))
+def test_a_partition_is_replaced_and_read_alone(spark, tmp_path):
+    schema = "state string, value int"
+    table = stored.PartitionedTable(spark, str(tmp_path), schema, "state")
+    others = [(state, 1) for state in ("nv", "NV ", "007", "a/b=%", "é", "", "long" * 99)]
+    table.replace(frame(spark, [("NV", 1), ("AZ", 1), *others], schema))
+    table.replace_partitions(frame(spark, [("NV", 2)], schema), ["NV", "AZ"])
+    table.append(frame(spark, [("NV", 3)], schema))
     assert rows_of(table.read()) == dict.fromkeys([("NV", 2), ("NV", 3), *others], 1)
+    assert rows_of(table.read(["nv", "é"])) == {("nv", 1): 1, ("é", 1): 1}
+
+    for part in tmp_path.glob("*/state_key=*/*.parquet"):
+        if part.parent.name != "state_key=NV":
+            part.write_text("made unreadable for the test")
+    assert rows_of(table.read(["NV"])) == {("NV", 2): 1, ("NV", 3): 1}
 
 
 def test_a_stage_is_reused_only_for_the_same_inputs(spark, tmp_path):
