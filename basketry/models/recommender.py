@@ -75,15 +75,19 @@ class Recommender:
         many weak ones. Popular items fill up short lists with a negative score; pass the result of
         :meth:`most_popular` as ``popular`` if it is at hand.
         """
-        learned = (
-            lookup(members, self.neighbours, "item")
-            .groupBy("basket_id", F.col("suggestion").alias("item"))
-            .agg(F.round(F.sum(F.pow("affinity", 2)), 9).alias("score"))
-            .join(members, ["basket_id", "item"], "left_anti")
-        )
         popular = self.most_popular(members, limit) if popular is None else popular
-        scored = learned.unionByName(popular.drop("position"))
-        return _best(scored.groupBy("basket_id", "item").agg(F.max("score").alias("score")), limit)
+        learned = lookup(members, self.neighbours, "item").select(
+            "basket_id", F.col("suggestion").alias("item"), "affinity"
+        )
+        # Suggestions, fallbacks and the items already held all meet in a single shuffle.
+        evidence = learned
+        for more in (popular.drop("position"), members.withColumn("held", F.lit(True))):
+            evidence = evidence.unionByName(more, allowMissingColumns=True)
+        score = F.coalesce(F.round(F.sum(F.pow("affinity", 2)), 9), F.max("score"))
+        scored = evidence.groupBy("basket_id", "item").agg(
+            score.alias("score"), F.count("held").alias("n_held")
+        )
+        return _best(scored.where(F.col("n_held") == 0), limit)
 
     def most_popular(self, members: DataFrame, limit: int) -> DataFrame:
         """The baseline, in the same columns: the most popular items that a basket lacks."""

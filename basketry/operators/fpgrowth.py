@@ -51,7 +51,7 @@ def fpgrowth_itemsets(
             n_cells=F.sum(size * size),
         )
         n_tasks = num_partitions or settings.tasks_for(spark, totals["n_cells"])
-        # MLlib rounds share * baskets up. Half a basket less keeps float error from adding one.
+        # MLlib takes ceil(share * baskets). Half a basket less keeps float error from adding one.
         miner = FPGrowth(minSupport=(min_support - 0.5) / totals["n_baskets"])
         found = miner.fit(baskets.repartition(n_tasks, "basket_id")).freqItemsets
     return found.select(

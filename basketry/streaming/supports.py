@@ -155,7 +155,7 @@ class WatchlistAlerts(StreamJob):
     """Records each watched itemset that ``min_support`` users have completed, and since when.
 
     A user completes an itemset with their first review of the last business that they lacked.
-    A batch only revisits its own users, and then the itemsets that those users hold.
+    A batch only revisits its own users, and then the itemsets whose completions changed.
     """
 
     def __init__(
@@ -167,7 +167,10 @@ class WatchlistAlerts(StreamJob):
         self.min_support = min_support
         self.items = measure(self.watched.select(F.explode("itemset").alias("item")).distinct())
         self.visits = KeyedTable(
-            spark, f"{path}/visits", "basket_id string, item string, first_at timestamp", _MEMBER
+            spark,
+            f"{path}/visits",
+            "basket_id string, item string, first_at timestamp, batch_id bigint",
+            _MEMBER,
         )
         self.completions = KeyedTable(
             spark,
@@ -196,14 +199,20 @@ class WatchlistAlerts(StreamJob):
 
     def _apply(self, visits: DataFrame, batch_id: int) -> None:
         """Every step writes absolute values, so a repeated batch does no harm."""
-        commit = self.visits.upsert(lookup(visits, self.items, "item", "left_semi"))
-        commit = self.completions.upsert(self._completions_of(self.visits.upserted(commit)))
+        watched = lookup(visits, self.items, "item", "left_semi")
+        commit = self.visits.upsert(watched.withColumn("batch_id", F.lit(batch_id)))
+        commit = self.completions.upsert(self._completions(self.visits.upserted(commit), batch_id))
         self.alerts.upsert(self._alerts_for(self.completions.upserted(commit)), batch_id=batch_id)
 
-    def _completions_of(self, changed: DataFrame) -> DataFrame:
+    def _completions(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """The completions in which one of the ``changed`` visits takes part."""
         visits = materialize(self.visits.read(changed.select("basket_id").distinct()))
-        held = containment_join(visits.withColumnRenamed("first_at", "value"), self.watched)
-        return held.withColumn("completed_at", F.array_max("values"))
+        members = visits.select(*_MEMBER, F.struct("first_at", "batch_id").alias("value"))
+        return (
+            containment_join(members, self.watched)
+            .where(F.array_contains("values.batch_id", batch_id))
+            .withColumn("completed_at", F.array_max("values.first_at"))
+        )
 
     def _alerts_for(self, changed: DataFrame) -> DataFrame:
         completions = materialize(self.completions.read(changed.select("itemset").distinct()))

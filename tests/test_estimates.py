@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -158,7 +159,7 @@ def test_recommendations_beat_popularity_on_held_out_reviews(spark, tables, duck
         assert list(scores) == sorted(scores, reverse=True)
         assert len(set(items) & counts.keys() - training[user]) == 10
         hits += held_out[user] in items
-        baseline += held_out[user] in [item for item in popular if item not in training[user]][:10]
+        baseline += held_out[user] in islice((i for i in popular if i not in training[user]), 10)
     assert hits >= (1.5 if len(held_out) >= 500 else 1) * baseline
 
 

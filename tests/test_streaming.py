@@ -18,6 +18,7 @@ from basketry.plans import common_sql, streams, streams_sql
 from basketry.sources import files
 from basketry.sources.stored import InputChanged
 from basketry.sources.tables import SCHEMAS
+from basketry.streaming.base import replay
 from basketry.streaming.baskets import ActiveBaskets, TripBaskets
 from basketry.streaming.edges import StateEdges
 from basketry.streaming.itemsets import HeavyPairs, QuarterlyItemsets
@@ -95,6 +96,16 @@ def thirds(rows):
     return [rows[start::3] for start in range(3)]
 
 
+@pytest.mark.parametrize("n_files", [1, 7])
+def test_a_table_is_replayed_whole_in_several_batches(spark, tmp_path, n_files):
+    spark.range(70, numPartitions=n_files).write.parquet(f"{tmp_path}/table")
+    sizes = []
+    writer = replay(spark, f"{tmp_path}/table", "id bigint", 3).writeStream
+    writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/c").awaitTermination()
+    assert (len(sizes), sum(sizes)) == (3, 70)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
 def test_state_edges(spark, tmp_path, reviews, expected, set_limit, broadcast_bytes):
     set_limit(settings.BROADCAST_BYTES, broadcast_bytes)
