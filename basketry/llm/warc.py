@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import gzip
 import io
+import string
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -123,7 +125,7 @@ def write_archives(
     files.require_new(spark, path)
     system, location = files.locate(spark, path)
     system.mkdirs(location)
-    uri = system.makeQualified(location).toUri().toASCIIString()
+    uri = system.makeQualified(location).toUri().toString()
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +192,7 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
 
 def _open_store(uri: str) -> tuple[FileSystem, str]:
     """PyArrow's file system and path for one of Hadoop's URIs."""
-    scheme, _, rest = uri.partition(":")
+    scheme, _, rest = quote(uri, string.punctuation).partition(":")
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
