@@ -89,7 +89,8 @@ class _Layout:
 
     def _header(self) -> str:
         name, motto = self._words(_OTHER, 1, 3), self._words(_OTHER, 2, 10)
-        return self._box("header", f"<a>{name}</a><p>{motto}</p>")
+        tag = self._random.choice(["a", "div", "h1"])
+        return self._box("header", f"<{tag}>{name}</{tag}><p>{self._random.choice([motto, ''])}</p>")
 
     def _notice(self) -> str:
         return self._box("cookie", f"<p>{self._words(_OTHER, 8, 40)} <a>{_OTHER}</a></p>")
@@ -99,7 +100,8 @@ class _Layout:
 
     def _sidebar(self) -> str:
         heading, text = self._words(_OTHER, 1, 3), self._words(_OTHER, 5, 30)
-        return self._box("sidebar", f"<h3>{heading}</h3>{self._links(8)}<p>{text}</p>")
+        tag = self._random.choice(["h1", "h2", "h3", "div"])
+        return self._box("sidebar", f"<{tag}>{heading}</{tag}>{self._links(8)}<p>{text}</p>")
 
     def _comments(self) -> str:
         comments = "".join(

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from basketry.llm.batches import offsets_of, ranges, sliced
+from basketry.llm.batches import ranges, sliced
 from basketry.llm.rows import as_bytes, distinct_texts_of
 
 ID_BYTES = 4
