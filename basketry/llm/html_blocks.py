@@ -47,7 +47,8 @@ _FURNITURE_WORDS = _ADVERT_WORDS | set(
     comment comments commentlist reply replies respond responses discussion""".split()
 )
 _HEADER_WORDS = {"header", "head", "hdr"}
-_CONTENT_WORDS = set("article main content post entry story".split())
+_ARTICLE_WORDS = {"article", "post", "entry", "story"}
+_CONTENT_WORDS = {"main", "content"}
 _BLOCK_TAGS = {
     *_TEXT_TAGS,
     *_CONTAINERS,
@@ -72,12 +73,14 @@ _MARKUP = re.compile(
 )
 _END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _UNSHOWN}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Class names such as ``has-sidebar`` or ``tag-social`` do not say what their element is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # ``html.unescape`` fails on thousands of digits, and eight are already beyond Unicode.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-_PLAIN, _CONTENT, _FURNITURE = range(3)
+_FURNITURE, _PLAIN, _CONTENT, _ARTICLE = range(4)
 
 
 @dataclass
@@ -85,6 +88,7 @@ class _Element:
     """A block-level element, as the range of blocks that it encloses."""
 
     tag: str
+    attributes: str
     mark: int
     in_content: bool
     first: int
@@ -104,8 +108,9 @@ class _Page:
         self.elements: list[_Element] = []
         self._parts: list[str] = []
         self._linked_chars = 0
+        self._after_break = False
         # Each open tag with the block element that it is, or that it lies in if it is inline.
-        self._stack = [("", _Element("", _PLAIN, False, 0))]
+        self._stack = [("", _Element("", "", _PLAIN, False, 0))]
         self._open = Counter([""])
         position = 0
         while match := _MARKUP.search(source, position):
@@ -128,15 +133,17 @@ class _Page:
             text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
         if text:
             self._parts.append(text)
+            self._after_break &= text.isspace()
             if self._open["a"]:
                 self._linked_chars += len("".join(text.split()))
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _VOID:
-            if tag == "br":
-                self._parts.append(" ")
-            elif tag == "hr":
+            if tag == "hr" or tag == "br" and self._after_break:
                 self._end_block()
+            elif tag == "br":
+                self._parts.append(" ")
+                self._after_break = True
             return
         if tag in _BLOCK_TAGS:
             while (inner := self._stack[-1][1].tag) == "p" or inner in _ENDS_OPEN.get(tag, ()):
@@ -145,7 +152,8 @@ class _Page:
         mark = _mark(tag, attributes, element.in_content)
         if tag in _BLOCK_TAGS or mark != _PLAIN:
             self._end_block()
-            element = _Element(tag, mark, element.in_content or mark == _CONTENT, len(self.texts))
+            in_content = element.in_content or mark >= _CONTENT
+            element = _Element(tag, attributes, mark, in_content, len(self.texts))
         self._stack.append((tag, element))
         self._open[tag] += 1
 
@@ -180,7 +188,7 @@ def _mark(tag: str, attributes: str, in_content: bool) -> int:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            words.update(map(str.lower, _NAME_WORD.findall(value)))
+            words.update(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", value))))
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             return _FURNITURE
     if tag not in _BLOCK_TAGS and "-" not in tag:
@@ -188,8 +196,11 @@ def _mark(tag: str, attributes: str, in_content: bool) -> int:
     if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS and tag != "main":
         return _FURNITURE
     if words & _HEADER_WORDS:
-        return _PLAIN if in_content or words & (_CONTENT_WORDS - {"main"}) else _FURNITURE
-    return _CONTENT if tag in _CONTAINERS and words & _CONTENT_WORDS else _PLAIN
+        heads_article = in_content and "site" not in words or words & _ARTICLE_WORDS
+        return _PLAIN if heads_article else _FURNITURE
+    if tag not in _CONTAINERS:
+        return _PLAIN
+    return _ARTICLE if words & _ARTICLE_WORDS else _CONTENT if words & _CONTENT_WORDS else _PLAIN
 
 
 def _covered(elements: list[_Element], n_blocks: int) -> list[bool]:
@@ -204,26 +215,30 @@ def _covered(elements: list[_Element], n_blocks: int) -> list[bool]:
 def _furniture(page: _Page, prose: list[float]) -> list[bool]:
     """For each block, whether it lies in furniture.
 
-    A container with the title and most of the prose is a wrapper, even if it is a ``form`` or has
-    a class such as ``with-sidebar``.
+    A container with a title and most of the prose that other furniture leaves is a wrapper, even if
+    it is a ``form`` or has a class such as ``sidebar-layout``.
     """
-    prose_before = [0, *accumulate(prose)]
     titles_before = [0, *accumulate(tag == _TEXT_TAGS["h1"] for tag in page.text_tags)]
 
-    def is_wrapper(element: _Element) -> bool:
-        share = prose_before[element.end] - prose_before[element.first]
-        has_title = titles_before[element.end] > titles_before[element.first]
-        return element.tag in _CONTAINERS and has_title and 2 * share > prose_before[-1]
+    def may_wrap(e: _Element) -> bool:
+        return e.tag in _CONTAINERS and titles_before[e.end] > titles_before[e.first]
+
+    marked = [element for element in page.elements if element.mark == _FURNITURE]
+    certain = _covered([element for element in marked if not may_wrap(element)], len(prose))
+    before = [0, *accumulate(0 if out else words for words, out in zip(prose, certain))]
+
+    def wraps(e: _Element) -> bool:
+        return may_wrap(e) and 2 * (before[e.end] - before[e.first]) > before[-1]
 
-    marked = [e for e in page.elements if e.mark == _FURNITURE and not is_wrapper(e)]
-    return _covered(marked, len(prose))
+    return _covered([element for element in marked if not wraps(element)], len(prose))
 
 
-def _body(page: _Page, prose: list[float], furniture: list[bool]) -> _Element:
-    """The element that most likely holds the article.
+def _body(page: _Page, prose: list[float], furniture: list[bool]) -> list[_Element]:
+    """The elements that most likely hold the article.
 
-    It starts as the container with the most prose of its own outside furniture, and is widened to
-    the nearest element that is marked as content or else holds the title.
+    The container with the most prose of its own outside furniture is widened to the article around
+    it, or else to the nearest element that is marked as content or holds the title. Content that is
+    named just like it is a further part of the same article.
     """
     before = [0, *accumulate(0 if out else 1 + words for words, out in zip(prose, furniture))]
     titles = [e for e in page.elements if e.tag == "h1" and not furniture[e.first]]
@@ -232,7 +247,7 @@ def _body(page: _Page, prose: list[float], furniture: list[bool]) -> _Element:
     best_claim, claimed = (False, 0.0), []
     for element in page.elements:
         is_group = element.tag in _CONTAINERS and element.end - element.first > 1
-        if is_group or element.mark == _CONTENT or element is root:
+        if is_group or element.mark >= _CONTENT or element is root:
             own = total = before[element.end] - before[element.first]
             while claimed and claimed[-1][0] >= element.first:
                 own -= claimed.pop()[1]
@@ -241,14 +256,20 @@ def _body(page: _Page, prose: list[float], furniture: list[bool]) -> _Element:
             if own >= 1 and claim > best_claim:
                 best, best_claim = element, claim
     around = [e for e in page.elements if e.encloses(best) and e is not root]
-    earlier_titles = [title for title in titles if title.first < best.end]
-    candidates = [
+    title = next((title for title in reversed(titles) if title.first < best.end), None)
+
+    def is_titled(element: _Element) -> bool:
+        return title is not None and element.encloses(title) and element.tag != "section"
+
+    body, *_ = (
         *(e for e in around if e.tag == "article"),
-        *(e for e in around if e.mark == _CONTENT),
-        *(e for e in around if earlier_titles and e.encloses(earlier_titles[-1])),
+        *(e for e in around if e.mark == _ARTICLE and is_titled(e)),
+        *(e for e in around if e.mark >= _CONTENT or is_titled(e)),
         best,
-    ]
-    return candidates[0]
+    )
+    if body.mark < _CONTENT or not body.attributes or is_titled(body):
+        return [body]
+    return [e for e in page.elements if (e.tag, e.attributes) == (body.tag, body.attributes)]
 
 
 def text_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:
@@ -264,7 +285,7 @@ def text_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:
     prose = [round(count * (1 - density)) for count, density in zip(words, links)]
     furniture = _furniture(page, prose)
     body = _body(page, prose, furniture)
-    in_body = _covered([body], len(words))
+    in_body = _covered(body, len(words))
     columns = (
         words,
         links,
@@ -276,6 +297,6 @@ def text_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:
         furniture,
         in_body,
         [*in_body[1:], False],
-        [body.mark == _CONTENT or body.tag == "article"] * len(words),
+        [body[0].mark >= _CONTENT or body[0].tag == "article"] * len(words),
     )
     return page.texts, list(zip(*columns))
