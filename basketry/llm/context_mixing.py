@@ -40,15 +40,25 @@ _SLICE_BYTES = 2 << 20
 # A task hands over its counts after this much text, well before 32 bits could overflow.
 _FLUSH_BYTES = 1 << 30
 _EXCERPT_CHARS = 2048
+_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The predictors' tables of log odds, and the mixer that combines them."""
+    """The predictors' log odds as compressed shards, and the mixer that combines them.
 
-    tables: np.ndarray
+    Compressed, unused slots take next to no room on disk or on the network.
+    """
+
+    shards: dict[int, bytes]
+    slot_bits: int
     mixer: Mixer
 
+    @property
+    def tables(self) -> np.ndarray:
+        """The log odds by predictor and cell."""
+        return _unpacked(self.shards, self.slot_bits)
+
 
 def train_mixing_model(
     documents: DataFrame, slot_bits: int = 18, mixer_excerpts: int = 1_000
@@ -74,8 +84,9 @@ def train_mixing_model(
         .sortWithinPartitions("shard")
         .mapInArrow(_odds, "shard long, odds binary, unseen_odds binary")
     )
-    mixer = _learn_mixer(texts, _gather(shards, "unseen_odds", slot_bits), mixer_excerpts)
-    return MixingModel(_gather(shards, "odds", slot_bits), mixer)
+    unseen = _unpacked(dict(shards.select("shard", "unseen_odds").collect()), slot_bits)
+    mixer = _learn_mixer(texts, unseen, mixer_excerpts)
+    return MixingModel(dict(shards.select("shard", "odds").collect()), slot_bits, mixer)
 
 
 def _count(batches: Iterable[pa.RecordBatch], slot_bits: int) -> Iterator[pa.RecordBatch]:
@@ -127,14 +138,16 @@ def _subtotals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _odds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard, total in _totals(batches):
-        odds, unseen = (log_odds_table(total, leave_out).tobytes() for leave_out in (0, 1))
+        tables = (log_odds_table(total, leave_out) for leave_out in (0, 1))
+        odds, unseen = (pa.compress(table, _CODEC, asbytes=True) for table in tables)
         yield pa.record_batch({"shard": [shard], "odds": [odds], "unseen_odds": [unseen]})
 
 
-def _gather(shards: DataFrame, column: str, slot_bits: int) -> np.ndarray:
+def _unpacked(shards: dict[int, bytes], slot_bits: int) -> np.ndarray:
     tables = np.zeros((N_PREDICTORS, SLOT_CELLS << slot_bits), np.uint32)
-    for shard, odds in shards.select("shard", column).collect():
-        tables.reshape(-1, _SHARD_CELLS)[shard] = np.frombuffer(odds, np.uint32)
+    for shard, packed in shards.items():
+        cells = tables.reshape(-1, _SHARD_CELLS)[shard]
+        cells[:] = np.frombuffer(pa.decompress(packed, cells.nbytes, _CODEC), np.uint32)
     return tables
 
 
@@ -157,18 +170,22 @@ def mixing_scores(documents: DataFrame, model: MixingModel) -> DataFrame:
     end mark; ``n_bytes`` counts that. So a null or empty text is one byte. Repeated rows are
     repeated in the result, and an empty table gives no rows. Nothing is shuffled.
     """
-    tables, mixer = documents.sparkSession.sparkContext.broadcast(model.tables), model.mixer
+    shards = documents.sparkSession.sparkContext.broadcast(model.shards)
+    slot_bits, mixer = model.slot_bits, model.mixer
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = None
         for batch in sliced(batches, "text", _SLICE_BYTES):
+            tables = _unpacked(shards.value, slot_bits) if tables is None else tables
             texts = [modelled_bytes(text) for text in batch["text"].to_pylist()]
             bits = np.zeros(len(texts))
             for owners, stream in streams(texts):
-                np.add.at(bits, owners, mixer.bits(stream, tables.value))
+                np.add.at(bits, owners, mixer.bits(stream, tables))
             n_bytes = [len(text) for text in texts]
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "bits": bits})
 
-    scored = as_bytes(texts_of(documents)).mapInArrow(score, "doc_id long, n_bytes long, bits double")
+    fields = "doc_id long, n_bytes long, bits double"
+    scored = as_bytes(texts_of(documents)).mapInArrow(score, fields)
     bits = F.col("bits")
     return scored.withColumns(
         {"bits_per_byte": bits / F.col("n_bytes"), "log10_probability": -bits * math.log10(2)}
