@@ -44,6 +44,11 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on malformed lines"},
     "--saved": {"dest": "saved_path", "help": "default: <output>-saved"},
     "--chunks": {"dest": "n_chunks", "type": positive, "help": "default: set by the support"},
+    "--partitions": {
+        "dest": "num_partitions",
+        "type": positive,
+        "help": "tasks for the second miner's trees; default: set by their size",
+    },
     "--exported": {
         "dest": "read",
         "action": "store_const",
@@ -71,12 +76,12 @@ _COMMANDS: dict[str, tuple[Callable[..., object], str, str]] = {
     ),
     "compare": (
         compare_with_saved,
-        "more_than support input_path saved_path output_path --exported",
+        "more_than support input_path saved_path output_path --partitions --exported",
         "check saved itemsets against a second miner",
     ),
     "run": (
         run_chain,
-        "business_path review_path state more_than support output_path",
+        "business_path review_path state more_than support output_path --partitions",
         "prepare, mine and compare, resuming after a stop",
     ),
     "mine-levels": (

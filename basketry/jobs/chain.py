@@ -36,6 +36,8 @@ def run_chain(
     more_than: int,
     support: int,
     output_path: str,
+    *,
+    num_partitions: int | None = None,
 ) -> ChainOutputs:
     """Go from raw JSON lines to one state's report, saved itemsets and miner comparison.
 
@@ -66,8 +68,8 @@ def run_chain(
     saved = f"{mined}/saved"
 
     def compare(folder: str) -> None:
-        paths = {"saved_path": saved, "output_path": folder}
-        compare_with_saved(spark, more_than, support, pairs, read=read_exported_edges, **paths)
+        options = {"num_partitions": num_partitions, "read": read_exported_edges}
+        compare_with_saved(spark, more_than, support, pairs, saved, folder, **options)
 
     compared = stages.once("comparison", thresholds, compare)
     outputs = ChainOutputs(pairs, f"{prepared}/quarantine", f"{mined}/report", saved, compared)

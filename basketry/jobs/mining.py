@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.functions.thresholds import check_support
 from basketry.operators.baskets import basket_members, basket_rows
-from basketry.operators.fpgrowth import independent_itemsets
+from basketry.operators.fpgrowth import fpgrowth_itemsets
 from basketry.operators.itemsets import compare_miners
 from basketry.operators.son import chunked_members, confirmed, son
 from basketry.scaling.concurrency import together
@@ -34,16 +34,20 @@ def report_itemsets(
     output_path: str,
     *,
     n_chunks: int | None = None,
+    keep_candidates: bool = False,
     read: EdgeReader = read_edges_csv,
 ) -> DataFrame:
-    """Mine all baskets with SON, write the report, and return the frequent itemsets."""
+    """Mine all baskets with SON, write the report, and return the frequent itemsets.
+
+    With ``keep_candidates`` all candidates are returned, each saying whether it is ``frequent``.
+    """
     by = orientation(case)
     check_support(support)
     files.require_new(spark, output_path)
     members = chunked_members(read(spark, input_path), by, 0, support, n_chunks)
     candidates = son(members, support)
     write_itemset_report(candidates, confirmed(candidates), output_path)
-    return confirmed(candidates)
+    return candidates if keep_candidates else confirmed(candidates)
 
 
 def report_active_itemsets(
@@ -84,6 +88,7 @@ def compare_with_saved(
     saved_path: str,
     output_path: str,
     *,
+    num_partitions: int | None = None,
     read: EdgeReader = read_edges_csv,
 ) -> DataFrame:
     """Mine the active users with a second miner; write and return three ``label,count`` rows."""
@@ -91,7 +96,7 @@ def compare_with_saved(
     files.require_new(spark, output_path)
     saved = load_saved(spark, saved_path)
     members = basket_members(basket_rows(read(spark, input_path), "user"), more_than)
-    summary = compare_miners(saved, independent_itemsets(members, support))
+    summary = compare_miners(saved, fpgrowth_itemsets(members, support, num_partitions))
     return write_comparison(summary, output_path)
 
 

@@ -1,70 +1,142 @@
-"""A second opinion on frequent itemsets, from a miner other than the library's own."""
+"""FP-Growth (Han, Pei and Yin, SIGMOD 2000), as a second opinion on the general-purpose miner.
+
+To be worth comparing with, it shares no mining code with the others: it works on the ids as they
+are, finds conditional pattern bases by joins and mines them as FP-trees. A base that is too large
+for one task is conditioned on a further item. No basket is ever held as a whole, so neither its
+length nor the number of frequent items is limited.
+"""
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import batched, groupby
+from operator import itemgetter
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from basketry import settings
 from basketry.functions.itemsets import itemset_size
 from basketry.functions.thresholds import check_support
-from basketry.operators.apriori import apriori
+from basketry.operators import fptree_task
 from basketry.operators.baskets import long_form
-from basketry.operators.counting import filter_support, item_supports
-from basketry.operators.encoding import oversized_baskets
-from basketry.scaling.checkpoints import materialize_with_totals, measure
+from basketry.scaling.checkpoints import Measured, materialize_with_totals, measure, stage
 from basketry.scaling.joins import lookup
+from basketry.scaling.ranking import first_per_group
 
-logger = logging.getLogger(__name__)
-
-# MLlib serializes its trees recursively. With the JVM's default stack, a basket of about 350 items
-# overflows it and takes the executor down.
-_MAX_TREE_DEPTH = 200
-
+# The task code travels with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(fptree_task)
 
-class TooLargeForMllib(ValueError):
-    """The frequent items, or the longest basket, exceed what MLlib's FP-Growth can hold."""
+# A tree node takes about as much memory as this many array cells.
+_CELLS_PER_NODE = 8
+_ROWS_PER_BATCH = 10_000
+_BASKET = ["suffix", "basket_id"]
 
 
 def fpgrowth_itemsets(
     members: DataFrame, min_support: int, num_partitions: int | None = None
 ) -> DataFrame:
-    """``(itemset, k, support)`` by MLlib's FP-Growth, after checking that the input suits it."""
+    """``(itemset, k, support)`` for every set held by at least ``min_support`` baskets.
+
+    The trees are mined in ``num_partitions`` tasks, by default as many as their size calls for.
+    """
     check_support(min_support)
     spark = members.sparkSession
-    items = measure(filter_support(item_supports(members), min_support))
-    if items.n_rows > settings.FPGROWTH_ITEMS.of(spark):
-        raise TooLargeForMllib(f"{items.n_rows} frequent items are too many")
-    kept = lookup(long_form(members), items, "item", "left_semi", "support")
-    if oversized_baskets(kept, ["basket_id"], _MAX_TREE_DEPTH).n_rows:
-        raise TooLargeForMllib(f"a basket has over {_MAX_TREE_DEPTH} frequent items")
-
-    found = items.rows.select(F.array("item").alias("items"), F.col("support").alias("freq"))
-    if items.n_rows:
-        size = itemset_size("items")
-        baskets, totals = materialize_with_totals(
-            kept.groupBy("basket_id").agg(F.collect_list("item").alias("items")),
-            n_baskets=F.count("*"),
-            n_cells=F.sum(size * size),
+    max_nodes = settings.TASK_CELLS.of(spark) // _CELLS_PER_NODE
+    no_suffix = F.slice(F.array("item"), 1, 0).alias("suffix")
+    cells = long_form(members).select(no_suffix, "basket_id", "item")
+    frequent = _frequent_items(cells, min_support)
+    found = [frequent.rows.select(_extended().alias("itemset"), "support")]
+    while frequent.n_rows:
+        cells = _condition(cells, frequent, min_support)
+        frequent = _frequent_items(cells, min_support)
+        cells = lookup(cells, frequent, ["suffix", "item"], "left_semi", "support")
+        paths, totals = materialize_with_totals(
+            cells.groupBy(*_BASKET)
+            .agg(F.sort_array(F.collect_list("item")).alias("path"))
+            .groupBy("suffix", "path")
+            .agg(F.count("*").alias("support")),
+            n_nodes=F.sum(F.size("path")),
         )
-        n_tasks = num_partitions or settings.tasks_for(spark, totals["n_cells"])
-        # MLlib takes ceil(share * baskets). Half a basket less keeps float error from adding one.
-        miner = FPGrowth(minSupport=(min_support - 0.5) / totals["n_baskets"])
-        found = miner.fit(baskets.repartition(n_tasks, "basket_id")).freqItemsets
-    return found.select(
-        F.sort_array("items").alias("itemset"),
-        itemset_size("items").alias("k"),
-        F.col("freq").alias("support"),
+        n_tasks = num_partitions or settings.tasks_for(spark, totals["n_nodes"] * _CELLS_PER_NODE)
+        if totals["n_nodes"] <= max_nodes:
+            found.append(_mine_trees(paths, min_support, n_tasks))
+            break
+        sizes = paths.groupBy("suffix").agg(F.sum(F.size("path")).alias("n_nodes"))
+        large = measure(sizes.where(F.col("n_nodes") > max_nodes))
+        small_paths = lookup(paths, large, "suffix", "left_anti", "n_nodes")
+        found.append(_mine_trees(small_paths, min_support, n_tasks))
+        frequent = measure(lookup(frequent.rows, large, "suffix", "left_semi"))
+        found.append(frequent.rows.select(_extended().alias("itemset"), "support"))
+        if frequent.n_rows:
+            cells = stage(lookup(cells, large, "suffix", "left_semi", "n_nodes"))
+    return reduce(DataFrame.union, found).select(
+        F.sort_array("itemset").alias("itemset"), itemset_size("itemset").alias("k"), "support"
+    )
+
+
+def _extended() -> Column:
+    return F.concat("suffix", F.array("item"))
+
+
+def _frequent_items(cells: DataFrame, min_support: int) -> Measured:
+    supports = cells.groupBy("suffix", "item").agg(F.count("*").alias("support"))
+    return measure(supports.where(F.col("support") >= min_support))
+
+
+def _condition(cells: DataFrame, frequent: Measured, min_support: int) -> DataFrame:
+    """Move each frequent item into the suffix; its base is the more frequent items beside it.
+
+    An item is not paired up in its longest baskets, as long as they are too few to make a pair
+    frequent alone. The partners that it has elsewhere are looked up in them instead.
+    """
+    ranked = measure(lookup(cells, frequent, ["suffix", "item"], n_facts="support"))
+    heads = ranked.rows.withColumn("extended", _extended())
+    others = ranked.select(*_BASKET, F.col("item").alias("other"), F.col("support").alias("n"))
+    comes_first = F.struct(F.col("n").alias("support"), F.col("other").alias("item"))
+
+    def paired(some: DataFrame) -> DataFrame:
+        pairs = lookup(some, others, _BASKET).where(comes_first > F.struct("support", "item"))
+        return pairs.select("extended", "basket_id", "other")
+
+    widths = ranked.rows.groupBy(*_BASKET).agg(F.count("*").alias("width"))
+    long = measure(widths.where(F.col("width") > settings.PACKED_ITEMS.of(cells.sparkSession)))
+    if long.n_rows == 0:
+        return paired(heads).toDF(*_BASKET, "item")
+
+    in_long = lookup(heads, long, _BASKET, n_facts="width")
+    longest_first = [F.desc("width"), "basket_id"]
+    skipped = measure(first_per_group(in_long, "extended", longest_first, min_support - 1))
+    pairs = paired(lookup(heads, skipped, [*_BASKET, "item"], "left_anti"))
+    partners = pairs.groupBy("extended", "other").agg(F.count("*").alias("n_met"))
+    n_skipped = skipped.rows.groupBy("extended").agg(F.count("*").alias("n_skipped"))
+    hopeful = partners.join(n_skipped, "extended").where(
+        F.col("n_met") + F.col("n_skipped") >= min_support
     )
+    asked = hopeful.join(skipped.rows, "extended")
+    held = asked.join(others.rows, [*_BASKET, "other"], "left_semi")
+    return pairs.union(held.select(*pairs.columns)).toDF(*_BASKET, "item")
+
 
+def _mine_trees(paths: DataFrame, min_support: int, n_tasks: int) -> DataFrame:
+    """``(itemset, support)`` for the frequent sets that extend each suffix by its paths' items."""
+    schema = paths.select(F.col("suffix").alias("itemset"), "support").schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def mine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        path_of = itemgetter("path", "support")
+        found = (
+            {"itemset": suffix + items, "support": support}
+            for suffix, own in groupby(rows, itemgetter("suffix"))
+            for items, support in fptree_task.mine_paths(list(map(path_of, own)), min_support)
+        )
+        for some in batched(found, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-def independent_itemsets(members: DataFrame, min_support: int) -> DataFrame:
-    """Frequent itemsets for a cross-check: by FP-Growth where it fits, otherwise by A-Priori."""
-    try:
-        return fpgrowth_itemsets(members, min_support)
-    except TooLargeForMllib as reason:
-        logger.info("cross-checking with A-Priori instead of FP-Growth: %s", reason)
-        return apriori(members, min_support)
+    by_suffix = paths.repartition(n_tasks, "suffix").sortWithinPartitions("suffix")
+    return by_suffix.mapInArrow(mine, schema)

@@ -15,12 +15,9 @@ from basketry.functions.itemsets import (
     itemset_size,
 )
 from basketry.operators.wide import co_occurrences
-from basketry.scaling.checkpoints import Measured, materialize, measure
+from basketry.scaling.checkpoints import Measured, materialize
 from basketry.scaling.joins import lookup
 
-# The most itemsets, by measured size, that may be rendered as one line of text per itemset size.
-_MAX_RENDERED_BYTES = 256 << 20
-
 
 def as_itemsets(rows: DataFrame, items: str) -> DataFrame:
     """Replace an untidy array column by ``itemset`` and ``k``, and drop rows without any id."""
@@ -45,8 +42,12 @@ def union_itemsets(*lists: DataFrame) -> DataFrame:
 
 
 def intersect_itemsets(left: DataFrame, right: DataFrame) -> DataFrame:
-    """``(itemset, k)`` of the itemsets that are in both tables."""
-    return left.select("itemset", "k").intersect(right.select("itemset", "k"))
+    """The itemsets that are in both tables, with the columns that only one of them has.
+
+    Itemsets match by their members. Repeated rows count once.
+    """
+    shared = set(left.columns) & set(right.columns) - {"itemset", "k"}
+    return left.drop(*shared).distinct().join(right.drop(*shared).distinct(), ["itemset", "k"])
 
 
 def align_itemsets(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -140,13 +141,10 @@ def surviving_items(itemsets: DataFrame) -> DataFrame:
 def itemsets_by_size(itemsets: DataFrame) -> DataFrame:
     """``(k, n_itemsets, line)``: all itemsets of a size as one line of a report.
 
-    This suits results that a person will read. Larger ones are refused; the report writer
-    produces the same lines without ever holding one.
+    This suits results that a person will read, since a line is one value in one row. The report
+    writer produces the same lines, of any length, without ever holding one.
     """
-    listed = measure(itemsets.select("itemset", "k"))
-    if listed.n_bytes > _MAX_RENDERED_BYTES:
-        raise ValueError(f"{listed.n_rows} itemsets are too many for one row per size")
     shown = F.transform(F.sort_array(F.collect_list("itemset")), format_itemset)
-    return listed.rows.groupBy("k").agg(
+    return itemsets.groupBy("k").agg(
         F.count("*").alias("n_itemsets"), F.array_join(shown, ",").alias("line")
     )

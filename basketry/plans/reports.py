@@ -8,22 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.jobs.chain import run_chain
-from basketry.jobs.mining import load_saved, report_active_itemsets, report_itemsets
+from basketry.jobs.mining import compare_with_saved, report_active_itemsets, report_itemsets
 from basketry.operators.baskets import basket_members, basket_rows
-from basketry.operators.fpgrowth import independent_itemsets
+from basketry.operators.fpgrowth import fpgrowth_itemsets
 from basketry.operators.growth import frequent_itemsets
 from basketry.operators.itemsets import (
     align_itemsets,
     compare_miners,
     flatten_itemsets,
+    intersect_itemsets,
     overlap_counts,
 )
-from basketry.operators.son import chunked_members, confirmed, son
-from basketry.plans.inputs import ACTIVE_ROWS, MIN_SUPPORT, STATE, raw_json_files, unpacked
+from basketry.operators.son import chunked_members, son, son_active_baskets
+from basketry.plans.inputs import (
+    ACTIVE_ROWS,
+    MIN_SUPPORT,
+    STATE,
+    raw_json_files,
+    review_members,
+    unpacked,
+)
 from basketry.scaling.checkpoints import materialize, new_folder
 from basketry.scaling.concurrency import together
 from basketry.sources.edge_csv import EdgeReader, archived_header, read_edges_csv
-from basketry.sources.itemset_files import read_itemsets, write_itemsets
+from basketry.sources.itemset_files import ITEMSET_SCHEMA, read_itemsets, write_itemsets
+from basketry.sources.json_lines import REVIEW_IDS_SCHEMA, parse_json_lines
 from basketry.sources.lines import LINE_FEED
 from basketry.sources.reports import write_comparison
 from basketry.sources.tables import read_table
@@ -43,6 +52,14 @@ def business_itemset_report(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_itemsets(report_itemsets(spark, 2, 12, edges, report, read=read))
 
 
+def business_two_pass_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Report the sets of users that either half of the businesses suggests, and verify them."""
+    edges, read = _edge_files(spark, folder)
+    report, options = new_folder(spark, "report"), {"n_chunks": 2, "keep_candidates": True}
+    candidates = report_itemsets(spark, 2, 16, edges, report, read=read, **options)
+    return flatten_itemsets(candidates.drop("n_chunks"))
+
+
 def active_user_itemset_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report and save the sets of businesses that many active users share."""
     edges, read = _edge_files(spark, folder)
@@ -62,21 +79,39 @@ def second_miner_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """List what the cross-checking miner finds among the active users, not just how much."""
     edges, read = _edge_files(spark, folder)
     members = basket_members(basket_rows(read(spark, edges), "user"), ACTIVE_ROWS)
-    return flatten_itemsets(independent_itemsets(members, MIN_SUPPORT))
+    return flatten_itemsets(fpgrowth_itemsets(members, MIN_SUPPORT))
 
 
 def miner_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Save what SON finds among the active users, and check it against a second miner."""
     edges, read = _edge_files(spark, folder)
-    members = chunked_members(read(spark, edges), "user", ACTIVE_ROWS, MIN_SUPPORT)
+    saved, output = new_folder(spark, "saved"), new_folder(spark, "comparison")
+    first = son_active_baskets(read(spark, edges), ACTIVE_ROWS, MIN_SUPPORT)
+    write_itemsets(first, f"{saved}/parquet")
+    return compare_with_saved(spark, ACTIVE_ROWS, MIN_SUPPORT, edges, saved, output, read=read)
+
+
+def confirmed_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the archive's itemsets, and keep those that the later delivery has as frequent too."""
     saved = new_folder(spark, "saved")
-    _, second = together(
-        spark,
-        lambda: write_itemsets(confirmed(son(members, MIN_SUPPORT)), f"{saved}/parquet"),
-        lambda: materialize(independent_itemsets(members, MIN_SUPPORT)),
+    lines = read_table(spark, folder, "review_lines", spread_by=["line_id"])
+    delivered = basket_rows(parse_json_lines(lines, REVIEW_IDS_SCHEMA), "user")
+
+    def save_archive() -> None:
+        write_itemsets(frequent_itemsets(review_members(spark, folder), MIN_SUPPORT), saved)
+
+    def mine_delivery() -> DataFrame:
+        return materialize(frequent_itemsets(basket_members(delivered), MIN_SUPPORT))
+
+    _, delivery = together(spark, save_archive, mine_delivery)
+    archive = spark.read.schema(ITEMSET_SCHEMA).parquet(saved)
+    labels = ("Archive", "Delivery", "Intersection")
+    write_comparison(compare_miners(archive, delivery), new_folder(spark, "comparison"), labels)
+    both = intersect_itemsets(
+        archive.withColumnRenamed("support", "archive_support"),
+        delivery.withColumnRenamed("support", "delivery_support"),
     )
-    summary = compare_miners(load_saved(spark, saved), second)
-    return write_comparison(summary, new_folder(spark, "comparison"))
+    return flatten_itemsets(both)
 
 
 def reviews_to_itemsets(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from basketry.plans.common_sql import (
     CSV_EDGES,
+    FREQUENT_REVIEW_SETS,
     SAVED_LINES,
     active_members,
     flat,
@@ -9,7 +10,7 @@ from basketry.plans.common_sql import (
     supports,
     transposed,
 )
-from basketry.plans.files_sql import STATE_EDGES
+from basketry.plans.files_sql import STATE_EDGES, TYPED_REVIEW_LINES
 
 _ACTIVE_SETS = frequent_sets(active_members(CSV_EDGES, 5), 15)
 
@@ -19,21 +20,35 @@ SHARED_USER_SETS = flat(frequent_sets(transposed(active_members(CSV_EDGES, 0)),
 
 ACTIVE_USER_SETS = flat(_ACTIVE_SETS)
 
-_CHUNKED_USERS = """
-SELECT basket_id, ('0x' || md5(basket_id)[1:8])::BIGINT % 2 AS chunk,
-       (count(*) OVER (PARTITION BY chunk) * 15 - 1) // count(*) OVER () + 1 AS threshold
-FROM edges GROUP BY basket_id
+
+def _candidates(members: str, min_support: int) -> str:
+    """The sets that are frequent in either of two chunks, with their overall support."""
+    chunks = f"""
+    SELECT basket_id, ('0x' || md5(basket_id)[1:8])::BIGINT % 2 AS chunk,
+           (count(*) OVER (PARTITION BY chunk) * {min_support} - 1) // count(*) OVER () + 1
+           AS threshold
+    FROM edges GROUP BY basket_id"""
+    chunked = f"FROM edges JOIN ({chunks}) USING (basket_id)"
+    local = frequent_sets(chunked, "threshold", "chunk, threshold,")
+    return flat(f"""
+    WITH edges AS ({members}),
+    candidates AS (SELECT ids, count(*) AS n_chunks FROM ({local}) GROUP BY ids)
+    SELECT *, support >= {min_support} AS frequent
+    FROM candidates JOIN ({supports("FROM edges", "FROM candidates")}) USING (ids)""")
+
+
+REPORT_CANDIDATES = _candidates(active_members(CSV_EDGES, 0), 15)
+
+USER_SET_CANDIDATES = f"""
+SELECT * EXCLUDE (n_chunks) FROM ({_candidates(transposed(active_members(CSV_EDGES, 0)), 16)})
 """
 
-_LOCAL_SETS = frequent_sets(
-    f"FROM edges JOIN ({_CHUNKED_USERS}) USING (basket_id)", "threshold", "chunk, threshold,"
-)
+_DELIVERED_EDGES = f"SELECT * FROM ({TYPED_REVIEW_LINES}) WHERE status = 'ok'"
 
-REPORT_CANDIDATES = flat(f"""
-WITH edges AS ({active_members(CSV_EDGES, 0)}),
-candidates AS (SELECT ids, count(*) AS n_chunks FROM ({_LOCAL_SETS}) GROUP BY ids)
-SELECT *, support >= 15 AS frequent
-FROM candidates JOIN ({supports("FROM edges", "FROM candidates")}) USING (ids)
+SETS_IN_BOTH_SOURCES = flat(f"""
+SELECT ids, a.support AS archive_support, d.support AS delivery_support
+FROM ({FREQUENT_REVIEW_SETS}) a
+JOIN ({frequent_sets(active_members(_DELIVERED_EDGES, 0), 15)}) d USING (ids)
 """)
 
 AGREEING_MINER_COUNTS = f"""

@@ -1,6 +1,7 @@
 """Size limits that choose between a plain plan and one built for very large or skewed data.
 
-Each limit is an ordinary Spark setting. It affects speed and memory, never a result.
+Each limit is an ordinary Spark setting. It affects speed and memory, never an exact result; a
+randomised one may come out as another, equally valid draw.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Where the ready-made queries put the reports, models and tables that they write on the way.
+OUTPUT_DIR = "spark.basketry.outputDir"
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,8 @@ PACKED_ITEMS = Limit("spark.basketry.packedItems", 512)
 # The number of basket items that one task works on in memory at a time.
 TASK_CELLS = Limit("spark.basketry.taskCells", 4_000_000)
 
-# MLlib's FP-Growth ships its list of frequent items to every task, so that list must stay short.
-FPGROWTH_ITEMS = Limit("spark.basketry.fpGrowthItems", 1_000_000)
+# The number of buckets that a new keyed table is stored in. 0 means one for each core.
+TABLE_BUCKETS = Limit("spark.basketry.tableBuckets", 0)
 
 
 def tasks_for(spark: SparkSession, n_cells: int) -> int:
