@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry import settings
 from basketry.scaling.checkpoints import Measured, measure
 from basketry.scaling.joins import lookup
 from basketry.sources import files
@@ -34,17 +36,24 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._known: list[Commit] = []
+        self._known: dict[int, Commit] = {}
+        self._n_commits: int | None = None
+
+    def newest_first(self) -> Iterator[Commit]:
+        """The commits from the newest back. Only those that are asked for are read."""
+        for version in reversed(range(self._count())):
+            if version not in self._known:
+                text = files.read_small_file(self.spark, self._entry(version))
+                self._known[version] = json.loads(text)
+            yield self._known[version]
 
     def history(self) -> list[Commit]:
         """All commits, oldest first."""
-        while files.exists(self.spark, entry := self._entry(len(self._known))):
-            self._known.append(json.loads(files.read_small_file(self.spark, entry)))
-        return list(self._known)
+        return list(self.newest_first())[::-1]
 
     def latest(self, note: str) -> Commit | None:
         """The newest commit that has the note."""
-        return next((commit for commit in reversed(self.history()) if note in commit), None)
+        return next((commit for commit in self.newest_first() if note in commit), None)
 
     def location(self, commit: Commit) -> str:
         """Where a commit's data is."""
@@ -54,7 +63,7 @@ class CommitLog:
         self, write: Callable[[str], object], prefix: str = "commit=", **notes: Any
     ) -> Commit:
         """Let ``write`` fill a new folder, then publish that folder with ``notes``."""
-        version = len(self.history())
+        version = self._count()
         commit = {**notes, "version": version, "folder": f"{prefix}{version}-{uuid.uuid4().hex}"}
         write(self.location(commit))
         files.publish_small_file(self.spark, self._entry(version), json.dumps(commit))
@@ -75,6 +84,13 @@ class CommitLog:
         elif (pinned := json.loads(files.read_small_file(self.spark, record))) != inputs:
             raise InputChanged(f"{self.path} was made from {pinned}, not from {inputs}")
 
+    def _count(self) -> int:
+        if self._n_commits is None:
+            self._n_commits = len(files.list_names(self.spark, f"{self.path}/_commits"))
+        while files.exists(self.spark, self._entry(self._n_commits)):
+            self._n_commits += 1
+        return self._n_commits
+
     def _entry(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
 
@@ -100,7 +116,7 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written folders, which a retention job may remove between runs."""
-        used = {commit["folder"] for commit in self._live_commits()}
+        used = {commit["folder"].partition("/")[0] for commit in self._live_commits()}
         names = files.list_names(self.spark, self.log.path)
         return [f"{self.log.path}/{name}" for name in names if name not in used]
 
@@ -110,8 +126,12 @@ class StoredTable:
         return self.log.commit(self._writer(rows).parquet, full=False, **notes)
 
     def _live_commits(self) -> list[Commit]:
-        history = self.log.history()
-        return history[max((c["version"] for c in history if c["full"]), default=0) :]
+        live = []
+        for commit in self.log.newest_first():
+            live.append(commit)
+            if commit["full"]:
+                break
+        return live[::-1]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
@@ -171,37 +191,44 @@ class PartitionedTable(AppendTable):
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per non-null key. An upsert writes only the changed rows."""
+    """A table with one row per non-null key, stored in buckets by a hash of ``bucket_by``.
 
-    # Every read has to merge the partial commits, so there must be fewer of them.
+    ``bucket_by`` is the part of the key that rows are looked up by, and by default all of it. An
+    upsert writes only the changed rows, and a lookup or a compaction reads only its own buckets.
+    """
+
+    # Every read has to merge a bucket's partial commits, so there must be fewer of them.
     max_partial_commits = 16
 
     _DELETED = T.StructField("_deleted", T.BooleanType())
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+    _BUCKET = "key_bucket"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        bucket_by: Sequence[str] | None = None,
+    ) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self.bucket_by = list(bucket_by or key)
 
     def read(self, matching: Measured | DataFrame | None = None) -> DataFrame:
         """The table as it is now, or just the rows that agree with a row of ``matching``.
 
-        ``matching`` has some or all of the key columns. If it is small, as a batch of changes
-        usually is, the rest of the table is scanned but not shuffled.
+        ``matching`` has the ``bucket_by`` columns, and may have more of the key.
         """
-        live = self._live_commits()
-        partial = [commit for commit in live if not commit["full"]]
-        base = self._scan([commit for commit in live if commit["full"]]).select(*self.schema.names)
-        changes = self._scan(partial, self._DELETED)
-        if matching is not None and live:
-            matching = measure(matching) if isinstance(matching, DataFrame) else matching
-            on = [name for name in self.key if name in matching.rows.columns]
-            base, changes = (lookup(rows, matching, on, "left_semi") for rows in (base, changes))
+        if matching is None or self.log.latest("n_buckets") is None:
+            return self._merged(self._live_commits())
+        matching = measure(matching) if isinstance(matching, DataFrame) else matching
+        buckets = matching.rows.select(self._bucket(self._n_buckets())).distinct().collect()
+        return self._merged(self._live_commits(bucket for (bucket,) in buckets), matching)
 
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        if len(partial) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return self._surviving(changes).unionByName(untouched)
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows`` the whole table, in as many buckets as a new one would get."""
+        self._commit(self._conform(rows), self._n_buckets(anew=True), full=True, **notes)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None, **notes: Any) -> Commit:
         """Insert or replace ``rows`` and remove the other keys in ``delete``, all at once."""
@@ -222,6 +249,63 @@ class KeyedTable(StoredTable):
         """The rows that one upsert inserted or replaced."""
         return self._surviving(self._scan([commit], self._DELETED))
 
+    def _add(self, rows: DataFrame, **notes: Any) -> Commit:
+        commit = self._commit(rows, self._n_buckets(), full=False, **notes)
+        live = self._live_commits(commit["buckets"])
+        n_partial = Counter(part["bucket"] for part in live if not part["full"])
+        if crowded := [bucket for bucket, n in n_partial.items() if n > self.max_partial_commits]:
+            folded = self._merged(self._live_commits(crowded))
+            self._commit(folded, self._n_buckets(), full=True, replaces=crowded)
+        return commit
+
+    def _commit(self, rows: DataFrame, n_buckets: int, **notes: Any) -> Commit:
+        """Write one folder per bucket, and note which ``buckets`` there are."""
+        bucketed = rows.withColumn(self._BUCKET, self._bucket(n_buckets))
+        buckets = []
+
+        def write(folder: str) -> None:
+            bucketed.hint("rebalance", self._BUCKET).write.partitionBy(self._BUCKET).parquet(folder)
+            names = files.list_names(self.spark, folder)
+            buckets.extend(int(name.partition("=")[2]) for name in names)
+
+        return self.log.commit(write, n_buckets=n_buckets, buckets=buckets, **notes)
+
+    def _live_commits(self, buckets: Iterable[int] | None = None) -> list[Commit]:
+        """One entry for each of the buckets in each commit, back to the bucket's last full one."""
+        live, unfinished = [], set(range(self._n_buckets()) if buckets is None else buckets)
+        for commit in self.log.newest_first():
+            for bucket in unfinished.intersection(commit["buckets"]):
+                folder = f"{commit['folder']}/{self._BUCKET}={bucket}"
+                live.append(commit | {"bucket": bucket, "folder": folder})
+            if commit["full"]:
+                unfinished -= set(commit.get("replaces", unfinished))
+            if not unfinished:
+                break
+        return live
+
+    def _n_buckets(self, anew: bool = False) -> int:
+        last = None if anew else self.log.latest("n_buckets")
+        wanted = settings.TABLE_BUCKETS.of(self.spark) or self.spark.sparkContext.defaultParallelism
+        return last["n_buckets"] if last else wanted
+
+    def _bucket(self, n_buckets: int) -> Column:
+        typed = (F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*typed), F.lit(n_buckets))
+
+    def _merged(self, live: list[Commit], matching: Measured | None = None) -> DataFrame:
+        partial = [commit for commit in live if not commit["full"]]
+        base = self._scan([commit for commit in live if commit["full"]]).select(*self.schema.names)
+        changes = self._scan(partial, self._DELETED)
+        if matching is not None and live:
+            on = [name for name in self.key if name in matching.rows.columns]
+            base, changes = (lookup(rows, matching, on, "left_semi") for rows in (base, changes))
+
+        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
+        if len({commit["version"] for commit in partial}) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        return self._surviving(changes).unionByName(untouched)
+
     def _surviving(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("_deleted")).select(*self.schema.names)
 

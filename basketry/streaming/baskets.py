@@ -58,7 +58,8 @@ class TripBaskets(StreamJob):
             "user_id string, trip_start timestamp, trip_end timestamp, "
             "n_reviews bigint, basket array<string>"
         )
-        self.table = KeyedTable(spark, f"{path}/trips", schema, ["user_id", "trip_start"])
+        key = ["user_id", "trip_start"]
+        self.table = KeyedTable(spark, f"{path}/trips", schema, key, bucket_by=["user_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         reviews = with_both_ids(stream).where(F.col("reviewed_at").isNotNull())

@@ -7,39 +7,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketry.operators.preparation import filter_businesses, with_both_ids
-from basketry.scaling.checkpoints import measure
+from basketry.scaling.checkpoints import materialize, measure
+from basketry.scaling.joins import lookup
 from basketry.sources.edge_csv import EDGE_SCHEMA
-from basketry.streaming.base import StreamJob
-
-# A stream's hot businesses are not known in advance, so a large directory is salted throughout.
-_N_SALTS = 16
+from basketry.sources.stored import AppendTable
+from basketry.streaming.base import StreamJob, discard, has_batch
 
 
 class StateEdges(StreamJob):
-    """Appends ``(review_id, user_id, business_id)`` once per review and listing in ``state``."""
+    """Appends ``(review_id, user_id, business_id)`` once per review and listing in ``state``.
+
+    A directory that is too large to broadcast is cut down to each batch's businesses before it is
+    joined, and only the businesses that are hot in that batch are salted.
+    """
 
     def __init__(self, spark: SparkSession, path: str, businesses: DataFrame, state: str) -> None:
         super().__init__(spark, path, state=state)
-        self.listings = filter_businesses(businesses, state).select("business_id")
+        listings = filter_businesses(businesses, state).groupBy("business_id")
+        self.listed = measure(listings.agg(F.count("*").alias("n_listings")))
+        self.pairs = AppendTable(spark, f"{path}/pairs", f"review_id bigint, {EDGE_SCHEMA}")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        listed = measure(self.listings.groupBy("business_id").agg(F.count("*").alias("n_listings")))
-        reviews = with_both_ids(stream).select("review_id", "user_id", "business_id")
-        if listed.fits_broadcast:
-            matched = reviews.join(F.broadcast(listed.rows), "business_id")
-        else:
-            every_salt = F.explode(F.sequence(F.lit(0), F.lit(_N_SALTS - 1)))
-            matched = reviews.withColumn("salt", F.pmod(F.hash("review_id"), F.lit(_N_SALTS))).join(
-                listed.rows.withColumn("salt", every_salt), ["business_id", "salt"]
-            )
-        # Joining first keeps other states' reviews out of the deduplication state.
-        pairs = (
-            matched.dropDuplicates(["review_id"])
-            .withColumn("listing", F.explode(F.sequence(F.lit(1), "n_listings")))
-            .select(*reviews.columns)
-        )
-        return pairs.writeStream.format("parquet").option("path", f"{self.path}/pairs")
+        reviews = with_both_ids(stream).select(*self.pairs.schema.names)
+        if self.listed.fits_broadcast:
+            # This keeps other states' reviews out of the deduplication state.
+            reviews = lookup(reviews, self.listed, "business_id", "left_semi")
+        return reviews.dropDuplicates(["review_id"]).writeStream.foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
-        schema = f"review_id bigint, {EDGE_SCHEMA}"
-        return self.spark.read.schema(schema).parquet(f"{self.path}/pairs")
+        return self.pairs.read()
+
+    def _apply(self, reviews: DataFrame, batch_id: int) -> None:
+        if has_batch(self.pairs, batch_id):
+            discard(reviews)
+            return
+        listed = self.listed
+        if not listed.fits_broadcast:
+            reviews = materialize(reviews)
+            loads = reviews.groupBy("business_id").agg(F.count("*").alias("n_reviews"))
+            listed = lookup(listed.rows, loads, "business_id")
+        matched = lookup(reviews, listed, "business_id", n_facts="n_reviews")
+        every_listing = F.explode(F.sequence(F.lit(1), "n_listings"))
+        self.pairs.append(matched.withColumn("listing", every_listing), batch_id=batch_id)

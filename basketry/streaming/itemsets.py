@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from basketry.functions.thresholds import support_for_share
+from basketry.functions.thresholds import reaches_share, support_for_share
 from basketry.functions.times import utc_date
+from basketry.operators.containment import candidate_support
 from basketry.operators.growth import frequent_pairs
 from basketry.operators.periods import itemsets_per_period
 from basketry.sources.stored import KeyedTable, PartitionedTable
 from basketry.streaming.base import StreamJob, has_batch
 
+# A set is tracked if it reaches this part of the share that would make it frequent.
+_TRACKED_PART = 0.75
+_TRACKED_KEY = ["quarter_start", "itemset"]
+
 
 class QuarterlyItemsets(StreamJob):
     """Keeps the frequent itemsets of every UTC calendar quarter.
 
-    A set is frequent if ``min_support`` and ``min_share`` of the quarter's baskets hold it. That
-    threshold moves with every row, so a quarter that receives rows is mined again from its own
-    folder and replaced. Other quarters are neither read nor written.
+    A set is frequent if ``min_support`` and ``min_share`` of the quarter's baskets hold it. Exact
+    supports are kept for the sets that were at least close to that when the quarter was last mined,
+    and a *ceiling* for all others. A batch raises both from its own rows. Only when the ceiling
+    reaches the threshold is that quarter mined again, from its own folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_support: int, min_share: float) -> None:
@@ -45,17 +51,64 @@ class QuarterlyItemsets(StreamJob):
         return quarters.writeStream.foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
-        return self.itemsets.read()
+        support = F.col("support")
+        common = reaches_share(support, F.col("n_baskets"), self.min_share)
+        return self.itemsets.read().where(common & (support >= self.min_support))
 
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
+        if has_batch(self.itemsets, batch_id):
+            return
         if not has_batch(self.baskets, batch_id):
             self.baskets.append(arrived, batch_id=batch_id)
-        quarter = F.col("quarter_start").cast("string")
-        touched = [name for (name,) in arrived.select(quarter).distinct().collect()]
+        last = self.itemsets.log.latest("ceilings") or {"sizes": {}, "ceilings": {}}
+        added = dict(arrived.groupBy(_quarter()).count().collect())
+        sizes = last["sizes"] | {name: last["sizes"].get(name, 0) + n for name, n in added.items()}
+        known = {name: n for name, n in added.items() if name in last["ceilings"]}
+        ceilings = last["ceilings"] | {
+            name: last["ceilings"][name] + gain
+            for name, gain in self._untracked_gains(arrived, known).items()
+        }
+        safe = [name for name in known if ceilings[name] < self._threshold(sizes[name])]
+        stale = [name for name in added if name not in safe]
+
+        rows = self.itemsets.read([])
+        if safe:
+            rows = rows.unionByName(self._recounted(arrived, {name: sizes[name] for name in safe}))
+        if stale:
+            baskets, share = self.baskets.read(stale), self.min_share * _TRACKED_PART
+            mined = itemsets_per_period(baskets, "quarter_start", share, self.min_support)
+            rows = rows.unionByName(mined)
+            ceilings |= {name: self._threshold(sizes[name], _TRACKED_PART) - 1 for name in stale}
+        notes = {"batch_id": batch_id, "sizes": sizes, "ceilings": ceilings}
+        self.itemsets.replace_partitions(rows, list(added), **notes)
+
+    def _threshold(self, n_baskets: int, part: float = 1) -> int:
+        return max(self.min_support, support_for_share(n_baskets, self.min_share * part))
+
+    def _untracked_gains(self, arrived: DataFrame, added: dict[str, int]) -> dict[str, int]:
+        """For each quarter, the most baskets of the batch that a set not tracked can be in."""
+        gains = {name: min(n, self._threshold(n) - 1) for name, n in added.items()}
+        if minable := [name for name, n in added.items() if n >= self.min_support]:
+            rows = arrived.where(_quarter().isin(minable))
+            common = itemsets_per_period(rows, "quarter_start", self.min_share, self.min_support)
+            new = common.join(self.itemsets.read(minable), _TRACKED_KEY, "left_anti")
+            gains |= dict(new.groupBy(_quarter()).agg(F.max("support")).collect())
+        return gains
+
+    def _recounted(self, arrived: DataFrame, sizes: dict[str, int]) -> DataFrame:
+        """The tracked sets of some quarters, with the batch's baskets added."""
+        tracked, rows = self.itemsets.read(list(sizes)), arrived.where(_quarter().isin(list(sizes)))
+        gains = candidate_support(rows, tracked.select("itemset").distinct(), ["quarter_start"])
+        size_of = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
+        counted = tracked.join(gains.withColumnRenamed("support", "gain"), _TRACKED_KEY, "left")
+        support = F.col("support") + F.zeroifnull("gain")
+        return counted.select(
+            *_TRACKED_KEY, "k", support.alias("support"), size_of[_quarter()].alias("n_baskets")
+        )
+
 
-        baskets = self.baskets.read(touched)
-        mined = itemsets_per_period(baskets, "quarter_start", self.min_share, self.min_support)
-        self.itemsets.replace_partitions(mined, touched, batch_id=batch_id)
+def _quarter() -> Column:
+    return F.col("quarter_start").cast("string")
 
 
 class HeavyPairs(StreamJob):

@@ -6,24 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from basketry import settings
 from basketry.functions.itemsets import itemset_size
 from basketry.functions.times import utc_date
 from basketry.operators.baskets import basket_rows
 from basketry.operators.containment import containment_join
-from basketry.operators.counting import filter_support
-from basketry.operators.encoding import split_wide
 from basketry.operators.preparation import with_both_ids
-from basketry.operators.wide import promising_wide_pairs
-from basketry.scaling.checkpoints import materialize, materialize_with_totals, measure
+from basketry.scaling.checkpoints import materialize, measure
 from basketry.scaling.joins import lookup
 from basketry.scaling.ranking import first_per_group
 from basketry.sources.lines import rows_fingerprint
-from basketry.sources.stored import AppendTable, KeyedTable
-from basketry.streaming.base import StreamJob, discard, has_batch
+from basketry.sources.stored import KeyedTable
+from basketry.streaming.base import StreamJob
 
 _MEMBER = ["basket_id", "item"]
-_PAIR = ["item_a", "item_b"]
 
 
 class MonthlySupport(StreamJob):
@@ -58,99 +53,6 @@ class MonthlySupport(StreamJob):
         self.table.upsert(changed, batch_id=batch_id)
 
 
-class PairSupport(StreamJob):
-    """Upserts the pairs of businesses that at least ``min_support`` users have both reviewed.
-
-    A business that is new to a user adds one to its pair with each other business of that user.
-    Once a user's basket turns wide, its pairs are taken out of these counts, and from then on only
-    the pairs that can be frequent are looked up in it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, min_support: int) -> None:
-        super().__init__(spark, path, min_support=min_support)
-        self.min_support = min_support
-        member, pair = "basket_id string, item string", "item_a string, item_b string"
-        self.members = AppendTable(spark, f"{path}/members", f"{member}, batch_id bigint")
-        self.counts = KeyedTable(spark, f"{path}/counts", f"{pair}, support bigint", _PAIR)
-        self.frequent = KeyedTable(spark, f"{path}/frequent", f"{pair}, support bigint", _PAIR)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return basket_rows(stream, "user").dropDuplicates().writeStream.foreachBatch(self._apply)
-
-    def read(self) -> DataFrame:
-        return self.frequent.read()
-
-    def _apply(self, added: DataFrame, batch_id: int) -> None:
-        if has_batch(self.members, batch_id):
-            discard(added)
-        else:
-            self.members.append(added.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
-        if not has_batch(self.counts, batch_id):
-            self._count(batch_id)
-        commit = self.counts.log.latest("batch_id")
-        changed = self.counts.upserted(commit)
-        if commit["any_wide"]:
-            changed = self._with_wide_baskets(changed, commit["max_items"])
-        self.frequent.upsert(filter_support(changed, self.min_support), batch_id=batch_id)
-
-    def _count(self, batch_id: int) -> None:
-        """Bring the counts over the baskets that are not wide up to this batch."""
-        # The first batch fixes what counts as wide, since the stored counts depend on it.
-        first = {"max_items": settings.PACKED_ITEMS.of(self.spark), "any_wide": False}
-        before = self.counts.log.latest("batch_id") or first
-        max_items = before["max_items"]
-
-        members, is_new = self.members.read(), F.col("batch_id") == batch_id
-        growing = members.where(is_new).select("basket_id").distinct()
-        touched = lookup(members, growing, "basket_id", "left_semi")
-        sizes = touched.groupBy("basket_id").agg(
-            F.count_if(~is_new).alias("n_before"), (F.count("*") > max_items).alias("turns_wide")
-        )
-        touched, totals = materialize_with_totals(
-            lookup(touched, sizes.where(F.col("n_before") <= max_items), "basket_id")
-            .select(*_MEMBER, "turns_wide", is_new.alias("is_new")),
-            n_wide=F.count_if("turns_wide"),
-        )
-
-        turns_wide = F.col("turns_wide")
-        counted = touched.where(~(turns_wide & F.col("is_new")))
-        counted = counted.withColumn("changes", turns_wide | F.col("is_new"))
-        others = counted.select(*_MEMBER, "changes").toDF("basket_id", "other", "other_changes")
-        steps = (
-            counted.where("changes")
-            .join(others, "basket_id")
-            .where(~F.col("other_changes") | (F.col("item") < F.col("other")))
-            .groupBy(
-                F.least("item", "other").alias("item_a"),
-                F.greatest("item", "other").alias("item_b"),
-            )
-            .agg(F.sum(F.when(turns_wide, -1).otherwise(1)).alias("support"))
-        )
-        any_wide = before["any_wide"] or totals["n_wide"] > 0
-        self.counts.increment(steps, batch_id=batch_id, max_items=max_items, any_wide=any_wide)
-
-    def _with_wide_baskets(self, changed: DataFrame, max_items: int) -> DataFrame:
-        """The full supports that differ from the stored ones, counting the wide baskets too."""
-        members = self.members.read().select("basket_id", F.col("item").alias("code"))
-        _, wide = split_wide(members, ["basket_id"], max_items)
-        wide = wide.withColumns({"weight": F.lit(1), "min_support": F.lit(self.min_support)})
-        counts = materialize(self.counts.read())
-        narrow_pairs = counts.toDF("code_a", "code_b", "weight")
-        in_wide = (
-            promising_wide_pairs(wide, ["basket_id", "weight"], narrow_pairs)
-            .select("code_a", "code_b", "weight")
-            .toDF(*_PAIR, "n_wide")
-        )
-        return (
-            in_wide.unionByName(changed.select(*_PAIR, F.lit(0).alias("n_wide")))
-            .groupBy(*_PAIR)
-            .agg(F.sum("n_wide").alias("n_wide"))
-            .join(counts, _PAIR, "left")
-            .select(*_PAIR, (F.coalesce("support", F.lit(0)) + F.col("n_wide")).alias("support"))
-            .subtract(self.frequent.read())
-        )
-
-
 class WatchlistAlerts(StreamJob):
     """Records each watched itemset that ``min_support`` users have completed, and since when.
 
@@ -171,12 +73,14 @@ class WatchlistAlerts(StreamJob):
             f"{path}/visits",
             "basket_id string, item string, first_at timestamp, batch_id bigint",
             _MEMBER,
+            bucket_by=["basket_id"],
         )
         self.completions = KeyedTable(
             spark,
             f"{path}/completions",
             "itemset array<string>, basket_id string, completed_at timestamp",
             ["itemset", "basket_id"],
+            bucket_by=["itemset"],
         )
         self.alerts = KeyedTable(
             spark,

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from contextlib import contextmanager
 from itertools import combinations
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql.pandas.types import to_arrow_schema
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 from pytest import approx
 
@@ -99,6 +101,35 @@ def folder_text(folder):
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
 
 
+@contextmanager
+def only_readable(folder, column, value):
+    """For a while, spoil the Parquet files under a folder that do not hold the value."""
+    others = {
+        part: part.read_bytes()
+        for part in Path(folder).rglob("*.parquet")
+        if value not in pq.ParquetFile(part).read()[column].to_pylist()
+    }
+    assert others
+    for part in others:
+        part.write_text("made unreadable for the test")
+    yield
+    for part, content in others.items():
+        part.write_bytes(content)
+
+
+def assert_same_types(found, expected):
+    """Compare the column types of a DataFrame and an Arrow table. Every count must be a bigint."""
+
+    def name_of(kind):
+        # DuckDB's sums of integers arrive as decimals.
+        if pa.types.is_integer(kind) or pa.types.is_decimal(kind):
+            return "bigint"
+        return from_arrow_type(kind).simpleString()
+
+    types = {field.name: name_of(field.type) for field in expected.schema}
+    assert dict(found.dtypes) == types | ({"stars": "int"} if "stars" in types else {})
+
+
 def assert_same_rows(found, expected):
     """Compare a DataFrame with an Arrow table in any row and column order, floats to 9 digits."""
 

@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from basketry import settings
 from basketry.sources import stored
-from tests.helpers import frame, mapping, rows_of
+from tests.helpers import frame, mapping, only_readable, rows_of
 
 SCHEMA = "key string, value int"
 
@@ -44,7 +45,8 @@ def test_a_write_that_stops_before_its_commit_is_invisible(spark, keyed):
     assert len(keyed.unused_folders()) == 1
 
 
-def test_many_change_sets_are_folded_together_and_nothing_is_deleted(spark, keyed):
+def test_many_change_sets_are_folded_together_and_nothing_is_deleted(spark, keyed, set_limit):
+    set_limit(settings.TABLE_BUCKETS, 1)
     keyed.max_partial_commits = 2
     for number in range(5):
         keyed.upsert(frame(spark, [("last", number), (str(number), 0)], SCHEMA), step=number)
@@ -53,6 +55,20 @@ def test_many_change_sets_are_folded_together_and_nothing_is_deleted(spark, keye
     assert [Path(folder).is_dir() for folder in keyed.unused_folders()] == [True] * 3
 
 
+def test_lookups_and_folding_leave_other_buckets_unread(spark, keyed, set_limit, tmp_path):
+    set_limit(settings.TABLE_BUCKETS, 6)
+    before = {str(number): 0 for number in range(60)}
+    keyed.replace(frame(spark, before.items(), SCHEMA))
+    set_limit(settings.TABLE_BUCKETS, 2)
+    keyed.max_partial_commits = 1
+    with only_readable(tmp_path, "key", "7"):
+        for _ in range(3):
+            keyed.increment(frame(spark, [("7", 1)], SCHEMA))
+    assert len(keyed.log.latest("replaces")["replaces"]) == 1
+    reopened = stored.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    assert contents(reopened.read()) == before | {"7": 3}
+
+
 def test_a_partition_is_replaced_and_read_alone(spark, tmp_path):
     schema = "state string, value int"
     table = stored.PartitionedTable(spark, str(tmp_path), schema, "state")

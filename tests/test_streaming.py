@@ -22,8 +22,18 @@ from basketry.streaming.base import replay
 from basketry.streaming.baskets import ActiveBaskets, TripBaskets
 from basketry.streaming.edges import StateEdges
 from basketry.streaming.itemsets import HeavyPairs, QuarterlyItemsets
-from basketry.streaming.supports import MonthlySupport, PairSupport, WatchlistAlerts
-from tests.helpers import assert_same_rows, frame, pairs_of, random_baskets, rows_of
+from basketry.streaming.pairs import PairSupport
+from basketry.streaming.supports import MonthlySupport, WatchlistAlerts
+from tests.helpers import (
+    all_supports,
+    assert_same_rows,
+    frame,
+    mapping,
+    only_readable,
+    pairs_of,
+    random_baskets,
+    rows_of,
+)
 
 START = datetime(2023, 3, 28, tzinfo=UTC)
 
@@ -154,6 +164,23 @@ def test_pair_support(
     assert_same_rows(found, expected(streams_sql.FREQUENT_PAIRS))
 
 
+def test_a_batch_reads_only_its_own_users_even_beside_wide_baskets(spark, tmp_path, set_limit):
+    def deliver(baskets):
+        rows = [(0, *pair, 5, None, None) for pair in pairs_of(baskets)]
+        return rows_of(job.catch_up(inbox.deliver(rows), state_partitions=2)).keys()
+
+    set_limit(settings.PACKED_ITEMS, 3)
+    set_limit(settings.TABLE_BUCKETS, 8)
+    job, inbox = PairSupport(spark, f"{tmp_path}/job", 2), Inbox(spark, tmp_path, "reviews")
+    loners = {f"u{n}": ["abcdef"[n % 6], f"rare{n}"] for n in range(30)}
+    assert deliver(loners | {"wide": "abcde"}) == set()
+    assert job.counts.read().isEmpty()
+    with only_readable(job.members.log.path, "basket_id", "u0"):
+        assert deliver({"u0": "b"}) == {("a", "b", 2)}
+    in_both = {(*pair, 2) for pair in combinations("cdef", 2)}
+    assert deliver({"wide": "f", "also wide": "cdef"}) == {("a", "b", 2)} | in_both
+
+
 def test_watchlist_alerts(spark, tmp_path, reviews, expected, run_with_failure):
     lists = [[""], ["7", "", None], ["", "7"], ["7", "007", ""], ["𝔞"], ["7", "unknown"], [], None]
     watched = frame(spark, [(0, None, ids) for ids in lists], SCHEMAS["watch_itemsets"])
@@ -176,6 +203,22 @@ def test_a_set_leaves_its_quarter_when_it_stops_being_frequent(spark, tmp_path,
     }
 
 
+def test_a_quarter_is_mined_again_only_when_a_new_set_may_be_frequent(spark, tmp_path):
+    def deliver(more):
+        rows = [(len(lists) + n, START, list(items)) for n, items in enumerate(more)]
+        lists.extend(more)
+        found = job.catch_up(inbox.deliver(rows))
+        assert mapping(found) == all_supports(dict(enumerate(lists)), len(lists) / 5)
+        assert rows_of(found, "n_baskets").keys() == {(len(lists),)}
+
+    job = QuarterlyItemsets(spark, f"{tmp_path}/job", min_support=3, min_share=0.2)
+    inbox, lists = Inbox(spark, tmp_path, "basket_records"), []
+    deliver(["ab"] * 20 + ["cd"] * 19 + ["xy"] * 14 + ["e"] * 47)
+    with only_readable(job.baskets.log.path, "basket_id", None):
+        deliver(["cd", "cd"])
+    deliver(["xy"] * 9)
+
+
 def assert_heavy_pairs(found, true, min_support, slack):
     estimated = {(row.item_a, row.item_b): row.est_support for row in found.collect()}
     assert estimated.keys() >= {pair for pair, support in true.items() if support >= min_support}
