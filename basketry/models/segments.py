@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +16,12 @@ _BYTES_PER_PARTITION = 128 << 20
 
 
 def train_segments(
-    baskets: DataFrame, n_segments: int, n_features: int = 4096, max_passes: int = 10, seed: int = 1
+    baskets: DataFrame, n_segments: int, max_passes: int = 10, seed: int = 1
 ) -> PipelineModel:
     """Learn up to ``n_segments`` segments from one or more baskets, each given as an ``itemset``.
 
-    Items are hashed into ``n_features`` dimensions, which bounds the model's size however many
-    different items there are.
+    Every item has a dimension of its own, so the model holds the catalogue of items and one number
+    per item and segment. Its size does not depend on the number of baskets.
     """
     # Equal baskets are merged. A layout that depends only on the data makes the seeded start, and
     # so the segments, the same in every run and on every cluster.
@@ -29,10 +29,12 @@ def train_segments(
     n_partitions = max(_MIN_PARTITIONS, distinct.n_bytes // _BYTES_PER_PARTITION)
     laid_out = distinct.rows.repartition(n_partitions, "itemset").sortWithinPartitions("itemset")
 
-    hashing = HashingTF(inputCol="itemset", outputCol="features", binary=True)
+    catalogue = distinct.rows.select(F.explode("itemset").alias("item")).distinct()
+    items = sorted(catalogue.toArrow()["item"].to_pylist())
+    vectors = CountVectorizerModel.from_vocabulary(items, "itemset", "features", binary=True)
     # MLlib's other solver fails when there are fewer different baskets than segments.
     means = KMeans(k=n_segments, maxIter=max_passes, seed=seed, solver="row", weightCol="weight")
-    stages = [hashing.setNumFeatures(n_features), means.setPredictionCol("segment")]
+    stages = [vectors, means.setPredictionCol("segment")]
     return Pipeline(stages=stages).fit(materialize(laid_out))
 
 

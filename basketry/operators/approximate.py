@@ -4,34 +4,36 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import support_for_share
-from basketry.operators.containment import count_matches, encode_for
-from basketry.operators.encoding import least_support
+from basketry.operators.counting import item_supports
 from basketry.operators.growth import frequent_itemsets
-from basketry.scaling.checkpoints import materialize, materialize_with_totals
+from basketry.scaling.checkpoints import materialize_with_totals, measure
 from basketry.scaling.joins import lookup
 
+_MEMBER = ["basket_id", "item"]
+
 
 def sampled_itemsets(
-    records: DataFrame, min_share: float, error: float = 0.2, failure_rate: float = 1e-9
+    records: DataFrame, min_share: float, error: float = 0.2, failure_rate: float = 1e-7
 ) -> DataFrame:
     """``(itemset, k, est_support)``, mined from a sample of ``(basket_id, members)``.
 
-    The sample is sized by the Chernoff bound, so that the support of a set near ``min_share`` is
-    off by more than the fraction ``error`` with a probability of about ``failure_rate``. That size
-    does not grow with the table. Baskets are picked by a hash of their id, so runs repeat.
+    A set more than the fraction ``error`` above ``min_share`` is found, one as far below is not,
+    and an estimate is within that fraction, each except with the probability ``failure_rate``. The
+    sample that this takes does not grow with the table, and is all of a smaller one. Baskets are
+    picked by a hash of their id, so runs repeat.
     """
     n_baskets = records.count()
-    enough = 3 * math.log(2 / failure_rate) / (error**2 * min_share * (1 - error))
-    sample, n_sampled = records, n_baskets
-    if n_baskets > enough:
-        picked = records.where(_uniform("basket_id") < enough / n_baskets)
-        sample, totals = materialize_with_totals(picked, n_sampled=F.count("*"))
-        n_sampled = totals["n_sampled"]
+    # Chernoff's bound for the likeliest failure: a set that is lifted just to the threshold.
+    enough = -math.log(failure_rate) / (min_share * (math.log1p(error) - error / (1 + error)))
+    picked = records.where(_uniform("basket_id") * n_baskets < enough)
+    sample, totals = materialize_with_totals(picked, n_sampled=F.count("*"))
+    n_sampled = totals["n_sampled"]
     found = frequent_itemsets(sample, support_for_share(n_sampled, min_share))
     estimate = F.round(F.col("support") * (n_baskets / max(n_sampled, 1))).cast("long")
     return found.select("itemset", "k", estimate.alias("est_support"))
@@ -60,38 +62,46 @@ def sketched_supports(rows: DataFrame, period: Column, overall: str, bits: int =
     )
 
 
-def sampled_supports(members: DataFrame, itemsets: DataFrame, n_tests: int = 8192) -> DataFrame:
+def sampled_supports(
+    members: DataFrame, itemsets: DataFrame, error: float = 0.05, failure_rate: float = 1e-4
+) -> DataFrame:
     """Add ``upper_bound`` and ``est_support`` to distinct ``(itemset, k)``, matched or not.
 
-    The upper bound is the support of the set's rarest item. About ``n_tests`` of that item's
-    baskets are tested, however many it has, so the standard error is at most
-    ``upper_bound / sqrt(n_tests)``.
+    The upper bound is the support of the set's rarest item. The other items are looked up in a
+    sample of that item's baskets, which is drawn while scanning, so baskets are never assembled.
+    By Hoeffding's bound, an estimate is within ``error`` times the upper bound except with the
+    probability ``failure_rate``.
     """
-
-    def rate(code: Column) -> Column:
-        return F.least(F.lit(1.0), n_tests / least_support(code))
-
-    itemsets = materialize(itemsets.select("itemset", "k"))
-    baskets = encode_for(members, itemsets)
-    listed = itemsets.select("*", F.explode("itemset").alias("item"))
-    bounded = materialize(
-        lookup(listed, baskets.dictionary, "item", "left")
+    n_tests = math.log(2 / failure_rate) / (2 * error**2)
+    listed = itemsets.select("itemset", "k", F.explode("itemset").alias("item"))
+    wanted = listed.select("item").distinct()
+    supports = item_supports(members).join(wanted, "item", "left_semi")
+    rarest = F.min(F.struct(F.zeroifnull("support").alias("support"), "item"))
+    bounded = measure(
+        lookup(listed, supports, "item", "left")
         .groupBy("itemset", "k")
-        .agg(
-            F.min(F.coalesce("support", F.lit(0))).alias("upper_bound"),
-            F.sort_array(F.collect_list("code")).alias("codes"),
-        )
+        .agg(rarest["support"].alias("upper_bound"), rarest["item"].alias("item"))
+        .withColumn("set_id", F.monotonically_increasing_id())
     )
-    hits = count_matches(
-        baskets,
-        bounded.where((F.col("k") > 1) & (F.col("upper_bound") > 0)).select("itemset", "codes"),
-        only=_uniform("basket_id") < rate(F.col("head")),
+    k, upper_bound = F.col("k"), F.col("upper_bound")
+    tested = bounded.where((k > 1) & (upper_bound > 0))
+    heads = replace(tested, rows=tested.rows.select("item", "upper_bound").distinct())
+    sample = lookup(members, heads, "item", n_facts="upper_bound")
+    sample = sample.where(_uniform("basket_id") * upper_bound < n_tests).drop("upper_bound")
+    asked = measure(
+        lookup(sample, tested, "item").select(
+            "set_id", "k", "basket_id", F.explode("itemset").alias("item")
+        )
     )
-    scaled = hits.select("itemset", (F.col("support") / rate(F.col("codes")[0])).alias("scaled"))
-    estimate = F.when(F.col("k") == 1, F.col("upper_bound")).otherwise(
-        F.least("upper_bound", F.coalesce(F.round("scaled").cast("long"), F.lit(0)))
+    hit_rates = (
+        members.join(F.broadcast(asked.rows) if asked.fits_broadcast else asked.rows, _MEMBER)
+        .groupBy("set_id", "k", "basket_id")
+        .count()
+        .groupBy("set_id")
+        .agg(F.avg((F.col("count") == k).cast("int")).alias("hit_rate"))
     )
-    return bounded.join(scaled, "itemset", "left").select(
+    estimate = F.round(F.coalesce("hit_rate", F.lit(1)) * upper_bound).cast("long")
+    return bounded.rows.join(hit_rates, "set_id", "left").select(
         "itemset", "k", "upper_bound", estimate.alias("est_support")
     )
 

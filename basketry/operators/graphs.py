@@ -7,7 +7,7 @@ from itertools import count, cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.scaling.checkpoints import materialize, measure, measure_part, stage
+from basketry.scaling.checkpoints import materialize, measure, measure_part, sized, stage
 from basketry.scaling.joins import lookup
 
 
@@ -16,21 +16,29 @@ def dense_core(members: DataFrame, min_items: int, min_baskets: int) -> tuple[Da
 
     The core is the largest part in which every basket has ``min_items`` items and every item is
     in ``min_baskets`` baskets. Baskets and items under their limit are removed in turn. A step
-    only lowers the degrees of their neighbours, so the members are scanned but never rewritten.
+    scans the members to lower the degrees of their neighbours. Whenever half of the members are
+    gone, the rest are written anew, so that a long tail of small steps reads little.
     """
     limits = {"basket_id": min_items, "item": min_baskets}
     degree = F.col("degree")
-    nodes, weak = {}, {}
+    nodes, weak, n_members = {}, {}, {}
 
     def recount(side: str, changes: DataFrame) -> None:
         # Nodes removed earlier come out negative, and those at 0 have no neighbour left to tell.
         degrees = changes.groupBy(side).agg(F.sum(degree).alias("degree")).where(degree > 0)
-        nodes[side], weak[side] = measure_part(degrees, degree < limits[side])
+        nodes[side], weak[side], totals = measure_part(
+            degrees, degree < limits[side], n_members=F.sum(degree)
+        )
+        n_members[side] = totals["n_members"]
 
     for side in limits:
         recount(side, members.select(side, F.lit(1).alias("degree")))
-    turns = cycle([("basket_id", "item"), ("item", "basket_id")])
+    turns, n_stored = cycle([("basket_id", "item"), ("item", "basket_id")]), n_members["item"]
     while any(part.n_rows for part in weak.values()):
+        if 2 * min(n_members.values()) <= n_stored:
+            for side in limits:
+                members = lookup(members, sized(nodes[side]), side, "left_semi", "degree")
+            members, n_stored = stage(members), min(n_members.values())
         side, other = next(turns)
         removed = weak.pop(side)
         nodes[side] = nodes[side].where(degree >= limits[side])

@@ -8,16 +8,22 @@ from __future__ import annotations
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.itemsets import itemset_size
-from basketry.functions.thresholds import reaches_share
-from basketry.operators.graphs import both_directions
-from basketry.operators.similarity import similar_baskets
-from basketry.scaling.checkpoints import materialize, measure, stage
+from basketry.functions.thresholds import (
+    magnitude,
+    reaches_share,
+    share_rounded_up,
+    support_for_share,
+)
+from basketry.operators.growth import frequent_pairs
+from basketry.scaling.checkpoints import Measured, materialize, measure, sized, stage
 from basketry.scaling.joins import lookup
 
+_OTHER_SIDE = {"item": "basket_id", "basket_id": "item"}
+
 
 def tolerant_itemsets(
     members: DataFrame,
@@ -25,60 +31,124 @@ def tolerant_itemsets(
     min_baskets: int,
     basket_share: float = 0.75,
     item_share: float = 0.65,
-    min_jaccard: float = 0.4,
+    n_refinements: int = 2,
 ) -> DataFrame:
     """One row per group of baskets and the large itemset that they nearly share.
 
     The tolerance is that of approximate frequent itemsets (Liu et al., SDM 2006): each of the
     group's baskets holds at least ``basket_share`` of the set, and each of the set's items is in
-    at least ``item_share`` of the group. Every row meets both limits exactly. The search is a
-    heuristic: it starts from baskets that are ``min_jaccard`` alike, and a basket is in one group.
+    at least ``item_share`` of the group. Every row meets both limits exactly. What else a basket
+    holds does not matter, and it may be in several groups.
+
+    The search is a heuristic. Any two baskets of a group share a certain number of items, and every
+    such overlap is a seed. A seed is refined by taking all baskets that nearly hold its items, and
+    then all items that these nearly all hold. A group that lies mostly in a larger one is dropped.
 
     Columns: ``group_id`` (the group's smallest basket id), ``itemset``, ``k``, ``n_baskets``,
     ``n_complete`` (its baskets that hold the whole set, which is all that exact mining sees),
     ``n_missing`` (the absent basket-item cells) and ``density``.
     """
-    alike = similar_baskets(members, min_jaccard, more_than=int(min_size * basket_share) - 1)
-    cells = stage(lookup(members, _groups(alike), "basket_id"))
+    if not 0.5 < basket_share <= 1:
+        raise ValueError(f"basket_share must be above 0.5 and at most 1, not {basket_share}")
+    matrix = sized(members)
+    degrees = {side: measure(members.groupBy(side).count()) for side in _OTHER_SIDE}
+    overlap = min(2 * support_for_share(k, basket_share) - k for k in range(min_size, 2 * min_size))
+    items = _distinct_groups(_seeds(matrix, overlap), "item", overlap)
+    for _ in range(n_refinements):
+        baskets = _near_most(items, "item", basket_share, matrix, degrees["item"])
+        baskets = _distinct_groups(baskets, "basket_id", min_baskets)
+        items = _near_most(baskets, "basket_id", item_share, matrix, degrees["basket_id"])
+        items = _distinct_groups(items, "item", min_size)
+    baskets = _near_most(items, "item", basket_share, matrix, degrees["item"])
+    cells = stage(_held(lookup(materialize(baskets), items, "group"), matrix))
     cells = _trim(cells, {"item": item_share, "basket_id": basket_share})
+    groups = _describe(cells).where((F.col("k") >= min_size) & (F.col("n_baskets") >= min_baskets))
+    return _without_variants(measure(groups), cells).select(
+        "group_id", "itemset", "k", "n_baskets", "n_complete", "n_missing", "density"
+    )
+
+
+def _seeds(matrix: Measured, overlap: int) -> DataFrame:
+    """``(group, item)``: the common items of every two baskets that share ``overlap`` items.
 
-    itemsets = (
-        cells.groupBy("group")
-        .agg(F.sort_array(F.collect_set("item")).alias("itemset"))
-        .withColumn("k", itemset_size("itemset"))
-        .where(F.col("k") >= min_size)
+    Of equal baskets two are enough to give every such set, so copies are not paired up.
+    """
+    contents = matrix.rows.groupBy("basket_id").agg(
+        F.count("*").alias("width"), F.bit_xor(F.xxhash64("item")).alias("content")
     )
-    holdings = cells.groupBy("group", "basket_id").agg(F.count("*").alias("n_held"))
-    return (
-        lookup(holdings, itemsets, "group")
-        .groupBy("group", "itemset", "k")
-        .agg(
-            F.min("basket_id").alias("group_id"),
-            F.count("*").alias("n_baskets"),
-            F.count_if(F.col("n_held") == F.col("k")).alias("n_complete"),
-            F.sum(F.col("k") - F.col("n_held")).alias("n_missing"),
-            (F.sum("n_held") / F.sum("k")).alias("density"),
-        )
-        .where(F.col("n_baskets") >= min_baskets)
-        .select("group_id", "itemset", "k", "n_baskets", "n_complete", "n_missing", "density")
+    two_of_each = (
+        contents.where(F.col("width") >= overlap)
+        .groupBy("width", "content")
+        .agg(F.array_distinct(F.array(F.min("basket_id"), F.max("basket_id"))).alias("ids"))
+        .select(F.explode("ids").alias("basket_id"), "width")
+    )
+    paired = measure(lookup(matrix.rows, two_of_each, "basket_id", "left_semi", "width"))
+    transposed = paired.rows.select("item", "basket_id").toDF("basket_id", "item")
+    a, b = (F.struct(f"support_{end}", f"item_{end}").cast(_node_type(matrix)) for end in "ab")
+    pairs = frequent_pairs(transposed, overlap).select(
+        F.xxhash64("item_a", "item_b").alias("group"),
+        F.least(a, b)["id"].alias("narrower"),
+        F.greatest(a, b)["id"].alias("basket_id"),
     )
+    offered = lookup(paired.rows.withColumnRenamed("basket_id", "narrower"), pairs, "narrower")
+    return _held(offered, paired).select("group", "item")
+
+
+def _node_type(matrix: Measured) -> str:
+    return f"struct<width: bigint, id: {dict(matrix.rows.dtypes)['basket_id']}>"
 
 
-def _groups(alike: DataFrame) -> DataFrame:
-    """``(basket_id, group)``: each basket joins the best-connected basket around it."""
-    edges = materialize(both_directions(alike, "basket_a", "basket_b"))
-    degrees = edges.groupBy(F.col("node").alias("group")).agg(F.count("*").alias("degree"))
-    around = edges.select("node", F.explode(F.array("node", "neighbour")).alias("group"))
+def _held(cells: DataFrame, matrix: Measured) -> DataFrame:
+    return lookup(cells, matrix, ["basket_id", "item"], "left_semi")
+
+
+def _distinct_groups(groups: DataFrame, side: str, min_size: int) -> DataFrame:
+    """Keep one of each set of equal ``(group, side)`` groups, if it has ``min_size`` rows."""
+    groups = materialize(groups)
+    chosen = (
+        groups.groupBy("group")
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64(side)).alias("content"))
+        .where(F.col("size") >= min_size)
+        .groupBy("size", "content")
+        .agg(F.min("group").alias("group"))
+    )
+    return stage(lookup(groups, chosen, "group", "left_semi", "size"))
+
+
+def _near_most(
+    groups: DataFrame, side: str, share: float, matrix: Measured, degrees: Measured
+) -> DataFrame:
+    """For ``(group, side)``: everything on the other side that meets ``share`` of the group.
+
+    Whatever does so meets one of the group's least connected members, so only those are followed,
+    and a popular item or a huge basket brings in no candidates.
+    """
+    other = _OTHER_SIDE[side]
+    classed = lookup(groups, degrees, side).withColumn("size_class", magnitude("count"))
+    # A group has at most one row per size class here, however large it is.
+    whole = Window.partitionBy("group")
+    needed = share_rounded_up(F.sum("count").over(whole), share)
+    from_here_on = F.sum("count").over(whole.orderBy(F.desc("size_class")))
+    followed = (
+        classed.groupBy("group", "size_class")
+        .count()
+        .select("group", "size_class", needed.alias("needed"), from_here_on.alias("n_left"))
+        .where(F.col("n_left") >= F.col("needed"))
+    )
+    probes = classed.join(followed, ["group", "size_class"]).select("group", side, "needed")
+    candidates = lookup(matrix.rows, probes, side).select("group", other, "needed").distinct()
     return (
-        lookup(around, degrees, "group")
-        .groupBy(F.col("node").alias("basket_id"))
-        .agg(F.max(F.struct("degree", "group"))["group"].alias("group"))
+        _held(candidates.join(groups, "group"), matrix)
+        .groupBy("group", other, "needed")
+        .count()
+        .where(F.col("count") >= F.col("needed"))
+        .select("group", other)
     )
 
 
 def _trim(cells: DataFrame, shares: dict[str, float]) -> DataFrame:
     """Drop items and baskets under their share of the group, in turn, until none is left."""
-    turns = cycle([("item", "basket_id"), ("basket_id", "item")])
+    turns = cycle(_OTHER_SIDE.items())
     n_settled = 0
     while n_settled < 2:
         side, other = next(turns)
@@ -90,3 +160,38 @@ def _trim(cells: DataFrame, shares: dict[str, float]) -> DataFrame:
             cells, n_settled = stage(lookup(cells, weak, ["group", side], "left_anti")), 0
         n_settled += 1
     return cells
+
+
+def _describe(cells: DataFrame) -> DataFrame:
+    itemsets = cells.groupBy("group").agg(F.sort_array(F.collect_set("item")).alias("itemset"))
+    holdings = (
+        cells.groupBy("group", "basket_id")
+        .agg(F.count("*").alias("n_held"))
+        .groupBy("group", "n_held")
+        .agg(F.count("*").alias("times"), F.min("basket_id").alias("first"))
+    )
+    k, times, n_held = F.col("k"), F.col("times"), F.col("n_held")
+    return (
+        holdings.join(itemsets.withColumn("k", itemset_size("itemset")), "group")
+        .groupBy("group", "itemset", "k")
+        .agg(
+            F.min("first").alias("group_id"),
+            F.sum(times).alias("n_baskets"),
+            F.sum(F.when(n_held == k, times).otherwise(0)).alias("n_complete"),
+            F.sum(times * (k - n_held)).alias("n_missing"),
+            F.sum(times * n_held).alias("n_cells"),
+        )
+        .withColumn("density", F.col("n_cells") / (k * F.col("n_baskets")))
+    )
+
+
+def _without_variants(groups: Measured, cells: DataFrame) -> DataFrame:
+    """Give every cell to the largest group that has it, and drop groups left with under half."""
+    claims = lookup(cells, groups.select("group", "n_cells"), "group", n_facts="n_cells")
+    won = (
+        claims.groupBy("basket_id", "item")
+        .agg(F.max(F.struct("n_cells", "group"))["group"].alias("group"))
+        .groupBy("group")
+        .count()
+    )
+    return groups.rows.join(won, "group").where(2 * F.col("count") >= F.col("n_cells"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import queue
 import tempfile
 import threading
@@ -15,6 +16,8 @@ from pyspark.sql import types as T
 from basketry import settings
 from basketry.sources import files
 
+logger = logging.getLogger(__name__)
+
 # What a value costs in one of Spark's rows, besides any text that it holds.
 _SLOT_BYTES = 16
 _VARIABLE_LENGTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
@@ -37,8 +40,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder, for results that should outlast the application."""
-    return f"{shared_folder(spark)}/basketry/{purpose}-{uuid.uuid4().hex}"
+    """An unused path for a report, model or table that should outlast the application.
+
+    It lies in the folder that ``spark.basketry.outputDir`` names, or else in the shared folder.
+    """
+    parent = spark.conf.get(settings.OUTPUT_DIR, None) or f"{shared_folder(spark)}/basketry"
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    logger.info("%s: %s", purpose, folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -46,7 +55,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lies in a folder that is created here, and that is removed when the application ends.
     """
-    own = new_folder(spark, "scratch")
+    own = f"{shared_folder(spark)}/basketry/scratch-{uuid.uuid4().hex}"
     system, path = files.locate(spark, own)
     if not system.exists(path) and system.mkdirs(path):
         system.deleteOnExit(path)
@@ -125,12 +134,22 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(saved, **totals)
 
 
-def measure_part(rows: DataFrame, condition: Column) -> tuple[DataFrame, Measured]:
-    """Checkpoint all of ``rows``, and measure those that meet ``condition`` in the same pass."""
-    saved, totals = materialize_with_totals(
-        rows, n_rows=F.count_if(condition), n_bytes=F.sum(F.when(condition, _row_bytes(rows)))
+def sized(stored: DataFrame) -> Measured:
+    """Measure a table that is checkpointed or stored already, without copying it."""
+    n_rows, n_bytes = stored.agg(F.count("*"), F.sum(_row_bytes(stored))).first()
+    return Measured(stored, n_rows, n_bytes or 0)
+
+
+def measure_part(
+    rows: DataFrame, condition: Column, **totals: Column
+) -> tuple[DataFrame, Measured, dict[str, int]]:
+    """Checkpoint ``rows``; in the same pass, measure those that meet ``condition`` and total all."""
+    n_bytes = F.sum(F.when(condition, _row_bytes(rows)))
+    saved, values = materialize_with_totals(
+        rows, n_rows=F.count_if(condition), n_bytes=n_bytes, **totals
     )
-    return saved, Measured(saved.where(condition), **totals)
+    part = Measured(saved.where(condition), values.pop("n_rows"), values.pop("n_bytes"))
+    return saved, part, values
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 from itertools import islice
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from basketry import frequent_itemsets
+from basketry import frequent_itemsets, settings
 from basketry.models import segments
 from basketry.models.recommender import Recommender, hit_rates, hold_out_last
 from basketry.operators import approximate
 from basketry.operators.itemsets import as_itemsets
-from basketry.operators.significance import itemset_significance
+from basketry.operators.significance import itemset_significance, swap_randomised
 from basketry.operators.tolerant import tolerant_itemsets
 from basketry.plans import common_sql, estimates
 from basketry.plans.baskets_sql import BASKET_SIZES
 from basketry.plans.ready_baskets_sql import SETS_WITH_SHARE
-from tests.helpers import frame, mapping, members_of, records_of, rows_of
+from basketry.sources.tables import table_path
+from tests.helpers import frame, mapping, members_of, pairs_of, records_of, rows_of
 
 
 def multiples(spark, n_baskets):
@@ -52,6 +55,18 @@ def test_a_large_table_is_mined_from_a_repeatable_sample(spark):
     assert mapping(again, value="est_support") == found
 
 
+def test_sets_just_outside_the_error_bounds_are_told_apart_in_a_sample(spark):
+    def items(name, per_10_000):
+        holds = ((F.col("id") + 131 * n) % 10_000 < per_10_000 for n in range(30))
+        return [F.when(held, f"{name}{n}") for n, held in enumerate(holds)]
+
+    members = F.array(*items("rare", 79), *items("common", 120))
+    records = spark.range(1_000_000).select("id", members).toDF("basket_id", "members")
+    found = mapping(approximate.sampled_itemsets(records, 0.01), value="est_support")
+    assert found == pytest.approx({(f"common{n}",): 12_000 for n in range(30)}, rel=0.2)
+    assert len(set(found.values())) > 1
+
+
 def test_a_small_table_is_mined_whole(spark, tables, duck):
     true = dict(duck.sql(SETS_WITH_SHARE).select("itemset", "support").fetchall())
     assert mapping(estimates.approx_frequent_itemsets(spark, tables), value="est_support") == true
@@ -138,7 +153,10 @@ def test_a_saved_model_fills_lists_with_the_popular_items_that_a_basket_lacks(sp
     ]
 
 
-def test_recommendations_beat_popularity_on_held_out_reviews(spark, tables, duck, user_baskets):
+def test_recommendations_beat_popularity_on_held_out_reviews(spark):
+    tables, duck = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), duckdb.connect()
+    duck.read_parquet(table_path(tables, "reviews")).create_view("reviews")
+    user_baskets = grouped(duck.sql(common_sql.USER_MEMBERS).fetchall())
     last = duck.sql(f"""
         SELECT user_id, arg_max(business_id, entered)
         FROM (SELECT user_id, business_id, min(review_id) AS entered
@@ -160,7 +178,7 @@ def test_recommendations_beat_popularity_on_held_out_reviews(spark, tables, duck
         assert len(set(items) & counts.keys() - training[user]) == 10
         hits += held_out[user] in items
         baseline += held_out[user] in islice((i for i in popular if i not in training[user]), 10)
-    assert hits >= (1.5 if len(held_out) >= 500 else 1) * baseline
+    assert hits >= 1.5 * baseline > 0
 
 
 def test_segments_separate_unlike_baskets_whatever_the_partitioning(spark):
@@ -212,6 +230,31 @@ def test_a_planted_set_is_significant_and_popular_items_meeting_are_not(spark, a
     assert rows_of(itemset_significance(members.repartition(3), frequent)) == rows_of(tested)
 
 
+@pytest.mark.parametrize("packed_items", [5, 512, 4096])
+def test_a_set_planted_only_in_wide_baskets_is_significant(spark, set_limit, packed_items):
+    set_limit(settings.PACKED_ITEMS, packed_items)
+    rng = random.Random(0)
+    fillers = [f"f{number}" for number in range(3000)]
+    baskets = {f"u{n}": rng.sample(fillers, 10) for n in range(1000)}
+    baskets |= {f"fan{n}": [*rng.sample(fillers, 520), *"xyz"] for n in range(20)}
+    planted = frame(spark, [(list("xyz"), 3, 20)], "itemset array<string>, k long, support long")
+    [tested] = itemset_significance(members_of(spark, baskets), planted).collect()
+    assert tested.significant and tested.expected_support < 5
+
+
+def test_random_copies_keep_both_margins_and_move_items_between_tiles(spark, set_limit):
+    set_limit(settings.TASK_CELLS, 200)
+    baskets = {f"u{n}": [f"i{n}"] for n in range(300)} | {"wide": [f"i{n}" for n in range(200)]}
+    copies = swap_randomised(members_of(spark, baskets), 3, seed=0)
+    for side, ids in zip(("basket_id", "item"), zip(*pairs_of(baskets))):
+        assert rows_of(copies, "copy", side) == Counter((n, key) for n in range(3) for key in ids)
+    first_tile = F.pmod(F.xxhash64(F.lit(0), "basket_id"), F.lit(4))
+    moved = copies.select(first_tile, "item").subtract(
+        members_of(spark, baskets).select(first_tile, "item")
+    )
+    assert moved.count() > 300
+
+
 def test_significant_sample_sets_are_frequent_and_above_chance(spark, tables, duck):
     frequent = duck.sql(common_sql.flat(common_sql.FREQUENT_REVIEW_SETS)).filter("k > 1").fetchall()
     found = estimates.significant_itemsets(spark, tables).collect()
@@ -219,17 +262,28 @@ def test_significant_sample_sets_are_frequent_and_above_chance(spark, tables, du
     assert all(row.expected_support <= row.max_random_support < row.support for row in found)
 
 
-def test_a_planted_set_is_recovered_although_no_basket_holds_it(spark):
+@pytest.mark.parametrize("n_unrelated", [12, 100])
+def test_planted_sets_are_recovered_whatever_else_their_baskets_hold(spark, n_unrelated):
     rng = random.Random(0)
-    planted, others = [f"p{n:02d}" for n in range(20)], [f"o{n}" for n in range(300)]
-    friends = {
-        f"friend{n}": planted[: 2 * n] + planted[2 * n + 2 :] + rng.sample(others, 3)
-        for n in range(5)
-    }
-    noise = {f"u{n}": rng.sample(others, 12) for n in range(60)}
-    baskets = friends | noise | {"hanger-on": planted[8:], "everything": planted + others}
+    others = [f"o{n}" for n in range(3000)]
+    baskets = {f"u{n}": rng.sample(others, 12) for n in range(60)}
+    expected = {}
+    for name in "pq":
+        planted = [f"{name}{n:02d}" for n in range(20)]
+        for n, friend in enumerate(["in both", *(f"{name} friend{n}" for n in range(5))]):
+            baskets.setdefault(friend, rng.sample(others, n_unrelated))
+            baskets[friend] += planted[: 2 * n] + planted[2 * n + 2 :]
+        baskets[f"{name} hanger-on"] = planted[8:]
+        expected["in both", tuple(planted), 20, 6, 0, 12, 0.9] = 1
     found = tolerant_itemsets(members_of(spark, baskets), min_size=10, min_baskets=3)
-    assert rows_of(found) == {("friend0", tuple(planted), 20, 5, 0, 10, 0.9): 1}
+    assert rows_of(found) == expected
+
+
+def test_thousands_of_equal_baskets_join_a_group_without_being_paired(spark):
+    planted = [f"p{n:02d}" for n in range(12)]
+    baskets = {f"copy{n:04d}": planted for n in range(9000)} | {"nearly": planted[2:]}
+    [found] = tolerant_itemsets(members_of(spark, baskets), min_size=10, min_baskets=3).collect()
+    assert found[:6] == ("copy0000", planted, 12, 9001, 9000, 2)
 
 
 def test_tolerant_sample_sets_are_nearly_held_by_their_users(spark, tables, user_baskets):

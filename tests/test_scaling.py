@@ -57,7 +57,7 @@ def test_one_huge_value_keeps_a_table_from_being_broadcast(spark, set_limit):
 
 
 def test_a_part_is_measured_while_all_rows_are_kept(spark):
-    everything, part = measure_part(spark.range(10), F.col("id") < 3)
+    everything, part, _ = measure_part(spark.range(10), F.col("id") < 3)
     assert (everything.count(), part.n_rows, part.rows.count()) == (10, 3, 3)
 
 

@@ -1,4 +1,4 @@
-"""The two pieces of array code that run inside tasks, on many generated inputs."""
+"""The pieces of code that run inside tasks, on many generated inputs."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from basketry.operators.fptree_task import mine_paths
 from basketry.operators.growth_task import grow_shard
-from basketry.operators.swap_task import randomise_block
+from basketry.operators.swap_task import randomise_tiles
 from tests.helpers import all_supports
 
 item_sets = st.sets(st.integers(0, 7), min_size=2).map(sorted)
@@ -56,9 +57,16 @@ def test_merging_inseparable_items_keeps_every_closed_set(baskets, min_support,
 @generated
 @given(st.lists(item_sets, min_size=1, max_size=15), st.integers(0, 99))
 def test_swapping_keeps_basket_sizes_and_item_counts(baskets, seed):
-    block = [{"block": 0, "basket_id": n, "codes": items} for n, items in enumerate(baskets)]
-    for copy in randomise_block(pa.Table.from_pylist(block), 2, seed):
-        shuffled = copy["codes"].to_pylist()
-        assert all(items == sorted(set(items)) for items in shuffled)
-        assert list(map(len, shuffled)) == list(map(len, baskets))
-        assert Counter(sum(shuffled, [])) == Counter(sum(baskets, []))
+    cells = [(n % 2, n, item) for n, items in enumerate(baskets) for item in items]
+    table = pa.table(list(zip(*cells)), names=["tile", "basket_id", "item"])
+    shuffled = list(zip(*randomise_tiles(table, 4, [seed]).to_pydict().values()))
+    assert len(set(shuffled)) == len(cells)
+    assert Counter(key for key, _ in shuffled) == Counter(key for _, key, _ in cells)
+    assert Counter((n % 2, item) for n, item in shuffled) == Counter(cell[::2] for cell in cells)
+
+
+@generated
+@given(weighted_baskets, st.integers(1, 6))
+def test_a_tree_gives_what_brute_force_does(baskets, min_support):
+    found = sorted((tuple(sorted(ids)), n) for ids, n in mine_paths(baskets, min_support) if ids[1:])
+    assert found == sorted(brute_force(baskets, min_support).items())
