@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketry import settings
 from basketry.functions.itemsets import distinct_items
 from basketry.operators.preparation import with_both_ids
-from basketry.scaling.checkpoints import materialize, materialize_with_totals
+from basketry.scaling.checkpoints import materialize, materialize_with_totals, measure
 from basketry.scaling.joins import lookup
 from basketry.scaling.ranking import numbered
 
@@ -29,14 +29,18 @@ def basket_rows(edges: DataFrame, by: str, keep: Sequence[str] = ()) -> DataFram
 
 
 def basket_members(rows: DataFrame, more_than: int = 0, per: Sequence[str] = ()) -> DataFrame:
-    """Checkpointed members ``(*per, basket_id, item)`` of baskets with over ``more_than`` rows."""
+    """The members ``(*per, basket_id, item)`` of baskets with over ``more_than`` rows.
+
+    They come from a checkpoint, so reading them again never repeats a shuffle.
+    """
     keys = [*per, "basket_id"]
-    counted = rows.groupBy(*keys, "item").agg(F.count("*").alias("times"))
-    if more_than > 0:
-        counted = materialize(counted)
-        sizes = counted.groupBy(*keys).agg(F.sum("times").alias("n_rows"))
-        counted = lookup(counted, filter_baskets(sizes, more_than), keys, "left_semi", "n_rows")
-    return materialize(counted.drop("times"))
+    if more_than <= 0:
+        return materialize(rows.select(*keys, "item").distinct())
+    counted = materialize(rows.groupBy(*keys, "item").agg(F.count("*").alias("times")))
+    sizes = counted.groupBy(*keys).agg(F.sum("times").alias("n_rows"))
+    kept = measure(filter_baskets(sizes, more_than))
+    members = lookup(counted.drop("times"), kept, keys, "left_semi", "n_rows")
+    return members if kept.fits_broadcast else materialize(members)
 
 
 def counted_baskets(rows: DataFrame, n_items: int) -> tuple[DataFrame, int]:

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.itemsets import contains_all, items_after
 from basketry.operators.baskets import item_column
 from basketry.operators.counting import item_supports
 from basketry.operators.encoding import EncodedBaskets, encode_baskets
-from basketry.scaling.checkpoints import Measured, measure
+from basketry.scaling.checkpoints import Measured, measure, sized
 from basketry.scaling.joins import lookup
 
 
@@ -46,16 +46,12 @@ def encode_for(members: DataFrame, itemsets: DataFrame) -> EncodedBaskets:
     return encode_baskets(members, item_supports(members).join(wanted, "item", "left_semi"))
 
 
-def matches(
-    baskets: EncodedBaskets, wanted: Measured, carry: Sequence[str], only: Column | None = None
-) -> DataFrame:
+def matches(baskets: EncodedBaskets, wanted: Measured, carry: Sequence[str]) -> DataFrame:
     """The baskets' keys and the ``carry`` columns of each row of ``wanted`` that a basket holds.
 
     ``wanted`` has sorted ``codes``. If the baskets have values, so has each match, in the order of
-    those codes. The condition ``only`` limits which baskets are tested; it may use their keys and
-    ``head``, the code of the itemset's rarest item.
+    those codes.
     """
-    only = F.lit(True) if only is None else only
     by_head = wanted.select(
         *carry,
         F.col("codes").alias("_all"),
@@ -63,7 +59,7 @@ def matches(
         items_after("codes", 0).alias("_rest"),
     )
     columns = [*baskets.keys, *carry]
-    tested = lookup(baskets.tails().where(only), by_head, "head")
+    tested = lookup(baskets.tails(), by_head, "head")
     found = tested.where(contains_all("tail", "_rest"))
     if baskets.has_values:
         # The head is not in its tail, so its position is 0, which is where its value is.
@@ -73,14 +69,12 @@ def matches(
         found = found.select(*columns)
     if baskets.wide is None:
         return found
-    return found.unionByName(_wide_matches(baskets, by_head, columns, only).select(*found.columns))
+    return found.unionByName(_wide_matches(baskets, by_head, columns).select(*found.columns))
 
 
-def _wide_matches(
-    baskets: EncodedBaskets, by_head: Measured, columns: Sequence[str], only: Column
-) -> DataFrame:
+def _wide_matches(baskets: EncodedBaskets, by_head: Measured, columns: Sequence[str]) -> DataFrame:
     """Matches in baskets that have no array: look up each item, and count those found."""
-    heads = baskets.wide.select(*baskets.keys, F.col("code").alias("head")).where(only)
+    heads = baskets.wide.select(*baskets.keys, F.col("code").alias("head"))
     tested = lookup(heads, by_head, "head")
     required = tested.select(*columns, "_all", F.explode("_all").alias("code"))
     totals = [F.count("*").alias("_n_held")]
@@ -88,22 +82,18 @@ def _wide_matches(
         cells = F.sort_array(F.collect_list(F.struct("code", "value")))
         totals.append(cells["value"].alias("values"))
     return (
-        lookup(required, baskets.wide, [*baskets.keys, "code"])
+        lookup(required, sized(baskets.wide), [*baskets.keys, "code"])
         .groupBy(*columns, "_all")
         .agg(*totals)
         .where(F.col("_n_held") == F.size("_all"))
     )
 
 
-def count_matches(
-    baskets: EncodedBaskets, coded: DataFrame, per: Sequence[str] = (), only: Column | None = None
-) -> DataFrame:
+def count_matches(baskets: EncodedBaskets, coded: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add ``per`` and ``support`` to the rows with ``codes`` that at least one basket holds."""
     wanted = measure(coded.withColumn("_itemset_id", F.monotonically_increasing_id()))
-    # A condition on single baskets cannot be applied to one that stands for many.
-    counted = baskets.merged if only is None else baskets.with_key("weight", F.lit(1))
     counts = (
-        matches(counted, wanted, ["_itemset_id"], only)
+        matches(baskets.merged, wanted, ["_itemset_id"])
         .groupBy("_itemset_id", *per)
         .agg(F.sum("weight").alias("support"))
     )

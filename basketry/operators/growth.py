@@ -27,7 +27,7 @@ from basketry.functions.thresholds import check_support
 from basketry.operators import growth_task
 from basketry.operators.baskets import item_column, long_form
 from basketry.operators.encoding import EncodedBaskets, encode_baskets
-from basketry.operators.wide import wide_tails
+from basketry.operators.wide import pairs_with_wide, wide_tails
 from basketry.scaling.checkpoints import materialize, materialize_with_totals, measure, stage
 from basketry.scaling.joins import lookup
 
@@ -145,8 +145,9 @@ def mine_encoded(
 
 def frequent_code_pairs(baskets: EncodedBaskets) -> DataFrame:
     """``(head, partner, support)`` for the frequent pairs of encoded baskets."""
-    tails, _ = all_tails(baskets)
-    return _frequent_partners(tails)
+    if baskets.wide is not None:
+        return pairs_with_wide(baskets)
+    return _frequent_partners(baskets.merged.tails())
 
 
 def all_tails(baskets: EncodedBaskets) -> tuple[DataFrame, int]:

@@ -10,7 +10,7 @@ from basketry.operators.baskets import basket_members
 from basketry.operators.counting import item_supports
 from basketry.operators.encoding import EncodedBaskets, encode_baskets
 from basketry.operators.growth import frequent_pairs
-from basketry.scaling.checkpoints import measure
+from basketry.scaling.checkpoints import sized
 from basketry.scaling.joins import lookup
 from basketry.scaling.ranking import first_per_group
 
@@ -67,7 +67,7 @@ def similar_baskets(members: DataFrame, min_jaccard: float, more_than: int = 0)
         .where(F.col("n_matches") >= F.least(needed, F.lit(_PREFIX_MATCHES)))
     )
 
-    items = measure(eligible)
+    items = sized(eligible)
     offered = lookup(items.rows.withColumnRenamed("basket_id", "small"), candidates, "small")
     held = items.select(F.col("basket_id").alias("large"), "item")
     n_common = F.col("n_common")

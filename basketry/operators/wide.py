@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from basketry import settings
 from basketry.functions.thresholds import magnitude
 from basketry.operators.encoding import EncodedBaskets, oversized_baskets
-from basketry.scaling.checkpoints import Measured, measure
+from basketry.scaling.checkpoints import Measured, materialize, measure, sized
 from basketry.scaling.joins import lookup
 
+_PAIR = ["code_a", "code_b"]
+
 
 def co_occurrences(
     members: DataFrame, keys: Sequence[str], item: str, at_most: float = math.inf
@@ -50,52 +52,71 @@ def wide_tails(baskets: EncodedBaskets) -> DataFrame:
     A tail keeps only the codes that can be frequent together with its head, so its length follows
     the result and not the basket. The baskets' keys must include ``weight`` and ``min_support``.
     """
-    narrow_pairs = baskets.merged.tails().select(
-        F.col("head").alias("code_a"), F.explode("tail").alias("code_b"), "weight"
-    )
     return (
-        promising_wide_pairs(baskets.wide, baskets.keys, narrow_pairs)
+        _wide_meetings(baskets, measure(promising_pairs(baskets)))
         .groupBy(*baskets.keys, F.col("code_a").alias("head"))
         .agg(F.sort_array(F.collect_list("code_b")).alias("tail"))
     )
 
 
-def promising_wide_pairs(
-    wide: DataFrame, keys: Sequence[str], narrow_pairs: DataFrame
-) -> DataFrame:
-    """``(*keys, code_a, code_b)`` for each wide basket and possibly frequent pair inside it.
+def pairs_with_wide(baskets: EncodedBaskets) -> DataFrame:
+    """``(head, partner, support)`` for the frequent pairs, with ordinary baskets paired up once."""
+    candidates = measure(promising_pairs(baskets))
+    in_narrow = candidates.rows.select(*_PAIR, "min_support", F.col("narrow").alias("weight"))
+    return (
+        in_narrow.union(_wide_meetings(baskets, candidates).select(*in_narrow.columns))
+        .groupBy(F.col("code_a").alias("head"), F.col("code_b").alias("partner"), "min_support")
+        .agg(F.sum("weight").alias("support"))
+        .where(F.col("support") >= F.col("min_support"))
+        .drop("min_support")
+    )
+
+
+def promising_pairs(baskets: EncodedBaskets) -> DataFrame:
+    """``(code_a, code_b, min_support, narrow)`` for the pairs that may be frequent.
 
     This is prefix filtering (Bayardo, Ma and Srikant, WWW 2007). Each item sets aside its widest
     baskets, as long as they are too few to make anything frequent on their own. A frequent pair
     must then also meet in a basket that neither item set aside. Only pairs found there, and still
-    able to reach the support, are looked up in the wide baskets.
-
-    ``narrow_pairs`` is ``(code_a, code_b, weight)`` for the meetings in all other baskets.
+    able to reach the support, need to be looked up in the wide baskets. ``narrow`` is a pair's
+    support among the ordinary baskets.
     """
-    reach = _wide_reach(wide)
+    reach = _wide_reach(baskets.wide)
     searched = measure(
-        lookup(wide, reach.select("code", "widest_searched"), "code")
+        lookup(baskets.wide, reach.select("code", "widest_searched"), "code")
         .where(magnitude("width") <= F.col("widest_searched"))
-        .select(*keys, "code")
+        .select(*baskets.keys, "code")
+    )
+    meetings = baskets.merged.tails().select(
+        F.col("head").alias("code_a"),
+        F.explode("tail").alias("code_b"),
+        "min_support",
+        "weight",
+        F.col("weight").alias("narrow"),
     )
-    meetings = narrow_pairs
     if searched.n_rows:
-        wide_pairs = co_occurrences(searched.rows, keys, "code")
-        meetings = meetings.unionByName(wide_pairs.select(*narrow_pairs.columns))
-
-    for side in "ab":
-        described = [F.col(name).alias(f"{name}_{side}") for name in reach.rows.columns]
-        meetings = lookup(meetings, reach.select(*described), f"code_{side}")
-    unseen_at_most = F.least(F.greatest("set_aside_a", "set_aside_b"), "reach_a", "reach_b")
-    candidates = (
-        meetings.groupBy("code_a", "code_b")
-        .agg((F.sum("weight") + F.max(unseen_at_most - F.col("min_support_a"))).alias("margin"))
-        .where(F.col("margin") >= 0)
-        .select("code_a", "code_b")
+        in_wide = co_occurrences(searched.rows, baskets.keys, "code").withColumn("narrow", F.lit(0))
+        meetings = meetings.union(in_wide.select(*meetings.columns))
+    pairs = meetings.groupBy(*_PAIR, "min_support").agg(
+        F.sum("weight").alias("seen"), F.sum("narrow").alias("narrow")
     )
-    holding_a = lookup(wide.select(*keys, F.col("code").alias("code_a")), candidates, "code_a")
-    holding_b = wide.select(*keys, F.col("code").alias("code_b"))
-    return lookup(holding_a, holding_b, [*keys, "code_b"], "left_semi")
+    for side in "ab":
+        described = (F.col(name).alias(f"{name}_{side}") for name in ("code", "reach", "set_aside"))
+        # A shuffle join reads its rows twice, and these are the outcome of all the pairing.
+        pairs = pairs if reach.fits_broadcast else materialize(pairs)
+        pairs = lookup(pairs, reach.select(*described), f"code_{side}", "left").fillna(0)
+        pairs = pairs.where(F.col("narrow") + F.col(f"reach_{side}") >= F.col("min_support"))
+    unseen_at_most = F.greatest("set_aside_a", "set_aside_b")
+    promising = pairs.where(F.col("seen") + unseen_at_most >= F.col("min_support"))
+    return promising.select(*_PAIR, "min_support", "narrow")
+
+
+def _wide_meetings(baskets: EncodedBaskets, pairs: Measured) -> DataFrame:
+    """The baskets' keys, ``code_a`` and ``code_b`` for each wide basket and pair that it holds."""
+    wide = sized(baskets.wide)
+    holding_a, holding_b = (wide.select(*baskets.keys, F.col("code").alias(end)) for end in _PAIR)
+    offered = lookup(holding_a.rows, pairs.select(*_PAIR), "code_a")
+    return lookup(offered, holding_b, [*baskets.keys, "code_b"], "left_semi")
 
 
 def _wide_reach(wide: DataFrame) -> Measured:

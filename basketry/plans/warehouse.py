@@ -25,13 +25,11 @@ def region_supplier_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     europe = table("region").where(F.col("r_name") == "EUROPE")
     nations = table("nation").join(europe, F.col("n_regionkey") == F.col("r_regionkey"))
     european = table("supplier").join(nations, F.col("s_nationkey") == F.col("n_nationkey"))
-    suppliers, orders = together(
-        spark,
-        lambda: measure(european.select(F.col("s_suppkey").alias("l_suppkey"))),
-        lambda: measure(table("orders").withColumnRenamed("o_orderkey", "l_orderkey")),
-    )
+    suppliers = european.select(F.col("s_suppkey").alias("l_suppkey"))
     lines = lookup(table("lineitem").select("l_orderkey", "l_suppkey"), suppliers, "l_suppkey")
-    rows = _rows(lookup(lines, orders, "l_orderkey"), "o_custkey", "l_suppkey")
+    # Two fact tables: Spark knows their sizes, and splits a huge order by itself.
+    orders = table("orders").withColumnRenamed("o_orderkey", "l_orderkey")
+    rows = _rows(lines.join(orders, "l_orderkey"), "o_custkey", "l_suppkey")
     return flatten_itemsets(frequent_itemsets(basket_members(rows, ACTIVE_ROWS), 40))
 
 

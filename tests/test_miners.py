@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from basketry import apriori, compare_miners, fpgrowth_itemsets, frequent_itemsets, settings
 from basketry.operators import son
-from basketry.operators.fpgrowth import TooLargeForMllib, independent_itemsets
 from basketry.operators.growth import all_tails, encode_frequent, frequent_pairs, mine_encoded
+from basketry.operators.wide import promising_pairs
 from tests.helpers import (
     SIX_USERS,
     all_supports,
@@ -168,18 +168,35 @@ def test_son_on_business_baskets_and_on_active_users(spark):
     assert mapping(son.son_active_baskets(edges, 2, 3, n_chunks=2)) == all_supports(active, 3)
 
 
-def test_the_cross_check_uses_apriori_where_mllib_would_not_fit(spark, set_limit):
-    set_limit(settings.FPGROWTH_ITEMS, 2)
-    members = members_of(spark, SIX_USERS)
-    with pytest.raises(TooLargeForMllib):
-        fpgrowth_itemsets(members, 3)
-    assert mapping(independent_itemsets(members, 3)) == all_supports(SIX_USERS, 3)
+def test_the_second_pass_over_business_baskets_removes_false_candidates(spark):
+    by_business = random_baskets(10)
+    edges = members_of(spark, by_business).toDF("business_id", "user_id")
+    candidates = son.son(son.chunked_members(edges, "business", 0, 8, n_chunks=2), 8)
+    assert not candidates.where("NOT frequent").isEmpty()
+    assert mapping(son.confirmed(candidates)) == all_supports(by_business, 8)
 
 
-def test_mllib_takes_the_longest_basket_that_it_is_offered(spark):
-    items = [f"{number:03d}" for number in range(200)]
-    members = members_of(spark, {"long": items} | {item: [item] for item in items})
-    assert mapping(fpgrowth_itemsets(members, 2)) == {(item,): 2 for item in items}
+def test_fpgrowth_takes_a_basket_of_thousands_of_frequent_items(spark):
+    items = [f"{number:04d}" for number in range(4000)]
+    couples = [tuple(items[at : at + 2]) for at in range(0, len(items), 2)]
+    members = members_of(spark, {"long": items} | {couple[0]: couple for couple in couples})
+    assert mapping(fpgrowth_itemsets(members, 2)) == dict.fromkeys([*zip(items), *couples], 2)
+
+
+def test_fpgrowth_splits_a_tree_that_is_too_large_for_one_task(spark, set_limit, no_broadcasts):
+    set_limit(settings.TASK_CELLS, 200)
+    set_limit(settings.PACKED_ITEMS, 4)
+    baskets = random_baskets(6)
+    found = fpgrowth_itemsets(members_of(spark, baskets), 4, num_partitions=3)
+    assert mapping(found) == all_supports(baskets, 4)
+
+
+def test_pairs_are_counted_before_they_are_joined_to_the_wide_baskets(spark, set_limit, capsys):
+    set_limit(settings.PACKED_ITEMS, 5)
+    members = members_of(spark, {"wide": "abcdef", "1": "abc", "2": "def"})
+    promising_pairs(encode_frequent(members, 2)).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Join") < plan.index("HashAggregate") < plan.index("Generate")
 
 
 def test_results_are_compared_as_sets_and_not_by_position(spark):
