@@ -12,6 +12,7 @@ from basketry.plans import (
     baskets,
     estimates,
     files,
+    insights,
     maintenance,
     mining,
     ready_baskets,
@@ -20,6 +21,7 @@ from basketry.plans import (
     warehouse,
     watchlists,
 )
+from basketry.settings import OUTPUT_DIR
 from basketry.sources.files import require_new
 
 _MODULES = (
@@ -32,6 +34,7 @@ _MODULES = (
     watchlists,
     warehouse,
     associations,
+    insights,
     streams,
     estimates,
 )
@@ -50,6 +53,14 @@ def describe_queries() -> str:
 
 
 def write_query(spark: SparkSession, name: str, folder: str, output_path: str) -> None:
-    """Run a query on the tables in ``folder`` and write its result as Parquet."""
+    """Run a query on the tables in ``folder`` and write its result as Parquet.
+
+    Any reports, models or quarantined lines go beside it, into ``<output_path>-files``.
+    """
     require_new(spark, output_path)
-    QUERIES[name](spark, folder).write.parquet(output_path)
+    usual = spark.conf.get(OUTPUT_DIR, "")
+    spark.conf.set(OUTPUT_DIR, usual or f"{output_path.rstrip('/')}-files")
+    try:
+        QUERIES[name](spark, folder).write.parquet(output_path)
+    finally:
+        spark.conf.set(OUTPUT_DIR, usual)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ from basketry.jobs.preparation import prepare_edges
 from basketry.operators.itemsets import flatten_itemsets
 from basketry.operators.preparation import EDGE_COLUMNS, with_filled_ids
 from basketry.plans.inputs import STATE, raw_json_files, watched_itemsets
-from basketry.scaling.checkpoints import new_folder
+from basketry.scaling.checkpoints import measure, new_folder
 from basketry.scaling.joins import lookup
 from basketry.sources.edge_csv import archived_header, read_exported_edges, write_edges_csv
 from basketry.sources.itemset_files import read_itemsets, survives_as_text, write_itemsets
 from basketry.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def prepare_state_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the raw directory and reviews into the CSV of one state's user-business pairs."""
@@ -65,7 +69,10 @@ def edge_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def itemset_store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the watched itemsets as a table and as text, load both, and check that they agree."""
+    """Save the watched itemsets as a table and as text, load both, and check that they agree.
+
+    The itemsets that the text layout cannot carry are reported in a table of their own.
+    """
     path = new_folder(spark, "itemsets")
     write_itemsets(watched_itemsets(spark, folder), f"{path}/parquet")
     table = read_itemsets(spark, f"{path}/parquet")
@@ -73,4 +80,8 @@ def itemset_store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     text = read_itemsets(spark, f"{path}/text", "text")
     if not table.where(survives_as_text("itemset")).join(text, "itemset", "left_anti").isEmpty():
         raise RuntimeError(f"{path}/text does not hold the itemsets that were saved")
+    lost = measure(table.where(~survives_as_text("itemset")))
+    write_itemsets(lost.rows, f"{path}/not-in-text")
+    if lost.n_rows:
+        logger.warning("text cannot carry the %d itemsets in %s/not-in-text", lost.n_rows, path)
     return flatten_itemsets(table.withColumn("line", saved_itemset("itemset")))

@@ -91,9 +91,14 @@ def archived_header(lines: DataFrame) -> str:
     return (first["line"] if first else None) or ""
 
 
-def write_edges_csv(edges: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each with the header ``user_id,business_id``."""
-    edges.select("user_id", "business_id").write.options(**_DIALECT).csv(path, header=True)
+def write_edges_csv(edges: DataFrame, path: str, file_rows: int = 2_000_000) -> None:
+    """Write a new folder of CSV files, each with the header ``user_id,business_id``.
+
+    A quoted id may hold a line break, so a file cannot be split and is later read by one task.
+    That is why no file gets more than ``file_rows`` rows.
+    """
+    writer = edges.select("user_id", "business_id").write.option("maxRecordsPerFile", file_rows)
+    writer.options(**_DIALECT).csv(path, header=True)
 
 
 def read_exported_edges(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

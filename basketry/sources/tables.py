@@ -15,8 +15,9 @@ SCHEMAS = {
         "review_id bigint, user_id string, business_id string, stars int, "
         "reviewed_at timestamp, received_at timestamp"
     ),
-    "businesses": "business_id string, state string, category string",
+    "businesses": "business_id string, city string, state string, category string",
     "basket_records": "basket_id bigint, made_at timestamp, members array<string>",
+    "priced_baskets": "basket_id bigint, members array<struct<code: string, amount: bigint>>",
     "watch_itemsets": "entry_id bigint, list_name string, members array<string>",
     "review_lines": _LINES,
     "business_lines": _LINES,

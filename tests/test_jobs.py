@@ -6,11 +6,15 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry import cli, frequent_itemsets
 from basketry.jobs import chain, maintenance
 from basketry.jobs.levels import mine_by_level
 from basketry.jobs.mining import report_itemsets
+from basketry.operators import encoding
+from basketry.plans import reports
+from basketry.plans.catalog import write_query
 from basketry.sources import files
 from basketry.sources.edge_csv import read_exported_edges
 from basketry.sources.stored import InputChanged
@@ -257,3 +261,25 @@ def test_the_itemset_table_follows_the_baskets(spark, tmp_path):
     }
     assert rows_of(table.refresh(mined), "action") == {("keep",): 4}
     assert mapping(table.read()) == all_supports(new, 2)
+
+
+def test_a_fault_in_the_first_miner_shows_in_the_comparison(spark, tables, monkeypatch):
+    pack = encoding._pack
+
+    def losing_an_item(coded, keys):
+        return pack(coded, keys).withColumn("codes", F.slice("codes", 2, 1000))
+
+    monkeypatch.setattr(encoding, "_pack", losing_an_item)
+    counts = mapping(reports.miner_comparison(spark, tables), "label", "count")
+    assert counts["Intersection"] <= counts["Task2"] < counts["Task3"]
+
+
+def test_a_delivery_confirms_only_the_sets_that_both_sources_have(spark, tmp_path):
+    archive = edges_of(spark, {str(user): "ab" for user in range(15)})
+    lines = [f'{{"user_id": {n}, "business_id": "{b}"}}' for n in range(16) for b in "bcd"]
+    archive.write.parquet(f"{tmp_path}/reviews.parquet")
+    lines_of(spark, lines).write.parquet(f"{tmp_path}/review_lines.parquet")
+    write_query(spark, "confirmed_itemsets", str(tmp_path), f"{tmp_path}/result")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == {("b", 1, 15, 16): 1}
+    [comparison] = (tmp_path / "result-files").glob("comparison-*")
+    assert folder_text(comparison) == "Archive,3\nDelivery,7\nIntersection,1\n"
