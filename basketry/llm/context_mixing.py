@@ -72,7 +72,8 @@ def train_mixing_model(
     if not 12 <= slot_bits <= 22:
         raise ValueError("slot_bits must be from 12 to 22")
     texts = texts_of(documents)
-    counts = as_bytes(texts.select("text")).mapInArrow(partial(_count, slot_bits=slot_bits), _COUNTS)
+    count = partial(_count, slot_bits=slot_bits)
+    counts = as_bytes(texts.select("text")).mapInArrow(count, _COUNTS)
     subtotals = (
         counts.withColumn("wave", F.floor(F.spark_partition_id() / _FAN_IN))
         .repartition("shard", "wave")

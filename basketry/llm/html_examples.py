@@ -89,8 +89,8 @@ class _Layout:
 
     def _header(self) -> str:
         name, motto = self._words(_OTHER, 1, 3), self._words(_OTHER, 2, 10)
-        tag = self._random.choice(["a", "div", "h1"])
-        return self._box("header", f"<{tag}>{name}</{tag}><p>{self._random.choice([motto, ''])}</p>")
+        tag, motto = self._random.choice(["a", "div", "h1"]), self._random.choice([motto, ""])
+        return self._box("header", f"<{tag}>{name}</{tag}><p>{motto}</p>")
 
     def _notice(self) -> str:
         return self._box("cookie", f"<p>{self._words(_OTHER, 8, 40)} <a>{_OTHER}</a></p>")

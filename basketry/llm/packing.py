@@ -153,7 +153,8 @@ def _match(ranked: DataFrame, sweep: _Sweep, first_new_id: int) -> DataFrame:
     The stack passes a height at most twice per distinct size, so no window here is large.
     """
     spark = ranked.sparkSession
-    rows = ranked.join(F.broadcast(spark.createDataFrame(sweep.runs)), ["slice", "size", "is_piece"])
+    runs = F.broadcast(spark.createDataFrame(sweep.runs))
+    rows = ranked.join(runs, ["slice", "size", "is_piece"])
     before = F.col("before") + (F.col("serial") - F.col("first_serial")) * F.col("step")
     heights = F.when(F.col("is_piece"), F.array(before)).otherwise(
         F.sequence(before + 1, before + F.col("step"))

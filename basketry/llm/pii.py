@@ -40,7 +40,7 @@ def train_tagger(labelled: DataFrame, max_texts: int = 5_000, epochs: int = 3) -
             truth = np.zeros((len(first), len(KINDS)), bool)
             for span in spans or ():
                 if span and span.kind in KINDS:
-                    truth[(starts == span.start) & (ends == span.end), KINDS.index(span.kind)] = True
+                    truth[:, KINDS.index(span.kind)] |= (starts == span.start) & (ends == span.end)
             if len(first):
                 examples.append(Example(first, end, features.astype(np.int32), truth))
     return fit(examples, 1 << FEATURE_BITS, len(KINDS), epochs)

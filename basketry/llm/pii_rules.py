@@ -6,7 +6,7 @@ import re
 import string
 from collections.abc import Iterator
 
-# The kinds of personal data, in the order that breaks ties between spans. Rules find the first four.
+# The kinds of personal data, in the order that breaks ties. Rules find the first four.
 KINDS = ("email", "ip", "card", "phone", "ssn", "secret", "name")
 
 # A digit's contribution to the Luhn checksum when it is doubled.

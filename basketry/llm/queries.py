@@ -1,4 +1,4 @@
-"""Ready-made corpus queries, each a function of ``(spark, folder)`` over the tables in ``tables``."""
+"""Ready-made corpus queries, each a function of ``(spark, folder)`` over the corpus tables."""
 
 from __future__ import annotations
 

@@ -35,7 +35,9 @@ def marginals(first: np.ndarray, end: np.ndarray, scores: np.ndarray) -> np.ndar
     return np.exp(scores + (forward[first] + backward[end] - forward[-1])[:, None])
 
 
-def _log_totals(end: np.ndarray, length: np.ndarray, score: np.ndarray, n_tokens: int) -> np.ndarray:
+def _log_totals(
+    end: np.ndarray, length: np.ndarray, score: np.ndarray, n_tokens: int
+) -> np.ndarray:
     """The log of the summed weight of all labellings of each prefix of the tokens."""
     longest = int(length.max())
     arriving = np.full((n_tokens + 1, longest), -np.inf)

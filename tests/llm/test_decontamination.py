@@ -83,7 +83,7 @@ def test_empty_tables(spark):
 def test_leaks_among_the_sample_documents(spark, tables):
     items = sample_column(tables, "benchmark", "item_id", "text").values()
     texts = sample_column(tables, "documents", "doc_id", "text")
-    leaks = {key: sum(item.upper() in text.upper() for item in items) for key, text in texts.items()}
+    leaks = {key: sum(item.upper() in texts[key].upper() for item in items) for key in texts}
     found = by_id(queries.benchmark_contamination(spark, tables))
     assert any(leaks.values())
     assert {key: row.n_items for key, row in found.items()} == leaks

@@ -40,7 +40,7 @@ LAYOUTS = [
     <div class=story-part><h2>More</h2><p>See this {SECOND}<p>End.</div>""",
     f"""<article class="post has-comments tag-social">{STORY}</article>
     <ol class=comment-list>{f"<li><p>{CHATTER}" * 9}</ol>""",
-    f"<div id=content><div class=x1>{STORY}</div><div class=x2><h3>About</h3><p>{CHATTER}</div></div>",
+    f"<div id=content><div class=x1>{STORY}</div><div class=x2><h3>About</h3><p>{CHATTER}",
     f"""<table><tr><td>{LINKS}<td><b>The title</b><br><br>{FIRST}<br>More<br> <br>
     See this {SECOND} End.<tr><td>Copyright 2020 the authors</table>""",
     STORY,

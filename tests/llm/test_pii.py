@@ -89,7 +89,8 @@ def test_held_out_sentences_are_tagged_well(spark, weights):
     ],
 )
 def test_the_field_adds_what_rules_miss(weights, kind, text, values):
-    found = [(k, text[start:end], by_rule) for k, start, end, by_rule in pii.text_spans(text, weights)]
+    spans = pii.text_spans(text, weights)
+    found = [(name, text[start:end], by_rule) for name, start, end, by_rule in spans]
     assert found == [(kind, value, False) for value in values]
 
 

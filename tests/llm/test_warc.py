@@ -34,7 +34,8 @@ def resource(payload, length=None, digest=None):
     """A record that is made up for the test, as another program might write it."""
     head = "WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:test:1>\r\n"
     head += f"WARC-Payload-Digest: sha1:{digest or sha1(payload)}\r\n"
-    return f"{head}Content-Length: {length or len(payload)}\r\n\r\n".encode() + payload + b"\r\n\r\n"
+    head += f"Content-Length: {length or len(payload)}\r\n\r\n"
+    return head.encode() + payload + b"\r\n\r\n"
 
 
 @pytest.mark.parametrize("min_bytes", [0, 4])
