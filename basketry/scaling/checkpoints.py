@@ -143,7 +143,7 @@ def sized(stored: DataFrame) -> Measured:
 def measure_part(
     rows: DataFrame, condition: Column, **totals: Column
 ) -> tuple[DataFrame, Measured, dict[str, int]]:
-    """Checkpoint ``rows``; in the same pass, measure those that meet ``condition`` and total all."""
+    """Checkpoint ``rows``, total them, and measure those that meet ``condition``, in one pass."""
     n_bytes = F.sum(F.when(condition, _row_bytes(rows)))
     saved, values = materialize_with_totals(
         rows, n_rows=F.count_if(condition), n_bytes=n_bytes, **totals

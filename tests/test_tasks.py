@@ -68,5 +68,5 @@ def test_swapping_keeps_basket_sizes_and_item_counts(baskets, seed):
 @generated
 @given(weighted_baskets, st.integers(1, 6))
 def test_a_tree_gives_what_brute_force_does(baskets, min_support):
-    found = sorted((tuple(sorted(ids)), n) for ids, n in mine_paths(baskets, min_support) if ids[1:])
-    assert found == sorted(brute_force(baskets, min_support).items())
+    found = [(tuple(sorted(ids)), n) for ids, n in mine_paths(baskets, min_support) if ids[1:]]
+    assert sorted(found) == sorted(brute_force(baskets, min_support).items())
