@@ -109,7 +109,8 @@ class _Sweep:
     """What a superstep's tasks must know of each other: the stack's height before every run.
 
     A gap offers as many slots as the longest waiting piece fits into it, and at least one. Any
-    pieces that take them fit together, so short pieces do not need a superstep each.
+    pieces that take them fit together, so short pieces do not need a superstep each. Sequences are
+    opened only for pieces of over half that length; the shorter ones wait for the gaps they leave.
     """
 
     def __init__(self, runs: pa.Table, capacity: int) -> None:
@@ -120,7 +121,8 @@ class _Sweep:
         self.n_waiting = int(n_rows[is_piece].sum())
         self.longest = int(size[is_piece].max(initial=1))
         self.shortest = int(size[is_piece].min(initial=capacity))
-        self.n_new = _sequences_lacking(size, n_rows * is_piece, n_rows * ~is_piece, capacity)
+        n_long = n_rows * (is_piece & (2 * size > self.longest))
+        self.n_new = _sequences_lacking(size, n_long, n_rows * ~is_piece, capacity)
         self.n_new_slots = self.n_new * (capacity // self.longest)
         step = np.where(is_piece, -1, np.maximum(1, size // self.longest))
         after = self.n_new_slots + np.cumsum(step * n_rows)
