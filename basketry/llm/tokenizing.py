@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,12 +20,13 @@ ID_BYTES = 4
 _DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLICE_BYTES = 1 << 20
-_WORDS_AT_ONCE = 2_000
 # The word cache starts afresh beyond this size, reckoned with what Python needs per entry.
 _CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 150
-# A tokenizer that encodes this text just as it encodes its words is taken to ignore white space.
-_PROBE = " One two  3\tfour's\n\nfive, (six)\r\n- -\x0b7 8\x0cé ́a "
+_ENTRY_BYTES = 130
+# Most words are just these letters, perhaps followed by this punctuation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PUNCTUATION = b".,;:!?\")#$%&*"
+_PROBE = " One two  3\tfour's\n\nfive, (six)\r\n- -\x0b7 8\x0cé \u0301a \u00c9t\u00e9?! "
 
 
 def default_tokenizer_file() -> str:
@@ -33,48 +34,71 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_TOKENIZER)
 
 
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+    return _packed(encoding.ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _WordIds(dict):
+    """The ids of words, encoded on first use. Plain words skip the tokenizer's preparation."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+        self._n_bytes = 0
+
+    def _prepared(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(p for p, _ in splitter.pre_tokenize_str(text))
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(_PUNCTUATION)
+        letters = stem.decode(errors="replace")
+        if not letters or letters.strip(_LETTERS):
+            ids = _encode(self._tokenizer, word)
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = _packed([token.id for token in self._tokenize(letters.translate(self._spelling))])
+        self._n_bytes += len(word) + len(ids) + _ENTRY_BYTES
+        if self._n_bytes > _CACHE_BYTES:
+            self.clear()
+            self._n_bytes = 0
+        self[word] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts as little-endian 32-bit token ids, without special tokens.
 
-    If the tokenizer ignores white space, each distinct word is encoded only once, which is several
-    times faster. Any other tokenizer is given the whole texts.
+    Encoding each distinct word only once is several times faster. That is done if it reproduces the
+    tokenizer on a probe with all kinds of spacing, letters, punctuation and its added tokens. Any
+    other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
-        probe = [_PROBE.encode()]
-        self._ignores_spacing = self._by_words(probe) == self._whole(probe)
+        self._words = _WordIds(self._tokenizer)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        endings = [f"word{ending}" for ending in (*_PUNCTUATION.decode(), _PUNCTUATION.decode())]
+        probe = " ".join([_PROBE, _LETTERS, *endings, *added]).encode()
+        self.works_by_words = self._by_words(probe) == _encode(self._tokenizer, probe)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text."""
-        return self._by_words(texts) if self._ignores_spacing else self._whole(texts)
-
-    def _whole(self, texts: list[bytes]) -> list[bytes]:
-        decoded = (text.decode(errors="replace") for text in texts)
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-
-    def _by_words(self, texts: list[bytes]) -> list[bytes]:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        word_lists = [text.split() for text in texts]
-        unseen = list(set(chain.from_iterable(word_lists)).difference(self._cache))
-        for first in range(0, len(unseen), _WORDS_AT_ONCE):
-            self._learn(unseen[first : first + _WORDS_AT_ONCE])
-        return [b"".join(map(self._cache.__getitem__, words)) for words in word_lists]
-
-    def _learn(self, words: list[bytes]) -> None:
-        joined = b" ".join(words)
-        decoded = joined.decode(errors="replace").split(" ")
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        bounds = (ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        self._cache.update(zip(words, map(ids.__getitem__, map(slice, bounds, bounds[1:]))))
-        self._cached_bytes += len(joined) + len(ids) + _ENTRY_BYTES * len(words)
+        if self.works_by_words:
+            return [self._by_words(text) for text in texts]
+        return [_encode(self._tokenizer, text) for text in texts]
+
+    def _by_words(self, text: bytes) -> bytes:
+        return b"".join(map(self._words.__getitem__, text.split()))
 
 
 def token_pieces(
