@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 
 from basketry.llm.batches import offsets_of, sliced, split_words
 from basketry.llm.rows import distinct_texts_of
-from basketry.scaling.checkpoints import Measured, stage
-from basketry.scaling.joins import lookup
+from basketry.scaling.checkpoints import stage
 
 _SMOOTHING = 0.5
 _SLICE_BYTES = 8 << 20
 _MAX_COMMON_WORD_BYTES = 32
-_ROW_BYTES = 40
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, n)`` over all texts, with A-Z lower-cased. Each batch is counted before shuffling."""
+    """``(word, n)`` over all texts, with A-Z lower-cased. Batches are counted before shuffling."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", _SLICE_BYTES):
@@ -50,8 +48,7 @@ def unigram_scores(
     training = distinct_texts_of(training)
     vocabulary = stage(word_counts(training))
     n_ends = training.count()
-    totals = vocabulary.agg(F.count("*"), F.sum("n"), F.sum(F.octet_length("word") + _ROW_BYTES))
-    n_words, n_occurrences, n_bytes = (total or 0 for total in totals.first())
+    n_words, n_occurrences = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
     n_training = n_occurrences + n_ends
     n_kinds = n_words + (n_ends > 0)
 
@@ -60,7 +57,8 @@ def unigram_scores(
     gains = vocabulary.select("word", F.log10(F.col("n") / _SMOOTHING + 1).alias("gain"))
     partly = stage(_score_common_words(distinct_texts_of(documents), gains, common_words))
     rare = partly.select("doc_id", F.explode("rare").alias("word"))
-    known = lookup(rare, Measured(gains, n_words, n_bytes), "word").select(
+    # A word can be hot here only if it is very long or unseen; adaptive execution splits those.
+    known = rare.join(gains, "word").select(
         "doc_id", F.lit(0).alias("n_words"), F.lit(1).alias("n_known"), "gain"
     )
     n_tokens = F.sum("n_words") + 1
