@@ -16,6 +16,8 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
         lengths = pc.binary_length(batch[column]).to_numpy()
         for first, end in groups_of_size(lengths, size):
             yield batch.slice(first, end - first)
+    # The worker process lives on, and Arrow would keep what it freed from the next task's NumPy.
+    pa.default_memory_pool().release_unused()
 
 
 def groups_of_size(lengths: np.ndarray, size: int) -> Iterator[tuple[int, int]]:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,10 +16,23 @@ from basketry.scaling.checkpoints import Measured, measure
 
 # How much text is turned into Python objects at a time.
 _SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
+
+def limit_batch_size(spark: SparkSession) -> None:
+    """Lower the size of the Arrow batches that tasks receive, unless the session has chosen one.
+
+    A task holds several batches at once, outside the JVM's heap, and Spark's default lets a batch
+    of documents grow to tens of megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """``(doc_id, text)`` of the rows that have an id, with a null text made empty."""
+    limit_batch_size(documents.sparkSession)
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
     )
@@ -83,6 +96,7 @@ def map_texts(
     rows: DataFrame, function: Callable[[Any], tuple], fields: str, column: str = "text"
 ) -> DataFrame:
     """Replace ``column``, which holds no nulls, by the ``fields`` that ``function`` makes of it."""
+    limit_batch_size(rows.sparkSession)
     added = T.StructType.fromDDL(fields)
     kept = rows.drop(column).schema
     added_types = to_arrow_schema(added).types
