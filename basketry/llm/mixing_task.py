@@ -97,6 +97,8 @@ def modelled_bytes(text: bytes) -> bytes:
 def streams(texts: Sequence[bytes]) -> Iterator[tuple[list[int], Stream]]:
     """Lay out ``modelled_bytes`` as streams of bounded size, with the text that each part is of."""
     cuts = [(n, at) for n, text in enumerate(texts) for at in range(0, len(text), _PART_BYTES)]
+    # Parts of similar length share a stream, so that they stay in step until near their ends.
+    cuts.sort(key=lambda cut: len(texts[cut[0]]) - cut[1])
     parts = [texts[n][at : at + _PART_BYTES] for n, at in cuts]
     for first, end in groups_of_size([len(part) + _BLOCK for part in parts], _PART_BYTES):
         yield [n for n, _ in cuts[first:end]], Stream(parts[first:end])
@@ -135,7 +137,7 @@ class Mixer:
         order = np.random.default_rng(0).permutation(len(gates))
         for first in range(0, len(order), _BLOCKS_AT_ONCE):
             blocks = order[first : first + _BLOCKS_AT_ONCE]
-            inputs = odds[:, blocks].astype(np.float32)
+            inputs = odds.take(blocks, axis=1).astype(np.float32)
             levels = self._mix(inputs, gates[blocks], 0.0)
             pull = (inputs * _MISS.take(levels)).reshape(N_PREDICTORS, -1, 8) / _STEPS_PER_UNIT
             is_gate = (np.arange(_N_GATES)[:, None] == gates[blocks].ravel()).astype(np.float32)
@@ -156,17 +158,19 @@ class Mixer:
         owners = np.repeat(np.arange(len(n_blocks)), n_blocks)
         steps = ranges(np.zeros_like(n_blocks), n_blocks)
         in_step, step_bounds = np.argsort(steps, kind="stable"), offsets_of(np.bincount(steps))
-        shifts = np.zeros((N_PREDICTORS, len(n_blocks), 1), np.float32)
+        shifts = np.zeros((N_PREDICTORS, len(n_blocks)), np.float32)
         # A bit of padding has even odds, so it costs exactly one bit, which is taken off here.
         totals = -8.0 * (~stream.is_text).reshape(-1, _BLOCK).sum(axis=1)
         for low, high in zip(step_bounds, step_bounds[1:]):
             for first in range(low, high, _BLOCKS_AT_ONCE):
                 blocks = in_step[first : min(high, first + _BLOCKS_AT_ONCE)]
-                inputs, parts = odds[:, blocks].astype(np.float32), owners[blocks]
-                levels = self._mix(inputs, gates[blocks], shifts[:, parts])
-                totals[blocks] += costs.take(levels).sum(axis=1)
-                change = _TEXT_LEARNING_RATE * np.einsum("pbi,bi->pb", inputs, _MISS.take(levels))
-                shifts[:, parts, 0] += change.clip(-_MAX_TEXT_STEP, _MAX_TEXT_STEP)
+                inputs, parts = odds.take(blocks, axis=1).astype(np.float32), owners[blocks]
+                shift = shifts.take(parts, axis=1)
+                levels = self._mix(inputs, gates.take(blocks, axis=0), shift[:, :, None])
+                # Levels are always in range; this mode merely skips a slow check.
+                totals[blocks] += costs.take(levels, mode="wrap").sum(axis=1)
+                change = _TEXT_LEARNING_RATE * np.vecdot(inputs, _MISS.take(levels, mode="wrap"))
+                shifts[:, parts] = shift + change.clip(-_MAX_TEXT_STEP, _MAX_TEXT_STEP)
         return np.bincount(owners, totals)
 
     def _mix(self, inputs: np.ndarray, gates: np.ndarray, shift: np.ndarray | float) -> np.ndarray:
