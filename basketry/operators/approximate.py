@@ -88,17 +88,20 @@ def sampled_supports(
     heads = replace(tested, rows=tested.rows.select("item", "upper_bound").distinct())
     sample = lookup(members, heads, "item", n_facts="upper_bound")
     sample = sample.where(_uniform("basket_id") * upper_bound < n_tests).drop("upper_bound")
-    asked = measure(
-        lookup(sample, tested, "item").select(
-            "set_id", "k", "basket_id", F.explode("itemset").alias("item")
-        )
-    )
-    hit_rates = (
+    others = F.explode(F.array_remove("itemset", F.col("item"))).alias("item")
+    asked = measure(lookup(sample, tested, "item").select("set_id", "k", "basket_id", others))
+    hits = (
         members.join(F.broadcast(asked.rows) if asked.fits_broadcast else asked.rows, _MEMBER)
         .groupBy("set_id", "k", "basket_id")
         .count()
         .groupBy("set_id")
-        .agg(F.avg((F.col("count") == k).cast("int")).alias("hit_rate"))
+        .agg(F.count_if(F.col("count") == k - 1).alias("n_hits"))
+    )
+    hit_rates = (
+        asked.rows.groupBy("set_id", "k")
+        .count()
+        .join(hits, "set_id", "left")
+        .select("set_id", (F.zeroifnull("n_hits") * (k - 1) / F.col("count")).alias("hit_rate"))
     )
     estimate = F.round(F.coalesce("hit_rate", F.lit(1)) * upper_bound).cast("long")
     return bounded.rows.join(hit_rates, "set_id", "left").select(
