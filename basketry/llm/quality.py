@@ -148,7 +148,8 @@ def merits(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 def merit_quantile(ranked: DataFrame, share: float) -> float:
     """The merit that ``share`` of all rows lie below, midway between the two rows around it."""
     n_below = round(share * ranked.count())
-    in_order = numbered(ranked.select("merit"), "merit")
+    # Sorting by the id too spreads a large group of copies, which all tie, over several tasks.
+    in_order = numbered(ranked.select("doc_id", "merit"), "merit", "doc_id")
     around = in_order.where(F.col("position").between(n_below, n_below + 1))
     return around.agg(F.avg("merit")).first()[0] or 0.0
 
