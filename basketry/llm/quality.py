@@ -48,8 +48,8 @@ _WORD_BUCKETS = 512
 _N_FEATURES = _N_STATISTICS + _WORD_BUCKETS
 # Keeps a statistic that barely varies in the sample from being blown up by standardising.
 _MIN_SPREAD = 0.02
-_RIDGE = 1e-3
-_STEPS = 200
+_RIDGE = 1e-4
+_STEPS = 600
 
 
 def text_features(text: bytes) -> np.ndarray:
