@@ -85,8 +85,8 @@ def train_mixing_model(
         .sortWithinPartitions("shard")
         .mapInArrow(_odds, "shard long, odds binary, unseen_odds binary")
     )
-    unseen = _unpacked(dict(shards.select("shard", "unseen_odds").collect()), slot_bits)
-    mixer = _learn_mixer(texts, unseen, mixer_excerpts)
+    sample = _excerpts(texts, mixer_excerpts)
+    mixer = _learn_mixer(sample, shards.select("shard", "unseen_odds"), slot_bits)
     return MixingModel(dict(shards.select("shard", "odds").collect()), slot_bits, mixer)
 
 
@@ -152,16 +152,29 @@ def _unpacked(shards: dict[int, bytes], slot_bits: int) -> np.ndarray:
     return tables
 
 
-def _learn_mixer(texts: DataFrame, tables: np.ndarray, n_excerpts: int) -> Mixer:
+def _excerpts(texts: DataFrame, n_excerpts: int) -> DataFrame:
     n_starts = F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
     excerpt = F.substring("text", F.pmod(F.xxhash64("doc_id"), n_starts) + 1, _EXCERPT_CHARS)
     chosen = bounded_sample(texts.select("doc_id"), n_excerpts)
     excerpts = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select(excerpt.alias("text"))
-    sample = as_bytes(bounded_sample(excerpts, n_excerpts)).toArrow()["text"].to_pylist()
-    mixer = Mixer()
-    for _, stream in streams([modelled_bytes(text) for text in sample]):
-        mixer.learn(stream, tables)
-    return mixer
+    return as_bytes(bounded_sample(excerpts, n_excerpts))
+
+
+def _learn_mixer(sample: DataFrame, shards: DataFrame, slot_bits: int) -> Mixer:
+    """Online learning is sequential, so the tables and the sample, both bounded, meet in a task."""
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*batch.to_pydict().values())]
+        tables = _unpacked({shard: data for shard, data in rows if shard is not None}, slot_bits)
+        texts = sorted(modelled_bytes(data) for shard, data in rows if shard is None)
+        mixer = Mixer()
+        for _, stream in streams(texts):
+            mixer.learn(stream, tables)
+        yield pa.RecordBatch.from_pylist([mixer.state()])
+
+    rows = shards.union(sample.select(F.lit(None), "text")).repartition(1)
+    learnt = rows.mapInArrow(learn, "weights array<double>, seen array<double>").collect()
+    return Mixer.restore(*learnt[0]) if learnt else Mixer()
 
 
 def mixing_scores(documents: DataFrame, model: MixingModel) -> DataFrame:

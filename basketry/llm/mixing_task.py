@@ -131,6 +131,17 @@ class Mixer:
         self._squares = np.ones_like(self._weights)
         self._seen = np.zeros((8, len(_LEVELS)))
 
+    @classmethod
+    def restore(cls, weights: list[float], seen: list[float]) -> Mixer:
+        """The mixer that ``state`` described."""
+        mixer = cls()
+        mixer._weights.flat, mixer._seen.flat = weights, seen
+        return mixer
+
+    def state(self) -> dict[str, list[float]]:
+        """The arguments for ``restore``."""
+        return {"weights": self._weights.ravel().tolist(), "seen": self._seen.ravel().tolist()}
+
     def learn(self, stream: Stream, tables: np.ndarray) -> None:
         """Read a stream online: predict a few blocks, then update the weights and the refiner."""
         odds, gates = stream.predictions(tables), stream.gates.reshape(-1, _BLOCK)
