@@ -7,9 +7,12 @@ from itertools import count, cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry import settings
 from basketry.scaling.checkpoints import materialize, measure, measure_part, sized, stage
 from basketry.scaling.joins import lookup
 
+_CELLS_PER_EDGE = 8
+
 
 def dense_core(members: DataFrame, min_items: int, min_baskets: int) -> tuple[DataFrame, DataFrame]:
     """``(basket_id, degree)`` and ``(item, degree)`` of the members' dense core.
@@ -62,17 +65,20 @@ def connected_groups(links: DataFrame) -> DataFrame:
     edges = first_edges = stage(both_directions(links, "item_a", "item_b"))
     renamings = []
     for step in count():
+        n_edges = edges.count()
+        if n_edges == 0:
+            break
+        # The last steps are tiny, and would otherwise write a file for every shuffle partition.
+        n_tasks = settings.tasks_for(links.sparkSession, n_edges * _CELLS_PER_EDGE)
         around = edges.select("node", F.explode(F.array("node", "neighbour")).alias("name"))
         lowest = F.min(F.struct(F.xxhash64("name", F.lit(step)), "name"))["name"]
-        renaming = measure(around.groupBy("node").agg(lowest.alias("name")))
-        if renaming.n_rows == 0:
-            break
+        renaming = measure(around.groupBy("node").agg(lowest.alias("name")).coalesce(n_tasks))
         renamings.append(renaming)
         for _ in range(2):
             edges = lookup(edges, renaming, "node").select(
                 F.col("neighbour").alias("node"), F.col("name").alias("neighbour")
             )
-        edges = stage(edges.where(F.col("node") != F.col("neighbour")).distinct())
+        edges = stage(edges.where(F.col("node") != F.col("neighbour")).distinct().coalesce(n_tasks))
 
     named = first_edges.groupBy(F.col("node").alias("item")).agg(F.count("*").alias("n_links"))
     named = named.withColumn("node", F.col("item"))
