@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from basketry.llm.batches import sliced
 from basketry.llm.mixing_task import (
     N_PREDICTORS,
+    SLOT_BRANCHES,
     SLOT_CELLS,
     Mixer,
-    log_odds_table,
+    branch_odds,
+    cell_odds,
     modelled_bytes,
     streams,
 )
@@ -139,7 +141,7 @@ def _subtotals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _odds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard, total in _totals(batches):
-        tables = (log_odds_table(total, leave_out) for leave_out in (0, 1))
+        tables = (branch_odds(total, leave_out) for leave_out in (0, 1))
         odds, unseen = (pa.compress(table, _CODEC, asbytes=True) for table in tables)
         yield pa.record_batch({"shard": [shard], "odds": [odds], "unseen_odds": [unseen]})
 
@@ -147,8 +149,8 @@ def _odds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _unpacked(shards: dict[int, bytes], slot_bits: int) -> np.ndarray:
     tables = np.zeros((N_PREDICTORS, SLOT_CELLS << slot_bits), np.uint32)
     for shard, packed in shards.items():
-        cells = tables.reshape(-1, _SHARD_CELLS)[shard]
-        cells[:] = np.frombuffer(pa.decompress(packed, cells.nbytes, _CODEC), np.uint32)
+        branches = pa.decompress(packed, _SHARD_CELLS // SLOT_CELLS * SLOT_BRANCHES, _CODEC)
+        tables.reshape(-1, _SHARD_CELLS)[shard] = cell_odds(np.frombuffer(branches, np.int8))
     return tables
 
 

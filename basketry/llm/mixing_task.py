@@ -17,6 +17,8 @@ from basketry.llm.batches import groups_of_size, offsets_of, ranges
 # The contexts are the last 2, 4 and 6 bytes, and the word so far.
 N_PREDICTORS = 4
 SLOT_CELLS = 16
+# The four bits of a half byte form a tree with 2 + 4 + 8 + 16 branches.
+SLOT_BRANCHES = 30
 
 _END = b"\n"
 _HISTORY = 8
@@ -24,6 +26,7 @@ _HISTORY = 8
 _BLOCK = 128
 # A longer text is read in parts of this size, each with a fresh start, to bound memory.
 _PART_BYTES = 1 << 19
+_STREAM_BYTES = 1 << 18
 _BLOCKS_AT_ONCE = 32
 _N_GATES = 16
 _WORD_TERMS = np.frombuffer(hashlib.shake_128(b"word").digest(4 * 256 * _N_GATES), "<u4")
@@ -100,24 +103,27 @@ def streams(texts: Sequence[bytes]) -> Iterator[tuple[list[int], Stream]]:
     # Parts of similar length share a stream, so that they stay in step until near their ends.
     cuts.sort(key=lambda cut: len(texts[cut[0]]) - cut[1])
     parts = [texts[n][at : at + _PART_BYTES] for n, at in cuts]
-    for first, end in groups_of_size([len(part) + _BLOCK for part in parts], _PART_BYTES):
+    for first, end in groups_of_size([len(part) + _BLOCK for part in parts], _STREAM_BYTES):
         yield [n for n, _ in cuts[first:end]], Stream(parts[first:end])
 
 
-def log_odds_table(counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
-    """For each cell, the log odds of its four bits as the four bytes of one number.
+def branch_odds(counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
+    """For each slot, the log odds of every branch against its sibling, as bytes.
 
     With ``leave_out=1`` they are the odds as if the bit itself had not been counted, which is how
     a counted text must be shown to a mixer that is to work on unseen ones.
     """
     counts = counts.reshape(-1, SLOT_CELLS).astype(float)
-    odds = np.empty((len(counts), SLOT_CELLS, 4), np.int8)
-    for bit in range(4):
-        branches = counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3)
-        taken = np.maximum(branches - leave_out, 0) + _PRIOR_COUNT
-        steps = np.rint(_STEPS_PER_UNIT * np.log(taken / (branches[:, :, ::-1] + _PRIOR_COUNT)))
-        odds[:, :, bit] = steps.clip(-127, 127).reshape(len(counts), -1).repeat(8 >> bit, axis=1)
-    return odds.view(np.uint32).ravel()
+    forks = np.hstack([counts.reshape(len(counts), 1 << n, 2, -1).sum(axis=3) for n in range(4)])
+    taken = np.maximum(forks - leave_out, 0) + _PRIOR_COUNT
+    steps = np.rint(_STEPS_PER_UNIT * np.log(taken / (forks[:, :, ::-1] + _PRIOR_COUNT)))
+    return steps.clip(-127, 127).astype(np.int8).ravel()
+
+
+def cell_odds(branches: np.ndarray) -> np.ndarray:
+    """For each cell, the odds of the four branches that lead to it, as the bytes of one number."""
+    paths = [((SLOT_CELLS + cell) >> shift) - 2 for cell in range(16) for shift in (3, 2, 1, 0)]
+    return branches.reshape(-1, SLOT_BRANCHES).take(paths, axis=1).view(np.uint32).ravel()
 
 
 class Mixer:

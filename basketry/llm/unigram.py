@@ -16,7 +16,7 @@ from basketry.llm.rows import distinct_texts_of
 from basketry.scaling.checkpoints import stage
 
 _SMOOTHING = 0.5
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _MAX_COMMON_WORD_BYTES = 32
 
 
