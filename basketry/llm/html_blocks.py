@@ -1,12 +1,21 @@
-"""Flattening one page of HTML, however untidy, into text blocks with shallow features."""
+"""The shallow features of a page's text blocks: sizes, link densities and hints from the markup."""
 
 from __future__ import annotations
 
-import html
-import re
 from collections import Counter
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from itertools import accumulate, compress
+
+from basketry.llm.html_names import (
+    CONTAINERS,
+    HEADING,
+    TEXT_TAGS,
+    TITLE,
+    Mark,
+    is_furniture_caption,
+)
+from basketry.llm.html_page import Element, Page
 
 FEATURES = (
     "words",
@@ -16,194 +25,16 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "text_tag",
+    "has_body_tag",
     "in_furniture",
     "in_body",
     "next_in_body",
     "body_is_marked",
+    "body_is_page",
 )
 
-# Elements whose content is never shown as text, and elements that have no content.
-_UNSHOWN = "script style title textarea noscript template iframe svg noembed noframes".split()
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_IGNORED = {"html", "head", "body"}
-# Elements that say that they hold text, numbered for the feature ``text_tag``.
-_TEXT_TAGS = {
-    **dict.fromkeys("li dt dd td th caption figcaption summary address".split(), 1),
-    **dict.fromkeys("p pre blockquote".split(), 2),
-    **dict.fromkeys("h2 h3 h4 h5 h6".split(), 3),
-    "h1": 4,
-}
-_CONTAINERS = set("div section article main center form td".split())
-# Furniture is what surrounds an article. These tags, and these words in a class, id or role,
-# announce it.
-_FURNITURE_TAGS = set("nav aside footer form dialog menu button select label".split())
-_ADVERT_WORDS = set("ad ads advert adverts advertisement advertising sponsor sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | set(
-    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar skip
-    masthead topbar banner footer foot contentinfo copyright legal
-    sidebar side aside complementary rail widget related recommended popular trending teaser
-    notice notification alert cookie cookies consent gdpr disclaimer popup modal dialog overlay
-    promo promotion newsletter subscribe signup login search form share sharing social tags
-    comment comments commentlist reply replies respond responses discussion""".split()
-)
-_HEADER_WORDS = {"header", "head", "hdr"}
-_ARTICLE_WORDS = {"article", "post", "entry", "story"}
-_CONTENT_WORDS = {"main", "content"}
-_BLOCK_TAGS = {
-    *_TEXT_TAGS,
-    *_CONTAINERS,
-    *_FURNITURE_TAGS,
-    *"header hgroup ul ol dl table tr figure details fieldset legend".split(),
-}
-# A start tag ends these elements if one of them is the innermost open block.
-_ENDS_OPEN = {
-    "li": ("li",),
-    "dt": ("dt", "dd"),
-    "dd": ("dt", "dd"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-}
-
-_MARKUP = re.compile(
-    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-           | (/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
-           | [!?/][^>]*+(?:>|\Z) )""",
-    re.DOTALL | re.VERBOSE,
-)
-_END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _UNSHOWN}
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Class names such as ``has-sidebar`` or ``tag-social`` do not say what their element is.
-_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# ``html.unescape`` fails on thousands of digits, and eight are already beyond Unicode.
-_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-
-_FURNITURE, _PLAIN, _CONTENT, _ARTICLE = range(4)
-
-
-@dataclass
-class _Element:
-    """A block-level element, as the range of blocks that it encloses."""
-
-    tag: str
-    attributes: str
-    mark: int
-    in_content: bool
-    first: int
-    end: int = 0
-
-    def encloses(self, other: _Element) -> bool:
-        return self.first <= other.first and other.end <= self.end
-
-
-class _Page:
-    """The blocks of a page in order, and the elements that have any, innermost first."""
-
-    def __init__(self, source: str) -> None:
-        self.texts: list[str] = []
-        self.link_densities: list[float] = []
-        self.text_tags: list[int] = []
-        self.elements: list[_Element] = []
-        self._parts: list[str] = []
-        self._linked_chars = 0
-        self._after_break = False
-        # Each open tag with the block element that it is, or that it lies in if it is inline.
-        self._stack = [("", _Element("", "", _PLAIN, False, 0))]
-        self._open = Counter([""])
-        position = 0
-        while match := _MARKUP.search(source, position):
-            self._add_text(source[position : match.start()])
-            position = match.end()
-            closing, tag, attributes = match.groups("")
-            tag = tag.lower()
-            if closing:
-                self._end_tag(tag)
-            elif tag in _END_OF:
-                if not (tag == "svg" and attributes.endswith("/")):
-                    position = _END_OF[tag].search(source, position).end()
-            elif tag and tag not in _IGNORED:
-                self._start_tag(tag, attributes)
-        self._add_text(source[position:])
-        self._end_tag("")
-
-    def _add_text(self, text: str) -> None:
-        if "&" in text:
-            text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
-        if text:
-            self._parts.append(text)
-            self._after_break &= text.isspace()
-            if self._open["a"]:
-                self._linked_chars += len("".join(text.split()))
-
-    def _start_tag(self, tag: str, attributes: str) -> None:
-        if tag in _VOID:
-            if tag == "hr" or tag == "br" and self._after_break:
-                self._end_block()
-            elif tag == "br":
-                self._parts.append(" ")
-                self._after_break = True
-            return
-        if tag in _BLOCK_TAGS:
-            while (inner := self._stack[-1][1].tag) == "p" or inner in _ENDS_OPEN.get(tag, ()):
-                self._end_tag(inner)
-        element = self._stack[-1][1]
-        mark = _mark(tag, attributes, element.in_content)
-        if tag in _BLOCK_TAGS or mark != _PLAIN:
-            self._end_block()
-            in_content = element.in_content or mark >= _CONTENT
-            element = _Element(tag, attributes, mark, in_content, len(self.texts))
-        self._stack.append((tag, element))
-        self._open[tag] += 1
 
-    def _end_tag(self, tag: str) -> None:
-        if not self._open[tag]:
-            if tag in _BLOCK_TAGS or tag == "br":
-                self._end_block()
-            return
-        closed = None
-        while closed != tag:
-            closed, element = self._stack[-1]
-            if len(self._stack) == 1 or self._stack[-2][1] is not element:
-                self._end_block()
-                element.end = len(self.texts)
-                if element.end > element.first:
-                    self.elements.append(element)
-            self._stack.pop()
-            self._open[closed] -= 1
-
-    def _end_block(self) -> None:
-        if self._parts and (words := "".join(self._parts).split()):
-            text = " ".join(words)
-            self.texts.append(text)
-            self.link_densities.append(self._linked_chars / (len(text) - len(words) + 1))
-            self.text_tags.append(_TEXT_TAGS.get(self._stack[-1][1].tag, 0))
-        self._parts, self._linked_chars = [], 0
-
-
-def _mark(tag: str, attributes: str, in_content: bool) -> int:
-    """What an element's tag and names say that it is."""
-    words = set(tag.split("-"))
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
-            words.update(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", value))))
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
-            return _FURNITURE
-    if tag not in _BLOCK_TAGS and "-" not in tag:
-        return _FURNITURE if words & _ADVERT_WORDS else _PLAIN
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS and tag != "main":
-        return _FURNITURE
-    if words & _HEADER_WORDS:
-        heads_article = in_content and "site" not in words or words & _ARTICLE_WORDS
-        return _PLAIN if heads_article else _FURNITURE
-    if tag not in _CONTAINERS:
-        return _PLAIN
-    return _ARTICLE if words & _ARTICLE_WORDS else _CONTENT if words & _CONTENT_WORDS else _PLAIN
-
-
-def _covered(elements: list[_Element], n_blocks: int) -> list[bool]:
+def _covered(elements: Iterable[Element], n_blocks: int) -> list[bool]:
     """For each block, whether any of the elements encloses it."""
     changes = [0] * (n_blocks + 1)
     for element in elements:
@@ -212,43 +43,86 @@ def _covered(elements: list[_Element], n_blocks: int) -> list[bool]:
     return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
-def _furniture(page: _Page, prose: list[float]) -> list[bool]:
+class _Totals:
+    """Sums of a value per block over any element, leaving out the ``skipped`` blocks."""
+
+    def __init__(self, values: Iterable[float], skipped: Iterable[bool]) -> None:
+        self._before = [0, *accumulate(0 if out else value for value, out in zip(values, skipped))]
+
+    def inside(self, element: Element) -> float:
+        return self._before[element.end] - self._before[element.first]
+
+    def outside(self, element: Element) -> float:
+        return self._before[-1] - self.inside(element)
+
+
+def _captioned(page: Page) -> Iterator[Element]:
+    """The captions of furniture, each with what it heads if it is a heading.
+
+    A heading reaches to the next one of its rank or above, or else to the end of its container.
+    """
+    heads: list[Element] = []
+    for element in page.elements:
+        is_heading = TEXT_TAGS.get(element.tag, 0) >= HEADING
+        is_group = element.end - element.first > 1
+        while heads and is_group and heads[-1].first >= element.first:
+            yield replace(heads.pop(), end=element.end)
+        while heads and is_heading and heads[-1].tag >= element.tag:
+            yield replace(heads.pop(), end=element.first)
+        if is_group or not is_furniture_caption(page.texts[element.first]):
+            continue
+        if is_heading and element.tag != "h1":
+            heads.append(element)
+        elif not page.text_tags[element.first]:
+            yield element
+
+
+def _furniture(page: Page, prose: list[float]) -> list[bool]:
     """For each block, whether it lies in furniture.
 
-    A container with a title and most of the prose that other furniture leaves is a wrapper, even if
-    it is a ``form`` or has a class such as ``sidebar-layout``.
+    An element with most of the prose that other furniture leaves is a wrapper instead, if it is a
+    container with a title, or a frame around all the content that is marked as such. That happens
+    with a ``form`` around the page, a class such as ``sidebar-layout``, or a menu left unclosed.
     """
-    titles_before = [0, *accumulate(tag == _TEXT_TAGS["h1"] for tag in page.text_tags)]
+    nothing = [False] * len(prose)
+    is_title = [tag == TITLE for tag in page.text_tags]
+    in_content = _covered((e for e in page.elements if e.mark >= Mark.CONTENT), len(prose))
+    titles, content = _Totals(is_title, nothing), _Totals(in_content, nothing)
 
-    def may_wrap(e: _Element) -> bool:
-        return e.tag in _CONTAINERS and titles_before[e.end] > titles_before[e.first]
+    def is_titled(element: Element) -> bool:
+        return element.tag in CONTAINERS and titles.inside(element) > 0
 
-    marked = [element for element in page.elements if element.mark == _FURNITURE]
-    certain = _covered([element for element in marked if not may_wrap(element)], len(prose))
-    before = [0, *accumulate(0 if out else words for words, out in zip(prose, certain))]
+    certain, doubtful = list(_captioned(page)), []
+    for element in page.elements:
+        if element.mark < Mark.PLAIN:
+            holds_content = element.mark == Mark.FRAME and content.inside(element)
+            (doubtful if holds_content or is_titled(element) else certain).append(element)
+    settled = _covered(certain, len(prose))
+    words, signs = _Totals(prose, settled), _Totals(map(max, is_title, in_content), settled)
 
-    def wraps(e: _Element) -> bool:
-        return may_wrap(e) and 2 * (before[e.end] - before[e.first]) > before[-1]
+    def wraps(element: Element) -> bool:
+        has_most = words.inside(element) > words.outside(element)
+        return has_most and (is_titled(element) or not signs.outside(element))
 
-    return _covered([element for element in marked if not wraps(element)], len(prose))
+    return _covered(certain + [element for element in doubtful if not wraps(element)], len(prose))
 
 
-def _body(page: _Page, prose: list[float], furniture: list[bool]) -> list[_Element]:
+def _body(page: Page, prose: list[float], furniture: list[bool]) -> list[Element]:
     """The elements that most likely hold the article.
 
     The container with the most prose of its own outside furniture is widened to the article around
-    it, or else to the nearest element that is marked as content or holds the title. Content that is
-    named just like it is a further part of the same article.
+    it, or else to the nearest element that is marked as content or holds the title. Content and
+    sections that are named just like it are further parts of the same article.
     """
-    before = [0, *accumulate(0 if out else 1 + words for words, out in zip(prose, furniture))]
+    weight = _Totals((1 + words for words in prose), furniture)
     titles = [e for e in page.elements if e.tag == "h1" and not furniture[e.first]]
     title_at = {title.first for title in titles}
     root = best = page.elements[-1]
     best_claim, claimed = (False, 0.0), []
     for element in page.elements:
-        is_group = element.tag in _CONTAINERS and element.end - element.first > 1
-        if is_group or element.mark >= _CONTENT or element is root:
-            own = total = before[element.end] - before[element.first]
+        is_group = element.tag in CONTAINERS and element.end - element.first > 1
+        if is_group or element.mark >= Mark.CONTENT or element is root:
+            own = total = weight.inside(element)
             while claimed and claimed[-1][0] >= element.first:
                 own -= claimed.pop()[1]
             claimed.append((element.first, total))
@@ -258,16 +132,17 @@ def _body(page: _Page, prose: list[float], furniture: list[bool]) -> list[_Eleme
     around = [e for e in page.elements if e.encloses(best) and e is not root]
     title = next((title for title in reversed(titles) if title.first < best.end), None)
 
-    def is_titled(element: _Element) -> bool:
+    def is_titled(element: Element) -> bool:
         return title is not None and element.encloses(title) and element.tag != "section"
 
     body, *_ = (
         *(e for e in around if e.tag == "article"),
-        *(e for e in around if e.mark == _ARTICLE and is_titled(e)),
-        *(e for e in around if e.mark >= _CONTENT or is_titled(e)),
+        *(e for e in around if e.mark == Mark.ARTICLE and is_titled(e)),
+        *(e for e in around if e.mark >= Mark.CONTENT or is_titled(e)),
         best,
     )
-    if body.mark < _CONTENT or not body.attributes or is_titled(body):
+    is_part = body.tag == "section" or (body.mark >= Mark.CONTENT and body.attributes)
+    if not is_part or is_titled(body):
         return [body]
     return [e for e in page.elements if (e.tag, e.attributes) == (body.tag, body.attributes)]
 
@@ -276,9 +151,10 @@ def text_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """The visible text blocks of a page in order, and the ``FEATURES`` of each.
 
     Character references are decoded and white space is collapsed. Inline markup does not end a
-    block. Link density is the share of a block's characters that lie in links.
+    block. Link density is the share of a block's characters that lie in links. The body tag is the
+    kind of element that holds most of the likely article's prose.
     """
-    page = _Page(source)
+    page = Page(source)
     if not page.texts:
         return [], []
     words, links = [text.count(" ") + 1 for text in page.texts], page.link_densities
@@ -286,6 +162,10 @@ def text_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:
     furniture = _furniture(page, prose)
     body = _body(page, prose, furniture)
     in_body = _covered(body, len(words))
+    prose_by_tag = Counter()
+    for tag, count, out in compress(zip(page.text_tags, prose, furniture), in_body):
+        prose_by_tag[tag] += 0 if out else count
+    body_tag = max(prose_by_tag, key=prose_by_tag.get)
     columns = (
         words,
         links,
@@ -294,9 +174,11 @@ def text_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:
         [*words[1:], 0],
         [*links[1:], 0.0],
         page.text_tags,
+        [tag == body_tag for tag in page.text_tags],
         furniture,
         in_body,
         [*in_body[1:], False],
-        [body[0].mark >= _CONTENT or body[0].tag == "article"] * len(words),
+        [body[0].mark >= Mark.CONTENT or body[0].tag == "article"] * len(words),
+        [body[0] is page.elements[-1]] * len(words),
     )
     return page.texts, list(zip(*columns))

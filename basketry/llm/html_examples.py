@@ -30,11 +30,25 @@ class _Layout:
     def __init__(self, random: Random) -> None:
         self._random = random
         self._style = random.choice(["tags", "classes", "bare"])
+        self._paragraph_tag = "div" if random.random() < 0.2 else "p"
 
     def page(self) -> str:
+        if self._style == "bare" and self._paragraph_tag == "p" and self._random.random() < 0.25:
+            return self._flat_page()
         before = self._some(0.6, self._notice, self._header, self._menu, self._advert)
         after = self._some(0.5, self._sidebar, self._comments, self._signup, self._advert)
-        return before + self._article() + after + self._some(0.9, self._footer)
+        return self._mostly(before) + self._article() + self._mostly(after + self._footer())
+
+    def _flat_page(self) -> str:
+        """A page whose article has no element of its own."""
+        parts = (self._article_part() for _ in range(self._random.randint(2, 12)))
+        article = f"<h1>{self._words(_MAIN, 1, 14)}</h1><p>{self._words(_MAIN, 30, 90)}</p>"
+        article += "".join(part for part in parts if not part.startswith("<div>"))
+        before = self._some(0.7, self._menu, self._advert)
+        return self._mostly(before) + article + self._mostly(self._footer())
+
+    def _mostly(self, part: str) -> str:
+        return part if self._random.random() < 0.75 else ""
 
     def _some(self, chance: float, *parts) -> str:
         return "".join(part() for part in parts if self._random.random() < chance)
@@ -60,7 +74,7 @@ class _Layout:
         text = self._words(_MAIN, 1, self._random.choice([4, 20, 60, 200]))
         if self._random.random() < 0.25:
             text += f" <a>{self._words(_MAIN, 1, 6)}</a> {self._words(_MAIN, 0, 20)}"
-        return f"<p>{text}</p>"
+        return f"<{self._paragraph_tag}>{text}</{self._paragraph_tag}>"
 
     def _article_part(self) -> str:
         draw = self._random.random()
@@ -73,6 +87,8 @@ class _Layout:
         if draw < 0.26 and self._style != "bare":
             name = self._random.choice(["ad", "comments", "notice"])
             return f'<div class="{name}"><p>{self._words(_OTHER, 2, 90)}</p></div>'
+        if 0.92 < draw <= 0.97:
+            return f"<p>{self._words(_MAIN, 0, 2)} <a>{self._words(_MAIN, 1, 20)}</a></p>"
         return self._links(6) if draw > 0.97 else self._paragraph()
 
     def _article(self) -> str:
@@ -82,6 +98,8 @@ class _Layout:
         parts = self._paragraph() + "".join(self._article_part() for _ in range(n_parts))
         if self._style != "bare" and self._random.random() < 0.25:
             return title + self._box("post", parts)
+        if self._style != "bare" and self._random.random() < 0.3:
+            title = self._random.choice(["", title.replace("h1", "h2")])
         return self._box("post", title + parts)
 
     def _menu(self) -> str:
@@ -117,7 +135,7 @@ class _Layout:
         return self._box("footer", self._some(0.5, self._menu) + self._words(_OTHER, 3, 25))
 
 
-def example_pages(spark: SparkSession, n_pages: int = 400, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, n_pages: int = 1_000, seed: int = 0) -> DataFrame:
     """``(html, main_text)`` for pages with menus, notices, adverts, sidebars and comments."""
     random = Random(seed)
     pages = [_Layout(random).page() for _ in range(n_pages)]

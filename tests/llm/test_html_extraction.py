@@ -46,6 +46,35 @@ LAYOUTS = [
     STORY,
 ]
 
+PARAGRAPHS, PARAGRAPHS_TEXT = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST} {SECOND}"
+REPLIES = f"<div><h4><a href=/u>ann</a> says</h4><p>{CHATTER}</p></div>" * 9
+# Each of these pages has ``PARAGRAPHS_TEXT`` as its article.
+MISLEADING = {
+    "menu left open": f"<nav>{LINKS}<article>{PARAGRAPHS}</article><footer>{CHATTER}</footer>",
+    "header left open": f"<div class=header>{LINKS}<div class=content>{PARAGRAPHS}</div>",
+    "anchor left open": f"{LINKS}<a name=top><div>{PARAGRAPHS}</div>",
+    "form around the page": f"<form>{LINKS}<div id=content>{PARAGRAPHS}</div><div>Terms</div>",
+    "sidebar in the wrapper's name": f"""<div class="layout sidebar-right">
+        <div class=content>{PARAGRAPHS}</div><div class=sidebar>{CHATTER}</div></div>""",
+    "content in a sidebar": f"""<article>{PARAGRAPHS}</article>
+        <div class=sidebar><div class=content>{REPLIES}</div></div>""",
+    "state in the article's name": f"<article class='post comments-open'>{PARAGRAPHS}</article>",
+    "comments known by their heading": f"<main>{PARAGRAPHS}<h3>9 Comments</h3>{REPLIES}</main>",
+    "long comments without a name": f"""<div>{PARAGRAPHS}</div>
+        <div><div><h3>Kommentare (9)</h3></div>{f"<p>{CHATTER}" * 9}</div>""",
+    "comments as nested articles": f"<article>{PARAGRAPHS}<article>{REPLIES}</article></article>",
+    "captions inside the article": f"""<article><p>{FIRST}<div>Advertisement</div>
+        <div><h3>Related</h3>{LINKS}</div><p>{SECOND}<div aria-label=Sponsored><p>{CHATTER}""",
+    "names in one word": f"""<div id=maincontent><p>{FIRST}<div class=adbox>{CHATTER}</div>
+        <p>{SECOND}<div id=leftsidebar><p>{CHATTER}</div><div class=sitefooter>{CHATTER}</div>""",
+    "fallback of a player": f"<article>{PARAGRAPHS}<video>This cannot be played</video></article>",
+    "sections alone": f"""{LINKS}<section><p>{FIRST.replace(" ", "<p>", 1)}</section>
+        <section><p>{SECOND}</section><footer>{CHATTER}</footer>""",
+    "paragraphs as divs": f"""{LINKS}<div><div>{FIRST}</div>
+        <div>{"</div><div>".join(SECOND.rsplit(" ", 1))}</div></div><div>All rights reserved""",
+    "a paragraph that is a link": f"<article><p>{FIRST}<p><a href=/x>{SECOND}</a></article>",
+}
+
 
 @pytest.fixture(scope="module")
 def classifier(spark):
@@ -94,6 +123,27 @@ def test_the_article_is_found_in_other_layouts(spark, classifier):
     assert found == dict.fromkeys(range(len(LAYOUTS)), STORY_TEXT)
 
 
+def main_text(classifier, source):
+    return " ".join(text for text, own in zip(*text_blocks(source)) if decide(classifier, own))
+
+
+@pytest.mark.parametrize("case", MISLEADING)
+def test_misleading_markup_neither_hides_nor_pads_the_article(classifier, case):
+    assert main_text(classifier, MISLEADING[case]) == PARAGRAPHS_TEXT
+
+
+def test_a_chapter_is_not_furniture_because_of_its_anchor(classifier):
+    source = f"""<article><p>{FIRST}<h2 id=search>Search</h2><p>{SECOND}
+    <section id=side-effects><h2>Side effects</h2><p>None.</section>
+    <section id=comments><h2>Comments</h2>{REPLIES}</section></article>"""
+    assert main_text(classifier, source) == f"{FIRST} Search {SECOND} Side effects None."
+
+
+def test_comments_do_not_stand_in_for_a_missing_article(classifier):
+    source = f"<article></article><div id=comments><div class=content>{REPLIES}</div></div>"
+    assert main_text(classifier, source) == ""
+
+
 def test_odd_pages(spark, classifier):
     htmls = [None, "", f"<nav>{LINKS}</nav>", f"<article>{f'<p>{FIRST}' * 5000}"]
     pages = untidy(frame(spark, [(n, None, h) for n, h in enumerate(htmls)], PAGES), "page_id")
