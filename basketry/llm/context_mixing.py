@@ -1,12 +1,14 @@
 """Scoring texts in bits per byte with a context-mixing language model.
 
 The predictors' counts are sums, so they are gathered from the whole training corpus in parallel.
-The mixer learns online: first from a sample of that corpus, and then from each text as it is
+Their tables are sized to that corpus and stored in a shared folder, where the tasks read them.
+The mixer learns online: first from a sample of the corpus, and then from each text as it is
 scored. A score therefore never depends on the other texts that a task happens to hold.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -16,6 +18,8 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +35,10 @@ from basketry.llm.mixing_task import (
     streams,
 )
 from basketry.llm.rows import as_bytes, bounded_sample, texts_of
-from basketry.scaling.checkpoints import materialize
+from basketry.llm.stores import full_uri, open_store
+from basketry.scaling.checkpoints import scratch_folder
+
+logger = logging.getLogger(__name__)
 
 # Counts travel as rows with the used cells of one shard of the tables.
 _SHARD_CELLS = 1 << 16
@@ -43,37 +50,51 @@ _SLICE_BYTES = 2 << 20
 _FLUSH_BYTES = 1 << 30
 _EXCERPT_CHARS = 2048
 _CODEC = "zstd"
+# By Heaps' law, the distinct contexts grow about as the square root of the text.
+_SLOTS_PER_ROOT_BYTE = 64
+_MIN_SLOT_BITS, _FIRST_SLOT_BITS, _MAX_SLOT_BITS = 12, 18, 28
+# What one slot of every predictor takes in a task's memory.
+_SLOT_BYTES = N_PREDICTORS * SLOT_CELLS * 4
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The predictors' log odds as compressed shards, and the mixer that combines them.
-
-    Compressed, unused slots take next to no room on disk or on the network.
-    """
+    """The folder with the predictors' log odds, and the mixer that combines them."""
 
-    shards: dict[int, bytes]
+    uri: str
     slot_bits: int
     mixer: Mixer
 
     @property
     def tables(self) -> np.ndarray:
-        """The log odds by predictor and cell."""
-        return _unpacked(self.shards, self.slot_bits)
+        """The log odds by predictor and cell, read from the folder."""
+        return _read_tables(self.uri, "odds", self.slot_bits)
+
+
+def slot_bits_for(text_bytes: int, max_model_bytes: int) -> int:
+    """The binary logarithm of the slots that a predictor gets for so much training text."""
+    if max_model_bytes < _SLOT_BYTES << _MIN_SLOT_BITS:
+        raise ValueError(f"max_model_bytes must be at least {_SLOT_BYTES << _MIN_SLOT_BITS}")
+    affordable = min((max_model_bytes // _SLOT_BYTES).bit_length() - 1, _MAX_SLOT_BITS)
+    wanted = max(_FIRST_SLOT_BITS, (_SLOTS_PER_ROOT_BYTE * math.isqrt(text_bytes)).bit_length())
+    if wanted > affordable:
+        logger.warning("this corpus could use max_model_bytes=%d", _SLOT_BYTES << wanted)
+    return min(wanted, affordable)
 
 
 def train_mixing_model(
-    documents: DataFrame, slot_bits: int = 18, mixer_excerpts: int = 1_000
+    documents: DataFrame, max_model_bytes: int = 256 << 20, mixer_excerpts: int = 1_000
 ) -> MixingModel:
     """Count the contexts in every whole text, and teach a mixer how far to trust each predictor.
 
-    Each predictor has ``2 ** slot_bits`` slots of 64 bytes. That bounds the model, which every task
-    receives: 64 MiB by default. The mixer's starting weights are learnt from at most
-    ``mixer_excerpts`` excerpts of 2,048 characters. Without texts every byte costs eight bits.
+    The tables grow with the text, up to the ``max_model_bytes`` that a task may hold. Beyond that
+    every context is still counted, but more of them share a slot. The mixer's starting weights are
+    learnt from at most ``mixer_excerpts`` excerpts of 2,048 characters. Without texts every byte
+    costs eight bits. The model lasts as long as the application.
     """
-    if not 12 <= slot_bits <= 22:
-        raise ValueError("slot_bits must be from 12 to 22")
-    texts = texts_of(documents)
+    spark, texts = documents.sparkSession, texts_of(documents)
+    text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    slot_bits = slot_bits_for(text_bytes, max_model_bytes)
     count = partial(_count, slot_bits=slot_bits)
     counts = as_bytes(texts.select("text")).mapInArrow(count, _COUNTS)
     subtotals = (
@@ -82,14 +103,16 @@ def train_mixing_model(
         .sortWithinPartitions("shard")
         .mapInArrow(_subtotals, _COUNTS)
     )
-    shards = materialize(
+    shards = (
         subtotals.repartition("shard")
         .sortWithinPartitions("shard")
         .mapInArrow(_odds, "shard long, odds binary, unseen_odds binary")
     )
-    sample = _excerpts(texts, mixer_excerpts)
-    mixer = _learn_mixer(sample, shards.select("shard", "unseen_odds"), slot_bits)
-    return MixingModel(dict(shards.select("shard", "odds").collect()), slot_bits, mixer)
+    folder = scratch_folder(spark)
+    shards.write.parquet(folder, compression="none")
+    uri = full_uri(spark, folder)
+    mixer = _learn_mixer(_excerpts(texts, mixer_excerpts), uri, slot_bits)
+    return MixingModel(uri, slot_bits, mixer)
 
 
 def _count(batches: Iterable[pa.RecordBatch], slot_bits: int) -> Iterator[pa.RecordBatch]:
@@ -146,9 +169,18 @@ def _odds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"shard": [shard], "odds": [odds], "unseen_odds": [unseen]})
 
 
-def _unpacked(shards: dict[int, bytes], slot_bits: int) -> np.ndarray:
+def _stored_shards(uri: str, column: str) -> Iterator[tuple[int, bytes]]:
+    store, folder = open_store(uri)
+    for file in store.get_file_info(FileSelector(folder)):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=store) as part:
+                for batch in part.iter_batches(16, columns=["shard", column], use_threads=False):
+                    yield from zip(batch["shard"].to_pylist(), batch[column].to_pylist())
+
+
+def _read_tables(uri: str, column: str, slot_bits: int) -> np.ndarray:
     tables = np.zeros((N_PREDICTORS, SLOT_CELLS << slot_bits), np.uint32)
-    for shard, packed in shards.items():
+    for shard, packed in _stored_shards(uri, column):
         branches = pa.decompress(packed, _SHARD_CELLS // SLOT_CELLS * SLOT_BRANCHES, _CODEC)
         tables.reshape(-1, _SHARD_CELLS)[shard] = cell_odds(np.frombuffer(branches, np.int8))
     return tables
@@ -162,20 +194,19 @@ def _excerpts(texts: DataFrame, n_excerpts: int) -> DataFrame:
     return as_bytes(bounded_sample(excerpts, n_excerpts))
 
 
-def _learn_mixer(sample: DataFrame, shards: DataFrame, slot_bits: int) -> Mixer:
-    """Online learning is sequential, so the tables and the sample, both bounded, meet in a task."""
+def _learn_mixer(sample: DataFrame, uri: str, slot_bits: int) -> Mixer:
+    """Online learning is sequential, so one task reads the whole of the bounded sample."""
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in zip(*batch.to_pydict().values())]
-        tables = _unpacked({shard: data for shard, data in rows if shard is not None}, slot_bits)
-        texts = sorted(modelled_bytes(data) for shard, data in rows if shard is None)
+        tables = _read_tables(uri, "unseen_odds", slot_bits)
+        texts = sorted(modelled_bytes(text.as_py()) for batch in batches for text in batch["text"])
         mixer = Mixer()
         for _, stream in streams(texts):
             mixer.learn(stream, tables)
         yield pa.RecordBatch.from_pylist([mixer.state()])
 
-    rows = shards.union(sample.select(F.lit(None), "text")).repartition(1)
-    learnt = rows.mapInArrow(learn, "weights array<double>, seen array<double>").collect()
+    state = sample.repartition(1).mapInArrow(learn, "weights array<double>, seen array<double>")
+    learnt = state.collect()
     return Mixer.restore(*learnt[0]) if learnt else Mixer()
 
 
@@ -186,17 +217,15 @@ def mixing_scores(documents: DataFrame, model: MixingModel) -> DataFrame:
     end mark; ``n_bytes`` counts that. So a null or empty text is one byte. Repeated rows are
     repeated in the result, and an empty table gives no rows. Nothing is shuffled.
     """
-    shards = documents.sparkSession.sparkContext.broadcast(model.shards)
-    slot_bits, mixer = model.slot_bits, model.mixer
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = None
         for batch in sliced(batches, "text", _SLICE_BYTES):
-            tables = _unpacked(shards.value, slot_bits) if tables is None else tables
+            tables = model.tables if tables is None else tables
             texts = [modelled_bytes(text) for text in batch["text"].to_pylist()]
             bits = np.zeros(len(texts))
             for owners, stream in streams(texts):
-                np.add.at(bits, owners, mixer.bits(stream, tables))
+                np.add.at(bits, owners, model.mixer.bits(stream, tables))
             n_bytes = [len(text) for text in texts]
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "bits": bits})
 

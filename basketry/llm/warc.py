@@ -9,16 +9,13 @@ from __future__ import annotations
 
 import gzip
 import io
-import string
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketry.llm.batches import sliced
 from basketry.llm.rows import join_by_id, one_row_per_id
+from basketry.llm.stores import full_uri, open_store
 from basketry.llm.warc_task import chunks_of, payload_digest, read_records, write_record
 from basketry.scaling.checkpoints import materialize
 from basketry.scaling.joins import lookup
@@ -125,11 +123,11 @@ def write_archives(
     files.require_new(spark, path)
     system, location = files.locate(spark, path)
     system.mkdirs(location)
-    uri = system.makeQualified(location).toUri().toString()
+    uri = full_uri(spark, path)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _open_store(uri)
+        store, folder = open_store(uri)
         rows = (row for some in sliced(batches, "data", _BUFFER_BYTES) for row in some.to_pylist())
         records = (record for _, record in groupby(rows, itemgetter("record_id")))
         for number, first in enumerate(records):
@@ -157,7 +155,7 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            store, name = _open_store(uri)
+            store, name = open_store(uri)
             with store.open_input_stream(name, None) as stream:
                 source = gzip.GzipFile(fileobj=stream) if name.endswith(".gz") else stream
                 yield from read_records(io.BufferedReader(source), chunk_bytes)
@@ -190,12 +188,6 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
     return stored.unionByName(lookup(revisits, targets, "target", "left").drop("target"))
 
 
-def _open_store(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for one of Hadoop's URIs."""
-    scheme, _, rest = quote(uri, string.punctuation).partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-
-
 def _batched(chunks: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
     for chunk in chunks:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 
 from basketry.llm import queries
-from basketry.llm.context_mixing import mixing_scores, train_mixing_model
+from basketry.llm.context_mixing import mixing_scores, slot_bits_for, train_mixing_model
 from basketry.llm.mixing_task import Mixer, Stream, modelled_bytes
 from basketry.llm.unigram import unigram_scores
 from tests.helpers import mapping
@@ -37,7 +38,7 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return train_mixing_model(training, slot_bits=16)
+    return train_mixing_model(training, max_model_bytes=16 << 20)
 
 
 @pytest.mark.parametrize(("n_training", "common_words"), [(10, 0), (10, 30), (10, 9999), (0, 30)])
@@ -78,13 +79,25 @@ def test_scores_depend_on_neither_partitions_nor_other_texts(spark, training, mo
     bits = {row.doc_id: row.bits for row in rows}
     assert len(rows) == len(texts) + 1 and all(0 < cost < math.inf for cost in bits.values())
     assert bits[0] == bits[1] == bits[2] and bits[4] == bits[9]
-    again = train_mixing_model(training.repartition(5), slot_bits=16)
+    again = train_mixing_model(training.repartition(5), max_model_bytes=16 << 20)
     alone = mixing_scores(documents_of(spark, texts).repartition(10), again)
     assert mapping(alone, "doc_id", "bits") == pytest.approx(bits)
 
 
+def test_the_tables_grow_with_the_corpus_within_their_memory():
+    sizes = [0, 10**7, 10**8, 10**9, 10**10, 10**12]
+    assert [slot_bits_for(size, 1 << 40) for size in sizes] == [18, 18, 20, 21, 23, 26]
+    assert [slot_bits_for(size, 300 << 20) for size in sizes] == [18, 18, 20, 20, 20, 20]
+    with pytest.raises(ValueError, match="max_model_bytes"):
+        slot_bits_for(1, 1000)
+
+
+def test_the_model_keeps_to_its_memory_and_travels_without_its_tables(model):
+    assert model.tables.nbytes == 16 << 20 and len(pickle.dumps(model)) < 50_000
+
+
 def test_empty_tables(spark, model):
-    blank = train_mixing_model(documents_of(spark, []), slot_bits=12)
+    blank = train_mixing_model(documents_of(spark, []), max_model_bytes=1 << 20)
     assert mixing_scores(documents_of(spark, ["any text"]), blank).first().bits_per_byte == 8
     assert mixing_scores(documents_of(spark, []), model).collect() == []
     assert unigram_scores(documents_of(spark, []), documents_of(spark, [])).collect() == []
