@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from basketry.llm.batches import sliced
 from basketry.llm.mixing_task import (
-    N_PREDICTORS,
     SLOT_BRANCHES,
     SLOT_CELLS,
     Mixer,
@@ -33,6 +32,7 @@ from basketry.llm.mixing_task import (
     cell_odds,
     modelled_bytes,
     streams,
+    table_cells,
 )
 from basketry.llm.rows import as_bytes, bounded_sample, texts_of
 from basketry.llm.stores import full_uri, open_store
@@ -50,11 +50,14 @@ _SLICE_BYTES = 2 << 20
 _FLUSH_BYTES = 1 << 30
 _EXCERPT_CHARS = 2048
 _CODEC = "zstd"
+# A task buffers one row group of the stored tables while it unpacks them.
+_ROW_GROUP_BYTES = 4 << 20
 # By Heaps' law, the distinct contexts grow about as the square root of the text.
 _SLOTS_PER_ROOT_BYTE = 64
-_MIN_SLOT_BITS, _FIRST_SLOT_BITS, _MAX_SLOT_BITS = 12, 18, 28
-# What one slot of every predictor takes in a task's memory.
-_SLOT_BYTES = N_PREDICTORS * SLOT_CELLS * 4
+# The smallest tables that fill whole shards, those of a small corpus, and the largest possible.
+_MIN_SLOT_BITS, _FIRST_SLOT_BITS, _MAX_SLOT_BITS = 13, 19, 28
+# What all tables take in a task's memory, per slot of the largest.
+_SLOT_BYTES = 4 * table_cells(0)
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,7 @@ class MixingModel:
 
 
 def slot_bits_for(text_bytes: int, max_model_bytes: int) -> int:
-    """The binary logarithm of the slots that a predictor gets for so much training text."""
+    """The binary logarithm of the slots in the largest table, for so much training text."""
     if max_model_bytes < _SLOT_BYTES << _MIN_SLOT_BITS:
         raise ValueError(f"max_model_bytes must be at least {_SLOT_BYTES << _MIN_SLOT_BITS}")
     affordable = min((max_model_bytes // _SLOT_BYTES).bit_length() - 1, _MAX_SLOT_BITS)
@@ -109,14 +112,14 @@ def train_mixing_model(
         .mapInArrow(_odds, "shard long, odds binary, unseen_odds binary")
     )
     folder = scratch_folder(spark)
-    shards.write.parquet(folder, compression="none")
+    shards.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, compression="none")
     uri = full_uri(spark, folder)
     mixer = _learn_mixer(_excerpts(texts, mixer_excerpts), uri, slot_bits)
     return MixingModel(uri, slot_bits, mixer)
 
 
 def _count(batches: Iterable[pa.RecordBatch], slot_bits: int) -> Iterator[pa.RecordBatch]:
-    counts, n_bytes = np.zeros((N_PREDICTORS, SLOT_CELLS << slot_bits), np.uint32), 0
+    counts, n_bytes = np.zeros(table_cells(slot_bits), np.uint32), 0
 
     def hand_over() -> Iterator[pa.RecordBatch]:
         for shard, own in enumerate(counts.reshape(-1, _SHARD_CELLS)):
@@ -127,7 +130,7 @@ def _count(batches: Iterable[pa.RecordBatch], slot_bits: int) -> Iterator[pa.Rec
     for batch in sliced(batches, "text", _SLICE_BYTES):
         for _, stream in streams([modelled_bytes(text) for text in batch["text"].to_pylist()]):
             weight = np.repeat(stream.is_text, 2).astype(np.uint32)
-            for table, cells in zip(counts, stream.cells(slot_bits)):
+            for table, cells in stream.cells(counts):
                 np.add.at(table, cells.ravel(), weight)
             n_bytes += len(stream.is_text)
             if n_bytes > _FLUSH_BYTES:
@@ -179,10 +182,11 @@ def _stored_shards(uri: str, column: str) -> Iterator[tuple[int, bytes]]:
 
 
 def _read_tables(uri: str, column: str, slot_bits: int) -> np.ndarray:
-    tables = np.zeros((N_PREDICTORS, SLOT_CELLS << slot_bits), np.uint32)
+    tables = np.zeros(table_cells(slot_bits), np.uint32)
     for shard, packed in _stored_shards(uri, column):
         branches = pa.decompress(packed, _SHARD_CELLS // SLOT_CELLS * SLOT_BRANCHES, _CODEC)
         tables.reshape(-1, _SHARD_CELLS)[shard] = cell_odds(np.frombuffer(branches, np.int8))
+    pa.default_memory_pool().release_unused()
     return tables
 
 

@@ -16,6 +16,8 @@ from basketry.llm.batches import groups_of_size, offsets_of, ranges
 
 # The contexts are the last 2, 4 and 6 bytes, and the word so far.
 N_PREDICTORS = 4
+# The relative sizes of their tables. There are far fewer short contexts than long ones.
+_TABLE_SHARES = (1, 1, 4, 4)
 SLOT_CELLS = 16
 # The four bits of a half byte form a tree with 2 + 4 + 8 + 16 branches.
 SLOT_BRANCHES = 30
@@ -46,6 +48,11 @@ _REFINER_PRIOR = 30.0
 _REFINER_MEMORY = 0.995
 
 
+def table_cells(slot_bits: int) -> int:
+    """The cells of all predictors together, if the largest table has ``2 ** slot_bits`` slots."""
+    return (SLOT_CELLS << slot_bits) * sum(_TABLE_SHARES) // max(_TABLE_SHARES)
+
+
 class Stream:
     """Parts of texts laid end to end, each padded to whole blocks so that none sees another."""
 
@@ -68,25 +75,27 @@ class Stream:
         sums = np.cumsum(_WORD_TERMS.take(self.gates << 8 | previous), dtype=np.uint32)
         self._word = sums - np.repeat(sums[word_starts], word_lengths)
 
-    def cells(self, slot_bits: int) -> Iterator[np.ndarray]:
-        """For each predictor, the table cells of both halves of every byte."""
+    def cells(self, tables: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each predictor's part of ``tables``, and the cells in it of both halves of every byte."""
+        bounds = np.cumsum(_TABLE_SHARES[:-1]) * (len(tables) // sum(_TABLE_SHARES))
         quads = np.ndarray(len(self._buffer) - 3, "<u4", self._buffer, strides=1).copy()
         recent, earlier = quads[4:-1], quads[:-5]
         high, low = self._data >> 4, self._data & 15
         after_high = (high + np.uint32(1)) * _ODD[1]
-        for context in (recent >> 16, recent, recent * _ODD[2] + (earlier >> 16), self._word):
+        contexts = recent >> 16, recent, recent * _ODD[2] + (earlier >> 16), self._word
+        for table, context in zip(np.split(tables, bounds), contexts):
+            slot_bits = (len(table) // SLOT_CELLS).bit_length() - 1
             hashed = (context + _ODD[2]) * _ODD[0]
             hashed ^= hashed >> 15
             cells = np.empty((len(context), 2), np.uint32)
             cells[:, 0] = hashed * _ODD[2] >> 32 - slot_bits << 4 | high
             cells[:, 1] = (hashed + after_high) * _ODD[2] >> 32 - slot_bits << 4 | low
-            yield cells
+            yield table, cells
 
     def predictions(self, tables: np.ndarray) -> np.ndarray:
         """Log odds by predictor, block and bit. They are 0 in the padding."""
         odds = np.empty((N_PREDICTORS, len(self._data), 2), np.uint32)
-        slot_bits = (tables.shape[1] // SLOT_CELLS).bit_length() - 1
-        for table, cells, out in zip(tables, self.cells(slot_bits), odds):
+        for (table, cells), out in zip(self.cells(tables), odds):
             table.take(cells, out=out, mode="wrap")
         odds[:, np.flatnonzero(~self.is_text)] = 0
         return odds.view(np.int8).reshape(N_PREDICTORS, -1, 8 * _BLOCK)

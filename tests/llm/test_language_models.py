@@ -86,18 +86,18 @@ def test_scores_depend_on_neither_partitions_nor_other_texts(spark, training, mo
 
 def test_the_tables_grow_with_the_corpus_within_their_memory():
     sizes = [0, 10**7, 10**8, 10**9, 10**10, 10**12]
-    assert [slot_bits_for(size, 1 << 40) for size in sizes] == [18, 18, 20, 21, 23, 26]
-    assert [slot_bits_for(size, 300 << 20) for size in sizes] == [18, 18, 20, 20, 20, 20]
+    assert [slot_bits_for(size, 1 << 40) for size in sizes] == [19, 19, 20, 21, 23, 26]
+    assert [slot_bits_for(size, 300 << 20) for size in sizes] == [19, 19, 20, 20, 20, 20]
     with pytest.raises(ValueError, match="max_model_bytes"):
         slot_bits_for(1, 1000)
 
 
 def test_the_model_keeps_to_its_memory_and_travels_without_its_tables(model):
-    assert model.tables.nbytes == 16 << 20 and len(pickle.dumps(model)) < 50_000
+    assert 8 << 20 < model.tables.nbytes <= 16 << 20 and len(pickle.dumps(model)) < 50_000
 
 
 def test_empty_tables(spark, model):
-    blank = train_mixing_model(documents_of(spark, []), max_model_bytes=1 << 20)
+    blank = train_mixing_model(documents_of(spark, []), max_model_bytes=2 << 20)
     assert mixing_scores(documents_of(spark, ["any text"]), blank).first().bits_per_byte == 8
     assert mixing_scores(documents_of(spark, []), model).collect() == []
     assert unigram_scores(documents_of(spark, []), documents_of(spark, [])).collect() == []
