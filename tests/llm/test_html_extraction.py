@@ -7,6 +7,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from basketry.llm import html_extraction, queries
 from basketry.llm.decision_tree import Split, decide, grow
@@ -99,6 +101,22 @@ def test_untidy_markup_is_flattened(source, blocks):
     assert text_blocks(source)[0] == blocks
 
 
+TAGS = "div section article main nav form td li p h1 h2 h3 a b br".split()
+SOUP = [
+    *(f"<{tag}{names}>" for tag in TAGS for names in ("", " class=content", " id=sidebar")),
+    *(f"</{tag}>" for tag in TAGS),
+    *[" word ", " Comments "] * 10,
+]
+
+
+@settings(deadline=None, database=None, max_examples=2000)
+@given(st.lists(st.sampled_from(SOUP), min_size=8, max_size=40))
+def test_any_nesting_of_tags_keeps_all_words_in_order(parts):
+    texts, features = text_blocks("".join(parts))
+    assert " ".join(texts).split() == [part.strip() for part in parts if "<" not in part]
+    assert [len(own) for own in features] == [len(FEATURES)] * len(texts)
+
+
 def test_a_block_knows_its_neighbours():
     _, features = text_blocks("<p><a>ab cd</a><p>one two <a>three</a> 4<p>x")
     assert features[1][:6] == (4, 5 / 12, 2, 1.0, 1, 0.0)
