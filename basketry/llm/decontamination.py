@@ -1,7 +1,7 @@
 """Finding documents that quote a benchmark, even with small edits.
 
-Benchmark items are cut into overlapping passages. Each task filters its documents against them
-with the q-gram lemma and verifies what is left by banded alignment, so the corpus is not shuffled.
+Each task filters its documents against the items' q-grams with the q-gram lemma, and verifies what
+is left by banded alignment, so the corpus is not shuffled.
 """
 
 from __future__ import annotations
@@ -17,21 +17,23 @@ from pyspark.sql import functions as F
 from basketry.llm.batches import sliced
 from basketry.llm.qgram_task import Folder, PassageIndex
 from basketry.llm.rows import as_bytes, texts_of, without_ids
-from basketry.scaling.checkpoints import materialize, measure
+from basketry.scaling.checkpoints import materialize, materialize_with_totals
 
 _MATCHES = "doc_id long, item_id long, edits long"
 _ARROW_MATCHES = pa.schema([(name, pa.int64()) for name in ("doc_id", "item_id", "edits")])
-_ARROW_PASSAGES = pa.schema([("item_id", pa.int64()), ("passage", pa.string())])
+_ARROW_PARTS = pa.schema([("item_id", pa.int64()), ("part", pa.string())])
 _SLICE_BYTES = 1 << 20
+# A very long item is indexed in parts, so that it can be spread over several blocks.
+_STARTS_PER_PART = 2048
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as quoting an item. Case, punctuation and spacing never matter.
 
-    An item is cut into passages of ``passage_chars`` characters, about fifteen words, which begin
-    a third of that apart; a shorter item is one passage. A document quotes the item if it holds
-    any passage with at most ``edit_rate`` edits per character. An item of under ``min_chars``
+    A passage is any ``passage_chars`` consecutive characters of an item, about fifteen words,
+    wherever they begin; a shorter item is one passage. A document quotes the item if it holds any
+    passage with at most ``edit_rate`` edits per character. An item of under ``min_chars``
     characters, such as "yes", is no evidence of a leak and matches nothing.
     """
 
@@ -44,13 +46,12 @@ class LeakRule:
         if not 1 <= self.q <= self.min_chars <= self.passage_chars or self.edit_rate < 0:
             raise ValueError("need 1 <= q <= min_chars <= passage_chars and edit_rate >= 0")
 
-    def passages(self, folded: str) -> set[str]:
-        """The passages of a folded item."""
+    def parts(self, folded: str) -> set[str]:
+        """A folded item in parts that overlap so far that every passage lies whole in one."""
         if len(folded) < self.min_chars:
             return set()
-        last = max(0, len(folded) - self.passage_chars)
-        starts = [*range(0, last, -(-self.passage_chars // 3)), last]
-        return {folded[start : start + self.passage_chars] for start in starts}
+        starts = range(0, max(1, len(folded) - self.passage_chars + 1), _STARTS_PER_PART)
+        return {folded[at : at + _STARTS_PER_PART + self.passage_chars - 1] for at in starts}
 
 
 def benchmark_matches(
@@ -61,7 +62,7 @@ def benchmark_matches(
 ) -> DataFrame:
     """``(doc_id, item_id, edits)`` for every item ``(item_id, text)`` that a document quotes.
 
-    ``edits`` belongs to the best-matching passage. The passages are sent to the tasks in blocks of
+    ``edits`` belongs to the best-matching passage. The items are sent to the tasks in blocks of
     about ``block_chars`` characters, and each block takes one pass over the corpus. Null and empty
     texts match nothing on either side. An item without an id still matches, as a null ``item_id``.
     """
@@ -70,37 +71,41 @@ def benchmark_matches(
         folder = Folder()
         for batch in sliced(batches, "text", _SLICE_BYTES):
             rows = [
-                {"item_id": item["item_id"], "passage": passage}
+                {"item_id": item["item_id"], "part": part}
                 for item in batch.to_pylist()
-                for passage in rule.passages(folder.text(item["text"]))
+                for part in rule.parts(folder.text(item["text"]))
             ]
-            yield pa.RecordBatch.from_pylist(rows, _ARROW_PASSAGES)
+            yield pa.RecordBatch.from_pylist(rows, _ARROW_PARTS)
 
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
-    passages = measure(items.mapInArrow(cut, "item_id long, passage string").distinct())
-    n_blocks = -(-passages.n_rows * rule.passage_chars // block_chars)
-    block_of = F.pmod(F.xxhash64("item_id", "passage"), F.lit(n_blocks))
+    parts, totals = materialize_with_totals(
+        items.mapInArrow(cut, "item_id long, part string").distinct(),
+        n_chars=F.sum(F.length("part")),
+    )
+    n_blocks = -(-totals["n_chars"] // block_chars)
+    block_of = F.pmod(F.xxhash64("item_id", "part"), F.lit(n_blocks))
     texts = as_bytes(texts_of(documents))
-    found = [_search(texts, passages.rows.where(block_of == n), rule) for n in range(n_blocks)]
+    found = [_search(texts, parts.where(block_of == n), rule) for n in range(n_blocks)]
     nothing = documents.sparkSession.createDataFrame([], _MATCHES).limit(0)
     matches = reduce(DataFrame.union, found, nothing)
     return matches.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
-def _search(texts: DataFrame, passages: DataFrame, rule: LeakRule) -> DataFrame:
-    """The matches of one block of passages, checkpointed so that the block can be let go."""
-    block = texts.sparkSession.sparkContext.broadcast(passages.toArrow().to_pydict())
+def _search(texts: DataFrame, parts: DataFrame, rule: LeakRule) -> DataFrame:
+    """The matches of one block of items, checkpointed so that the block can be let go."""
+    block = texts.sparkSession.sparkContext.broadcast(parts.toArrow().to_pydict())
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids = block.value["item_id"]
         if not item_ids:
             return
-        folder, index = Folder(), PassageIndex(block.value["passage"], rule.q, rule.edit_rate)
+        folder = Folder()
+        index = PassageIndex(block.value["part"], rule.q, rule.edit_rate, rule.passage_chars)
         for batch in sliced(batches, "text", _SLICE_BYTES):
             doc_ids, fewest = batch["doc_id"].to_pylist(), {}
             decoded = (text.decode(errors="replace") for text in batch["text"].to_pylist())
-            for text, passage, edits in index.search([folder.codes(text) for text in decoded]):
-                pair = doc_ids[text], item_ids[passage]
+            for text, part, edits in index.search([folder.codes(text) for text in decoded]):
+                pair = doc_ids[text], item_ids[part]
                 fewest[pair] = min(edits, fewest.get(pair, edits))
             if fewest:
                 yield pa.record_batch([*zip(*fewest), list(fewest.values())], schema=_ARROW_MATCHES)

@@ -1,8 +1,9 @@
 """Finding approximate occurrences of a block of passages in texts, inside one task.
 
-The q-gram lemma (Jokinen and Ukkonen, 1991): if a passage of ``m`` characters occurs with at most
+The q-gram lemma (Jokinen and Ukkonen, 1991): if a window of ``m`` characters occurs with at most
 ``k`` edits, then ``m - q + 1 - k * q`` of its q-grams survive, all on ``k + 1`` adjacent diagonals
-of the alignment matrix. Only bands of diagonals with that many hits need to be aligned.
+of the alignment matrix. The window slides along each band of diagonals, one character at a time,
+and needs to be aligned only where it has that many hits.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ _NOTHING = 0
 _MULTIPLIER = 0x9E3779B1
 _DIAGONAL_BITS = 32
 _HITS_AT_ONCE = 1 << 19
-_BANDS_AT_ONCE = 1 << 11
+_GRAMS_AT_ONCE = 1 << 18
+_WINDOWS_AT_ONCE = 1 << 11
 
 
 class Folder:
@@ -54,28 +56,37 @@ def code_points(text: str) -> np.ndarray:
 class PassageIndex:
     """The q-grams of folded passages, each at least ``q`` characters long.
 
-    A passage's edit budget is ``edit_rate`` of its length, rounded down, but never so large that
-    no q-gram would have to survive.
+    A passage occurs where any ``window`` consecutive characters of it do. Without a ``window``, or
+    if it is shorter, it must occur whole. The edit budget is ``edit_rate`` of that length, rounded
+    down, but never so large that no q-gram would have to survive.
     """
 
-    def __init__(self, passages: Sequence[str], q: int, edit_rate: float) -> None:
+    def __init__(
+        self, passages: Sequence[str], q: int, edit_rate: float, window: int | None = None
+    ) -> None:
         self._q = q
-        self._lengths = np.array([len(passage) for passage in passages])
+        sizes = np.array([len(passage) for passage in passages])
+        self._lengths = sizes if window is None else np.minimum(sizes, window)
         allowed = np.floor(self._lengths * edit_rate + 1e-9).astype(np.int64)
         self._budgets = np.minimum(allowed, self._lengths // q - 1)
         self._needed = self._lengths - q + 1 - self._budgets * q
         self._width, self._slack = int(self._lengths.max()), int(self._budgets.max())
-        padded = "".join(passage.ljust(self._width, chr(_NOTHING)) for passage in passages)
-        self._codes = code_points(padded).reshape(-1, self._width)
+        self._codes = code_points("".join(passages) + chr(_NOTHING) * self._width)
+        self._starts, self._n_grams = offsets_of(sizes)[:-1], sizes - q + 1
 
-        n_grams = self._lengths - q + 1
-        places = ranges(np.arange(len(passages)) * self._width, n_grams)
+        places = ranges(self._starts, self._n_grams)
         self._bits = min(22, len(places).bit_length() + 4)
-        buckets = self._buckets(self._codes.ravel())[places]
-        passage, offset = np.divmod(places[np.argsort(buckets)], self._width)
+        self._grams = self._buckets(self._codes)
+        buckets = self._grams[places]
+        places = places[np.argsort(buckets)]
+        passage = self._starts.searchsorted(places, "right") - 1
+        offset = places - self._starts[passage]
         # Adding the position of a hit to its entry gives (passage, diagonal) as one sortable key.
-        self._entries = (passage << _DIAGONAL_BITS) - offset
-        self._firsts = offsets_of(np.bincount(buckets, minlength=1 << self._bits)).astype(np.int32)
+        # The diagonal is raised by the passage's number of q-grams, to keep it positive.
+        self._entries = (passage << _DIAGONAL_BITS) + self._n_grams[passage] - offset
+        # One more bucket stays empty, for the gaps between the texts.
+        n_entries = np.bincount(buckets, minlength=(1 << self._bits) + 1)
+        self._firsts = offsets_of(n_entries).astype(np.int32)
         self._occupied = self._firsts[1:] > self._firsts[:-1]
 
     def search(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[int, int, int]]:
@@ -86,13 +97,14 @@ class PassageIndex:
         gap = np.full(self._width + 3 * self._slack + 1, _NOTHING, np.uint32)
         stream = np.concatenate([gap, *(part for text in texts for part in (text, gap))])
         ends = offsets_of([len(gap) + len(text) for text in texts])[1:]
-        for bands in self._promising_bands(stream):
-            for first in range(0, len(bands), _BANDS_AT_ONCE):
-                some = bands[first : first + _BANDS_AT_ONCE]
-                passage, diagonal = np.divmod(some, 1 << _DIAGONAL_BITS)
-                edits = self._align(stream, passage, diagonal)
-                found = np.column_stack([ends.searchsorted(diagonal), passage, edits])
-                yield from map(tuple, found[edits <= self._budgets[passage]].tolist())
+        buckets = self._buckets(stream)
+        buckets[stream[: len(buckets)] == _NOTHING] = 1 << self._bits
+        for bands in self._promising_bands(buckets):
+            passages, diagonals = np.divmod(bands, 1 << _DIAGONAL_BITS)
+            diagonals -= self._n_grams[passages]
+            for first, end in groups_of_size(self._n_grams[passages], _GRAMS_AT_ONCE):
+                windows = self._windows(buckets, passages[first:end], diagonals[first:end])
+                yield from self._verified(stream, ends, *windows)
 
     def _buckets(self, codes: np.ndarray) -> np.ndarray:
         """A hash of the q-gram at each position. A collision adds a hit, so it loses nothing."""
@@ -103,14 +115,12 @@ class PassageIndex:
             hashes, covered = hashes[:-step] * factor + hashes[step:], covered + step
         return hashes * np.uint32(_MULTIPLIER) >> 32 - self._bits
 
-    def _promising_bands(self, stream: np.ndarray) -> Iterator[np.ndarray]:
+    def _promising_bands(self, buckets: np.ndarray) -> Iterator[np.ndarray]:
         """The keys of the bands that meet the lemma's bound, their diagonals rounded down.
 
         A band begins at every hit, so bands overlap and none can split an occurrence.
         """
-        buckets = self._buckets(stream)
         positions = np.flatnonzero(self._occupied.take(buckets))
-        positions = positions[stream[positions] != _NOTHING]
         firsts = self._firsts[buckets[positions]]
         n_hits = self._firsts[buckets[positions] + 1] - firsts
         for first, end in groups_of_size(n_hits, _HITS_AT_ONCE):
@@ -124,14 +134,56 @@ class PassageIndex:
             bands = keys[(last < len(keys)) & (spread <= self._budgets[passage])]
             yield np.unique(bands - bands % (1 << _DIAGONAL_BITS) % (self._slack + 1))
 
-    def _align(self, stream: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """The edit distance of each passage to the best stretch of text around its diagonal."""
+    def _windows(
+        self, buckets: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """``(passage, offset, position, least edits)`` of the windows with enough hits in bands."""
+        n_grams, spans = self._n_grams[passages], self._lengths[passages] - self._q + 1
+        grams = self._grams[ranges(self._starts[passages], n_grams)]
+        positions = ranges(diagonals, n_grams)
+        is_hit = np.zeros(len(grams), bool)
+        for lane in range(2 * self._slack + 1):
+            is_hit |= buckets.take(positions + lane, mode="clip") == grams
+        hits_before, n_windows = offsets_of(is_hit), n_grams - spans + 1
+        band = np.repeat(np.arange(len(passages)), n_windows)
+        offset = ranges(np.zeros_like(n_windows), n_windows)
+        first, span = offsets_of(n_grams)[band] + offset, spans[band]
+        n_lost = span - (hits_before[first + span] - hits_before[first])
+        least = -(-n_lost // self._q)
+        keep = least <= self._budgets[passages[band]]
+        return passages[band[keep]], offset[keep], positions[first[keep]], least[keep]
+
+    def _verified(
+        self, stream: np.ndarray, ends: np.ndarray, *windows: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
+        """Align the likeliest window per text and passage, then all that could still beat it."""
+        passage, offset, position, least = windows
+        pair_keys = ends.searchsorted(position) * len(self._lengths) + passage
+        order = np.argsort(least, kind="stable")
+        pairs, likeliest = np.unique(pair_keys[order], return_index=True)
+        pair = pairs.searchsorted(pair_keys)
+        texts, passages = np.divmod(pairs, len(self._lengths))
+        fewest = self._budgets[passages] + 1
+        for waiting in order[likeliest], np.delete(order, likeliest):
+            while len(waiting := waiting[least[waiting] < fewest[pair[waiting]]]):
+                some, waiting = np.split(waiting, [_WINDOWS_AT_ONCE])
+                edits = self._align(stream, passage[some], offset[some], position[some])
+                np.minimum.at(fewest, pair[some], edits)
+        found = np.column_stack([texts, passages, fewest])
+        return map(tuple, found[fewest <= self._budgets[passages]].tolist())
+
+    def _align(
+        self, stream: np.ndarray, passage: np.ndarray, offset: np.ndarray, position: np.ndarray
+    ) -> np.ndarray:
+        """The edit distance of each window to the best stretch of text around its position."""
         lanes = np.arange(3 * self._slack + 1, dtype=np.int32)[:, None]
-        window = stream[diagonal - self._slack + np.arange(self._width + len(lanes) - 1)[:, None]]
+        around = position - self._slack + np.arange(self._width + len(lanes) - 1)[:, None]
+        text = stream.take(around, mode="clip")
+        windows = self._codes[self._starts[passage] + offset + np.arange(self._width)[:, None]]
         lengths = self._lengths[passage]
         costs = np.zeros((len(lanes), len(passage)), np.int32)
-        for row, wanted in enumerate(self._codes[passage].T):
-            step = costs + (window[row : row + len(lanes)] != wanted)
+        for row, wanted in enumerate(windows):
+            step = costs + (text[row : row + len(lanes)] != wanted)
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
             step = np.minimum.accumulate(step - lanes) + lanes
             np.copyto(costs, step, where=row < lengths)

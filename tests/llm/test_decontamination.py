@@ -51,6 +51,49 @@ def test_the_search_equals_full_alignment(monkeypatch, q, rate):
     assert {(t, p): edits for t, p, edits in sorted(found, reverse=True)} == expected != {}
 
 
+@pytest.mark.parametrize(("q", "rate", "window"), [(2, 0.3, 14), (4, 0.15, 20), (4, 0, 9)])
+def test_the_search_equals_full_alignment_of_every_window(monkeypatch, q, rate, window):
+    for name in "_HITS_AT_ONCE", "_GRAMS_AT_ONCE", "_WINDOWS_AT_ONCE":
+        monkeypatch.setattr(qgram_task, name, 100)
+    rng = random.Random(window)
+
+    def letters(n):
+        return "".join(rng.choices("abdé", k=n))
+
+    passages = [letters(12), letters(35), letters(45), "a" * 30]
+    texts = [passages[2][-window:], "", "a" * 50]
+    for passage in passages[:3]:
+        for at in range(max(1, len(passage) - window + 1)):
+            quoted = edited(passage[at : at + window], rng.randint(0, int(rate * window) + 1), rng)
+            texts.append(letters(rng.choice([0, 5])) + quoted + letters(rng.choice([0, 5])))
+    expected = {}
+    for p, passage in enumerate(passages):
+        size = min(window, len(passage))
+        windows = {passage[at : at + size] for at in range(len(passage) - size + 1)}
+        for t, text in enumerate(texts):
+            edits = min(fewest_edits(one, text) for one in windows)
+            if edits <= min(rate * size, size // q - 1):
+                expected[t, p] = edits
+    found = PassageIndex(passages, q, rate, window).search([code_points(text) for text in texts])
+    assert {(t, p): edits for t, p, edits in sorted(found, reverse=True)} == expected != {}
+
+
+def test_a_quotation_is_found_wherever_it_begins(spark):
+    # A made-up item of random letters, quoted with deliberate errors.
+    item = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=2300))
+    texts, expected = [], set()
+    for at in range(len(item) - 95):
+        for n_edits in 0, 4, 9, 10:
+            quotation = list(item[at : at + 96])
+            quotation[7 : 7 + 9 * n_edits : 9] = "0" * n_edits
+            if n_edits <= 9:
+                expected.add((len(texts), 1, n_edits))
+            texts.append("".join(quotation))
+    benchmark = frame(spark, [(1, item)], "item_id long, text string")
+    found = decontamination.benchmark_matches(documents_of(spark, texts), benchmark)
+    assert rows_of(found).keys() == expected
+
+
 def test_folding_ignores_case_punctuation_and_spacing():
     assert Folder().text("  ÉCOLE,\n  l'été… 𝔞1\x00x! ") == "école l été 𝔞1 x"
 
