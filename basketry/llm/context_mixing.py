@@ -1,19 +1,19 @@
 """Scoring texts in bits per byte with a context-mixing language model.
 
 The predictors' counts are sums, so they are gathered from the whole training corpus in parallel.
-Their tables are sized to that corpus and stored in a shared folder, where the tasks read them.
+Every context keeps its own counts, however many there are. They are sharded by context hash in a
+shared folder, from which a task fetches, shard by shard, what the text at hand needs.
 The mixer learns online: first from a sample of the corpus, and then from each text as it is
 scored. A score therefore never depends on the other texts that a task happens to hold.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -25,64 +25,85 @@ from pyspark.sql import functions as F
 
 from basketry.llm.batches import sliced
 from basketry.llm.mixing_task import (
-    SLOT_BRANCHES,
-    SLOT_CELLS,
+    HeldTables,
     Mixer,
-    branch_odds,
-    cell_odds,
+    Stream,
+    key_counts,
+    key_odds,
+    merged_counts,
     modelled_bytes,
+    odds_among,
     streams,
-    table_cells,
 )
 from basketry.llm.rows import as_bytes, bounded_sample, texts_of
 from basketry.llm.stores import full_uri, open_store
 from basketry.scaling.checkpoints import scratch_folder
 
-logger = logging.getLogger(__name__)
-
-# Counts travel as rows with the used cells of one shard of the tables.
-_SHARD_CELLS = 1 << 16
-_COUNTS = "shard long, cells binary, counts binary"
+# Counts travel as rows with some of the keys of one shard.
+_COUNTS = "shard long, n_keys long, keys binary, counts binary"
+_ODDS = "shard long, keys binary, odds binary, unseen_odds binary"
 # Counts are first added up per so many scanning tasks, so no task reads from all of them.
 _FAN_IN = 1024
 _SLICE_BYTES = 2 << 20
-# A task hands over its counts after this much text, well before 32 bits could overflow.
-_FLUSH_BYTES = 1 << 30
+_COUNT_BYTES = 4 << 20
+# A task hands over its counts when it has this many keys, and starts afresh.
+_FLUSH_KEYS = 3 << 20
 _EXCERPT_CHARS = 2048
 _CODEC = "zstd"
-# A task buffers one row group of the stored tables while it unpacks them.
-_ROW_GROUP_BYTES = 4 << 20
-# By Heaps' law, the distinct contexts grow about as the square root of the text.
-_SLOTS_PER_ROOT_BYTE = 64
-# The smallest tables that fill whole shards, those of a small corpus, and the largest possible.
-_MIN_SLOT_BITS, _FIRST_SLOT_BITS, _MAX_SLOT_BITS = 13, 19, 28
-# What all tables take in a task's memory, per slot of the largest.
-_SLOT_BYTES = 4 * table_cells(0)
+# A task buffers one row group of the stored tables while it goes through them.
+_PARQUET_OPTIONS = {
+    "compression": "none",
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
+# There is a shard for so much training text, which bounds its keys whatever the text is like.
+_TEXT_BYTES_PER_SHARD = 4 << 20
+_MIN_SHARD_BITS = 6
+# What the keys, odds and places for one byte of text take if none of its contexts comes twice.
+_HELD_BYTES_PER_BYTE = 64
+# The most that a stream adds to a text.
+_PADDING_BYTES = 136
 
 
 @dataclass(frozen=True)
-class MixingModel:
-    """The folder with the predictors' log odds, and the mixer that combines them."""
+class StoredTables:
+    """The predictors' log odds in a shared folder, sharded by the leading bits of their keys."""
 
     uri: str
-    slot_bits: int
-    mixer: Mixer
+    shard_bits: int
+    column: str = "odds"
+
+    def hold(self, streams: Sequence[Stream]) -> HeldTables:
+        """Fetch what these streams need, in one pass over the shards."""
+        held = HeldTables(streams, self._look_up)
+        pa.default_memory_pool().release_unused()
+        return held
+
+    def predictions(self, stream: Stream) -> np.ndarray:
+        """Log odds by predictor, block and bit. For several streams, ``hold`` is cheaper."""
+        return self.hold([stream]).predictions(stream)
 
-    @property
-    def tables(self) -> np.ndarray:
-        """The log odds by predictor and cell, read from the folder."""
-        return _read_tables(self.uri, "odds", self.slot_bits)
+    def _look_up(self, wanted: np.ndarray) -> np.ndarray:
+        found, spans = np.zeros_like(wanted), _shard_spans(wanted, self.shard_bits)
+        for shard, keys, odds in _stored_shards(self.uri, self.column):
+            if span := spans.get(shard):
+                found[span] = odds_among(wanted[span], keys, odds)
+        return found
 
 
-def slot_bits_for(text_bytes: int, max_model_bytes: int) -> int:
-    """The binary logarithm of the slots in the largest table, for so much training text."""
-    if max_model_bytes < _SLOT_BYTES << _MIN_SLOT_BITS:
-        raise ValueError(f"max_model_bytes must be at least {_SLOT_BYTES << _MIN_SLOT_BITS}")
-    affordable = min((max_model_bytes // _SLOT_BYTES).bit_length() - 1, _MAX_SLOT_BITS)
-    wanted = max(_FIRST_SLOT_BITS, (_SLOTS_PER_ROOT_BYTE * math.isqrt(text_bytes)).bit_length())
-    if wanted > affordable:
-        logger.warning("this corpus could use max_model_bytes=%d", _SLOT_BYTES << wanted)
-    return min(wanted, affordable)
+@dataclass(frozen=True)
+class MixingModel:
+    """The predictors' log odds, the mixer that combines them, and the text to score at a time."""
+
+    tables: StoredTables
+    mixer: Mixer
+    chunk_bytes: int
+
+
+def shard_bits_for(text_bytes: int) -> int:
+    """The binary logarithm of the number of shards, for so much training text."""
+    return max(_MIN_SHARD_BITS, (text_bytes // _TEXT_BYTES_PER_SHARD).bit_length())
 
 
 def train_mixing_model(
@@ -90,104 +111,137 @@ def train_mixing_model(
 ) -> MixingModel:
     """Count the contexts in every whole text, and teach a mixer how far to trust each predictor.
 
-    The tables grow with the text, up to the ``max_model_bytes`` that a task may hold. Beyond that
-    every context is still counted, but more of them share a slot. The mixer's starting weights are
-    learnt from at most ``mixer_excerpts`` excerpts of 2,048 characters. Without texts every byte
-    costs eight bits. The model lasts as long as the application.
+    The tables grow with the contexts, without a ceiling. A task holds about ``max_model_bytes`` of
+    them at a time, which does not affect the scores. The mixer's starting weights are learnt from
+    at most ``mixer_excerpts`` excerpts of 2,048 characters. Without texts every byte costs eight
+    bits. The model lasts as long as the application.
     """
+    if max_model_bytes < _HELD_BYTES_PER_BYTE * _PADDING_BYTES:
+        raise ValueError("max_model_bytes is too small for any text")
+    chunk_bytes = max_model_bytes // _HELD_BYTES_PER_BYTE
     spark, texts = documents.sparkSession, texts_of(documents)
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    slot_bits = slot_bits_for(text_bytes, max_model_bytes)
-    count = partial(_count, slot_bits=slot_bits)
-    counts = as_bytes(texts.select("text")).mapInArrow(count, _COUNTS)
+    shard_bits = shard_bits_for(text_bytes)
+    counts = as_bytes(texts).mapInArrow(partial(_count, shard_bits=shard_bits), _COUNTS)
     subtotals = (
         counts.withColumn("wave", F.floor(F.spark_partition_id() / _FAN_IN))
         .repartition("shard", "wave")
         .sortWithinPartitions("shard")
         .mapInArrow(_subtotals, _COUNTS)
     )
-    shards = (
-        subtotals.repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(_odds, "shard long, odds binary, unseen_odds binary")
-    )
+    shards = subtotals.repartition("shard").sortWithinPartitions("shard").mapInArrow(_odds, _ODDS)
     folder = scratch_folder(spark)
-    shards.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, compression="none")
+    shards.write.options(**_PARQUET_OPTIONS).parquet(folder)
     uri = full_uri(spark, folder)
-    mixer = _learn_mixer(_excerpts(texts, mixer_excerpts), uri, slot_bits)
-    return MixingModel(uri, slot_bits, mixer)
+    as_if_unseen = StoredTables(uri, shard_bits, "unseen_odds")
+    mixer = _learn_mixer(_excerpts(texts, mixer_excerpts), as_if_unseen, chunk_bytes)
+    return MixingModel(StoredTables(uri, shard_bits), mixer, chunk_bytes)
 
 
-def _count(batches: Iterable[pa.RecordBatch], slot_bits: int) -> Iterator[pa.RecordBatch]:
-    counts, n_bytes = np.zeros(table_cells(slot_bits), np.uint32), 0
-
-    def hand_over() -> Iterator[pa.RecordBatch]:
-        for shard, own in enumerate(counts.reshape(-1, _SHARD_CELLS)):
-            if own.any():
-                yield _count_row(shard, own)
-                own[:] = 0
-
+def _chunks(
+    batches: Iterable[pa.RecordBatch], size: int
+) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The ids and modelled bytes of as many texts as fit streams of ``size``, and at least one."""
+    ids, texts, n_bytes = [], [], 0
     for batch in sliced(batches, "text", _SLICE_BYTES):
-        for _, stream in streams([modelled_bytes(text) for text in batch["text"].to_pylist()]):
-            weight = np.repeat(stream.is_text, 2).astype(np.uint32)
-            for table, cells in stream.cells(counts):
-                np.add.at(table, cells.ravel(), weight)
-            n_bytes += len(stream.is_text)
-            if n_bytes > _FLUSH_BYTES:
-                yield from hand_over()
-                n_bytes = 0
-    if n_bytes:
-        yield from hand_over()
-
-
-def _count_row(shard: int, counts: np.ndarray) -> pa.RecordBatch:
-    """The used cells as a bit map, and their counts byte plane by byte plane, to compress well."""
-    used = counts > 0
-    planes = counts[used].astype("<u8").view(np.uint8).reshape(-1, 8).T
-    n_planes = -(-int(counts.max()).bit_length() // 8)
-    cells, values = np.packbits(used).tobytes(), planes[:n_planes].tobytes()
-    return pa.record_batch({"shard": [shard], "cells": [cells], "counts": [values]})
-
-
-def _totals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        modelled = map(modelled_bytes, batch["text"].to_pylist())
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), modelled):
+            if texts and n_bytes + len(text) + _PADDING_BYTES > size:
+                yield ids, texts
+                ids, texts, n_bytes = [], [], 0
+            ids.append(doc_id)
+            texts.append(text)
+            n_bytes += len(text) + _PADDING_BYTES
+    if texts:
+        yield ids, texts
+
+
+def _stream_groups(texts: Sequence[bytes], size: int) -> Iterator[dict[Stream, list[int]]]:
+    """The streams of the texts with their owners, about ``size`` bytes at a time."""
+    group, n_bytes = {}, 0
+    for owners, stream in streams(texts):
+        if group and n_bytes + len(stream.is_text) > size:
+            yield group
+            group, n_bytes = {}, 0
+        group[stream] = owners
+        n_bytes += len(stream.is_text)
+    if group:
+        yield group
+
+
+def _count(batches: Iterable[pa.RecordBatch], shard_bits: int) -> Iterator[pa.RecordBatch]:
+    def hand_over(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for shard, span in _shard_spans(keys, shard_bits).items():
+            yield _count_row(shard, keys[span], counts[span])
+
+    held = []
+    for _, texts in _chunks(batches, _COUNT_BYTES):
+        for group in _stream_groups(texts, _COUNT_BYTES):
+            held = [merged_counts([*held, key_counts(list(group))])]
+            if len(held[0][0]) > _FLUSH_KEYS:
+                yield from hand_over(*held.pop())
+    if held:
+        yield from hand_over(*held.pop())
+
+
+def _shard_spans(keys: np.ndarray, shard_bits: int) -> dict[int, slice]:
+    """Where each shard lies in sorted keys."""
+    shards = keys >> 64 - shard_bits
+    bounds = [0, *(np.flatnonzero(shards[1:] != shards[:-1]) + 1).tolist(), len(keys)]
+    return {int(shards[first]): slice(first, end) for first, end in pairwise(bounds)}
+
+
+def _count_row(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    steps, counts = _packed(np.diff(keys, prepend=np.uint64(0))), _packed(counts)
+    row = {"shard": shard, "n_keys": len(keys), "keys": steps, "counts": counts}
+    return pa.RecordBatch.from_pylist([row])
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers byte plane by byte plane, to compress well."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), _CODEC, asbytes=True)
+
+
+def _unpacked(packed: bytes, length: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * length, _CODEC), np.uint8)
+    return planes.reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+def _totals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Add up count rows that are sorted by shard."""
-    rows = (row for batch in sliced(batches, "counts", _SLICE_BYTES) for row in batch.to_pylist())
+    rows = (row for batch in sliced(batches, "keys", _SLICE_BYTES) for row in batch.to_pylist())
     for shard, own in groupby(rows, itemgetter("shard")):
-        total = np.zeros(_SHARD_CELLS, np.int64)
+        runs, n_waiting = [], 0
         for row in own:
-            used = np.flatnonzero(np.unpackbits(np.frombuffer(row["cells"], np.uint8)))
-            planes = np.frombuffer(row["counts"], np.uint8).reshape(-1, len(used))
-            total[used] += sum(plane.astype(np.int64) << 8 * n for n, plane in enumerate(planes))
-        yield shard, total
+            steps, counts = (_unpacked(row[name], row["n_keys"]) for name in ("keys", "counts"))
+            runs.append((np.cumsum(steps), counts.view(np.int64)))
+            n_waiting += row["n_keys"]
+            if n_waiting > _FLUSH_KEYS:
+                runs, n_waiting = [merged_counts(runs)], 0
+        yield shard, *merged_counts(runs)
 
 
 def _subtotals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_count_row(shard, total) for shard, total in _totals(batches))
+    return (_count_row(*total) for total in _totals(batches))
 
 
 def _odds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard, total in _totals(batches):
-        tables = (branch_odds(total, leave_out) for leave_out in (0, 1))
-        odds, unseen = (pa.compress(table, _CODEC, asbytes=True) for table in tables)
-        yield pa.record_batch({"shard": [shard], "odds": [odds], "unseen_odds": [unseen]})
+    for shard, keys, counts in _totals(batches):
+        odds, unseen = (key_odds(keys, counts, leave_out).tobytes() for leave_out in (0, 1))
+        row = {"shard": shard, "keys": keys.tobytes(), "odds": odds, "unseen_odds": unseen}
+        yield pa.RecordBatch.from_pylist([row])
 
 
-def _stored_shards(uri: str, column: str) -> Iterator[tuple[int, bytes]]:
+def _stored_shards(uri: str, column: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     store, folder = open_store(uri)
+    columns = ["shard", "keys", column]
     for file in store.get_file_info(FileSelector(folder)):
         if file.extension == "parquet":
             with pq.ParquetFile(file.path, filesystem=store) as part:
-                for batch in part.iter_batches(16, columns=["shard", column], use_threads=False):
-                    yield from zip(batch["shard"].to_pylist(), batch[column].to_pylist())
-
-
-def _read_tables(uri: str, column: str, slot_bits: int) -> np.ndarray:
-    tables = np.zeros(table_cells(slot_bits), np.uint32)
-    for shard, packed in _stored_shards(uri, column):
-        branches = pa.decompress(packed, _SHARD_CELLS // SLOT_CELLS * SLOT_BRANCHES, _CODEC)
-        tables.reshape(-1, _SHARD_CELLS)[shard] = cell_odds(np.frombuffer(branches, np.int8))
-    pa.default_memory_pool().release_unused()
-    return tables
+                for row in part.iter_batches(1, columns=columns, use_threads=False):
+                    arrays = (row[name][0].as_buffer() for name in columns[1:])
+                    keys, odds = (np.frombuffer(array, np.uint64) for array in arrays)
+                    yield row["shard"][0].as_py(), keys, odds
 
 
 def _excerpts(texts: DataFrame, n_excerpts: int) -> DataFrame:
@@ -198,15 +252,16 @@ def _excerpts(texts: DataFrame, n_excerpts: int) -> DataFrame:
     return as_bytes(bounded_sample(excerpts, n_excerpts))
 
 
-def _learn_mixer(sample: DataFrame, uri: str, slot_bits: int) -> Mixer:
+def _learn_mixer(sample: DataFrame, tables: StoredTables, chunk_bytes: int) -> Mixer:
     """Online learning is sequential, so one task reads the whole of the bounded sample."""
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _read_tables(uri, "unseen_odds", slot_bits)
         texts = sorted(modelled_bytes(text.as_py()) for batch in batches for text in batch["text"])
         mixer = Mixer()
-        for _, stream in streams(texts):
-            mixer.learn(stream, tables)
+        for group in _stream_groups(texts, chunk_bytes):
+            held = tables.hold(list(group))
+            for stream in group:
+                mixer.learn(stream, held)
         yield pa.RecordBatch.from_pylist([mixer.state()])
 
     state = sample.repartition(1).mapInArrow(learn, "weights array<double>, seen array<double>")
@@ -223,15 +278,15 @@ def mixing_scores(documents: DataFrame, model: MixingModel) -> DataFrame:
     """
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = None
-        for batch in sliced(batches, "text", _SLICE_BYTES):
-            tables = model.tables if tables is None else tables
-            texts = [modelled_bytes(text) for text in batch["text"].to_pylist()]
+        for ids, texts in _chunks(batches, model.chunk_bytes):
             bits = np.zeros(len(texts))
-            for owners, stream in streams(texts):
-                np.add.at(bits, owners, model.mixer.bits(stream, tables))
+            for group in _stream_groups(texts, model.chunk_bytes):
+                held = model.tables.hold(list(group))
+                for stream, owners in group.items():
+                    np.add.at(bits, owners, model.mixer.bits(stream, held))
+                del held
             n_bytes = [len(text) for text in texts]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "bits": bits})
+            yield pa.record_batch({"doc_id": ids, "n_bytes": n_bytes, "bits": bits})
 
     fields = "doc_id long, n_bytes long, bits double"
     scored = as_bytes(texts_of(documents)).mapInArrow(score, fields)

@@ -1,26 +1,27 @@
 """Bit prediction by logistic context mixing (Mahoney, 2005), for a batch of texts in one task.
 
-Each predictor hashes a context to a *slot*, which counts the 16 values of the next half byte. That
-gives odds for each of its four bits. Odds are kept as logarithms, signed towards the bit that
-really comes. Every later step treats both signs alike, so the result is a true probability.
+Each predictor counts the bytes that follow each of its contexts. That gives odds for every bit of
+the next byte. Odds are kept as logarithms, signed towards the bit that really comes. Every later
+step treats both signs alike, so the result is a true probability.
+
+A count belongs to a 64-bit *key*: the context, the predictor and the byte. A context of bytes is in
+its key in full and a word as a 54-bit hash, so unrelated contexts keep their own counts.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
 
 from basketry.llm.batches import groups_of_size, offsets_of, ranges
 
 # The contexts are the last 2, 4 and 6 bytes, and the word so far.
 N_PREDICTORS = 4
-# The relative sizes of their tables. There are far fewer short contexts than long ones.
-_TABLE_SHARES = (1, 1, 4, 4)
-SLOT_CELLS = 16
-# The four bits of a half byte form a tree with 2 + 4 + 8 + 16 branches.
-SLOT_BRANCHES = 30
+# A gram is a context of bytes together with the byte that follows it.
+_GRAM_MASKS = [(1 << 8 * (order + 1)) - 1 for order in (2, 4, 6)]
 
 _END = b"\n"
 _HISTORY = 8
@@ -31,8 +32,10 @@ _PART_BYTES = 1 << 19
 _STREAM_BYTES = 1 << 18
 _BLOCKS_AT_ONCE = 32
 _N_GATES = 16
-_WORD_TERMS = np.frombuffer(hashlib.shake_128(b"word").digest(4 * 256 * _N_GATES), "<u4")
-_ODD = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
+_IS_GATE = np.eye(_N_GATES, dtype=np.float32)
+_ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
+# By the XOR of two keys: their bits have equal odds until they part, then opposite ones, then none.
+_KINSHIP = np.array([1, -1, 0], np.int8)[(np.arange(257)[:, None] >> np.arange(8)[::-1]).clip(0, 2)]
 
 _PRIOR_COUNT = 0.2
 # Log odds are stored as bytes in steps of 1/12, and mixed ones are rounded to the same steps.
@@ -48,9 +51,11 @@ _REFINER_PRIOR = 30.0
 _REFINER_MEMORY = 0.995
 
 
-def table_cells(slot_bits: int) -> int:
-    """The cells of all predictors together, if the largest table has ``2 ** slot_bits`` slots."""
-    return (SLOT_CELLS << slot_bits) * sum(_TABLE_SHARES) // max(_TABLE_SHARES)
+class Tables(Protocol):
+    """Where the predictors' odds come from."""
+
+    def predictions(self, stream: Stream) -> np.ndarray:
+        """Log odds by predictor, block and bit. They are 0 in the padding."""
 
 
 class Stream:
@@ -62,45 +67,77 @@ class Stream:
         sizes = self.n_blocks * _BLOCK
         padded = (part.ljust(size, _END) for part, size in zip(parts, sizes.tolist()))
         self._buffer = b"".join([_END * _HISTORY, *padded])
-        self._data = np.frombuffer(self._buffer, np.uint8, offset=_HISTORY)
         runs = np.column_stack([lengths, sizes - lengths]).ravel()
         self.is_text = np.repeat(np.tile([True, False], len(parts)), runs)
 
-        previous = np.frombuffer(self._buffer, np.uint8, len(self._data), _HISTORY - 1)
-        word_starts = np.flatnonzero((previous == ord(" ")) | (previous == _END[0]))
-        word_lengths = np.diff(word_starts, append=len(previous))
-        depth = np.arange(len(previous), dtype=np.int32)
-        depth -= np.repeat(word_starts.astype(np.int32), word_lengths)
-        self.gates = np.minimum(depth, _N_GATES - 1)
-        sums = np.cumsum(_WORD_TERMS.take(self.gates << 8 | previous), dtype=np.uint32)
-        self._word = sums - np.repeat(sums[word_starts], word_lengths)
-
-    def cells(self, tables: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each predictor's part of ``tables``, and the cells in it of both halves of every byte."""
-        bounds = np.cumsum(_TABLE_SHARES[:-1]) * (len(tables) // sum(_TABLE_SHARES))
-        quads = np.ndarray(len(self._buffer) - 3, "<u4", self._buffer, strides=1).copy()
-        recent, earlier = quads[4:-1], quads[:-5]
-        high, low = self._data >> 4, self._data & 15
-        after_high = (high + np.uint32(1)) * _ODD[1]
-        contexts = recent >> 16, recent, recent * _ODD[2] + (earlier >> 16), self._word
-        for table, context in zip(np.split(tables, bounds), contexts):
-            slot_bits = (len(table) // SLOT_CELLS).bit_length() - 1
-            hashed = (context + _ODD[2]) * _ODD[0]
-            hashed ^= hashed >> 15
-            cells = np.empty((len(context), 2), np.uint32)
-            cells[:, 0] = hashed * _ODD[2] >> 32 - slot_bits << 4 | high
-            cells[:, 1] = (hashed + after_high) * _ODD[2] >> 32 - slot_bits << 4 | low
-            yield table, cells
-
-    def predictions(self, tables: np.ndarray) -> np.ndarray:
+        self._previous = np.frombuffer(self._buffer, np.uint8, len(self.is_text), _HISTORY - 1)
+        word_starts = np.flatnonzero((self._previous == ord(" ")) | (self._previous == _END[0]))
+        self._word_starts = word_starts.astype(np.int32)
+        self._word_lengths = np.diff(word_starts, append=len(self.is_text)).astype(np.int32)
+        self.gates = np.minimum(self._depths(), _N_GATES - 1).astype(np.uint8)
+
+    def grams(self) -> np.ndarray:
+        """Every byte with the six before it, as one number."""
+        octets = np.ndarray(len(self.is_text), ">u8", self._buffer, _HISTORY - 7, strides=1)
+        return octets.astype(np.uint64) & _GRAM_MASKS[-1]
+
+    def word_keys(self) -> np.ndarray:
+        """The key of every byte after the word so far."""
+        terms = (self._depths() + 1 << 8 | self._previous).astype(np.uint64)
+        for factor in _ODD:
+            terms *= factor
+            terms ^= terms >> 31
+        sums = np.cumsum(terms)
+        sums -= np.repeat(sums[self._word_starts], self._word_lengths)
+        sums <<= 10
+        sums |= N_PREDICTORS - 1 << 8
+        sums |= np.frombuffer(self._buffer, np.uint8, offset=_HISTORY)
+        return sums
+
+    def _depths(self) -> np.ndarray:
+        places = np.arange(len(self.is_text), dtype=np.int32)
+        return places - np.repeat(self._word_starts, self._word_lengths)
+
+
+class HeldTables:
+    """The odds that some streams need, each fetched once by ``look_up(sorted keys)``."""
+
+    def __init__(
+        self, streams: Sequence[Stream], look_up: Callable[[np.ndarray], np.ndarray]
+    ) -> None:
+        long, in_long = _distinct(np.concatenate([stream.grams() for stream in streams]))
+        words, in_words = _distinct(np.concatenate([stream.word_keys() for stream in streams]))
+        middle, in_middle = _distinct(long & _GRAM_MASKS[1])
+        short, in_short = _distinct(middle & _GRAM_MASKS[0])
+        keys = np.concatenate([*map(_gram_keys, (short, middle, long), range(3)), words])
+        order, odds = np.argsort(keys), np.empty_like(keys)
+        odds[order] = look_up(keys[order])
+        odds = np.split(odds, np.cumsum([len(short), len(middle), len(long)]))
+        self._odds = odds[0][in_short][in_middle], odds[1][in_middle], odds[2], odds[3]
+        ends = np.cumsum([len(stream.is_text) for stream in streams])
+        self._places = dict(zip(streams, zip(np.split(in_long, ends), np.split(in_words, ends))))
+        self.nbytes = sum(array.nbytes for array in (*self._odds, in_long, in_words))
+
+    def predictions(self, stream: Stream) -> np.ndarray:
         """Log odds by predictor, block and bit. They are 0 in the padding."""
-        odds = np.empty((N_PREDICTORS, len(self._data), 2), np.uint32)
-        for (table, cells), out in zip(self.cells(tables), odds):
-            table.take(cells, out=out, mode="wrap")
-        odds[:, np.flatnonzero(~self.is_text)] = 0
+        grams, words = (places.astype(np.intp) for places in self._places[stream])
+        odds = np.empty((N_PREDICTORS, len(grams)), np.uint64)
+        for table, places, out in zip(self._odds, (grams, grams, grams, words), odds):
+            table.take(places, out=out, mode="wrap")
+        odds[:, np.flatnonzero(~stream.is_text)] = 0
         return odds.view(np.int8).reshape(N_PREDICTORS, -1, 8 * _BLOCK)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def _gram_keys(grams: np.ndarray, predictor: int) -> np.ndarray:
+    """An odd factor spreads the contexts evenly over the keys, and never makes two alike."""
+    return (grams >> 8 << 16) * _ODD[0] | predictor << 8 | grams & 255
+
+
 def modelled_bytes(text: bytes) -> bytes:
     """What the model predicts: the words with A-Z lower-cased, single spaces and an end mark."""
     return b" ".join(text.lower().split()) + _END
@@ -116,23 +153,74 @@ def streams(texts: Sequence[bytes]) -> Iterator[tuple[list[int], Stream]]:
         yield [n for n, _ in cuts[first:end]], Stream(parts[first:end])
 
 
-def branch_odds(counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
-    """For each slot, the log odds of every branch against its sibling, as bytes.
+def key_counts(streams: Sequence[Stream]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of all predictors in some streams, and how often each occurs."""
+
+    def tally(values: Callable[[Stream], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        found = np.concatenate([values(stream)[stream.is_text] for stream in streams])
+        return np.unique(found, return_counts=True)
+
+    grams, counts = tally(Stream.grams)
+    runs = [tally(Stream.word_keys)]
+    for predictor, mask in enumerate(_GRAM_MASKS):
+        keys = _gram_keys(grams & mask, predictor)
+        order = np.argsort(keys)
+        runs.append(_added_up(keys[order], counts[order]))
+    return merged_counts(runs)
+
+
+def merged_counts(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of several ``(sorted keys, counts)``."""
+    keys, counts = map(np.concatenate, zip(*runs))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    counts = counts[order]
+    del order
+    return _added_up(keys, counts)
+
+
+def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = _run_starts(keys)
+    return keys[starts], np.add.reduceat(counts, starts)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+
+
+def key_odds(keys: np.ndarray, counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
+    """For the sorted keys of whole contexts, the log odds of the eight bits as one number each.
 
     With ``leave_out=1`` they are the odds as if the bit itself had not been counted, which is how
     a counted text must be shown to a mixer that is to work on unseen ones.
     """
-    counts = counts.reshape(-1, SLOT_CELLS).astype(float)
-    forks = np.hstack([counts.reshape(len(counts), 1 << n, 2, -1).sum(axis=3) for n in range(4)])
-    taken = np.maximum(forks - leave_out, 0) + _PRIOR_COUNT
-    steps = np.rint(_STEPS_PER_UNIT * np.log(taken / (forks[:, :, ::-1] + _PRIOR_COUNT)))
-    return steps.clip(-127, 127).astype(np.int8).ravel()
 
+    def sharing(n_bits: int) -> np.ndarray:
+        starts = _run_starts(keys >> 8 - n_bits)
+        return np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(keys)))
+
+    odds, fork = np.empty((len(keys), 8), np.int8), sharing(0)
+    for bit in range(8):
+        taken = sharing(bit + 1)
+        ratio = (taken - leave_out + _PRIOR_COUNT) / (fork - taken + _PRIOR_COUNT)
+        odds[:, bit], fork = np.rint(_STEPS_PER_UNIT * np.log(ratio)).clip(-127, 127), taken
+    return odds.view(np.uint64).ravel()
 
-def cell_odds(branches: np.ndarray) -> np.ndarray:
-    """For each cell, the odds of the four branches that lead to it, as the bytes of one number."""
-    paths = [((SLOT_CELLS + cell) >> shift) - 2 for cell in range(16) for shift in (3, 2, 1, 0)]
-    return branches.reshape(-1, SLOT_BRANCHES).take(paths, axis=1).view(np.uint32).ravel()
+
+def odds_among(wanted: np.ndarray, keys: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """The odds of any keys, from the sorted ones that were counted.
+
+    Those of a byte that is new to its context follow from the counted byte that shares the most
+    leading bits with it. An unseen context has even odds.
+    """
+    places = keys.searchsorted(wanted).clip(max=len(keys) - 1)
+    found, new = odds[places], np.flatnonzero(keys[places] != wanted)
+    wanted, after = wanted[new], places[new]
+    before = (after - 1).clip(min=0)
+    nearest = np.where(keys[before] ^ wanted < keys[after] ^ wanted, before, after)
+    signs = _KINSHIP[np.minimum(keys[nearest] ^ wanted, 256)].ravel()
+    found[new] = (odds[nearest].view(np.int8) * signs).view(np.uint64)
+    return found
 
 
 class Mixer:
@@ -157,14 +245,14 @@ class Mixer:
         """The arguments for ``restore``."""
         return {"weights": self._weights.ravel().tolist(), "seen": self._seen.ravel().tolist()}
 
-    def learn(self, stream: Stream, tables: np.ndarray) -> None:
+    def learn(self, stream: Stream, tables: Tables) -> None:
         """Read a stream online: predict a few blocks, then update the weights and the refiner."""
-        odds, gates = stream.predictions(tables), stream.gates.reshape(-1, _BLOCK)
+        odds, gates = tables.predictions(stream), stream.gates.reshape(-1, _BLOCK)
         order = np.random.default_rng(0).permutation(len(gates))
         for first in range(0, len(order), _BLOCKS_AT_ONCE):
             blocks = order[first : first + _BLOCKS_AT_ONCE]
             inputs = odds.take(blocks, axis=1).astype(np.float32)
-            levels = self._mix(inputs, gates[blocks], 0.0)
+            levels = _mix(inputs, self._weights, gates[blocks])
             pull = (inputs * _MISS.take(levels)).reshape(N_PREDICTORS, -1, 8) / _STEPS_PER_UNIT
             is_gate = (np.arange(_N_GATES)[:, None] == gates[blocks].ravel()).astype(np.float32)
             gradient = is_gate @ pull
@@ -173,41 +261,46 @@ class Mixer:
             self._seen *= _REFINER_MEMORY
             self._seen += np.bincount(levels.ravel(), minlength=self._seen.size).reshape(8, -1)
 
-    def bits(self, stream: Stream, tables: np.ndarray) -> np.ndarray:
+    def bits(self, stream: Stream, tables: Tables) -> np.ndarray:
         """The code length of each part of a stream.
 
         Every part starts from the learnt weights and goes on adapting them to itself, block by
         block. The parts advance in step, but none affects another.
         """
-        odds, gates = stream.predictions(tables), stream.gates.reshape(-1, _BLOCK)
+        odds, gates = tables.predictions(stream), stream.gates.reshape(-1, _BLOCK)
         costs, n_blocks = self._refined_costs(), stream.n_blocks
         owners = np.repeat(np.arange(len(n_blocks)), n_blocks)
         steps = ranges(np.zeros_like(n_blocks), n_blocks)
         in_step, step_bounds = np.argsort(steps, kind="stable"), offsets_of(np.bincount(steps))
-        shifts = np.zeros((N_PREDICTORS, len(n_blocks)), np.float32)
+        weights = np.repeat(self._weights[:, None], len(n_blocks), axis=1)
+        by_gate = weights.reshape(N_PREDICTORS, -1, 8)
         # A bit of padding has even odds, so it costs exactly one bit, which is taken off here.
         totals = -8.0 * (~stream.is_text).reshape(-1, _BLOCK).sum(axis=1)
         for low, high in zip(step_bounds, step_bounds[1:]):
             for first in range(low, high, _BLOCKS_AT_ONCE):
                 blocks = in_step[first : min(high, first + _BLOCKS_AT_ONCE)]
                 inputs, parts = odds.take(blocks, axis=1).astype(np.float32), owners[blocks]
-                shift = shifts.take(parts, axis=1)
-                levels = self._mix(inputs, gates.take(blocks, axis=0), shift[:, :, None])
+                own_gates = gates.take(blocks, axis=0)
+                levels = _mix(inputs, by_gate, parts[:, None] * _N_GATES + own_gates)
                 # Levels are always in range; this mode merely skips a slow check.
                 totals[blocks] += costs.take(levels, mode="wrap").sum(axis=1)
-                change = _TEXT_LEARNING_RATE * np.vecdot(inputs, _MISS.take(levels, mode="wrap"))
-                shifts[:, parts] = shift + change.clip(-_MAX_TEXT_STEP, _MAX_TEXT_STEP)
+                inputs *= _MISS.take(levels, mode="wrap")
+                pull = inputs.reshape(N_PREDICTORS, -1, _BLOCK, 8)
+                change = _TEXT_LEARNING_RATE * (_IS_GATE.take(own_gates, axis=0).mT @ pull)
+                # A block says little about one gate, so a predictor's weights also move together.
+                change += change.sum(axis=(2, 3), keepdims=True)
+                weights[:, parts] += change.clip(-_MAX_TEXT_STEP, _MAX_TEXT_STEP)
         return np.bincount(owners, totals)
 
-    def _mix(self, inputs: np.ndarray, gates: np.ndarray, shift: np.ndarray | float) -> np.ndarray:
-        """The mixed log odds of every bit, as an index by bit position and level."""
-        weights = self._weights.take(gates, axis=1).reshape(inputs.shape)
-        weights += shift
-        weights *= inputs
-        mixed = np.rint(weights.sum(axis=0)).clip(-_MAX_LEVEL, _MAX_LEVEL)
-        return (mixed + _LEVEL_ZERO).astype(np.intp)
-
     def _refined_costs(self) -> np.ndarray:
         expected = _REFINER_PRIOR / (1 + np.exp(-_LEVELS))
         probability = (self._seen + expected) / (self._seen + self._seen[:, ::-1] + _REFINER_PRIOR)
         return -np.log2(probability).ravel()
+
+
+def _mix(inputs: np.ndarray, weights: np.ndarray, gates: np.ndarray) -> np.ndarray:
+    """The mixed log odds of every bit, as an index by bit position and level."""
+    terms = weights.take(gates, axis=1).reshape(inputs.shape)
+    terms *= inputs
+    mixed = np.rint(terms.sum(axis=0)).clip(-_MAX_LEVEL, _MAX_LEVEL)
+    return (mixed + _LEVEL_ZERO).astype(np.intp)

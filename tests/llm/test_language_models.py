@@ -9,8 +9,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from basketry.llm import queries
-from basketry.llm.context_mixing import mixing_scores, slot_bits_for, train_mixing_model
+from basketry.llm import context_mixing, queries
+from basketry.llm.context_mixing import mixing_scores, train_mixing_model
 from basketry.llm.mixing_task import Mixer, Stream, modelled_bytes
 from basketry.llm.unigram import unigram_scores
 from tests.helpers import mapping
@@ -84,16 +84,50 @@ def test_scores_depend_on_neither_partitions_nor_other_texts(spark, training, mo
     assert mapping(alone, "doc_id", "bits") == pytest.approx(bits)
 
 
-def test_the_tables_grow_with_the_corpus_within_their_memory():
-    sizes = [0, 10**7, 10**8, 10**9, 10**10, 10**12]
-    assert [slot_bits_for(size, 1 << 40) for size in sizes] == [19, 19, 20, 21, 23, 26]
-    assert [slot_bits_for(size, 300 << 20) for size in sizes] == [19, 19, 20, 20, 20, 20]
+def plain_bits(text):
+    """For each byte, predictor and bit: all that the predictor knows, and the bit that comes."""
+    padded = b"\n" * 6 + text
+    for at, byte in enumerate(text, 6):
+        word = padded[:at].replace(b"\n", b" ").rpartition(b" ")[2]
+        for context in enumerate([*(padded[at - n : at] for n in (2, 4, 6)), word]):
+            for bit in range(8):
+                yield (context, bit, byte >> 8 - bit), byte >> 7 - bit & 1
+
+
+def test_every_context_keeps_its_own_counts_in_little_memory(spark):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("abcdefghé ", k=500)) for _ in range(30)] + ["ab" * 40]
+    model = train_mixing_model(documents_of(spark, texts[1:]), max_model_bytes=2 << 20)
+    modelled = [modelled_bytes(text.encode()) for text in texts]
+    counts = Counter(event for text in modelled[1:] for event in plain_bits(text))
+    for text in [*modelled[:2], b"ab" * 20 + b"ba" * 20, b"never seen\n"]:
+        expected = [
+            round(12 * math.log((counts[known, bit] + 0.2) / (counts[known, 1 - bit] + 0.2)))
+            for known, bit in plain_bits(text)
+        ]
+        found = model.tables.predictions(Stream([text])).reshape(4, -1, 8)[:, : len(text)]
+        assert found.transpose(1, 0, 2).ravel().tolist() == expected
+
+
+def test_scores_do_not_depend_on_the_memory_of_a_task(spark, training, model):
+    documents = documents_of(spark, [prose(n, 3000) for n in range(900, 905)])
+    small = train_mixing_model(training, max_model_bytes=2 << 20)
+    expected = mapping(mixing_scores(documents, model), "doc_id", "bits")
+    assert mapping(mixing_scores(documents, small), "doc_id", "bits") == pytest.approx(expected)
     with pytest.raises(ValueError, match="max_model_bytes"):
-        slot_bits_for(1, 1000)
+        train_mixing_model(training, max_model_bytes=1000)
+
+
+def test_the_shards_grow_with_the_corpus():
+    sizes = [0, 10**8, 10**9, 10**10, 10**12, 10**14]
+    assert [context_mixing.shard_bits_for(size) for size in sizes] == [6, 6, 8, 12, 18, 25]
 
 
 def test_the_model_keeps_to_its_memory_and_travels_without_its_tables(model):
-    assert 8 << 20 < model.tables.nbytes <= 16 << 20 and len(pickle.dumps(model)) < 50_000
+    texts = [random.Random(n).randbytes(1000) for n in range(1000)]
+    groups = context_mixing._stream_groups(texts, model.chunk_bytes)
+    most = max(model.tables.hold(list(group)).nbytes for group in groups)
+    assert 8 << 20 < most <= 16 << 20 and len(pickle.dumps(model)) < 50_000
 
 
 def test_empty_tables(spark, model):
