@@ -3,7 +3,7 @@
 The predictors' counts are sums, so they are gathered from the whole training corpus in parallel.
 Every context keeps its own counts, however many there are. They are sharded by context hash in a
 shared folder, from which a task fetches, shard by shard, what the text at hand needs.
-The mixer learns online: first from a sample of the corpus, and then from each text as it is
+The mixer learns online: first from all of the training corpus, and then from each text as it is
 scored. A score therefore never depends on the other texts that a task happens to hold.
 """
 
@@ -35,7 +35,7 @@ from basketry.llm.mixing_task import (
     odds_among,
     streams,
 )
-from basketry.llm.rows import as_bytes, bounded_sample, texts_of
+from basketry.llm.rows import as_bytes, texts_of
 from basketry.llm.stores import full_uri, open_store
 from basketry.scaling.checkpoints import scratch_folder
 
@@ -48,7 +48,8 @@ _SLICE_BYTES = 2 << 20
 _COUNT_BYTES = 4 << 20
 # A task hands over its counts when it has this many keys, and starts afresh.
 _FLUSH_KEYS = 3 << 20
-_EXCERPT_CHARS = 2048
+# There is a mixer for about so much training text, before they are all combined.
+_TEXT_BYTES_PER_MIXER = 16 << 20
 _CODEC = "zstd"
 # A task buffers one row group of the stored tables while it goes through them.
 _PARQUET_OPTIONS = {
@@ -106,15 +107,12 @@ def shard_bits_for(text_bytes: int) -> int:
     return max(_MIN_SHARD_BITS, (text_bytes // _TEXT_BYTES_PER_SHARD).bit_length())
 
 
-def train_mixing_model(
-    documents: DataFrame, max_model_bytes: int = 256 << 20, mixer_excerpts: int = 1_000
-) -> MixingModel:
+def train_mixing_model(documents: DataFrame, max_model_bytes: int = 256 << 20) -> MixingModel:
     """Count the contexts in every whole text, and teach a mixer how far to trust each predictor.
 
     The tables grow with the contexts, without a ceiling. A task holds about ``max_model_bytes`` of
-    them at a time, which does not affect the scores. The mixer's starting weights are learnt from
-    at most ``mixer_excerpts`` excerpts of 2,048 characters. Without texts every byte costs eight
-    bits. The model lasts as long as the application.
+    them at a time, which does not affect the scores. The mixer also learns from every whole text.
+    Without texts every byte costs eight bits. The model lasts as long as the application.
     """
     if max_model_bytes < _HELD_BYTES_PER_BYTE * _PADDING_BYTES:
         raise ValueError("max_model_bytes is too small for any text")
@@ -134,7 +132,7 @@ def train_mixing_model(
     shards.write.options(**_PARQUET_OPTIONS).parquet(folder)
     uri = full_uri(spark, folder)
     as_if_unseen = StoredTables(uri, shard_bits, "unseen_odds")
-    mixer = _learn_mixer(_excerpts(texts, mixer_excerpts), as_if_unseen, chunk_bytes)
+    mixer = _learn_mixer(texts, text_bytes // _TEXT_BYTES_PER_MIXER + 1, as_if_unseen, chunk_bytes)
     return MixingModel(StoredTables(uri, shard_bits), mixer, chunk_bytes)
 
 
@@ -156,10 +154,17 @@ def _chunks(
         yield ids, texts
 
 
-def _stream_groups(texts: Sequence[bytes], size: int) -> Iterator[dict[Stream, list[int]]]:
-    """The streams of the texts with their owners, about ``size`` bytes at a time."""
+def _training_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], Stream]]:
+    for _, texts in _chunks(batches, _COUNT_BYTES):
+        yield from streams(texts)
+
+
+def _stream_groups(
+    owned: Iterable[tuple[list[int], Stream]], size: int
+) -> Iterator[dict[Stream, list[int]]]:
+    """Streams with their owners, about ``size`` bytes at a time."""
     group, n_bytes = {}, 0
-    for owners, stream in streams(texts):
+    for owners, stream in owned:
         if group and n_bytes + len(stream.is_text) > size:
             yield group
             group, n_bytes = {}, 0
@@ -175,11 +180,10 @@ def _count(batches: Iterable[pa.RecordBatch], shard_bits: int) -> Iterator[pa.Re
             yield _count_row(shard, keys[span], counts[span])
 
     held = []
-    for _, texts in _chunks(batches, _COUNT_BYTES):
-        for group in _stream_groups(texts, _COUNT_BYTES):
-            held = [merged_counts([*held, key_counts(list(group))])]
-            if len(held[0][0]) > _FLUSH_KEYS:
-                yield from hand_over(*held.pop())
+    for group in _stream_groups(_training_streams(batches), _COUNT_BYTES):
+        held = [merged_counts([*held, key_counts(list(group))])]
+        if len(held[0][0]) > _FLUSH_KEYS:
+            yield from hand_over(*held.pop())
     if held:
         yield from hand_over(*held.pop())
 
@@ -244,29 +248,38 @@ def _stored_shards(uri: str, column: str) -> Iterator[tuple[int, np.ndarray, np.
                     yield row["shard"][0].as_py(), keys, odds
 
 
-def _excerpts(texts: DataFrame, n_excerpts: int) -> DataFrame:
-    n_starts = F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
-    excerpt = F.substring("text", F.pmod(F.xxhash64("doc_id"), n_starts) + 1, _EXCERPT_CHARS)
-    chosen = bounded_sample(texts.select("doc_id"), n_excerpts)
-    excerpts = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select(excerpt.alias("text"))
-    return as_bytes(bounded_sample(excerpts, n_excerpts))
+def _learn_mixer(texts: DataFrame, n_mixers: int, tables: StoredTables, chunk_bytes: int) -> Mixer:
+    """Learn a mixer per partition, average their weights and add up their refiners' counts.
 
-
-def _learn_mixer(sample: DataFrame, tables: StoredTables, chunk_bytes: int) -> Mixer:
-    """Online learning is sequential, so one task reads the whole of the bounded sample."""
+    Online learning depends on the order, so the texts are dealt out and sorted by their hash. That
+    gives the same mixer however they are stored.
+    """
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = sorted(modelled_bytes(text.as_py()) for batch in batches for text in batch["text"])
-        mixer = Mixer()
-        for group in _stream_groups(texts, chunk_bytes):
+        mixer, n_bytes = Mixer(), 0
+        for group in _stream_groups(_training_streams(batches), chunk_bytes):
             held = tables.hold(list(group))
             for stream in group:
                 mixer.learn(stream, held)
-        yield pa.RecordBatch.from_pylist([mixer.state()])
-
-    state = sample.repartition(1).mapInArrow(learn, "weights array<double>, seen array<double>")
-    learnt = state.collect()
-    return Mixer.restore(*learnt[0]) if learnt else Mixer()
+                n_bytes += int(stream.is_text.sum())
+            del held
+        if n_bytes:
+            yield pa.RecordBatch.from_pylist([{"n_bytes": n_bytes, **mixer.state()}])
+
+    order = F.xxhash64("doc_id", "text")
+    states = (
+        as_bytes(texts)
+        .repartitionById(n_mixers, F.pmod(order, F.lit(n_mixers)).cast("int"))
+        .sortWithinPartitions(order)
+        .mapInArrow(learn, "n_bytes long, weights array<double>, seen array<double>")
+    )
+    cells = states.select("n_bytes", F.posexplode(F.arrays_zip("weights", "seen")))
+    weight = F.sum(F.col("col.weights") * F.col("n_bytes")) / F.sum("n_bytes")
+    learnt = sorted(cells.groupBy("pos").agg(weight, F.sum("col.seen")).collect())
+    if not learnt:
+        return Mixer()
+    _, *state = zip(*learnt)
+    return Mixer.restore(*([value for value in values if value is not None] for values in state))
 
 
 def mixing_scores(documents: DataFrame, model: MixingModel) -> DataFrame:
@@ -280,7 +293,7 @@ def mixing_scores(documents: DataFrame, model: MixingModel) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _chunks(batches, model.chunk_bytes):
             bits = np.zeros(len(texts))
-            for group in _stream_groups(texts, model.chunk_bytes):
+            for group in _stream_groups(streams(texts), model.chunk_bytes):
                 held = model.tables.hold(list(group))
                 for stream, owners in group.items():
                     np.add.at(bits, owners, model.mixer.bits(stream, held))

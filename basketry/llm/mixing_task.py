@@ -48,7 +48,6 @@ _LEARNING_RATE = 0.06
 _TEXT_LEARNING_RATE = 2e-4 / _STEPS_PER_UNIT
 _MAX_TEXT_STEP = 0.05
 _REFINER_PRIOR = 30.0
-_REFINER_MEMORY = 0.995
 
 
 class Tables(Protocol):
@@ -258,7 +257,6 @@ class Mixer:
             gradient = is_gate @ pull
             self._squares += gradient**2
             self._weights += _LEARNING_RATE * gradient / np.sqrt(self._squares)
-            self._seen *= _REFINER_MEMORY
             self._seen += np.bincount(levels.ravel(), minlength=self._seen.size).reshape(8, -1)
 
     def bits(self, stream: Stream, tables: Tables) -> np.ndarray:

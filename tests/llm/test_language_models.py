@@ -11,7 +11,7 @@ import pytest
 
 from basketry.llm import context_mixing, queries
 from basketry.llm.context_mixing import mixing_scores, train_mixing_model
-from basketry.llm.mixing_task import Mixer, Stream, modelled_bytes
+from basketry.llm.mixing_task import Mixer, Stream, modelled_bytes, streams
 from basketry.llm.unigram import unigram_scores
 from tests.helpers import mapping
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, sample_column, untidy
@@ -73,6 +73,17 @@ def test_the_mixer_learns_from_the_corpus_and_from_the_text(model):
     assert often / 50 < 0.9 * once
 
 
+def test_the_mixers_of_all_partitions_learn_from_every_whole_text(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_TEXT_BYTES_PER_MIXER", 100_000, raising=False)
+    texts = [prose(n, 20) for n in range(1100)] + [prose(0, 30_000)]
+    documents = documents_of(spark, texts)
+    state = train_mixing_model(documents).mixer.state()
+    stream = Stream([modelled_bytes(text.encode()) for text in texts])
+    assert sum(state["seen"]) == 8 * len(stream.is_text)
+    again = train_mixing_model(documents.repartition(3)).mixer.state()
+    assert again["seen"] == state["seen"] and again["weights"] == pytest.approx(state["weights"])
+
+
 def test_scores_depend_on_neither_partitions_nor_other_texts(spark, training, model):
     texts = [*ODD_TEXTS, prose(7, 120_000), "ONE \n two"]
     rows = mixing_scores(untidy(documents_of(spark, texts)), model).collect()
@@ -125,7 +136,7 @@ def test_the_shards_grow_with_the_corpus():
 
 def test_the_model_keeps_to_its_memory_and_travels_without_its_tables(model):
     texts = [random.Random(n).randbytes(1000) for n in range(1000)]
-    groups = context_mixing._stream_groups(texts, model.chunk_bytes)
+    groups = context_mixing._stream_groups(streams(texts), model.chunk_bytes)
     most = max(model.tables.hold(list(group)).nbytes for group in groups)
     assert 8 << 20 < most <= 16 << 20 and len(pickle.dumps(model)) < 50_000
 
