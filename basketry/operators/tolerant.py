@@ -11,6 +11,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry import settings
 from basketry.functions.itemsets import itemset_size
 from basketry.functions.thresholds import (
     magnitude,
@@ -19,8 +20,9 @@ from basketry.functions.thresholds import (
     support_for_share,
 )
 from basketry.operators.growth import frequent_pairs
-from basketry.scaling.checkpoints import Measured, materialize, measure, sized, stage
-from basketry.scaling.joins import lookup
+from basketry.operators.numbering import id_numbers, with_ids, with_numbers
+from basketry.scaling.checkpoints import Measured, materialize, measure, stage
+from basketry.scaling.joins import key_by_key, lookup, short_lists
 
 _OTHER_SIDE = {"item": "basket_id", "basket_id": "item"}
 
@@ -50,25 +52,34 @@ def tolerant_itemsets(
     """
     if not 0.5 < basket_share <= 1:
         raise ValueError(f"basket_share must be above 0.5 and at most 1, not {basket_share}")
-    matrix = sized(members)
-    degrees = {side: measure(members.groupBy(side).count()) for side in _OTHER_SIDE}
+    numbers = id_numbers(members)
+    matrix = measure(with_numbers(members, numbers))
+    degrees = {side: numbers[side].select(F.col("number").alias(side), "count") for side in numbers}
+    lists = {
+        side: measure(short_lists(matrix.rows, side, other, degrees[side].rows))
+        for side, other in _OTHER_SIDE.items()
+    }
+
+    def near_most(groups: DataFrame, side: str, share: float) -> DataFrame:
+        return _near_most(groups, side, share, matrix, degrees[side], lists[side])
+
     overlap = min(2 * support_for_share(k, basket_share) - k for k in range(min_size, 2 * min_size))
-    items = _distinct_groups(_seeds(matrix, overlap), "item", overlap)
+    items = _distinct_groups(_seeds(matrix, overlap, numbers["basket_id"]), "item", overlap)
     for _ in range(n_refinements):
-        baskets = _near_most(items, "item", basket_share, matrix, degrees["item"])
-        baskets = _distinct_groups(baskets, "basket_id", min_baskets)
-        items = _near_most(baskets, "basket_id", item_share, matrix, degrees["basket_id"])
-        items = _distinct_groups(items, "item", min_size)
-    baskets = _near_most(items, "item", basket_share, matrix, degrees["item"])
+        baskets = _distinct_groups(near_most(items, "item", basket_share), "basket_id", min_baskets)
+        items = _distinct_groups(near_most(baskets, "basket_id", item_share), "item", min_size)
+    baskets = near_most(items, "item", basket_share)
     cells = stage(_held(lookup(materialize(baskets), items, "group"), matrix))
     cells = _trim(cells, {"item": item_share, "basket_id": basket_share})
-    groups = _describe(cells).where((F.col("k") >= min_size) & (F.col("n_baskets") >= min_baskets))
-    return _without_variants(measure(groups), cells).select(
+    groups = _describe(cells, numbers["item"])
+    groups = groups.where((F.col("k") >= min_size) & (F.col("n_baskets") >= min_baskets))
+    found = materialize(_without_variants(measure(groups), cells))
+    return with_ids(found, numbers["basket_id"], "group_id").select(
         "group_id", "itemset", "k", "n_baskets", "n_complete", "n_missing", "density"
     )
 
 
-def _seeds(matrix: Measured, overlap: int) -> DataFrame:
+def _seeds(matrix: Measured, overlap: int, basket_ids: Measured) -> DataFrame:
     """``(group, item)``: the common items of every two baskets that share ``overlap`` items.
 
     Of equal baskets two are enough to give every such set, so copies are not paired up.
@@ -86,10 +97,15 @@ def _seeds(matrix: Measured, overlap: int) -> DataFrame:
     transposed = paired.rows.select("item", "basket_id").toDF("basket_id", "item")
     a, b = (F.struct(f"support_{end}", f"item_{end}").cast(_node_type(matrix)) for end in "ab")
     pairs = frequent_pairs(transposed, overlap).select(
-        F.xxhash64("item_a", "item_b").alias("group"),
+        "item_a",
+        "item_b",
         F.least(a, b)["id"].alias("narrower"),
         F.greatest(a, b)["id"].alias("basket_id"),
     )
+    # Groups break ties by this hash. Taken of the ids, it does not depend on unrelated baskets.
+    pairs = with_ids(materialize(pairs), basket_ids, "item_a", "item_b").select(
+        F.xxhash64("item_a", "item_b").alias("group"), "narrower", "basket_id"
+    )
     offered = lookup(paired.rows.withColumnRenamed("basket_id", "narrower"), pairs, "narrower")
     return _held(offered, paired).select("group", "item")
 
@@ -116,33 +132,57 @@ def _distinct_groups(groups: DataFrame, side: str, min_size: int) -> DataFrame:
 
 
 def _near_most(
-    groups: DataFrame, side: str, share: float, matrix: Measured, degrees: Measured
+    groups: DataFrame, side: str, share: float, matrix: Measured, degrees: Measured, lists: Measured
 ) -> DataFrame:
     """For ``(group, side)``: everything on the other side that meets ``share`` of the group.
 
-    Whatever does so meets one of the group's least connected members, so only those are followed,
-    and a popular item or a huge basket brings in no candidates.
+    Whatever does so meets one of the group's least connected members. Those are followed, as are
+    all others with a short list, and their meetings are counted. A popular item or a huge basket
+    brings in no candidates, and is looked up only for those that can still reach the share.
     """
     other = _OTHER_SIDE[side]
-    classed = lookup(groups, degrees, side).withColumn("size_class", magnitude("count"))
+    classed = materialize(lookup(groups, degrees, side))
+    classed = classed.withColumn("size_class", magnitude("count"))
     # A group has at most one row per size class here, however large it is.
     whole = Window.partitionBy("group")
-    needed = share_rounded_up(F.sum("count").over(whole), share)
-    from_here_on = F.sum("count").over(whole.orderBy(F.desc("size_class")))
-    followed = (
+    needed = share_rounded_up(F.sum("n_members").over(whole), share)
+    from_here_on = F.sum("n_members").over(whole.orderBy(F.desc("size_class")))
+    short = F.col("size_class") < magnitude(F.lit(settings.PACKED_ITEMS.of(groups.sparkSession)))
+    followed = F.col("followed")
+    plans = measure(
         classed.groupBy("group", "size_class")
-        .count()
-        .select("group", "size_class", needed.alias("needed"), from_here_on.alias("n_left"))
-        .where(F.col("n_left") >= F.col("needed"))
+        .agg(F.count("*").alias("n_members"), F.sum("count").alias("n_meetings"))
+        .withColumns({"needed": needed, "followed": short | (from_here_on >= needed)})
+        .groupBy("group", "needed")
+        .agg(
+            F.sum("n_members").alias("size"),
+            F.sum(F.when(followed, 0).otherwise(F.col("n_members"))).alias("n_skipped"),
+            F.sum(F.when(followed, F.col("n_meetings"))).alias("load"),
+            F.max(F.when(followed, F.col("size_class"))).alias("last_class"),
+        )
     )
-    probes = classed.join(followed, ["group", "size_class"]).select("group", side, "needed")
-    candidates = lookup(matrix.rows, probes, side).select("group", other, "needed").distinct()
+    plan = ["group", "needed", "n_skipped"]
+    placed = materialize(
+        lookup(classed, plans, "group", n_facts="size").select(
+            *plan, side, (F.col("size_class") <= F.col("last_class")).alias("followed")
+        )
+    )
+
+    def count(met: DataFrame) -> DataFrame:
+        counts = met.select(*plan, F.explode("values").alias(other)).groupBy(*plan, other).count()
+        return counts.where(F.col("count") + F.col("n_skipped") >= F.col("needed"))
+
+    met = lookup(placed.where(followed), lists, side)
+    candidates = materialize(key_by_key(met, "group", count, plans.rows.select("group", "load")))
+    certain = F.col("count") >= F.col("needed")
+    skipped = placed.where(~followed).select("group", side)
     return (
-        _held(candidates.join(groups, "group"), matrix)
-        .groupBy("group", other, "needed")
-        .count()
-        .where(F.col("count") >= F.col("needed"))
+        _held(materialize(candidates.where(~certain).join(skipped, "group")), matrix)
+        .groupBy("group", other, "needed", "count")
+        .agg(F.count("*").alias("n_more"))
+        .where(F.col("count") + F.col("n_more") >= F.col("needed"))
         .select("group", other)
+        .union(candidates.where(certain).select("group", other))
     )
 
 
@@ -162,8 +202,9 @@ def _trim(cells: DataFrame, shares: dict[str, float]) -> DataFrame:
     return cells
 
 
-def _describe(cells: DataFrame) -> DataFrame:
-    itemsets = cells.groupBy("group").agg(F.sort_array(F.collect_set("item")).alias("itemset"))
+def _describe(cells: DataFrame, item_ids: Measured) -> DataFrame:
+    items = with_ids(cells.select("group", "item").distinct(), item_ids, "item")
+    itemsets = items.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("itemset"))
     holdings = (
         cells.groupBy("group", "basket_id")
         .agg(F.count("*").alias("n_held"))

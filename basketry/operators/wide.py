@@ -100,6 +100,8 @@ def promising_pairs(baskets: EncodedBaskets) -> DataFrame:
     pairs = meetings.groupBy(*_PAIR, "min_support").agg(
         F.sum("weight").alias("seen"), F.sum("narrow").alias("narrow")
     )
+    if not reach.fits_broadcast:
+        pairs = _without_chance_meetings(pairs, reach)
     for side in "ab":
         described = (F.col(name).alias(f"{name}_{side}") for name in ("code", "reach", "set_aside"))
         # A shuffle join reads its rows twice, and these are the outcome of all the pairing.
@@ -111,6 +113,18 @@ def promising_pairs(baskets: EncodedBaskets) -> DataFrame:
     return promising.select(*_PAIR, "min_support", "narrow")
 
 
+def _without_chance_meetings(pairs: DataFrame, reach: Measured) -> DataFrame:
+    """Most pairs meet just once, and few codes are in enough wide baskets to make up for that."""
+    far = measure(reach.rows.where(F.col("reach") + 1 >= F.col("min_support")).select("code"))
+    if not far.fits_broadcast:
+        return pairs
+    for end in _PAIR:
+        marked = far.select(F.col("code").alias(end), F.lit(True).alias("far"))
+        pairs = lookup(pairs, marked, end, "left").where(F.col("far") | (F.col("narrow") > 1))
+        pairs = pairs.drop("far")
+    return pairs
+
+
 def _wide_meetings(baskets: EncodedBaskets, pairs: Measured) -> DataFrame:
     """The baskets' keys, ``code_a`` and ``code_b`` for each wide basket and pair that it holds."""
     wide = sized(baskets.wide)

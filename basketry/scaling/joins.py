@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry import settings
@@ -16,6 +16,8 @@ from basketry.scaling.checkpoints import Measured, measure
 _MAX_HOT_KEYS = 10_000
 # How many sampled rows stand for one task's share of a key.
 _SAMPLED_ROWS_PER_SALT = 100
+# A row that is being grouped takes about as much memory as this many basket items.
+_CELLS_PER_ROW = 4
 
 
 def lookup(
@@ -40,6 +42,43 @@ def lookup(
     return _salted_join(facts, table.rows, keys, how, _hot_keys(loads.toDF(*keys, "_n_facts")))
 
 
+def short_lists(rows: DataFrame, key: str, value: Column | str, counts: DataFrame) -> DataFrame:
+    """``(key, values)``: each key's values as one list, or as several if they are many.
+
+    ``counts`` has each key's ``count`` of rows.
+    """
+    max_items = settings.PACKED_ITEMS.of(rows.sparkSession)
+    long = counts.where(F.col("count") > max_items).select(key, "count")
+    n_lists = F.coalesce(F.ceil(F.col("count") / max_items), F.lit(1))
+    return (
+        lookup(rows, long, key, "left", n_facts="count")
+        .groupBy(key, F.pmod(F.xxhash64(value), n_lists))
+        .agg(F.collect_list(value).alias("values"))
+        .select(key, "values")
+    )
+
+
+def key_by_key(
+    rows: DataFrame,
+    key: str,
+    step: Callable[[DataFrame], DataFrame],
+    loads: DataFrame | None = None,
+) -> DataFrame:
+    """Apply a ``step`` that treats each key by itself, after a single shuffle by that key.
+
+    What the step fans out and groups within a key then stays in its task. Hot keys are not gathered
+    first, so the step's own shuffles spread them. ``loads`` has each key and the number of rows
+    that the step makes of it; without it, the keys' own rows are counted in a sample.
+    """
+    loads = (_estimated_loads(rows, [key]) if loads is None else loads).toDF(key, "_n_facts")
+    hot, n_rows = _hot_keys(loads), int(loads.agg(F.sum("_n_facts")).first()[0] or 0)
+    n_tasks = settings.tasks_for(rows.sparkSession, n_rows * _CELLS_PER_ROW)
+    if hot.n_rows == 0:
+        return step(rows.repartition(n_tasks, key))
+    usual, heavy = (rows.join(F.broadcast(hot.rows), key, how) for how in ("anti", "semi"))
+    return step(usual.repartition(n_tasks, key)).unionByName(step(heavy))
+
+
 def _salted_join(
     facts: DataFrame, table: DataFrame, keys: list[str], how: str, hot: Measured
 ) -> DataFrame:

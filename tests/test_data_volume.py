@@ -12,6 +12,7 @@ import pytest
 from basketry import settings
 from basketry.operators.containment import candidate_support
 from basketry.operators.significance import itemset_significance, swap_randomised
+from basketry.operators.tolerant import tolerant_itemsets
 from tests.helpers import frame, mapping, members_of, rows_of
 
 ID_BYTES = 2000
@@ -66,3 +67,16 @@ def test_supports_by_chance_are_those_of_the_random_copies(spark, set_limit):
     for ids, support in rows_of(counted, "itemset", "support").elements():
         expected[ids] += support / 2
     assert mapping(itemset_significance(members, sets, 2), value="expected_support") == expected
+
+
+def test_tolerant_groups_are_refined_without_their_ids(spark, shuffled_ids, set_limit):
+    set_limit(settings.PACKED_ITEMS, 8)
+    set_limit(settings.ROWS_PER_KEY, 60)
+    planted = [long_id(n) for n in range(20)]
+    baskets = {long_id(f"u{n}"): planted[: 2 * n] + planted[2 * n + 2 :] for n in range(10)}
+    members = members_of(spark, baskets)
+    [found], n_ids = shuffled_ids(
+        lambda: tolerant_itemsets(members, 10, 3, n_refinements=1).collect()
+    )
+    assert found[:6] == (min(baskets), sorted(planted), 20, 10, 0, 20)
+    assert n_ids < 1000
