@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry import settings
 from basketry.functions.thresholds import reaches_share, share_rounded_up
-from basketry.operators.baskets import basket_members
+from basketry.operators.baskets import basket_members, basket_widths
 from basketry.operators.counting import item_supports
 from basketry.operators.encoding import EncodedBaskets, encode_baskets
 from basketry.operators.growth import frequent_pairs
-from basketry.scaling.checkpoints import sized
+from basketry.operators.numbering import with_ids, with_numbers
+from basketry.scaling.checkpoints import materialize, measure, sized
 from basketry.scaling.joins import lookup
 from basketry.scaling.ranking import first_per_group
 
@@ -46,11 +48,13 @@ def similar_baskets(members: DataFrame, min_jaccard: float, more_than: int = 0)
 
     Only baskets with more than ``more_than`` items take part. Two alike baskets must agree on
     some of their rarest items (Xiao et al., WWW 2008), so only those items are join keys, and
-    popular items pair nobody up.
+    popular items pair nobody up. Baskets go by numbers until the pairs are settled.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
-    eligible = basket_members(members, more_than)
+    sizes = basket_widths(members).toDF("id", "count").where(F.col("count") > more_than)
+    numbers = measure(sizes.withColumn("number", F.monotonically_increasing_id()))
+    eligible = basket_members(with_numbers(members, {"basket_id": numbers}))
     baskets = encode_baskets(eligible, item_supports(eligible))
 
     # Alike baskets share this part of the larger one, and an even greater part of the smaller.
@@ -58,31 +62,46 @@ def similar_baskets(members: DataFrame, min_jaccard: float, more_than: int = 0)
     smaller = _rarest_items(baskets, 2 * min_jaccard / (1 + min_jaccard))
     n_small, n_large = F.col("n_small"), F.col("n_large")
     needed = share_rounded_up(n_small + n_large, min_jaccard / (1 + min_jaccard))
-    candidates = (
+    candidates = materialize(
         lookup(larger, smaller.toDF("small", "n_small", "code"), "code")
         .where((n_small < n_large) | ((n_small == n_large) & (F.col("small") < F.col("large"))))
         .where(n_small >= needed)
         .groupBy("small", "n_small", "large", "n_large")
         .agg(F.count("*").alias("n_matches"))
         .where(F.col("n_matches") >= F.least(needed, F.lit(_PREFIX_MATCHES)))
+        .drop("n_matches")
     )
 
-    items = sized(eligible)
-    offered = lookup(items.rows.withColumnRenamed("basket_id", "small"), candidates, "small")
-    held = items.select(F.col("basket_id").alias("large"), "item")
     n_common = F.col("n_common")
-    return (
-        lookup(offered, held, ["large", "item"], "left_semi")
-        .groupBy("small", "n_small", "large", "n_large")
-        .agg(F.count("*").alias("n_common"))
-        .where(n_common >= needed)
-        .select(
-            F.least("small", "large").alias("basket_a"),
-            F.greatest("small", "large").alias("basket_b"),
-            n_common,
-            (n_common / (n_small + n_large - n_common)).alias("jaccard"),
-        )
+    alike = materialize(_with_overlap(candidates, baskets).where(n_common >= needed))
+    return with_ids(alike, numbers, "small", "large").select(
+        F.least("small", "large").alias("basket_a"),
+        F.greatest("small", "large").alias("basket_b"),
+        n_common,
+        (n_common / (n_small + n_large - n_common)).alias("jaccard"),
+    )
+
+
+def _with_overlap(pairs: DataFrame, baskets: EncodedBaskets) -> DataFrame:
+    """Add ``n_common``. A pair stays one row, unless its larger basket is too wide for an array."""
+    is_wide = F.col("n_large") > settings.PACKED_ITEMS.of(pairs.sparkSession)
+    packed = measure(baskets.packed)
+    small, large = (
+        packed.select(F.col("basket_id").alias(end), F.col("codes").alias(f"{end}_codes"))
+        for end in ("small", "large")
     )
+    both = lookup(lookup(pairs.where(~is_wide), small, "small"), large, "large")
+    n_common = F.size(F.array_intersect("small_codes", "large_codes")).cast("long")
+    found = both.select(*pairs.columns, n_common.alias("n_common"))
+    if baskets.wide is None:
+        return found
+
+    wide = sized(baskets.wide.select("basket_id", "code"))
+    cells = small.rows.select("small", F.explode("small_codes").alias("code")).union(wide.rows)
+    offered = lookup(cells, pairs.where(is_wide), "small")
+    held = wide.select(F.col("basket_id").alias("large"), "code")
+    shared = lookup(offered, held, ["large", "code"], "left_semi")
+    return found.union(shared.groupBy(*pairs.columns).count())
 
 
 def _rarest_items(baskets: EncodedBaskets, shared: float) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from basketry import settings
 from basketry.operators.containment import candidate_support
 from basketry.operators.significance import itemset_significance, swap_randomised
+from basketry.operators.similarity import similar_baskets
 from basketry.operators.tolerant import tolerant_itemsets
 from tests.helpers import frame, mapping, members_of, rows_of
 
@@ -80,3 +81,11 @@ def test_tolerant_groups_are_refined_without_their_ids(spark, shuffled_ids, set_
     )
     assert found[:6] == (min(baskets), sorted(planted), 20, 10, 0, 20)
     assert n_ids < 1000
+
+
+def test_similar_pairs_are_compared_without_their_ids(spark, shuffled_ids):
+    items = [long_id(n) for n in range(30)]
+    members = members_of(spark, {long_id(f"u{n}"): items for n in range(40)})
+    found, n_ids = shuffled_ids(lambda: rows_of(similar_baskets(members, 0.5), "n_common"))
+    assert found == {(30,): 780}
+    assert n_ids < 3000
