@@ -19,14 +19,20 @@ from basketry.scaling.checkpoints import Measured, measure, sized
 from basketry.scaling.joins import lookup
 
 
-def containment_join(members: DataFrame, itemsets: DataFrame) -> DataFrame:
+def containment_join(members: DataFrame, itemsets: DataFrame, recurring: bool = False) -> DataFrame:
     """One row per basket and row of ``itemsets`` whose non-empty ``itemset`` the basket holds.
 
     The result has the columns of both sides except ``item``. If members have a ``value``, such as
     a time, a match has its items' ``values``. Rows of ``itemsets`` must be distinct.
+
+    A ``recurring`` join, as in every batch of a stream, spares the driver: unless they are tiny, it
+    broadcasts the items once at most, and the itemsets never.
     """
-    baskets = encode_for(members, itemsets)
-    return matches(baskets, measure(baskets.encode_itemsets(itemsets)), itemsets.columns)
+    baskets = encode_for(members, itemsets, broadcast_once=recurring)
+    wanted = measure(baskets.encode_itemsets(itemsets))
+    if recurring:
+        wanted = wanted.shuffled_unless_tiny()
+    return matches(baskets, wanted, itemsets.columns)
 
 
 def candidate_support(
@@ -40,10 +46,13 @@ def candidate_support(
     return count_matches(baskets, baskets.encode_itemsets(candidates), per).drop("codes")
 
 
-def encode_for(members: DataFrame, itemsets: DataFrame) -> EncodedBaskets:
+def encode_for(
+    members: DataFrame, itemsets: DataFrame, broadcast_once: bool = False
+) -> EncodedBaskets:
     """Encode the baskets, keeping only the items that ``itemsets`` mention."""
     wanted = itemsets.select(F.explode("itemset").alias("item")).distinct()
-    return encode_baskets(members, item_supports(members).join(wanted, "item", "left_semi"))
+    supports = item_supports(members).join(wanted, "item", "left_semi")
+    return encode_baskets(members, supports, broadcast_once=broadcast_once)
 
 
 def matches(baskets: EncodedBaskets, wanted: Measured, carry: Sequence[str]) -> DataFrame:

@@ -147,11 +147,12 @@ class EncodedBaskets:
 
 
 def encode_baskets(
-    members: DataFrame, supports: DataFrame, per: Sequence[str] = ()
+    members: DataFrame, supports: DataFrame, per: Sequence[str] = (), broadcast_once: bool = False
 ) -> EncodedBaskets:
     """Keep the members whose item is listed in ``(*per, item, support)``, and pack them.
 
     A column named ``value`` stays with its item. Every other column belongs to the basket.
+    Each Spark job broadcasts the dictionary anew; ``broadcast_once`` allows that only to the first.
     """
     spark = members.sparkSession
     code = F.shiftleft(magnitude("support"), _ROW_ID_BITS) + F.monotonically_increasing_id()
@@ -166,6 +167,8 @@ def encode_baskets(
     else:
         coded = lookup(long_form(members), dictionary, [*per, "item"], n_facts="support")
         coded = coded.drop("item", "support")
+        if broadcast_once:
+            dictionary = dictionary.shuffled_unless_tiny()
         if not few_items:
             coded = coded if dictionary.fits_broadcast else materialize(coded)
             coded, wide = split_wide(coded, keys, max_items)

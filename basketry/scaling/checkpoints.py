@@ -7,7 +7,7 @@ import queue
 import tempfile
 import threading
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ _SLOT_BYTES = 16
 _VARIABLE_LENGTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 # How long to wait for observed totals before computing them in a job of their own.
 _REPORT_SECONDS = 30
+# A table is tiny if it is this many times smaller than the broadcast limit.
+_TINY = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -109,21 +111,26 @@ class Measured:
     rows: DataFrame
     n_rows: int
     n_bytes: int
+    headroom: int = 1
 
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table is within the broadcast limit and the session allows broadcasts."""
         spark = self.rows.sparkSession
         disabled = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        return not disabled and self.n_bytes <= settings.BROADCAST_BYTES.of(spark)
+        return not disabled and self.n_bytes * self.headroom <= settings.BROADCAST_BYTES.of(spark)
+
+    def shuffled_unless_tiny(self) -> Measured:
+        """The same table, for joins that gain too little from sending it through the driver."""
+        return replace(self, headroom=_TINY)
 
     def select(self, *columns: Column | str) -> Measured:
         """Pick or rename columns. The measured size remains an upper bound."""
-        return Measured(self.rows.select(*columns), self.n_rows, self.n_bytes)
+        return replace(self, rows=self.rows.select(*columns))
 
     def where(self, condition: Column) -> Measured:
         """Keep some of the rows. The measured size remains an upper bound."""
-        return Measured(self.rows.where(condition), self.n_rows, self.n_bytes)
+        return replace(self, rows=self.rows.where(condition))
 
 
 def measure(rows: DataFrame) -> Measured:

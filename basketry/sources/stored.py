@@ -202,6 +202,8 @@ class KeyedTable(StoredTable):
 
     _DELETED = T.StructField("_deleted", T.BooleanType())
     _BUCKET = "key_bucket"
+    # Keys are worth broadcasting if that spares this many times their size a shuffle.
+    _BROADCAST_GAIN = 64
 
     def __init__(
         self,
@@ -223,8 +225,7 @@ class KeyedTable(StoredTable):
         if matching is None or self.log.latest("n_buckets") is None:
             return self._merged(self._live_commits())
         matching = measure(matching) if isinstance(matching, DataFrame) else matching
-        buckets = matching.rows.select(self._bucket(self._n_buckets())).distinct().collect()
-        return self._merged(self._live_commits(bucket for (bucket,) in buckets), matching)
+        return self._merged(*self._located(matching))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table, in as many buckets as a new one would get."""
@@ -283,6 +284,16 @@ class KeyedTable(StoredTable):
                 break
         return live
 
+    def _located(self, keys: Measured) -> tuple[list[Commit], Measured]:
+        """The live commits of the keys' buckets, and the keys as they are best joined to those."""
+        buckets = keys.rows.select(self._bucket(self._n_buckets())).distinct().collect()
+        live = self._live_commits(bucket for (bucket,) in buckets)
+        shuffled = keys.shuffled_unless_tiny()
+        if shuffled.fits_broadcast == keys.fits_broadcast:
+            return live, keys
+        stored = sum(files.total_bytes(self.spark, self.log.location(commit)) for commit in live)
+        return live, keys if keys.n_bytes * self._BROADCAST_GAIN <= stored else shuffled
+
     def _n_buckets(self, anew: bool = False) -> int:
         last = None if anew else self.log.latest("n_buckets")
         wanted = settings.TABLE_BUCKETS.of(self.spark) or self.spark.sparkContext.defaultParallelism
@@ -298,7 +309,10 @@ class KeyedTable(StoredTable):
         changes = self._scan(partial, self._DELETED)
         if matching is not None and live:
             on = [name for name in self.key if name in matching.rows.columns]
-            base, changes = (lookup(rows, matching, on, "left_semi") for rows in (base, changes))
+            if len(partial) < len(live):
+                base = lookup(base, matching, on, "left_semi")
+            if partial:
+                changes = lookup(changes, matching, on, "left_semi")
 
         untouched = base.join(changes.select(*self.key), self.key, "left_anti")
         if len({commit["version"] for commit in partial}) > 1:

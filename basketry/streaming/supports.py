@@ -113,7 +113,7 @@ class WatchlistAlerts(StreamJob):
         visits = materialize(self.visits.read(changed.select("basket_id").distinct()))
         members = visits.select(*_MEMBER, F.struct("first_at", "batch_id").alias("value"))
         return (
-            containment_join(members, self.watched)
+            containment_join(members, self.watched, recurring=True)
             .where(F.array_contains("values.batch_id", batch_id))
             .withColumn("completed_at", F.array_max("values.first_at"))
         )

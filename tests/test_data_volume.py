@@ -8,12 +8,15 @@ from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry import settings
 from basketry.operators.containment import candidate_support
 from basketry.operators.significance import itemset_significance, swap_randomised
 from basketry.operators.similarity import similar_baskets
 from basketry.operators.tolerant import tolerant_itemsets
+from basketry.sources.tables import SCHEMAS
+from basketry.streaming.supports import WatchlistAlerts
 from tests.helpers import frame, mapping, members_of, rows_of
 
 ID_BYTES = 2000
@@ -89,3 +92,20 @@ def test_similar_pairs_are_compared_without_their_ids(spark, shuffled_ids):
     found, n_ids = shuffled_ids(lambda: rows_of(similar_baskets(members, 0.5), "n_common"))
     assert found == {(30,): 780}
     assert n_ids < 3000
+
+
+def stream_of(spark, folder, baskets):
+    rows = [(0, key, item, 5, 0, None) for key, items in baskets.items() for item in items]
+    frame(spark, rows, SCHEMAS["reviews"]).coalesce(1).write.parquet(f"{folder}/inbox")
+    return spark.readStream.schema(SCHEMAS["reviews"]).parquet(f"{folder}/inbox")
+
+
+def test_a_large_batch_of_alerts_broadcasts_no_users(spark, tmp_path, set_limit, monkeypatch):
+    set_limit(settings.BROADCAST_BYTES, 1 << 20)
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.extend(rows.columns) or broadcast(rows))
+    watched = frame(spark, [(["a", "b"],)], "itemset array<string>")
+    stream = stream_of(spark, tmp_path, {long_id(n): "ab" for n in range(100)})
+    found = WatchlistAlerts(spark, f"{tmp_path}/job", watched, 15).catch_up(stream, 1)
+    assert mapping(found) == {("a", "b"): 100}
+    assert sent and "basket_id" not in sent
