@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.itemsets import itemset_size
-from basketry.operators.containment import count_matches, matches
+from basketry.operators.containment import matches
 from basketry.operators.counting import item_supports
 from basketry.operators.encoding import EncodedBaskets, encode_baskets
-from basketry.scaling.checkpoints import Measured, materialize, measure, stage
+from basketry.scaling.checkpoints import Measured, materialize, measure, sized, stage
 from basketry.scaling.joins import lookup
 
 
@@ -22,58 +23,99 @@ def identifying_itemsets(members: DataFrame) -> DataFrame:
     are settled by an item of their own, by a pair with their rarest item, or by being contained in
     another. Only the rest are searched, exactly and to any size.
     """
-    baskets = encode_baskets(members, item_supports(members))
-    coded = measure(lookup(members, baskets.dictionary, "item", n_facts="support").drop("item"))
-    profiles = materialize(
-        coded.rows.groupBy("basket_id").agg(
-            F.count("*").alias("n_items"),
-            F.min("code").alias("rarest"),
-            (F.min("support") == 1).alias("has_own"),
-        )
+    baskets, profiles = _numbered(encode_baskets(members, item_supports(members)))
+    own_items = baskets.dictionary.rows.where(F.col("support") == 1)
+    # Codes rise with popularity, so the items of a single basket come before all others.
+    has_own = F.col("rarest") <= own_items.agg(F.coalesce(F.max("code"), F.lit(-1))).first()[0]
+    singles = profiles.where(has_own).select("basket_id", F.array("rarest").alias("codes"))
+
+    unsettled = profiles.where(~has_own & (F.col("n_items") > 1))
+    cells = unsettled.select("basket_id", "rarest", F.explode("codes").alias("code"))
+    if baskets.wide is not None:
+        rarest = unsettled.where(F.col("codes").isNull()).select("basket_id", "rarest", "n_items")
+        wide = lookup(baskets.wide, rarest, "basket_id", n_facts="n_items").select(*cells.columns)
+        cells = cells.union(wide)
+    with_rarest = cells.where(F.col("code") != F.col("rarest"))
+    pairs = _unique(baskets, with_rarest.select(F.array("rarest", "code").alias("codes")))
+
+    paired = pairs.select("basket_id")
+    narrow = unsettled.where(F.col("codes").isNotNull())
+    wholes = lookup(narrow.select("basket_id", "codes"), paired, "basket_id", "left_anti")
+    if baskets.wide is not None:
+        left = lookup(wide, paired, "basket_id", "left_anti").groupBy("basket_id")
+        wholes = wholes.union(left.agg(F.sort_array(F.collect_list("code"))))
+    searched = _search(baskets, _unique(baskets, wholes))
+    found = baskets.decode_itemsets(reduce(DataFrame.union, [singles, pairs.rows, *searched]))
+    return profiles.join(found.drop("codes"), "basket_id", "left").select(
+        F.col("id").alias("basket_id"), "n_items", itemset_size("itemset").alias("min_k"), "itemset"
     )
-    singles = profiles.where("has_own").select("basket_id", F.array("rarest").alias("codes"))
 
-    unsettled = profiles.where(~F.col("has_own") & (F.col("n_items") > 1))
-    cells = materialize(lookup(coded.rows, unsettled, "basket_id", n_facts="n_items"))
-    with_rarest = cells.where(F.col("code") != F.col("rarest"))
-    pairs = _unique(baskets, with_rarest.withColumn("codes", F.array("rarest", "code")))
 
-    wholes = (
-        lookup(cells, pairs, "basket_id", "left_anti")
-        .groupBy("basket_id")
-        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
-    )
-    searched = _search(baskets, coded, _unique(baskets, materialize(wholes)))
-    found = baskets.decode_itemsets(reduce(DataFrame.union, [singles, pairs.rows, *searched]))
-    return profiles.join(found, "basket_id", "left").select(
-        "basket_id", "n_items", itemset_size("itemset").alias("min_k"), "itemset"
+def _numbered(baskets: EncodedBaskets) -> tuple[EncodedBaskets, DataFrame]:
+    """The baskets with a number as their ``basket_id``, and a profile of each.
+
+    A profile has that number, the ``id``, ``n_items``, the ``rarest`` code and, unless the basket
+    is wide, all its ``codes``.
+    """
+    name = F.col("basket_id").alias("id")
+    profiles = baskets.packed.select(
+        name, itemset_size("codes").alias("n_items"), F.col("codes")[0].alias("rarest"), "codes"
     )
+    wide = baskets.wide
+    if wide is not None:
+        totals = F.count("*").alias("n_items"), F.min("code").alias("rarest")
+        profiles = profiles.unionByName(wide.groupBy(name).agg(*totals), allowMissingColumns=True)
+    profiles = materialize(profiles.withColumn("basket_id", F.monotonically_increasing_id()))
+    if wide is not None:
+        numbers = profiles.where(F.col("codes").isNull()).select("id", "basket_id", "n_items")
+        named = wide.withColumnRenamed("basket_id", "id")
+        wide = materialize(lookup(named, numbers, "id", n_facts="n_items").select(*wide.columns))
+    packed = profiles.where(F.col("codes").isNotNull()).select("basket_id", "codes")
+    return replace(baskets, packed=packed, wide=wide), profiles
 
 
 def _unique(baskets: EncodedBaskets, subsets: DataFrame) -> Measured:
-    """For each basket in ``(basket_id, codes)``, one of its subsets that no other basket holds."""
-    supports = count_matches(baskets, subsets.select("codes").distinct())
-    own = lookup(subsets, supports.where(F.col("support") == 1), "codes", "left_semi")
+    """``(basket_id, codes)``: for each basket, one of the ``codes`` that it alone holds."""
+    own = (
+        matches(baskets.merged, measure(subsets.select("codes").distinct()), ["codes"])
+        .groupBy("codes")
+        .agg(F.sum("weight").alias("support"), F.min("basket_id").alias("basket_id"))
+        .where(F.col("support") == 1)
+    )
     return measure(own.groupBy("basket_id").agg(F.min("codes").alias("codes")))
 
 
-def _search(baskets: EncodedBaskets, coded: Measured, wholes: Measured) -> list[DataFrame]:
+def _search(baskets: EncodedBaskets, wholes: Measured) -> list[DataFrame]:
     """Smallest identifying subsets of ``(basket_id, codes)``, found size by size.
 
     If a set is also held by a rival basket, every identifying superset has an item that the rival
     lacks. So only those items are tried next, which between similar baskets are few.
     """
     own_codes = wholes.select("basket_id", F.col("codes").alias("whole"))
-    held = coded.select(F.col("basket_id").alias("rival"), "code")
+    rival = F.col("basket_id").alias("rival")
+    rival_codes = sized(baskets.packed.select(rival, F.col("codes").alias("held")))
+    cells = baskets.packed.select("basket_id", F.explode("codes").alias("code"))
+    if baskets.wide is not None:
+        cells = cells.union(baskets.wide.select(*cells.columns))
+        held_by_wide = sized(baskets.wide.select(rival, "code"))
+    of_items = _holders(cells, "code").select(F.array("code").alias("codes"), "first", "last")
+    holders = measure(of_items)
     # Every basket holds the empty set, but one that shares the rarest item is the closest rival.
     rarest = wholes.rows.withColumn("codes", F.slice("codes", 1, 1))
-    frontier = stage(_with_rival(baskets, rarest).withColumn("codes", F.slice("codes", 1, 0)))
+    frontier = stage(_with_rival(rarest, holders).withColumn("codes", F.slice("codes", 1, 0)))
     found, n_open = [], wholes.n_rows
     while n_open:
-        options = lookup(frontier, own_codes, "basket_id").withColumn("code", F.explode("whole"))
-        lacking = lookup(options.drop("whole"), held, ["rival", "code"], "left_anti")
-        grown = F.sort_array(F.concat("codes", F.array("code"))).alias("codes")
-        tried = stage(_with_rival(baskets, stage(lacking.select("basket_id", grown).distinct())))
+        options = lookup(lookup(frontier, own_codes, "basket_id"), rival_codes, "rival", "left")
+        code = F.explode(F.coalesce(F.array_except("whole", "held"), "whole")).alias("code")
+        lacking = options.select("basket_id", "codes", "rival", code)
+        if baskets.wide is not None:
+            lacking = lookup(lacking, held_by_wide, ["rival", "code"], "left_anti")
+        codes = F.sort_array(F.concat("codes", F.array("code"))).alias("codes")
+        grown = stage(lacking.select("basket_id", codes).distinct())
+        if found:
+            wanted = measure(grown.select("codes").distinct())
+            holders = measure(_holders(matches(baskets, wanted, ["codes"]), "codes"))
+        tried = stage(_with_rival(grown, holders))
         alone = tried.where(F.col("rival").isNull())
         solved = measure(alone.groupBy("basket_id").agg(F.min("codes").alias("codes")))
         found.append(solved.rows)
@@ -81,12 +123,12 @@ def _search(baskets: EncodedBaskets, coded: Measured, wholes: Measured) -> list[
     return found
 
 
-def _with_rival(baskets: EncodedBaskets, subsets: DataFrame) -> DataFrame:
+def _holders(held: DataFrame, by: str) -> DataFrame:
+    """The ``first`` and the ``last`` basket that holds each value of ``by``."""
+    return held.groupBy(by).agg(F.min("basket_id").alias("first"), F.max("basket_id").alias("last"))
+
+
+def _with_rival(subsets: DataFrame, holders: Measured) -> DataFrame:
     """Add to ``(basket_id, codes)`` a ``rival``: another basket that holds the set, or null."""
-    holders = (
-        matches(baskets, measure(subsets.select("codes").distinct()), ["codes"])
-        .groupBy("codes")
-        .agg(F.min("basket_id").alias("first"), F.max("basket_id").alias("last"))
-    )
     rival = F.coalesce(F.nullif("first", "basket_id"), F.nullif("last", "basket_id"))
     return lookup(subsets, holders, "codes").select("basket_id", "codes", rival.alias("rival"))

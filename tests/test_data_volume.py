@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry import settings
 from basketry.operators.containment import candidate_support
+from basketry.operators.identifying import identifying_itemsets
 from basketry.operators.significance import itemset_significance, swap_randomised
 from basketry.operators.similarity import similar_baskets
 from basketry.operators.tolerant import tolerant_itemsets
@@ -109,3 +110,14 @@ def test_a_large_batch_of_alerts_broadcasts_no_users(spark, tmp_path, set_limit,
     found = WatchlistAlerts(spark, f"{tmp_path}/job", watched, 15).catch_up(stream, 1)
     assert mapping(found) == {("a", "b"): 100}
     assert sent and "basket_id" not in sent
+
+
+def test_identifying_sets_are_searched_without_the_ids(spark, shuffled_ids):
+    baskets = {}
+    for n in range(30):
+        for lacking in ("", "p", "q", "r"):
+            baskets[long_id(f"{n}{lacking}")] = [f"{i}{n}" for i in "pqrs" if i != lacking]
+    members = members_of(spark, baskets)
+    found, n_ids = shuffled_ids(lambda: rows_of(identifying_itemsets(members), "min_k"))
+    assert found == {(3,): 30, (None,): 90}
+    assert n_ids < 1500
