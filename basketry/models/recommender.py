@@ -12,7 +12,7 @@ from basketry.operators.counting import item_supports
 from basketry.operators.growth import frequent_pairs
 from basketry.scaling.checkpoints import materialize, measure
 from basketry.scaling.concurrency import together
-from basketry.scaling.joins import lookup
+from basketry.scaling.joins import key_by_key, lookup, short_lists
 from basketry.scaling.ranking import first_per_group, numbered
 
 _NEIGHBOURS = "item string, suggestion string, affinity double"
@@ -76,38 +76,53 @@ class Recommender:
         :meth:`most_popular` as ``popular`` if it is at hand.
         """
         popular = self.most_popular(members, limit) if popular is None else popular
-        learned = lookup(members, self.neighbours, "item").select(
-            "basket_id", F.col("suggestion").alias("item"), "affinity"
-        )
-        # Suggestions, fallbacks and the items already held all meet in a single shuffle.
-        evidence = learned
-        for more in (popular.drop("position"), members.withColumn("held", F.lit(True))):
-            evidence = evidence.unionByName(more, allowMissingColumns=True)
-        score = F.coalesce(F.round(F.sum(F.pow("affinity", 2)), 9), F.max("score"))
-        scored = evidence.groupBy("basket_id", "item").agg(
-            score.alias("score"), F.count("held").alias("n_held")
-        )
-        return _best(scored.where(F.col("n_held") == 0), limit)
+        counts = materialize(self.neighbours.groupBy("item").count())
+        tie = F.struct(F.col("suggestion").alias("item"), "affinity")
+        lists = measure(short_lists(self.neighbours, "item", tie, counts))
+
+        def best(evidence: DataFrame) -> DataFrame:
+            itself = F.array(F.struct("item", F.lit(None).cast("double").alias("affinity")))
+            ties = F.inline(F.coalesce(F.concat(itself, "values"), itself))
+            held = F.col("affinity").isNull() & F.col("fallback").isNull()
+            score = F.coalesce(F.round(F.sum(F.pow("affinity", 2)), 9), F.max("fallback"))
+            scored = (
+                evidence.select("basket_id", "fallback", ties)
+                .groupBy("basket_id", "item")
+                .agg(score.alias("score"), F.count_if(held).alias("n_held"))
+            )
+            return _best(scored.where(F.col("n_held") == 0), limit)
+
+        # Held items with their lists of suggestions, and the fallbacks, meet in a single shuffle.
+        fallbacks = popular.select("basket_id", "item", F.col("score").alias("fallback"))
+        evidence = lookup(members, lists, "item", "left").unionByName(fallbacks, True)
+        per_item = 1 + (counts.agg(F.avg("count")).first()[0] or 0)
+        loads = basket_widths(members).select("basket_id", F.col("n_items") * per_item + limit)
+        return key_by_key(evidence, "basket_id", best, loads)
 
     def most_popular(self, members: DataFrame, limit: int) -> DataFrame:
         """The baseline, in the same columns: the most popular items that a basket lacks."""
         # Such an item is within ``limit`` ranks of the top, or of a top item that the basket holds.
-        widths, popularity = together(
-            members.sparkSession,
-            lambda: measure(basket_widths(members)),
-            lambda: measure(self.popularity),
-        )
+        widths = measure(basket_widths(members))
+        widest = widths.rows.agg(F.max("n_items")).first()[0] or 0
+        popularity = measure(self.popularity.where(F.col("rank") <= widest + limit))
         held = lookup(lookup(members, popularity, "item"), widths, "basket_id", n_facts="n_items")
         near_top = F.col("rank") < F.col("n_items") + limit
         in_the_way = held.where(near_top).select("basket_id", "rank")
-        following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + limit))
-        free = (
-            in_the_way.unionByName(widths.rows.select("basket_id", F.lit(0).alias("rank")))
-            .select("basket_id", following.alias("rank"))
-            .subtract(in_the_way)
-        )
-        scored = lookup(free, popularity, "rank").withColumn("score", -F.col("rank").cast("double"))
-        return _best(scored, limit)
+        starts = materialize(in_the_way.union(widths.rows.select("basket_id", F.lit(0))))
+
+        def best(some: DataFrame) -> DataFrame:
+            following = F.posexplode(F.sequence("rank", F.col("rank") + limit))
+            free = (
+                some.select("basket_id", following.alias("distance", "rank"))
+                .groupBy("basket_id", "rank")
+                .agg(F.min("distance").alias("distance"))
+                .where(F.col("distance") > 0)
+            )
+            score = -F.col("rank").cast("double")
+            return _best(lookup(free, popularity, "rank").withColumn("score", score), limit)
+
+        loads = starts.groupBy("basket_id").agg(F.count("*") * (limit + 1))
+        return key_by_key(starts, "basket_id", best, loads)
 
 
 def hold_out_last(rows: DataFrame, order: str, more_than: int) -> tuple[DataFrame, DataFrame]:
@@ -115,15 +130,18 @@ def hold_out_last(rows: DataFrame, order: str, more_than: int) -> tuple[DataFram
 
     Each basket with over ``more_than`` items gives up the one whose lowest ``order`` is greatest.
     """
-    members = materialize(rows.groupBy("basket_id", "item").agg(F.min(order).alias("entered")))
-    held_out = materialize(
-        members.groupBy("basket_id")
-        .agg(F.max(F.struct("entered", "item")).alias("last"), F.count("*").alias("n_items"))
-        .where(F.col("n_items") > more_than)
-        .select("basket_id", "last.item")
-    )
-    training = members.drop("entered").join(held_out, ["basket_id", "item"], "left_anti")
-    return materialize(training), held_out
+
+    def mark(some: DataFrame) -> DataFrame:
+        members = some.groupBy("basket_id", "item").agg(F.min(order).alias("entered"))
+        entry = F.struct("entered", "item")
+        last = F.when(F.count("*") > more_than, F.max(entry))
+        ends = members.groupBy("basket_id").agg(last.alias("last"))
+        is_last = entry.eqNullSafe(F.col("last")).alias("is_last")
+        return members.join(ends, "basket_id").select("basket_id", "item", is_last)
+
+    marked = materialize(key_by_key(rows.select("basket_id", "item", order), "basket_id", mark))
+    training = marked.where(~F.col("is_last")).drop("is_last")
+    return training, materialize(marked.where("is_last").drop("is_last"))
 
 
 def hit_rates(held_out: DataFrame, **recommendations: DataFrame) -> DataFrame:

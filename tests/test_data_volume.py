@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry import settings
+from basketry.models.recommender import Recommender, hold_out_last
 from basketry.operators.containment import candidate_support
 from basketry.operators.identifying import identifying_itemsets
 from basketry.operators.significance import itemset_significance, swap_randomised
@@ -121,3 +122,24 @@ def test_identifying_sets_are_searched_without_the_ids(spark, shuffled_ids):
     found, n_ids = shuffled_ids(lambda: rows_of(identifying_itemsets(members), "min_k"))
     assert found == {(3,): 30, (None,): 90}
     assert n_ids < 1500
+
+
+def test_holding_out_shuffles_the_rows_once(spark, shuffled_ids):
+    rows = members_of(spark, {str(n): [long_id(f"{n}{i}") for i in "abc"] for n in range(100)})
+    split, n_ids = shuffled_ids(lambda: hold_out_last(rows.withColumn("n", F.lit(0)), "n", 2))
+    assert [part.count() for part in split] == [200, 100]
+    assert n_ids < 350
+
+
+@pytest.mark.parametrize("rows_per_key", [8, 1000])
+def test_recommendations_are_the_same_for_hot_baskets_and_cut_lists(spark, set_limit, rows_per_key):
+    set_limit(settings.ROWS_PER_KEY, rows_per_key)
+    set_limit(settings.PACKED_ITEMS, 1)
+    ties = [("a", "b", 0.5), ("a", "c", 0.5), ("b", "c", 0.5), ("b", "a", 0.5)]
+    model = Recommender(
+        frame(spark, ties, "item string, suggestion string, affinity double"),
+        frame(spark, zip("abcdef", range(1, 7)), "item string, rank bigint"),
+    )
+    found = model.recommend(members_of(spark, {"u": "abd", "v": "f"}), 2)
+    expected = [("u", 1, "c", 0.5), ("u", 2, "e", -5), ("v", 1, "a", -1), ("v", 2, "b", -2)]
+    assert sorted(rows_of(found).elements()) == expected
