@@ -18,6 +18,7 @@ from basketry.operators.significance import itemset_significance, swap_randomise
 from basketry.operators.similarity import similar_baskets
 from basketry.operators.tolerant import tolerant_itemsets
 from basketry.sources.tables import SCHEMAS
+from basketry.streaming.pairs import PairSupport
 from basketry.streaming.supports import WatchlistAlerts
 from tests.helpers import frame, mapping, members_of, rows_of
 
@@ -143,3 +144,16 @@ def test_recommendations_are_the_same_for_hot_baskets_and_cut_lists(spark, set_l
     found = model.recommend(members_of(spark, {"u": "abd", "v": "f"}), 2)
     expected = [("u", 1, "c", 0.5), ("u", 2, "e", -5), ("v", 1, "a", -1), ("v", 2, "b", -2)]
     assert sorted(rows_of(found).elements()) == expected
+
+
+def test_hopeless_pairs_are_not_looked_up_in_wide_baskets(spark, tmp_path, set_limit, monkeypatch):
+    set_limit(settings.PACKED_ITEMS, 3)
+    ring = {f"u{n}": [f"i{n}", f"i{(n + 1) % 9}", f"i{(n + 3) % 9}"] for n in range(9)}
+    baskets = ring | {"x": ["i0", "i1"], "y": ["i0", "i1"], "wide": [f"i{n}" for n in range(9)]}
+    job, looked_up = PairSupport(spark, f"{tmp_path}/job", 4), []
+    count = job._counting_wide_baskets
+    monkeypatch.setattr(
+        job, "_counting_wide_baskets", lambda pairs: looked_up.append(pairs.count()) or count(pairs)
+    )
+    assert rows_of(job.catch_up(stream_of(spark, tmp_path, baskets), 1)) == {("i0", "i1", 4): 1}
+    assert looked_up == [1]
