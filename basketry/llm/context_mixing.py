@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from basketry.llm.mixing_task import (
     HeldTables,
     Mixer,
     Stream,
+    StreamGroup,
     key_counts,
     key_odds,
     merged_counts,
@@ -77,13 +79,20 @@ class StoredTables:
 
     def hold(self, streams: Sequence[Stream]) -> HeldTables:
         """Fetch what these streams need, in one pass over the shards."""
-        held = HeldTables(streams, self._look_up)
+        group = StreamGroup(sum(stream.size for stream in streams))
+        for stream in streams:
+            group.add(stream)
+        return self.hold_group(group)
+
+    def hold_group(self, group: StreamGroup) -> HeldTables:
+        """Like ``hold``, for streams that are numbered already. It closes the group."""
+        held = HeldTables(group, self._look_up)
         pa.default_memory_pool().release_unused()
         return held
 
     def predictions(self, stream: Stream) -> np.ndarray:
         """Log odds by predictor, block and bit. For several streams, ``hold`` is cheaper."""
-        return self.hold([stream]).predictions(stream)
+        return self.hold([stream]).predictions(slice(None))
 
     def _look_up(self, wanted: np.ndarray) -> np.ndarray:
         found, spans = np.zeros_like(wanted), _shard_spans(wanted, self.shard_bits)
@@ -95,7 +104,7 @@ class StoredTables:
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The predictors' log odds, the mixer that combines them, and the text to score at a time."""
+    """The predictors' log odds, their mixer, and the text that surely fits a task."""
 
     tables: StoredTables
     mixer: Mixer
@@ -159,17 +168,15 @@ def _training_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[
         yield from streams(texts)
 
 
-def _stream_groups(
-    owned: Iterable[tuple[list[int], Stream]], size: int
-) -> Iterator[dict[Stream, list[int]]]:
-    """Streams with their owners, about ``size`` bytes at a time."""
-    group, n_bytes = {}, 0
+def _stream_groups(owned: Iterable[tuple[Any, Stream]], size: int) -> Iterator[StreamGroup]:
+    """Streams with their owners, in the memory that ``size`` bytes take if they never repeat."""
+    group = None
     for owners, stream in owned:
-        if group and n_bytes + len(stream.is_text) > size:
+        if group and not group.has_room_for(stream):
             yield group
-            group, n_bytes = {}, 0
-        group[stream] = owners
-        n_bytes += len(stream.is_text)
+            group = None
+        group = group or StreamGroup(max(size, stream.size))
+        group.add(stream, owners)
     if group:
         yield group
 
@@ -181,7 +188,9 @@ def _count(batches: Iterable[pa.RecordBatch], shard_bits: int) -> Iterator[pa.Re
 
     held = []
     for group in _stream_groups(_training_streams(batches), _COUNT_BYTES):
-        held = [merged_counts([*held, key_counts(list(group))])]
+        held.append(key_counts(group))
+        # Popping the runs lets the merge free them as soon as it has copied them.
+        held.append(merged_counts(held.pop() for _ in range(len(held))))
         if len(held[0][0]) > _FLUSH_KEYS:
             yield from hand_over(*held.pop())
     if held:
@@ -190,7 +199,7 @@ def _count(batches: Iterable[pa.RecordBatch], shard_bits: int) -> Iterator[pa.Re
 
 def _shard_spans(keys: np.ndarray, shard_bits: int) -> dict[int, slice]:
     """Where each shard lies in sorted keys."""
-    shards = keys >> 64 - shard_bits
+    shards = np.right_shift(keys, 64 - shard_bits, out=np.empty(len(keys), np.uint32))
     bounds = [0, *(np.flatnonzero(shards[1:] != shards[:-1]) + 1).tolist(), len(keys)]
     return {int(shards[first]): slice(first, end) for first, end in pairwise(bounds)}
 
@@ -203,7 +212,7 @@ def _count_row(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBat
 
 def _packed(values: np.ndarray) -> bytes:
     """64-bit numbers byte plane by byte plane, to compress well."""
-    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), _CODEC, asbytes=True)
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.ravel(), _CODEC, asbytes=True)
 
 
 def _unpacked(packed: bytes, length: int) -> np.ndarray:
@@ -231,7 +240,7 @@ def _subtotals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _odds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard, keys, counts in _totals(batches):
-        odds, unseen = (key_odds(keys, counts, leave_out).tobytes() for leave_out in (0, 1))
+        odds, unseen = (own.tobytes() for own in key_odds(keys, counts))
         row = {"shard": shard, "keys": keys.tobytes(), "odds": odds, "unseen_odds": unseen}
         yield pa.RecordBatch.from_pylist([row])
 
@@ -258,11 +267,8 @@ def _learn_mixer(texts: DataFrame, n_mixers: int, tables: StoredTables, chunk_by
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, n_bytes = Mixer(), 0
         for group in _stream_groups(_training_streams(batches), chunk_bytes):
-            held = tables.hold(list(group))
-            for stream in group:
-                mixer.learn(stream, held)
-                n_bytes += int(stream.is_text.sum())
-            del held
+            mixer.learn(tables.hold_group(group))
+            n_bytes += sum(int(stream.lengths.sum()) for stream in group)
         if n_bytes:
             yield pa.RecordBatch.from_pylist([{"n_bytes": n_bytes, **mixer.state()}])
 
@@ -282,6 +288,28 @@ def _learn_mixer(texts: DataFrame, n_mixers: int, tables: StoredTables, chunk_by
     return Mixer.restore(*([value for value in values if value is not None] for values in state))
 
 
+def _score(batches: Iterable[pa.RecordBatch], model: MixingModel) -> Iterator[pa.RecordBatch]:
+    """Score chunks of texts. A group may hold several chunks, and a chunk span several groups."""
+
+    def laid_out() -> Iterator[tuple[tuple, Stream]]:
+        for number, (ids, texts) in enumerate(_chunks(batches, model.chunk_bytes)):
+            chunk = number, ids, [len(text) for text in texts]
+            yield from (((chunk, owners), stream) for owners, stream in streams(texts))
+
+    def scored() -> Iterator[tuple[tuple, list[int], np.ndarray]]:
+        for group in _stream_groups(laid_out(), model.chunk_bytes):
+            part_bits = model.mixer.held_bits(model.tables.hold_group(group))
+            for chunk, owners in group.owners:
+                own, part_bits = np.split(part_bits, [len(owners)])
+                yield chunk, owners, own
+
+    for (_, ids, n_bytes), own_streams in groupby(scored(), itemgetter(0)):
+        bits = np.zeros(len(ids))
+        for _, owners, part_bits in own_streams:
+            np.add.at(bits, owners, part_bits)
+        yield pa.record_batch({"doc_id": ids, "n_bytes": n_bytes, "bits": bits})
+
+
 def mixing_scores(documents: DataFrame, model: MixingModel) -> DataFrame:
     """``(doc_id, n_bytes, bits, bits_per_byte, log10_probability)`` for every row.
 
@@ -289,20 +317,8 @@ def mixing_scores(documents: DataFrame, model: MixingModel) -> DataFrame:
     end mark; ``n_bytes`` counts that. So a null or empty text is one byte. Repeated rows are
     repeated in the result, and an empty table gives no rows. Nothing is shuffled.
     """
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _chunks(batches, model.chunk_bytes):
-            bits = np.zeros(len(texts))
-            for group in _stream_groups(streams(texts), model.chunk_bytes):
-                held = model.tables.hold(list(group))
-                for stream, owners in group.items():
-                    np.add.at(bits, owners, model.mixer.bits(stream, held))
-                del held
-            n_bytes = [len(text) for text in texts]
-            yield pa.record_batch({"doc_id": ids, "n_bytes": n_bytes, "bits": bits})
-
     fields = "doc_id long, n_bytes long, bits double"
-    scored = as_bytes(texts_of(documents)).mapInArrow(score, fields)
+    scored = as_bytes(texts_of(documents)).mapInArrow(partial(_score, model=model), fields)
     bits = F.col("bits")
     return scored.withColumns(
         {"bits_per_byte": bits / F.col("n_bytes"), "log10_probability": -bits * math.log10(2)}

@@ -5,18 +5,19 @@ the next byte. Odds are kept as logarithms, signed towards the bit that really c
 step treats both signs alike, so the result is a true probability.
 
 A count belongs to a 64-bit *key*: the context, the predictor and the byte. A context of bytes is in
-its key in full and a word as a 54-bit hash, so unrelated contexts keep their own counts.
+its key in full and a word as a 54-bit hash, so unrelated contexts keep their own counts. An *event*
+is a byte with all its contexts, and so stands for one key of each predictor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Protocol
+from functools import reduce
+from typing import Any, Protocol
 
 import numpy as np
-import pyarrow as pa
 
-from basketry.llm.batches import groups_of_size, offsets_of, ranges
+from basketry.llm.batches import groups_of_size, offsets_of
 
 # The contexts are the last 2, 4 and 6 bytes, and the word so far.
 N_PREDICTORS = 4
@@ -24,14 +25,20 @@ N_PREDICTORS = 4
 _GRAM_MASKS = [(1 << 8 * (order + 1)) - 1 for order in (2, 4, 6)]
 
 _END = b"\n"
+_FOLDED = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 _HISTORY = 8
 # The weights are updated after every block of a text.
 _BLOCK = 128
 # A longer text is read in parts of this size, each with a fresh start, to bound memory.
 _PART_BYTES = 1 << 19
 _STREAM_BYTES = 1 << 18
+# A byte whose event is new takes the memory of so many bytes that repeat one.
+_REPEATS_PER_EVENT = 8
 _BLOCKS_AT_ONCE = 32
+_PARTS_IN_STEP = 64
+_ROWS_AT_ONCE = 1 << 15
 _N_GATES = 16
+_GATES = np.arange(_N_GATES, dtype=np.uint8)[:, None]
 _IS_GATE = np.eye(_N_GATES, dtype=np.float32)
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 # By the XOR of two keys: their bits have equal odds until they part, then opposite ones, then none.
@@ -53,93 +60,211 @@ _REFINER_PRIOR = 30.0
 class Tables(Protocol):
     """Where the predictors' odds come from."""
 
-    def predictions(self, stream: Stream) -> np.ndarray:
-        """Log odds by predictor, block and bit. They are 0 in the padding."""
+    def hold(self, streams: Sequence[Stream]) -> HeldTables:
+        """Fetch what these streams need."""
+
+
+def _word_terms(placed_bytes: np.ndarray) -> np.ndarray:
+    """What bytes add to the keys of their words, each given as ``place in word << 8 | byte``."""
+    terms = placed_bytes.astype(np.uint64) + (1 << 8)
+    for factor in _ODD:
+        terms *= factor
+        terms ^= terms >> 31
+    return np.where(placed_bytes >> 8, terms << 10, 0)
+
+
+_WORD_TERMS = _word_terms(np.arange(_N_GATES << 8))
 
 
 class Stream:
     """Parts of texts laid end to end, each padded to whole blocks so that none sees another."""
 
     def __init__(self, parts: Sequence[bytes]) -> None:
-        lengths = np.array([len(part) for part in parts])
-        self.n_blocks = -(-(lengths + _HISTORY) // _BLOCK)
-        sizes = self.n_blocks * _BLOCK
-        padded = (part.ljust(size, _END) for part, size in zip(parts, sizes.tolist()))
-        self._buffer = b"".join([_END * _HISTORY, *padded])
-        runs = np.column_stack([lengths, sizes - lengths]).ravel()
-        self.is_text = np.repeat(np.tile([True, False], len(parts)), runs)
-
-        self._previous = np.frombuffer(self._buffer, np.uint8, len(self.is_text), _HISTORY - 1)
-        word_starts = np.flatnonzero((self._previous == ord(" ")) | (self._previous == _END[0]))
-        self._word_starts = word_starts.astype(np.int32)
-        self._word_lengths = np.diff(word_starts, append=len(self.is_text)).astype(np.int32)
-        self.gates = np.minimum(self._depths(), _N_GATES - 1).astype(np.uint8)
+        self.lengths = np.array([len(part) for part in parts])
+        self.n_blocks = -(-(self.lengths + _HISTORY) // _BLOCK)
+        sizes = (self.n_blocks * _BLOCK).tolist()
+        padded = (part.ljust(size, _END) for part, size in zip(parts, sizes))
+        self._buffer, self.size = b"".join([_END * _HISTORY, *padded]), sum(sizes)
+
+        self._previous = np.frombuffer(self._buffer, np.uint8, self.size, _HISTORY - 1)
+        starts = np.flatnonzero((self._previous == ord(" ")) | (self._previous == _END[0]))
+        depths = np.arange(self.size, dtype=np.int32)
+        depths -= np.repeat(starts.astype(np.int32), np.diff(starts, append=self.size))
+        self.gates = depths.clip(0, _N_GATES - 1).astype(np.uint8)
+        self._last_gate_depths = depths[self.gates == _N_GATES - 1]
+
+    @property
+    def is_text(self) -> np.ndarray:
+        """For every byte, whether it is text and not padding."""
+        runs = np.column_stack([self.lengths, self.n_blocks * _BLOCK - self.lengths]).ravel()
+        return np.repeat(np.tile([True, False], len(self.lengths)), runs)
 
     def grams(self) -> np.ndarray:
         """Every byte with the six before it, as one number."""
-        octets = np.ndarray(len(self.is_text), ">u8", self._buffer, _HISTORY - 7, strides=1)
-        return octets.astype(np.uint64) & _GRAM_MASKS[-1]
+        octets = np.ndarray(self.size, ">u8", self._buffer, _HISTORY - 7, strides=1)
+        return octets.astype(np.uint64) & np.uint64(_GRAM_MASKS[-1])
 
     def word_keys(self) -> np.ndarray:
         """The key of every byte after the word so far."""
-        terms = (self._depths() + 1 << 8 | self._previous).astype(np.uint64)
-        for factor in _ODD:
-            terms *= factor
-            terms ^= terms >> 31
-        sums = np.cumsum(terms)
-        sums -= np.repeat(sums[self._word_starts], self._word_lengths)
-        sums <<= 10
-        sums |= N_PREDICTORS - 1 << 8
-        sums |= np.frombuffer(self._buffer, np.uint8, offset=_HISTORY)
-        return sums
-
-    def _depths(self) -> np.ndarray:
-        places = np.arange(len(self.is_text), dtype=np.int32)
-        return places - np.repeat(self._word_starts, self._word_lengths)
+        terms = _WORD_TERMS.take(self.gates.astype(np.uint16) << 8 | self._previous)
+        deep = np.flatnonzero(self.gates == _N_GATES - 1)
+        terms[deep] = _word_terms(self._last_gate_depths << 8 | self._previous[deep])
+        # Each word begins by undoing the one before it, so that one running sum serves them all.
+        starts = np.flatnonzero(self.gates == 0)
+        terms[starts[1:]] = -np.diff(np.cumsum(terms).take(starts))
+        terms[0] = N_PREDICTORS - 1 << 8
+        keys = np.cumsum(terms, out=terms)
+        keys |= np.frombuffer(self._buffer, np.uint8, offset=_HISTORY)
+        return keys
+
+
+class _Numbering:
+    """Numbers rows of 64-bit values as they come. A row of zeros has the number 0.
+
+    A hash table remembers the latest row in each slot. A row that is not found there gets a new
+    number. So equal rows may have several, which costs a little memory, but no others share one.
+    """
 
+    def __init__(self, n_columns: int, max_rows: int) -> None:
+        self._slot_bits = (max_rows + 1).bit_length()
+        self._slots = np.zeros(1 << self._slot_bits, np.int32)
+        self._room = np.zeros((max_rows + 1, n_columns), np.uint64)
+        self.rows = self._room[:1]
+
+    def add(self, columns: Sequence[np.ndarray], out: np.ndarray) -> None:
+        """Write the numbers of these rows to ``out``."""
+        for first in range(0, len(out), _ROWS_AT_ONCE):
+            some = [column[first : first + _ROWS_AT_ONCE] for column in columns]
+            slots = (reduce(np.add, some) * _ODD[1] >> 64 - self._slot_bits).view(np.int64)
+            numbers = self._slots.take(slots)
+            remembered = self.rows.take(numbers, axis=0).T
+            new = reduce(np.logical_or, map(np.not_equal, remembered, some)).nonzero()[0]
+            numbers[new] = self._append([column.take(new) for column in some], slots.take(new))
+            out[first : first + _ROWS_AT_ONCE] = numbers
+
+    def _append(self, columns: Sequence[np.ndarray], slots: np.ndarray) -> np.ndarray:
+        """Number new rows. One of them wins each slot, and those equal to it share its number."""
+        numbers = self._slots[slots] = np.arange(len(slots), dtype=np.int32)
+        winners = self._slots.take(slots).astype(np.intp)
+        differ = (column.take(winners) != column for column in columns)
+        losers = reduce(np.logical_or, differ).nonzero()[0]
+        winners[losers] = losers
+        kept, start = (winners == numbers).nonzero()[0], len(self.rows)
+        self.rows = self._room[: start + len(kept)]
+        for room, column in zip(self.rows[start:].T, columns):
+            room[:] = column.take(kept)
+        numbers[kept] = given = np.arange(start, len(self.rows), dtype=np.int32)
+        self._slots[slots.take(kept)] = given
+        return numbers.take(winners)
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values with most repeats left out, and the place of each value among those."""
+    numbering, places = _Numbering(1, len(values)), np.empty(len(values), np.int32)
+    numbering.add([values], places)
+    return numbering.rows.ravel(), places
+
+
+class StreamGroup:
+    """Streams whose bytes are numbered by their events, so that repeats share all further work.
+
+    It has room for ``size`` bytes that never repeat an event, and for more the more they do.
+    """
 
-class HeldTables:
-    """The odds that some streams need, each fetched once by ``look_up(sorted keys)``."""
-
-    def __init__(
-        self, streams: Sequence[Stream], look_up: Callable[[np.ndarray], np.ndarray]
-    ) -> None:
-        long, in_long = _distinct(np.concatenate([stream.grams() for stream in streams]))
-        words, in_words = _distinct(np.concatenate([stream.word_keys() for stream in streams]))
-        middle, in_middle = _distinct(long & _GRAM_MASKS[1])
-        short, in_short = _distinct(middle & _GRAM_MASKS[0])
+    def __init__(self, size: int) -> None:
+        self.streams: list[Stream] = []
+        self.owners: list[Any] = []
+        self._events = _Numbering(2, size)
+        self._room = np.empty(_REPEATS_PER_EVENT * size, np.int32)
+        self._numbers = self._room[:0]
+
+    def __iter__(self) -> Iterator[Stream]:
+        return iter(self.streams)
+
+    def has_room_for(self, stream: Stream) -> bool:
+        """Whether a stream fits even if all its events are new."""
+        taken = len(self._numbers) + (_REPEATS_PER_EVENT - 1) * len(self._events.rows)
+        return taken + _REPEATS_PER_EVENT * stream.size <= len(self._room)
+
+    def add(self, stream: Stream, owners: Any = None) -> None:
+        """Number one more stream. Padding gets the number 0."""
+        self.streams.append(stream)
+        self.owners.append(owners)
+        self._numbers = self._room[: len(self._numbers) + stream.size]
+        own = self._numbers[-stream.size :]
+        self._events.add([stream.grams(), stream.word_keys()], own)
+        own *= stream.is_text
+
+    def close(self) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+        """Give up the events for their keys, which are laid end to end by predictor.
+
+        Also returns the bounds between predictors, and the places of the middle grams among the
+        short ones, of the events among middle grams and word keys, and of the bytes among events.
+        """
+        (long, words), numbers = self._events.rows.T, self._numbers
+        del self._events, self._numbers, self._room
+        words, in_words = _numbered(words)
+        middle, in_middle = _numbered(long & _GRAM_MASKS[1])
+        short, in_short = _numbered(middle & _GRAM_MASKS[0])
         keys = np.concatenate([*map(_gram_keys, (short, middle, long), range(3)), words])
-        order, odds = np.argsort(keys), np.empty_like(keys)
-        odds[order] = look_up(keys[order])
-        odds = np.split(odds, np.cumsum([len(short), len(middle), len(long)]))
-        self._odds = odds[0][in_short][in_middle], odds[1][in_middle], odds[2], odds[3]
-        ends = np.cumsum([len(stream.is_text) for stream in streams])
-        self._places = dict(zip(streams, zip(np.split(in_long, ends), np.split(in_words, ends))))
-        self.nbytes = sum(array.nbytes for array in (*self._odds, in_long, in_words))
-
-    def predictions(self, stream: Stream) -> np.ndarray:
+        bounds = np.cumsum([len(short), len(middle), len(long)])
+        return keys, bounds, (in_short, in_middle, in_words, numbers)
+
+
+class HeldTables:
+    """The odds that a group needs, fetched by one ``look_up(keys in the order of shards)``.
+
+    Blocks are numbered through all the streams.
+    """
+
+    def __init__(self, group: StreamGroup, look_up: Callable[[np.ndarray], np.ndarray]) -> None:
+        keys, bounds, (in_short, in_middle, in_words, numbers) = group.close()
+        order = _by_leading_bits(keys)
+        keys = keys.take(order)
+        found = np.empty_like(keys)
+        found[order] = look_up(keys)
+        del keys, order
+        short, middle, long, words = np.split(found, bounds)
+        shorter = np.zeros((len(middle), N_PREDICTORS), np.uint64)
+        shorter[:, 0], shorter[:, 1] = short.take(in_short), middle
+        self._odds = np.zeros((len(long), N_PREDICTORS), np.uint64)
+        for first in range(1, len(long), _ROWS_AT_ONCE):
+            some = slice(first, first + _ROWS_AT_ONCE)
+            odds = shorter.take(in_middle[some], axis=0, out=self._odds[some], mode="wrap")
+            odds[:, 2], odds[:, 3] = long[some], words.take(in_words[some])
+        self.streams, self._numbers = group.streams, numbers.reshape(-1, _BLOCK)
+        self.nbytes = self._odds.nbytes + self._numbers.nbytes
+
+    def predictions(self, blocks: np.ndarray | slice) -> np.ndarray:
         """Log odds by predictor, block and bit. They are 0 in the padding."""
-        grams, words = (places.astype(np.intp) for places in self._places[stream])
-        odds = np.empty((N_PREDICTORS, len(grams)), np.uint64)
-        for table, places, out in zip(self._odds, (grams, grams, grams, words), odds):
-            table.take(places, out=out, mode="wrap")
-        odds[:, np.flatnonzero(~stream.is_text)] = 0
+        odds = self._odds.take(self._numbers[blocks].ravel(), axis=0, mode="clip").T.copy()
         return odds.view(np.int8).reshape(N_PREDICTORS, -1, 8 * _BLOCK)
 
 
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+def _by_leading_bits(keys: np.ndarray) -> np.ndarray:
+    """The order of keys whose last bits give way to their index, far faster than ``argsort``."""
+    index_mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~index_mask
+    tagged |= np.arange(len(keys), dtype=np.uint32)
+    tagged.sort()
+    tagged &= index_mask
+    return tagged.view(np.int64)
 
 
 def _gram_keys(grams: np.ndarray, predictor: int) -> np.ndarray:
     """An odd factor spreads the contexts evenly over the keys, and never makes two alike."""
-    return (grams >> 8 << 16) * _ODD[0] | predictor << 8 | grams & 255
+    keys = grams >> 8
+    keys *= _ODD[0] << 16
+    keys |= grams.astype(np.uint8) | np.uint16(predictor << 8)
+    return keys
 
 
 def modelled_bytes(text: bytes) -> bytes:
     """What the model predicts: the words with A-Z lower-cased, single spaces and an end mark."""
-    return b" ".join(text.lower().split()) + _END
+    text = text.translate(_FOLDED)
+    while len(shorter := text.replace(b"  ", b" ")) < len(text):
+        text = shorter
+    return text.strip() + _END
 
 
 def streams(texts: Sequence[bytes]) -> Iterator[tuple[list[int], Stream]]:
@@ -152,58 +277,60 @@ def streams(texts: Sequence[bytes]) -> Iterator[tuple[list[int], Stream]]:
         yield [n for n, _ in cuts[first:end]], Stream(parts[first:end])
 
 
-def key_counts(streams: Sequence[Stream]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of all predictors in some streams, and how often each occurs."""
-
-    def tally(values: Callable[[Stream], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        found = np.concatenate([values(stream)[stream.is_text] for stream in streams])
-        return np.unique(found, return_counts=True)
-
-    grams, counts = tally(Stream.grams)
-    runs = [tally(Stream.word_keys)]
-    for predictor, mask in enumerate(_GRAM_MASKS):
-        keys = _gram_keys(grams & mask, predictor)
-        order = np.argsort(keys)
-        runs.append(_added_up(keys[order], counts[order]))
-    return merged_counts(runs)
+def key_counts(group: StreamGroup) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all predictors in a group and their counts, for ``merged_counts`` to add up."""
+    keys, bounds, (in_short, in_middle, in_words, numbers) = group.close()
+    counts = np.zeros(len(keys), np.int64)
+    short, middle, long, words = np.split(counts, bounds)
+    np.add.at(long, numbers, 1)
+    long[0] = 0
+    np.add.at(words, in_words, long)
+    np.add.at(middle, in_middle, long)
+    np.add.at(short, in_short, middle)
+    order = _by_leading_bits(keys)
+    order = order[(counts > 0).take(order)]
+    keys = keys.take(order)
+    return keys, counts.take(order)
 
 
 def merged_counts(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of several ``(sorted keys, counts)``."""
+    """The sum of several ``(keys, counts)``, sorted by key. Fast if each is nearly sorted."""
     keys, counts = map(np.concatenate, zip(*runs))
     order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    counts = counts[order]
+    keys = keys.take(order)
+    counts = counts.take(order)
     del order
-    return _added_up(keys, counts)
-
-
-def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts = _run_starts(keys)
-    return keys[starts], np.add.reduceat(counts, starts)
+    lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+    sums = np.cumsum(counts, out=counts).take(lasts)
+    sums[1:] -= sums[:-1]
+    return keys.take(lasts), sums
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
 
 
-def key_odds(keys: np.ndarray, counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
+def key_odds(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For the sorted keys of whole contexts, the log odds of the eight bits as one number each.
 
-    With ``leave_out=1`` they are the odds as if the bit itself had not been counted, which is how
-    a counted text must be shown to a mixer that is to work on unseen ones.
+    A second row has the odds as if the bit itself had not been counted, which is how a counted
+    text must be shown to a mixer that is to work on unseen ones.
     """
+    sums = offsets_of(counts)
+    changes = np.pad(np.minimum(keys[1:] ^ keys[:-1], 256).astype(np.int16), 1, constant_values=256)
 
     def sharing(n_bits: int) -> np.ndarray:
-        starts = _run_starts(keys >> 8 - n_bits)
-        return np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(keys)))
+        bounds = np.flatnonzero(changes >= 256 >> n_bits)
+        return np.repeat(np.diff(sums.take(bounds)).astype(float), np.diff(bounds))
 
-    odds, fork = np.empty((len(keys), 8), np.int8), sharing(0)
+    odds, fork = np.empty((2, len(keys), 8), np.int8), sharing(0)
     for bit in range(8):
         taken = sharing(bit + 1)
-        ratio = (taken - leave_out + _PRIOR_COUNT) / (fork - taken + _PRIOR_COUNT)
-        odds[:, bit], fork = np.rint(_STEPS_PER_UNIT * np.log(ratio)).clip(-127, 127), taken
-    return odds.view(np.uint64).ravel()
+        not_taken, fork = fork - taken + _PRIOR_COUNT, taken
+        for leave_out, own in enumerate(odds):
+            ratio = (taken - leave_out + _PRIOR_COUNT) / not_taken
+            own[:, bit] = np.rint(_STEPS_PER_UNIT * np.log(ratio)).clip(-127, 127)
+    return odds.view(np.uint64)[..., 0]
 
 
 def odds_among(wanted: np.ndarray, keys: np.ndarray, odds: np.ndarray) -> np.ndarray:
@@ -212,13 +339,14 @@ def odds_among(wanted: np.ndarray, keys: np.ndarray, odds: np.ndarray) -> np.nda
     Those of a byte that is new to its context follow from the counted byte that shares the most
     leading bits with it. An unseen context has even odds.
     """
-    places = keys.searchsorted(wanted).clip(max=len(keys) - 1)
-    found, new = odds[places], np.flatnonzero(keys[places] != wanted)
-    wanted, after = wanted[new], places[new]
-    before = (after - 1).clip(min=0)
-    nearest = np.where(keys[before] ^ wanted < keys[after] ^ wanted, before, after)
-    signs = _KINSHIP[np.minimum(keys[nearest] ^ wanted, 256)].ravel()
-    found[new] = (odds[nearest].view(np.int8) * signs).view(np.uint64)
+    places = keys[:-1].searchsorted(wanted)
+    found, distances = odds.take(places), keys.take(places) ^ wanted
+    new = np.flatnonzero(distances != 0)
+    after, to_after = places.take(new), distances.take(new)
+    to_before = keys.take(after - 1, mode="clip") ^ wanted.take(new)
+    nearest = after - (to_before < to_after)
+    signs = _KINSHIP.take(np.minimum(np.minimum(to_before, to_after), 256).view(np.int64), axis=0)
+    found[new] = (odds.take(nearest).view(np.int8) * signs.ravel()).view(np.uint64)
     return found
 
 
@@ -244,51 +372,65 @@ class Mixer:
         """The arguments for ``restore``."""
         return {"weights": self._weights.ravel().tolist(), "seen": self._seen.ravel().tolist()}
 
-    def learn(self, stream: Stream, tables: Tables) -> None:
-        """Read a stream online: predict a few blocks, then update the weights and the refiner."""
-        odds, gates = tables.predictions(stream), stream.gates.reshape(-1, _BLOCK)
-        order = np.random.default_rng(0).permutation(len(gates))
-        for first in range(0, len(order), _BLOCKS_AT_ONCE):
-            blocks = order[first : first + _BLOCKS_AT_ONCE]
-            inputs = odds.take(blocks, axis=1).astype(np.float32)
-            levels = _mix(inputs, self._weights, gates[blocks])
-            pull = (inputs * _MISS.take(levels)).reshape(N_PREDICTORS, -1, 8) / _STEPS_PER_UNIT
-            is_gate = (np.arange(_N_GATES)[:, None] == gates[blocks].ravel()).astype(np.float32)
-            gradient = is_gate @ pull
-            self._squares += gradient**2
-            self._weights += _LEARNING_RATE * gradient / np.sqrt(self._squares)
-            self._seen += np.bincount(levels.ravel(), minlength=self._seen.size).reshape(8, -1)
+    def learn(self, held: HeldTables) -> None:
+        """Read streams online: predict a few blocks, then update the weights and the refiner."""
+        batch, offset, gradient = _Batch(_BLOCKS_AT_ONCE), 0, np.empty_like(self._weights)
+        for stream in held.streams:
+            order = np.random.default_rng(0).permutation(stream.size // _BLOCK)
+            gates, blocks = stream.gates.reshape(-1, _BLOCK)[order], offset + order
+            for first in range(0, len(order), _BLOCKS_AT_ONCE):
+                own_gates = gates[first : first + _BLOCKS_AT_ONCE]
+                odds = held.predictions(blocks[first : first + _BLOCKS_AT_ONCE])
+                levels = batch.mix(odds, self._weights, own_gates.astype(np.intp))
+                self._seen += np.bincount(levels.ravel(), minlength=self._seen.size).reshape(8, -1)
+                is_gate = (_GATES == own_gates.ravel()).view(np.uint8).astype(np.float32)
+                for pull, out in zip(batch.pulls(odds, levels), gradient):
+                    pull /= _STEPS_PER_UNIT
+                    np.matmul(is_gate, pull.reshape(-1, 8), out=out)
+                self._squares += gradient**2
+                self._weights += _LEARNING_RATE * gradient / np.sqrt(self._squares)
+                del odds, is_gate
+            offset += len(order)
 
     def bits(self, stream: Stream, tables: Tables) -> np.ndarray:
-        """The code length of each part of a stream.
+        """The code length of each part of a stream."""
+        return self.held_bits(tables.hold([stream]))
+
+    def held_bits(self, held: HeldTables) -> np.ndarray:
+        """The code length of each part of the held streams.
 
         Every part starts from the learnt weights and goes on adapting them to itself, block by
-        block. The parts advance in step, but none affects another.
+        block. Parts of similar length advance in step, but none affects another.
         """
-        odds, gates = tables.predictions(stream), stream.gates.reshape(-1, _BLOCK)
-        costs, n_blocks = self._refined_costs(), stream.n_blocks
-        owners = np.repeat(np.arange(len(n_blocks)), n_blocks)
-        steps = ranges(np.zeros_like(n_blocks), n_blocks)
-        in_step, step_bounds = np.argsort(steps, kind="stable"), offsets_of(np.bincount(steps))
-        weights = np.repeat(self._weights[:, None], len(n_blocks), axis=1)
-        by_gate = weights.reshape(N_PREDICTORS, -1, 8)
-        # A bit of padding has even odds, so it costs exactly one bit, which is taken off here.
-        totals = -8.0 * (~stream.is_text).reshape(-1, _BLOCK).sum(axis=1)
-        for low, high in zip(step_bounds, step_bounds[1:]):
-            for first in range(low, high, _BLOCKS_AT_ONCE):
-                blocks = in_step[first : min(high, first + _BLOCKS_AT_ONCE)]
-                inputs, parts = odds.take(blocks, axis=1).astype(np.float32), owners[blocks]
-                own_gates = gates.take(blocks, axis=0)
-                levels = _mix(inputs, by_gate, parts[:, None] * _N_GATES + own_gates)
-                # Levels are always in range; this mode merely skips a slow check.
-                totals[blocks] += costs.take(levels, mode="wrap").sum(axis=1)
-                inputs *= _MISS.take(levels, mode="wrap")
-                pull = inputs.reshape(N_PREDICTORS, -1, _BLOCK, 8)
-                change = _TEXT_LEARNING_RATE * (_IS_GATE.take(own_gates, axis=0).mT @ pull)
+        lengths = np.concatenate([stream.lengths for stream in held.streams])
+        n_blocks = np.concatenate([stream.n_blocks for stream in held.streams])
+        gates = np.concatenate([stream.gates for stream in held.streams]).reshape(-1, _BLOCK)
+        starts, longest_first = offsets_of(n_blocks), np.argsort(-n_blocks)
+        batch, costs, totals = _Batch(_PARTS_IN_STEP), self._refined_costs(), np.zeros(len(lengths))
+        first_gates = np.arange(_PARTS_IN_STEP)[:, None] * _N_GATES
+        for first in range(0, len(lengths), _PARTS_IN_STEP):
+            parts = longest_first[first : first + _PARTS_IN_STEP]
+            weights = np.repeat(self._weights[:, None], len(parts), axis=1)
+            by_gate, changes = weights.reshape(N_PREDICTORS, -1, 8), np.empty_like(weights)
+            steps = np.arange(n_blocks[parts[0]])[:, None]
+            n_running = (steps < n_blocks[parts]).sum(axis=1).tolist()
+            # A bit of padding has even odds, so it costs exactly one bit, which is taken off here.
+            spent = -8.0 * ((steps + 1) * _BLOCK - lengths[parts]).clip(0, _BLOCK)
+            for n, blocks, bits in zip(n_running, steps + starts[parts], spent):
+                odds, change = held.predictions(blocks[:n]), changes[:, :n]
+                own_gates = gates.take(blocks[:n], axis=0).astype(np.intp)
+                levels = batch.mix(odds, by_gate, first_gates[:n] + own_gates)
+                bits[:n] += costs.take(levels, mode="clip").sum(axis=1)
+                is_gate = _IS_GATE.take(own_gates, axis=0).mT
+                for pull, out in zip(batch.pulls(odds, levels), change):
+                    np.matmul(is_gate, pull.reshape(n, _BLOCK, 8), out=out)
+                change *= _TEXT_LEARNING_RATE
                 # A block says little about one gate, so a predictor's weights also move together.
                 change += change.sum(axis=(2, 3), keepdims=True)
-                weights[:, parts] += change.clip(-_MAX_TEXT_STEP, _MAX_TEXT_STEP)
-        return np.bincount(owners, totals)
+                weights[:, :n] += change.clip(-_MAX_TEXT_STEP, _MAX_TEXT_STEP, out=change)
+                del odds, is_gate
+            totals[parts] = spent.cumsum(axis=0)[n_blocks[parts] - 1, np.arange(len(parts))]
+        return totals
 
     def _refined_costs(self) -> np.ndarray:
         expected = _REFINER_PRIOR / (1 + np.exp(-_LEVELS))
@@ -296,9 +438,37 @@ class Mixer:
         return -np.log2(probability).ravel()
 
 
-def _mix(inputs: np.ndarray, weights: np.ndarray, gates: np.ndarray) -> np.ndarray:
-    """The mixed log odds of every bit, as an index by bit position and level."""
-    terms = weights.take(gates, axis=1).reshape(inputs.shape)
-    terms *= inputs
-    mixed = np.rint(terms.sum(axis=0)).clip(-_MAX_LEVEL, _MAX_LEVEL)
-    return (mixed + _LEVEL_ZERO).astype(np.intp)
+class _Batch:
+    """Arithmetic on a few blocks, a predictor at a time, in buffers that fit the CPU's cache.
+
+    Indexes are always in range; ``mode="clip"`` merely skips a slow check.
+    """
+
+    def __init__(self, n_blocks: int) -> None:
+        self._floats = np.empty((3, n_blocks, 8 * _BLOCK), np.float32)
+        # The levels take over the first two buffers once the terms are added up in the third.
+        self._levels = self._floats[:2].reshape(n_blocks, -1).view(np.int64)
+
+    def mix(self, odds: np.ndarray, weights: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """The mixed log odds of every bit, as an index by bit position and level."""
+        (inputs, term, mixed), levels = self._floats[:, : len(gates)], self._levels[: len(gates)]
+        for predictor in range(N_PREDICTORS):
+            out = term if predictor else mixed
+            weights[predictor].take(gates, axis=0, out=out.reshape(-1, _BLOCK, 8), mode="clip")
+            inputs[:] = odds[predictor]
+            out *= inputs
+            if predictor:
+                mixed += term
+        np.rint(mixed, out=mixed).clip(-_MAX_LEVEL, _MAX_LEVEL, out=mixed)
+        mixed += _LEVEL_ZERO
+        levels[:] = mixed
+        return levels
+
+    def pulls(self, odds: np.ndarray, levels: np.ndarray) -> Iterator[np.ndarray]:
+        """For each predictor in turn, how every bit pulls on its weight. Overwrites ``levels``."""
+        pull, _, miss = self._floats[:, : len(levels)]
+        _MISS.take(levels, out=miss, mode="clip")
+        for own in odds:
+            pull[:] = own
+            pull *= miss
+            yield pull

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,19 @@ from basketry.scaling.checkpoints import stage
 _SMOOTHING = 0.5
 _SLICE_BYTES = 4 << 20
 _MAX_COMMON_WORD_BYTES = 32
+# Arrow builds a new hash table for every count or lookup of words, so several slices share one.
+_SLICES_AT_ONCE = 4
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """``(word, n)`` over all texts, with A-Z lower-cased. Batches are counted before shuffling."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", _SLICE_BYTES):
-            words, _ = split_words(pc.ascii_lower(batch["text"]))
-            yield pa.record_batch(words.value_counts().flatten(), names=["word", "n"])
+        slices = sliced(batches, "text", _SLICE_BYTES)
+        words = (split_words(pc.ascii_lower(batch["text"]))[0] for batch in slices)
+        for counts in map(pc.value_counts, map(pa.chunked_array, batched(words, _SLICES_AT_ONCE))):
+            yield pa.record_batch(counts.flatten(), names=["word", "n"])
+        pa.default_memory_pool().release_unused()
 
     counts = texts.select("text").mapInArrow(count, "word string, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
@@ -76,6 +81,24 @@ def unigram_scores(
     )
 
 
+def _placed_words(
+    batches: Iterable[pa.RecordBatch], common: pa.ChunkedArray
+) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
+    """Slice by slice: the ids, the words, each word's text, and its place in ``common`` or -1."""
+    slices = (
+        (np.array(batch["doc_id"]), *split_words(pc.ascii_lower(batch["text"])))
+        for batch in sliced(batches, "text", _SLICE_BYTES)
+    )
+    for group in batched(slices, _SLICES_AT_ONCE):
+        all_words = pa.chunked_array([words for _, words, _ in group])
+        places = pc.index_in(all_words, common).fill_null(-1).to_numpy()
+        for ids, words, owner in group:
+            yield ids, words, owner, places[: len(words)]
+            places = places[len(words) :]
+        del group, all_words
+    pa.default_memory_pool().release_unused()
+
+
 def _score_common_words(texts: DataFrame, gains: DataFrame, common_words: int) -> DataFrame:
     """Per text: its word count, the count and gain of its common words, and its ``rare`` words."""
     short = gains.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
@@ -86,19 +109,17 @@ def _score_common_words(texts: DataFrame, gains: DataFrame, common_words: int) -
     shared = texts.sparkSession.sparkContext.broadcast(common.combine_chunks())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", _SLICE_BYTES):
-            words, owner = split_words(pc.ascii_lower(batch["text"]))
-            place = pc.index_in(words, shared.value["word"]).fill_null(-1).to_numpy()
+        for ids, words, owner, place in _placed_words(batches, shared.value["word"]):
             is_rare = place < 0
             gain = np.append(shared.value["gain"].to_numpy(), 0.0)[place]
-            n_words = np.bincount(owner, minlength=len(batch))
-            n_rare = np.bincount(owner[is_rare], minlength=len(batch))
+            n_words = np.bincount(owner, minlength=len(ids))
+            n_rare = np.bincount(owner[is_rare], minlength=len(ids))
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
+                    "doc_id": ids,
                     "n_words": n_words,
                     "n_known": n_words - n_rare,
-                    "gain": np.bincount(owner, gain, len(batch)).astype(float),
+                    "gain": np.bincount(owner, gain, len(ids)).astype(float),
                     "rare": pa.ListArray.from_arrays(offsets_of(n_rare), words.filter(is_rare)),
                 }
             )

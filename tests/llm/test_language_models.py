@@ -7,9 +7,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from basketry.llm import context_mixing, queries
+from basketry.llm import context_mixing, queries, unigram
 from basketry.llm.context_mixing import mixing_scores, train_mixing_model
 from basketry.llm.mixing_task import Mixer, Stream, modelled_bytes, streams
 from basketry.llm.unigram import unigram_scores
@@ -141,6 +142,37 @@ def test_the_model_keeps_to_its_memory_and_travels_without_its_tables(model):
     assert 8 << 20 < most <= 16 << 20 and len(pickle.dumps(model)) < 50_000
 
 
+def test_text_that_repeats_its_contexts_needs_fewer_passes_over_the_tables(model):
+    texts = [modelled_bytes(prose(n % 200, 300).encode()) for n in range(4000)]
+    size = 1 << 20
+    groups = context_mixing._stream_groups(streams(texts), size)
+    held = [model.tables.hold(list(group)).nbytes for group in groups]
+    assert 2 * len(held) < sum(map(len, texts)) / size and max(held) <= 64 * size
+
+
+def test_texts_that_span_or_share_groups_score_as_they_do_alone(spark, model):
+    # Made-up noise, whose contexts hardly repeat and so fill several groups.
+    noise = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz ", k=600_000))
+    texts = [PHRASE, noise, *(prose(n, 10 * n) for n in range(100)), "x" * 300]
+    found = mixing_scores(documents_of(spark, texts).coalesce(1), model)
+    alone = (streams([modelled_bytes(text.encode())]) for text in texts)
+    bits = [sum(model.mixer.bits(part, model.tables).sum() for _, part in own) for own in alone]
+    assert mapping(found, "doc_id", "bits") == pytest.approx(dict(enumerate(bits)), rel=1e-12)
+
+
+def test_modelled_bytes_fold_only_ascii_case_and_white_space():
+    for text in [b"", b" \t ", bytes(range(256)), b"\n A" + b" \r\v\f" * 9 + b"b  c   "]:
+        assert modelled_bytes(text) == b" ".join(text.lower().split()) + b"\n"
+
+
+def test_slices_that_share_a_word_lookup_get_their_own_places():
+    texts = ["b A", "", "c b b", "a", "d", "a c"]
+    batches = [pa.record_batch({"doc_id": [n], "text": [text]}) for n, text in enumerate(texts)]
+    placed = unigram._placed_words(batches, pa.chunked_array([["a", "b"]]))
+    found = {ids.item(): places.tolist() for ids, _, _, places in placed}
+    assert found == {0: [1, 0], 1: [], 2: [-1, 1, 1], 3: [0], 4: [-1], 5: [0, -1]}
+
+
 def test_empty_tables(spark, model):
     blank = train_mixing_model(documents_of(spark, []), max_model_bytes=2 << 20)
     assert mixing_scores(documents_of(spark, ["any text"]), blank).first().bits_per_byte == 8
