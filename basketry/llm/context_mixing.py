@@ -10,6 +10,7 @@ scored. A score therefore never depends on the other texts that a task happens t
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +25,7 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.batches import sliced
+from basketry.llm.batches import ranges, sliced
 from basketry.llm.mixing_task import (
     HeldTables,
     Mixer,
@@ -35,6 +36,7 @@ from basketry.llm.mixing_task import (
     merged_counts,
     modelled_bytes,
     odds_among,
+    shorter_counts,
     streams,
 )
 from basketry.llm.rows import as_bytes, texts_of
@@ -48,6 +50,8 @@ _ODDS = "shard long, keys binary, odds binary, unseen_odds binary"
 _FAN_IN = 1024
 _SLICE_BYTES = 2 << 20
 _COUNT_BYTES = 4 << 20
+# The keys of so much text are counted by one sort.
+_SORT_BYTES = 8 << 20
 # A task hands over its counts when it has this many keys, and starts afresh.
 _FLUSH_KEYS = 3 << 20
 # There is a mixer for about so much training text, before they are all combined.
@@ -94,12 +98,17 @@ class StoredTables:
         """Log odds by predictor, block and bit. For several streams, ``hold`` is cheaper."""
         return self.hold([stream]).predictions(slice(None))
 
-    def _look_up(self, wanted: np.ndarray) -> np.ndarray:
-        found, spans = np.zeros_like(wanted), _shard_spans(wanted, self.shard_bits)
+    def _look_up(self, wanted: np.ndarray) -> None:
+        """Overwrite keys, which come in sorted runs, with their odds."""
+        shards, bounds = _shard_runs(wanted, self.shard_bits)
+        order = shards.argsort(kind="stable")
+        shards, starts, lengths = shards[order].astype(int), bounds[order], np.diff(bounds)[order]
         for shard, keys, odds in _stored_shards(self.uri, self.column):
-            if span := spans.get(shard):
-                found[span] = odds_among(wanted[span], keys, odds)
-        return found
+            runs = slice(*shards.searchsorted([shard, shard + 1]))
+            if len(own := ranges(starts[runs], lengths[runs])):
+                wanted[own], lengths[runs] = odds_among(wanted[own], keys, odds), 0
+        # What is left belongs to shards without any counts, and has even odds.
+        wanted[ranges(starts, lengths)] = 0
 
 
 @dataclass(frozen=True)
@@ -183,25 +192,34 @@ def _stream_groups(owned: Iterable[tuple[Any, Stream]], size: int) -> Iterator[S
 
 def _count(batches: Iterable[pa.RecordBatch], shard_bits: int) -> Iterator[pa.RecordBatch]:
     def hand_over(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for shard, span in _shard_spans(keys, shard_bits).items():
-            yield _count_row(shard, keys[span], counts[span])
+        by_shard = defaultdict(list)
+        for run in [(keys, counts), *shorter_counts(keys, counts)]:
+            shards, bounds = _shard_runs(run[0], shard_bits)
+            for shard, (first, end) in zip(shards.tolist(), pairwise(bounds)):
+                by_shard[shard].append([values[first:end] for values in run])
+        for shard, runs in by_shard.items():
+            yield _count_row(shard, *map(np.concatenate, zip(*runs)))
 
     held = []
-    for group in _stream_groups(_training_streams(batches), _COUNT_BYTES):
-        held.append(key_counts(group))
+    for run in key_counts(map(itemgetter(1), _training_streams(batches)), _SORT_BYTES):
+        held.append(run)
+        del run
         # Popping the runs lets the merge free them as soon as it has copied them.
-        held.append(merged_counts(held.pop() for _ in range(len(held))))
+        if len(held) > 1:
+            held.append(merged_counts(held.pop() for _ in range(len(held))))
         if len(held[0][0]) > _FLUSH_KEYS:
             yield from hand_over(*held.pop())
     if held:
         yield from hand_over(*held.pop())
 
 
-def _shard_spans(keys: np.ndarray, shard_bits: int) -> dict[int, slice]:
-    """Where each shard lies in sorted keys."""
+def _shard_runs(keys: np.ndarray, shard_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shard of every run of keys that share one, and the bounds of these runs."""
     shards = np.right_shift(keys, 64 - shard_bits, out=np.empty(len(keys), np.uint32))
-    bounds = [0, *(np.flatnonzero(shards[1:] != shards[:-1]) + 1).tolist(), len(keys)]
-    return {int(shards[first]): slice(first, end) for first, end in pairwise(bounds)}
+    is_bound = np.ones(len(keys) + 1, bool)
+    np.not_equal(shards[1:], shards[:-1], out=is_bound[1:-1])
+    bounds = np.flatnonzero(is_bound)
+    return shards[bounds[:-1]], bounds
 
 
 def _count_row(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -211,13 +229,18 @@ def _count_row(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBat
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """64-bit numbers byte plane by byte plane, to compress well."""
-    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.ravel(), _CODEC, asbytes=True)
+    """64-bit numbers byte plane by byte plane, to compress well, after a count of the planes."""
+    n_planes = (int(values.max()) | 1).bit_length() + 7 >> 3
+    planes = values.view(np.uint8).reshape(-1, 8).T[:n_planes].ravel()
+    return bytes([n_planes]) + pa.compress(planes, _CODEC, asbytes=True)
 
 
 def _unpacked(packed: bytes, length: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 8 * length, _CODEC), np.uint8)
-    return planes.reshape(8, -1).T.copy().view(np.uint64).ravel()
+    planes = np.frombuffer(pa.decompress(packed[1:], packed[0] * length, _CODEC), np.uint8)
+    values = np.zeros(length, np.uint64)
+    for column, plane in zip(values.view(np.uint8).reshape(-1, 8).T, planes.reshape(-1, length)):
+        column[:] = plane
+    return values
 
 
 def _totals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -252,9 +275,14 @@ def _stored_shards(uri: str, column: str) -> Iterator[tuple[int, np.ndarray, np.
         if file.extension == "parquet":
             with pq.ParquetFile(file.path, filesystem=store) as part:
                 for row in part.iter_batches(1, columns=columns, use_threads=False):
-                    arrays = (row[name][0].as_buffer() for name in columns[1:])
-                    keys, odds = (np.frombuffer(array, np.uint64) for array in arrays)
-                    yield row["shard"][0].as_py(), keys, odds
+                    yield row["shard"][0].as_py(), _numbers(row["keys"]), _numbers(row[column])
+
+
+def _numbers(binary: pa.BinaryArray) -> np.ndarray:
+    """The 64-bit numbers in the first value, without the copy that making a scalar takes."""
+    _, offsets, data = binary.buffers()
+    first, end = np.frombuffer(offsets, np.int32, 2, 4 * binary.offset).tolist()
+    return np.frombuffer(data[first:end], np.uint64)
 
 
 def _learn_mixer(texts: DataFrame, n_mixers: int, tables: StoredTables, chunk_bytes: int) -> Mixer:

@@ -11,8 +11,8 @@ is a byte with all its contexts, and so stands for one key of each predictor.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
 from typing import Any, Protocol
 
 import numpy as np
@@ -22,7 +22,8 @@ from basketry.llm.batches import groups_of_size, offsets_of
 # The contexts are the last 2, 4 and 6 bytes, and the word so far.
 N_PREDICTORS = 4
 # A gram is a context of bytes together with the byte that follows it.
-_GRAM_MASKS = [(1 << 8 * (order + 1)) - 1 for order in (2, 4, 6)]
+_ORDERS = (2, 4, 6)
+_LONG = len(_ORDERS) - 1
 
 _END = b"\n"
 _FOLDED = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
@@ -37,10 +38,15 @@ _REPEATS_PER_EVENT = 8
 _BLOCKS_AT_ONCE = 32
 _PARTS_IN_STEP = 64
 _ROWS_AT_ONCE = 1 << 15
+# Keys are put in order in runs of this length, so that moving them about stays within the cache.
+_KEYS_PER_RUN = 1 << 17
+_DIRECTORY_BITS = 10
+_CACHE_LINE = 64
 _N_GATES = 16
 _GATES = np.arange(_N_GATES, dtype=np.uint8)[:, None]
 _IS_GATE = np.eye(_N_GATES, dtype=np.float32)
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
+_INVERSE = np.uint64(pow(int(_ODD[0]), -1, 1 << 64))
 # By the XOR of two keys: their bits have equal odds until they part, then opposite ones, then none.
 _KINSHIP = np.array([1, -1, 0], np.int8)[(np.arange(257)[:, None] >> np.arange(8)[::-1]).clip(0, 2)]
 
@@ -50,10 +56,15 @@ _STEPS_PER_UNIT = 12
 _MAX_LEVEL = 144
 _LEVELS = np.arange(-_MAX_LEVEL, _MAX_LEVEL + 1) / _STEPS_PER_UNIT
 _MISS = np.tile(1 / (1 + np.exp(_LEVELS)), 8).astype(np.float32)
-_LEVEL_ZERO = np.tile(np.arange(8) * len(_LEVELS) + _MAX_LEVEL, _BLOCK).astype(np.float32)
+# Adding this to a small float rounds it, and leaves the integer in the low bits of the sum.
+_ROUNDER = np.float32(3 << 22)
+_LEVEL_ZERO = np.tile(np.arange(8, dtype=np.int32) * len(_LEVELS) + _MAX_LEVEL, _BLOCK)
+_LEVEL_ZERO -= _ROUNDER.view(np.int32)
+_LEVEL_RANGE = np.float32(-_MAX_LEVEL), np.float32(_MAX_LEVEL)
+_ONES = np.ones(8 * _BLOCK)
 _LEARNING_RATE = 0.06
 _TEXT_LEARNING_RATE = 2e-4 / _STEPS_PER_UNIT
-_MAX_TEXT_STEP = 0.05
+_TEXT_STEP_RANGE = np.float32(-0.05), np.float32(0.05)
 _REFINER_PRIOR = 30.0
 
 
@@ -87,11 +98,11 @@ class Stream:
         self._buffer, self.size = b"".join([_END * _HISTORY, *padded]), sum(sizes)
 
         self._previous = np.frombuffer(self._buffer, np.uint8, self.size, _HISTORY - 1)
-        starts = np.flatnonzero((self._previous == ord(" ")) | (self._previous == _END[0]))
-        depths = np.arange(self.size, dtype=np.int32)
-        depths -= np.repeat(starts.astype(np.int32), np.diff(starts, append=self.size))
-        self.gates = depths.clip(0, _N_GATES - 1).astype(np.uint8)
-        self._last_gate_depths = depths[self.gates == _N_GATES - 1]
+        # A gate is the distance to the start of the word, found over spans that double.
+        self.gates = ((self._previous != ord(" ")) & (self._previous != _END[0])).view(np.uint8)
+        self.gates *= _N_GATES - 1
+        for span in (1, 2, 4, 8):
+            np.minimum(self.gates[span:], self.gates[:-span] + span, out=self.gates[span:])
 
     @property
     def is_text(self) -> np.ndarray:
@@ -99,70 +110,115 @@ class Stream:
         runs = np.column_stack([self.lengths, self.n_blocks * _BLOCK - self.lengths]).ravel()
         return np.repeat(np.tile([True, False], len(self.lengths)), runs)
 
-    def grams(self) -> np.ndarray:
-        """Every byte with the six before it, as one number."""
-        octets = np.ndarray(self.size, ">u8", self._buffer, _HISTORY - 7, strides=1)
-        return octets.astype(np.uint64) & np.uint64(_GRAM_MASKS[-1])
-
-    def word_keys(self) -> np.ndarray:
-        """The key of every byte after the word so far."""
-        terms = _WORD_TERMS.take(self.gates.astype(np.uint16) << 8 | self._previous)
-        deep = np.flatnonzero(self.gates == _N_GATES - 1)
-        terms[deep] = _word_terms(self._last_gate_depths << 8 | self._previous[deep])
-        # Each word begins by undoing the one before it, so that one running sum serves them all.
-        starts = np.flatnonzero(self.gates == 0)
-        terms[starts[1:]] = -np.diff(np.cumsum(terms).take(starts))
-        terms[0] = N_PREDICTORS - 1 << 8
-        keys = np.cumsum(terms, out=terms)
-        keys |= np.frombuffer(self._buffer, np.uint8, offset=_HISTORY)
+    def passages(self) -> Iterator[tuple[slice, _Passage]]:
+        """The stream in stretches of whole words that fit the CPU's cache."""
+        first, gates = 0, self.gates.tobytes() + bytes(1)
+        while first < self.size:
+            span = slice(first, gates.find(0, min(first + _ROWS_AT_ONCE, self.size)))
+            yield span, _Passage(self._buffer[first : span.stop + _HISTORY], self.gates[span])
+            first = span.stop
+
+
+class _Passage:
+    """The contexts of the bytes of whole words. ``text`` begins with the history before them."""
+
+    def __init__(self, text: bytes, gates: np.ndarray) -> None:
+        # Every byte with the six before it, as one number in which later bytes weigh more.
+        self.grams = np.ndarray(len(gates), "<u8", text, _HISTORY - 7, strides=1).astype(np.uint64)
+        self.grams >>= 8
+        previous = np.frombuffer(text, np.uint8, len(gates), _HISTORY - 1)
+        terms = _rows(_WORD_TERMS, gates * np.uint16(256) + previous)
+        self._gates, self._starts = gates, np.arange(len(gates))
+        self._starts -= gates
+        if len(deep := (gates == _N_GATES - 1).nonzero()[0]):
+            firsts = np.maximum.accumulate(deep * (gates[deep - 1] < _N_GATES - 1))
+            self._starts[deep] = starts = firsts - (_N_GATES - 1)
+            terms[deep] = _word_terms(deep - starts << 8 | previous[deep])
+        self._sums = terms.cumsum()
+
+    def word_keys(self, places: np.ndarray | None = None) -> np.ndarray:
+        """The keys of some bytes, or of all, after the word so far."""
+        columns = self._sums, self._starts, self.grams
+        sums, starts, grams = columns if places is None else (_rows(own, places) for own in columns)
+        keys = sums - _rows(self._sums, starts)
+        keys |= grams >> 8 * _ORDERS[_LONG]
+        keys |= N_PREDICTORS - 1 << 8
         return keys
 
+    def events(self) -> np.ndarray:
+        """Every byte with its longest context, which implies the others, as one number."""
+        events, deep = self.grams.copy(), (self._gates > _ORDERS[_LONG]).nonzero()[0]
+        keys = self.word_keys(deep)
+        # Rotating puts the predictor into the leading byte, which is zero in a gram.
+        events[deep] = keys << 48 | keys >> 16
+        return events
+
+
+def _rows(table: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``table[places]`` for places that are in range; wrapping merely skips a slow check."""
+    return table.take(places, 0, out, "wrap")
+
+
+def _aligned(shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """An empty array that starts on a cache line, so that its rows straddle as few as they can."""
+    n_bytes = math.prod(shape) * np.dtype(dtype).itemsize
+    room = np.empty(n_bytes + _CACHE_LINE, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE :][:n_bytes].view(dtype).reshape(shape)
+
 
 class _Numbering:
-    """Numbers rows of 64-bit values as they come. A row of zeros has the number 0.
+    """Numbers 64-bit values from 1, as they come.
+
+    A hash table remembers the latest value in each slot. A value that is not found there gets a new
+    number. So equal values may have several, which costs a little memory, but no others share one.
 
-    A hash table remembers the latest row in each slot. A row that is not found there gets a new
-    number. So equal rows may have several, which costs a little memory, but no others share one.
+    The hash never makes two values alike. Its leading bits choose the slot, which holds all its
+    other bits beside the number, so that one read from memory both finds and confirms a value.
     """
 
-    def __init__(self, n_columns: int, max_rows: int) -> None:
-        self._slot_bits = (max_rows + 1).bit_length()
-        self._slots = np.zeros(1 << self._slot_bits, np.int32)
-        self._room = np.zeros((max_rows + 1, n_columns), np.uint64)
-        self.rows = self._room[:1]
-
-    def add(self, columns: Sequence[np.ndarray], out: np.ndarray) -> None:
-        """Write the numbers of these rows to ``out``."""
-        for first in range(0, len(out), _ROWS_AT_ONCE):
-            some = [column[first : first + _ROWS_AT_ONCE] for column in columns]
-            slots = (reduce(np.add, some) * _ODD[1] >> 64 - self._slot_bits).view(np.int64)
-            numbers = self._slots.take(slots)
-            remembered = self.rows.take(numbers, axis=0).T
-            new = reduce(np.logical_or, map(np.not_equal, remembered, some)).nonzero()[0]
-            numbers[new] = self._append([column.take(new) for column in some], slots.take(new))
-            out[first : first + _ROWS_AT_ONCE] = numbers
-
-    def _append(self, columns: Sequence[np.ndarray], slots: np.ndarray) -> np.ndarray:
-        """Number new rows. One of them wins each slot, and those equal to it share its number."""
-        numbers = self._slots[slots] = np.arange(len(slots), dtype=np.int32)
-        winners = self._slots.take(slots).astype(np.intp)
-        differ = (column.take(winners) != column for column in columns)
-        losers = reduce(np.logical_or, differ).nonzero()[0]
+    def __init__(self, max_values: int) -> None:
+        self._slot_bits = max_values.bit_length()
+        self._slots = np.zeros(1 << self._slot_bits, np.uint64)
+        self._latest = np.empty(2 * _ROWS_AT_ONCE, np.int32)
+        self.size = 1
+
+    def add(self, values: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Write the numbers of values to ``out``. Returns where the new numbers are, in order."""
+        hashes = values * _ODD[1]
+        slots = (hashes >> 64 - self._slot_bits).view(np.int64)
+        hashes <<= self._slot_bits
+        numbers = _rows(self._slots, slots)
+        numbers ^= hashes
+        # Another value leaves leading bits behind, and an empty slot may leave 0, which wraps.
+        new = (numbers - 1 >= len(self._slots) - 1).nonzero()[0]
+        numbers[new], kept = self._append(_rows(hashes, new), _rows(slots, new))
+        out[:] = numbers
+        return _rows(new, kept)
+
+    def _append(self, hashes: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number new values. They meet in a small table, where most equal ones find each other."""
+        own = np.arange(len(slots), dtype=np.int32)
+        meetings = slots & len(self._latest) - 1
+        self._latest[meetings] = own
+        winners = _rows(self._latest, meetings).astype(np.intp)
+        differ = (_rows(hashes, winners) != hashes) | (_rows(slots, winners) != slots)
+        losers = differ.nonzero()[0]
         winners[losers] = losers
-        kept, start = (winners == numbers).nonzero()[0], len(self.rows)
-        self.rows = self._room[: start + len(kept)]
-        for room, column in zip(self.rows[start:].T, columns):
-            room[:] = column.take(kept)
-        numbers[kept] = given = np.arange(start, len(self.rows), dtype=np.int32)
-        self._slots[slots.take(kept)] = given
-        return numbers.take(winners)
+        kept, numbers = (winners == own).nonzero()[0], np.empty_like(hashes)
+        numbers[kept] = given = np.arange(self.size, self.size + len(kept), dtype=np.uint64)
+        self._slots[_rows(slots, kept)] = _rows(hashes, kept) | given
+        self.size += len(kept)
+        return _rows(numbers, winners), kept
 
 
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values with most repeats left out, and the place of each value among those."""
-    numbering, places = _Numbering(1, len(values)), np.empty(len(values), np.int32)
-    numbering.add([values], places)
-    return numbering.rows.ravel(), places
+    numbering, places = _Numbering(len(values)), np.empty(len(values), np.int32)
+    kept = [np.zeros(1, np.uint64)]
+    for first in range(0, len(values), _ROWS_AT_ONCE):
+        some = slice(first, first + _ROWS_AT_ONCE)
+        kept.append(_rows(values[some], numbering.add(values[some], places[some])))
+    return np.concatenate(kept), places
 
 
 class StreamGroup:
@@ -174,7 +230,8 @@ class StreamGroup:
     def __init__(self, size: int) -> None:
         self.streams: list[Stream] = []
         self.owners: list[Any] = []
-        self._events = _Numbering(2, size)
+        self._events = _Numbering(size)
+        self._grams, self._words = np.zeros(size + 1, np.uint64), np.zeros(size + 1, np.uint64)
         self._room = np.empty(_REPEATS_PER_EVENT * size, np.int32)
         self._numbers = self._room[:0]
 
@@ -183,7 +240,7 @@ class StreamGroup:
 
     def has_room_for(self, stream: Stream) -> bool:
         """Whether a stream fits even if all its events are new."""
-        taken = len(self._numbers) + (_REPEATS_PER_EVENT - 1) * len(self._events.rows)
+        taken = len(self._numbers) + (_REPEATS_PER_EVENT - 1) * self._events.size
         return taken + _REPEATS_PER_EVENT * stream.size <= len(self._room)
 
     def add(self, stream: Stream, owners: Any = None) -> None:
@@ -192,7 +249,11 @@ class StreamGroup:
         self.owners.append(owners)
         self._numbers = self._room[: len(self._numbers) + stream.size]
         own = self._numbers[-stream.size :]
-        self._events.add([stream.grams(), stream.word_keys()], own)
+        for span, passage in stream.passages():
+            new = self._events.add(passage.events(), own[span])
+            added = slice(self._events.size - len(new), self._events.size)
+            self._grams[added] = _rows(passage.grams, new)
+            self._words[added] = passage.word_keys(new)
         own *= stream.is_text
 
     def close(self) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
@@ -201,44 +262,56 @@ class StreamGroup:
         Also returns the bounds between predictors, and the places of the middle grams among the
         short ones, of the events among middle grams and word keys, and of the bytes among events.
         """
-        (long, words), numbers = self._events.rows.T, self._numbers
-        del self._events, self._numbers, self._room
+        n_events, numbers = self._events.size, self._numbers
+        long, words = self._grams[:n_events], self._words[:n_events]
+        del self._events, self._grams, self._words, self._numbers, self._room
         words, in_words = _numbered(words)
-        middle, in_middle = _numbered(long & _GRAM_MASKS[1])
-        short, in_short = _numbered(middle & _GRAM_MASKS[0])
-        keys = np.concatenate([*map(_gram_keys, (short, middle, long), range(3)), words])
+        middle, in_middle = _numbered(_shortened(long, 1))
+        short, in_short = _numbered(_shortened(middle, 0))
+        keys = np.concatenate([short, middle, long, words])
         bounds = np.cumsum([len(short), len(middle), len(long)])
+        for predictor, grams in enumerate(np.split(keys, bounds)[:-1]):
+            for some in np.split(grams, range(_ROWS_AT_ONCE, len(grams), _ROWS_AT_ONCE)):
+                some[:] = _gram_keys(some, predictor)
         return keys, bounds, (in_short, in_middle, in_words, numbers)
 
 
 class HeldTables:
-    """The odds that a group needs, fetched by one ``look_up(keys in the order of shards)``.
+    """The odds that a group needs, from one ``look_up`` that overwrites keys with their odds.
 
     Blocks are numbered through all the streams.
     """
 
-    def __init__(self, group: StreamGroup, look_up: Callable[[np.ndarray], np.ndarray]) -> None:
+    def __init__(self, group: StreamGroup, look_up: Callable[[np.ndarray], None]) -> None:
         keys, bounds, (in_short, in_middle, in_words, numbers) = group.close()
-        order = _by_leading_bits(keys)
-        keys = keys.take(order)
-        found = np.empty_like(keys)
-        found[order] = look_up(keys)
-        del keys, order
-        short, middle, long, words = np.split(found, bounds)
-        shorter = np.zeros((len(middle), N_PREDICTORS), np.uint64)
+        runs = np.split(keys, range(_KEYS_PER_RUN, len(keys), _KEYS_PER_RUN))
+        orders = []
+        for run in runs:
+            order = _by_leading_bits(run)
+            run[:] = _rows(run, order)
+            orders.append(order.astype(np.int32))
+        look_up(keys)
+        for run in reversed(runs):
+            run[orders.pop().astype(np.intp)] = run.copy()
+        short, middle, long, words = np.split(keys, bounds)
+        shorter = _aligned((len(middle), N_PREDICTORS), np.uint64)
         shorter[:, 0], shorter[:, 1] = short.take(in_short), middle
-        self._odds = np.zeros((len(long), N_PREDICTORS), np.uint64)
+        self._odds = _aligned((len(long), N_PREDICTORS), np.uint64)
+        self._odds[0] = 0
         for first in range(1, len(long), _ROWS_AT_ONCE):
             some = slice(first, first + _ROWS_AT_ONCE)
-            odds = shorter.take(in_middle[some], axis=0, out=self._odds[some], mode="wrap")
-            odds[:, 2], odds[:, 3] = long[some], words.take(in_words[some])
+            odds = _rows(shorter, in_middle[some], self._odds[some])
+            odds[:, 2], odds[:, 3] = long[some], _rows(words, in_words[some])
         self.streams, self._numbers = group.streams, numbers.reshape(-1, _BLOCK)
         self.nbytes = self._odds.nbytes + self._numbers.nbytes
 
+    def odds(self, blocks: np.ndarray | slice, out: np.ndarray | None = None) -> np.ndarray:
+        """The log odds of eight bits as one number, by byte of these blocks and predictor."""
+        return _rows(self._odds, self._numbers[blocks].ravel(), out)
+
     def predictions(self, blocks: np.ndarray | slice) -> np.ndarray:
         """Log odds by predictor, block and bit. They are 0 in the padding."""
-        odds = self._odds.take(self._numbers[blocks].ravel(), axis=0, mode="clip").T.copy()
-        return odds.view(np.int8).reshape(N_PREDICTORS, -1, 8 * _BLOCK)
+        return self.odds(blocks).T.copy().view(np.int8).reshape(N_PREDICTORS, -1, 8 * _BLOCK)
 
 
 def _by_leading_bits(keys: np.ndarray) -> np.ndarray:
@@ -253,12 +326,28 @@ def _by_leading_bits(keys: np.ndarray) -> np.ndarray:
 
 def _gram_keys(grams: np.ndarray, predictor: int) -> np.ndarray:
     """An odd factor spreads the contexts evenly over the keys, and never makes two alike."""
-    keys = grams >> 8
+    context_bits = 8 * _ORDERS[predictor]
+    keys = grams & (1 << context_bits) - 1
     keys *= _ODD[0] << 16
-    keys |= grams.astype(np.uint8) | np.uint16(predictor << 8)
+    keys |= grams >> context_bits
+    keys |= predictor << 8
     return keys
 
 
+def _long_grams(keys: np.ndarray) -> np.ndarray:
+    """The long grams that have these keys."""
+    grams = keys >> 16
+    grams *= _INVERSE << 16
+    grams >>= 16
+    grams |= keys << 56 >> 8
+    return grams
+
+
+def _shortened(grams: np.ndarray, predictor: int) -> np.ndarray:
+    """The grams of a predictor, from those of the next one."""
+    return grams >> 8 * (_ORDERS[predictor + 1] - _ORDERS[predictor])
+
+
 def modelled_bytes(text: bytes) -> bytes:
     """What the model predicts: the words with A-Z lower-cased, single spaces and an end mark."""
     text = text.translate(_FOLDED)
@@ -277,20 +366,51 @@ def streams(texts: Sequence[bytes]) -> Iterator[tuple[list[int], Stream]]:
         yield [n for n, _ in cuts[first:end]], Stream(parts[first:end])
 
 
-def key_counts(group: StreamGroup) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all predictors in a group and their counts, for ``merged_counts`` to add up."""
-    keys, bounds, (in_short, in_middle, in_words, numbers) = group.close()
-    counts = np.zeros(len(keys), np.int64)
-    short, middle, long, words = np.split(counts, bounds)
-    np.add.at(long, numbers, 1)
-    long[0] = 0
-    np.add.at(words, in_words, long)
-    np.add.at(middle, in_middle, long)
-    np.add.at(short, in_short, middle)
-    order = _by_leading_bits(keys)
-    order = order[(counts > 0).take(order)]
-    keys = keys.take(order)
-    return keys, counts.take(order)
+def key_counts(
+    all_streams: Iterable[Stream], size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted keys of long grams and of words with their counts, per ``size`` bytes of text."""
+    room, n_keys = np.empty(2 * size, np.uint64), 0
+    for keys in (keys for stream in all_streams for keys in _longest_keys(stream)):
+        while len(keys):
+            fitting, keys = keys[: len(room) - n_keys], keys[len(room) - n_keys :]
+            room[n_keys : n_keys + len(fitting)] = fitting
+            n_keys = (n_keys + len(fitting)) % len(room)
+            if not n_keys:
+                yield _tally(room)
+    if n_keys:
+        yield _tally(room[:n_keys])
+
+
+def _longest_keys(stream: Stream) -> Iterator[np.ndarray]:
+    is_text = stream.is_text
+    for span, passage in stream.passages():
+        yield _gram_keys(passage.grams, _LONG)[is_text[span]]
+        yield passage.word_keys()[is_text[span]]
+
+
+def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and their counts. Sorts ``keys`` in place."""
+    keys.sort()
+    starts = _run_starts(keys)
+    return _rows(keys, starts), np.diff(starts, append=len(keys))
+
+
+def shorter_counts(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What ``key_counts`` leaves out, in nearly sorted runs for ``merged_counts`` to add up.
+
+    A shorter gram comes as often as all the long ones that end in it.
+    """
+    long = (keys.astype(np.uint16) >> 8 == _LONG).nonzero()[0]
+    grams, counts = _long_grams(_rows(keys, long)), _rows(counts, long)
+    for predictor in reversed(range(_LONG)):
+        grams, places = _numbered(_shortened(grams, predictor))
+        longer, counts = counts, np.zeros(len(grams), np.int64)
+        np.add.at(counts, places, longer)
+        keys = _gram_keys(grams, predictor)
+        order = _by_leading_bits(keys)
+        order = order[(counts > 0).take(order)]
+        yield keys.take(order), counts.take(order)
 
 
 def merged_counts(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -339,17 +459,34 @@ def odds_among(wanted: np.ndarray, keys: np.ndarray, odds: np.ndarray) -> np.nda
     Those of a byte that is new to its context follow from the counted byte that shares the most
     leading bits with it. An unseen context has even odds.
     """
-    places = keys[:-1].searchsorted(wanted)
-    found, distances = odds.take(places), keys.take(places) ^ wanted
-    new = np.flatnonzero(distances != 0)
-    after, to_after = places.take(new), distances.take(new)
-    to_before = keys.take(after - 1, mode="clip") ^ wanted.take(new)
+    places = _places_among(wanted, keys)
+    found, distances = _rows(odds, places), _rows(keys, places) ^ wanted
+    new = (distances != 0).nonzero()[0]
+    after, to_after = _rows(places, new), _rows(distances, new)
+    to_before = keys.take(after - 1, mode="clip") ^ _rows(wanted, new)
     nearest = after - (to_before < to_after)
-    signs = _KINSHIP.take(np.minimum(np.minimum(to_before, to_after), 256).view(np.int64), axis=0)
-    found[new] = (odds.take(nearest).view(np.int8) * signs.ravel()).view(np.uint64)
+    signs = _rows(_KINSHIP, np.minimum(np.minimum(to_before, to_after), 256).view(np.int64))
+    found[new] = (_rows(odds, nearest).view(np.int8) * signs.ravel()).view(np.uint64)
     return found
 
 
+def _places_among(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """``keys[:-1].searchsorted(wanted)``, and faster if the keys are evenly spread.
+
+    A directory of leading bits narrows all searches down, and they then take their steps together.
+    """
+    extent = int(keys[-1] - keys[0])
+    shift = max(extent.bit_length() - _DIRECTORY_BITS, 0)
+    bounds = np.arange((extent >> shift) + 1, dtype=np.uint64) << shift
+    directory = keys.searchsorted(bounds + keys[0])
+    places = _rows(directory, (wanted.clip(keys[0], keys[-1]) - keys[0] >> shift).view(np.int64))
+    for bit in reversed(range(int(np.diff(directory, append=len(keys)).max()).bit_length())):
+        step = (keys[(1 << bit) - 1 :].take(places, mode="clip") < wanted).astype(np.intp)
+        step <<= bit
+        places += step
+    return np.minimum(places, len(keys) - 1, out=places)
+
+
 class Mixer:
     """Combines the predictors with weights gated by the place in the word and in the byte.
 
@@ -374,22 +511,22 @@ class Mixer:
 
     def learn(self, held: HeldTables) -> None:
         """Read streams online: predict a few blocks, then update the weights and the refiner."""
-        batch, offset, gradient = _Batch(_BLOCKS_AT_ONCE), 0, np.empty_like(self._weights)
+        batches, offset, gradient = _batches(_BLOCKS_AT_ONCE), 0, np.empty_like(self._weights)
         for stream in held.streams:
             order = np.random.default_rng(0).permutation(stream.size // _BLOCK)
             gates, blocks = stream.gates.reshape(-1, _BLOCK)[order], offset + order
+            seen = np.zeros(self._seen.size, np.int64)
             for first in range(0, len(order), _BLOCKS_AT_ONCE):
-                own_gates = gates[first : first + _BLOCKS_AT_ONCE]
-                odds = held.predictions(blocks[first : first + _BLOCKS_AT_ONCE])
-                levels = batch.mix(odds, self._weights, own_gates.astype(np.intp))
-                self._seen += np.bincount(levels.ravel(), minlength=self._seen.size).reshape(8, -1)
-                is_gate = (_GATES == own_gates.ravel()).view(np.uint8).astype(np.float32)
-                for pull, out in zip(batch.pulls(odds, levels), gradient):
-                    pull /= _STEPS_PER_UNIT
-                    np.matmul(is_gate, pull.reshape(-1, 8), out=out)
+                own_blocks = blocks[first : first + _BLOCKS_AT_ONCE]
+                own_gates = gates[first : first + _BLOCKS_AT_ONCE].ravel()
+                batch = batches[len(own_blocks)]
+                held.odds(own_blocks, batch.odds)
+                batch.mix(self._weights, own_gates.astype(np.intp))
+                seen += np.bincount(batch.levels, minlength=len(seen))
+                batch.joint_gradient(own_gates, gradient)
                 self._squares += gradient**2
                 self._weights += _LEARNING_RATE * gradient / np.sqrt(self._squares)
-                del odds, is_gate
+            self._seen += seen.reshape(8, -1)
             offset += len(order)
 
     def bits(self, stream: Stream, tables: Tables) -> np.ndarray:
@@ -406,29 +543,28 @@ class Mixer:
         n_blocks = np.concatenate([stream.n_blocks for stream in held.streams])
         gates = np.concatenate([stream.gates for stream in held.streams]).reshape(-1, _BLOCK)
         starts, longest_first = offsets_of(n_blocks), np.argsort(-n_blocks)
-        batch, costs, totals = _Batch(_PARTS_IN_STEP), self._refined_costs(), np.zeros(len(lengths))
-        first_gates = np.arange(_PARTS_IN_STEP)[:, None] * _N_GATES
+        batches, costs = _batches(_PARTS_IN_STEP), self._refined_costs()
+        first_gates, totals = np.arange(_PARTS_IN_STEP)[:, None] * _N_GATES, np.zeros(len(lengths))
         for first in range(0, len(lengths), _PARTS_IN_STEP):
             parts = longest_first[first : first + _PARTS_IN_STEP]
-            weights = np.repeat(self._weights[:, None], len(parts), axis=1)
-            by_gate, changes = weights.reshape(N_PREDICTORS, -1, 8), np.empty_like(weights)
+            weights, changes = _aligned((2, N_PREDICTORS, len(parts), _N_GATES, 8), np.float32)
+            weights[:] = self._weights[:, None]
+            by_gate = weights.reshape(N_PREDICTORS, -1, 8)
             steps = np.arange(n_blocks[parts[0]])[:, None]
             n_running = (steps < n_blocks[parts]).sum(axis=1).tolist()
             # A bit of padding has even odds, so it costs exactly one bit, which is taken off here.
             spent = -8.0 * ((steps + 1) * _BLOCK - lengths[parts]).clip(0, _BLOCK)
             for n, blocks, bits in zip(n_running, steps + starts[parts], spent):
-                odds, change = held.predictions(blocks[:n]), changes[:, :n]
-                own_gates = gates.take(blocks[:n], axis=0).astype(np.intp)
-                levels = batch.mix(odds, by_gate, first_gates[:n] + own_gates)
-                bits[:n] += costs.take(levels, mode="clip").sum(axis=1)
-                is_gate = _IS_GATE.take(own_gates, axis=0).mT
-                for pull, out in zip(batch.pulls(odds, levels), change):
-                    np.matmul(is_gate, pull.reshape(n, _BLOCK, 8), out=out)
+                batch, change = batches[n], changes[:, :n]
+                own_gates = _rows(gates, blocks[:n]).astype(np.intp)
+                held.odds(blocks[:n], batch.odds)
+                batch.mix(by_gate, (first_gates[:n] + own_gates).ravel())
+                bits[:n] += batch.block_sums(costs)
+                batch.block_gradients(own_gates, change)
                 change *= _TEXT_LEARNING_RATE
                 # A block says little about one gate, so a predictor's weights also move together.
                 change += change.sum(axis=(2, 3), keepdims=True)
-                weights[:, :n] += change.clip(-_MAX_TEXT_STEP, _MAX_TEXT_STEP, out=change)
-                del odds, is_gate
+                weights[:, :n] += change.clip(*_TEXT_STEP_RANGE, out=change)
             totals[parts] = spent.cumsum(axis=0)[n_blocks[parts] - 1, np.arange(len(parts))]
         return totals
 
@@ -438,37 +574,64 @@ class Mixer:
         return -np.log2(probability).ravel()
 
 
-class _Batch:
-    """Arithmetic on a few blocks, a predictor at a time, in buffers that fit the CPU's cache.
+def _batches(max_blocks: int) -> dict[int, _Batch]:
+    """A batch for every number of blocks, all in one buffer, which stays in the CPU's cache."""
+    room = _aligned((2 * N_PREDICTORS * _BLOCK * max_blocks, 8), np.float32)
+    return {n: _Batch(n, room) for n in range(1, max_blocks + 1)}
 
-    Indexes are always in range; ``mode="clip"`` merely skips a slow check.
-    """
 
-    def __init__(self, n_blocks: int) -> None:
-        self._floats = np.empty((3, n_blocks, 8 * _BLOCK), np.float32)
-        # The levels take over the first two buffers once the terms are added up in the third.
-        self._levels = self._floats[:2].reshape(n_blocks, -1).view(np.int64)
-
-    def mix(self, odds: np.ndarray, weights: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """The mixed log odds of every bit, as an index by bit position and level."""
-        (inputs, term, mixed), levels = self._floats[:, : len(gates)], self._levels[: len(gates)]
-        for predictor in range(N_PREDICTORS):
-            out = term if predictor else mixed
-            weights[predictor].take(gates, axis=0, out=out.reshape(-1, _BLOCK, 8), mode="clip")
+class _Batch:
+    """Arithmetic on a few blocks. Fill ``odds``, then ``mix``, and ask for a gradient last."""
+
+    def __init__(self, n_blocks: int, room: np.ndarray) -> None:
+        planes = room[: 2 * N_PREDICTORS * _BLOCK * n_blocks].reshape(-1, _BLOCK * n_blocks, 8)
+        self._inputs, spare = list(planes[:N_PREDICTORS]), planes[N_PREDICTORS:]
+        # The spare planes serve one step after another.
+        self.odds = spare[0].view(np.uint64)
+        self._by_predictor = spare[1].view(np.uint64).reshape(N_PREDICTORS, -1)
+        self._term, self._mixed = spare[0], spare[2]
+        self._rounded = spare[2].view(np.int32).reshape(n_blocks, -1)
+        self.levels = spare[:2].view(np.int64).ravel()
+        self._values = spare[2:].view(float).reshape(n_blocks, -1)
+        self._is_gate = spare[:2].reshape(_N_GATES, -1)
+
+    def mix(self, weights: np.ndarray, gates: np.ndarray) -> None:
+        """Set ``levels`` to the mixed log odds of every bit, as an index by position and level."""
+        mixed, term = self._mixed, self._term
+        self._by_predictor[:] = self.odds.T
+        odds = self._by_predictor.view(np.int8).reshape(N_PREDICTORS, -1, 8)
+        for predictor, inputs in enumerate(self._inputs):
             inputs[:] = odds[predictor]
-            out *= inputs
+            product = _rows(weights[predictor], gates, term if predictor else mixed)
+            product *= inputs
             if predictor:
                 mixed += term
-        np.rint(mixed, out=mixed).clip(-_MAX_LEVEL, _MAX_LEVEL, out=mixed)
-        mixed += _LEVEL_ZERO
-        levels[:] = mixed
-        return levels
-
-    def pulls(self, odds: np.ndarray, levels: np.ndarray) -> Iterator[np.ndarray]:
-        """For each predictor in turn, how every bit pulls on its weight. Overwrites ``levels``."""
-        pull, _, miss = self._floats[:, : len(levels)]
-        _MISS.take(levels, out=miss, mode="clip")
-        for own in odds:
-            pull[:] = own
+        mixed.clip(*_LEVEL_RANGE, out=mixed)
+        mixed += _ROUNDER
+        self._rounded += _LEVEL_ZERO
+        self.levels[:] = self._rounded.ravel()
+
+    def block_sums(self, by_level: np.ndarray) -> np.ndarray:
+        """For every block, the sum of the values of its levels."""
+        _rows(by_level, self.levels, self._values.ravel())
+        return np.vecdot(self._values, _ONES)
+
+    def joint_gradient(self, gates: np.ndarray, out: np.ndarray) -> None:
+        """How all bits together pull on the weights, by predictor, gate and position."""
+        miss = self._misses()
+        self._is_gate[:] = (_GATES == gates).view(np.uint8)
+        for pull, own in zip(self._inputs, out):
+            pull *= miss
+            pull /= _STEPS_PER_UNIT
+            np.matmul(self._is_gate, pull, out=own)
+
+    def block_gradients(self, gates: np.ndarray, out: np.ndarray) -> None:
+        """How bits pull on the weights, in steps, by predictor, block, gate and position."""
+        miss, by_block = self._misses(), (len(gates), _BLOCK, -1)
+        is_gate = _rows(_IS_GATE, gates, self._is_gate.reshape(by_block)).mT
+        for pull, own in zip(self._inputs, out):
             pull *= miss
-            yield pull
+            np.matmul(is_gate, pull.reshape(by_block), out=own)
+
+    def _misses(self) -> np.ndarray:
+        return _rows(_MISS, self.levels.reshape(-1, 8), self._mixed)

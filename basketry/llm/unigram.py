@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,29 +11,40 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.batches import offsets_of, sliced, split_words
+from basketry.llm.batches import offsets_of, sliced
 from basketry.llm.rows import distinct_texts_of
+from basketry.llm.words_task import WordCounter, WordIndex, Words
 from basketry.scaling.checkpoints import stage
 
 _SMOOTHING = 0.5
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _MAX_COMMON_WORD_BYTES = 32
-# Arrow builds a new hash table for every count or lookup of words, so several slices share one.
-_SLICES_AT_ONCE = 4
+# A task hands over its counts when it has about this many words, and starts afresh.
+_FLUSH_WORDS = 1_000_000
+# What a row of the vocabulary takes besides its word, and how much of it a task may hash.
+_ROW_BYTES = 96
+_HASHED_BYTES = 32 << 20
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """``(word, n)`` over all texts, with A-Z lower-cased. Batches are counted before shuffling."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = sliced(batches, "text", _SLICE_BYTES)
-        words = (split_words(pc.ascii_lower(batch["text"]))[0] for batch in slices)
-        for counts in map(pc.value_counts, map(pa.chunked_array, batched(words, _SLICES_AT_ONCE))):
-            yield pa.record_batch(counts.flatten(), names=["word", "n"])
+        counter = None
+        for batch in sliced(batches, "text", _SLICE_BYTES):
+            words = Words(pc.ascii_lower(batch["text"]))
+            if counter and not counter.has_room_for(words):
+                yield counter.counts()
+                counter = None
+            counter = counter or WordCounter(max(_FLUSH_WORDS, len(words)))
+            counter.add(words)
+        if counter:
+            yield counter.counts()
         pa.default_memory_pool().release_unused()
 
     counts = texts.select("text").mapInArrow(count, "word string, n long")
-    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+    # A task's words are nearly distinct already, so adding them up before the shuffle gains little.
+    return counts.repartition("word").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def unigram_scores(
@@ -53,7 +63,8 @@ def unigram_scores(
     training = distinct_texts_of(training)
     vocabulary = stage(word_counts(training))
     n_ends = training.count()
-    n_words, n_occurrences = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
+    sums = (F.zeroifnull(F.sum(value)) for value in ("n", F.octet_length("word") + _ROW_BYTES))
+    n_words, n_occurrences, n_bytes = vocabulary.agg(F.count("*"), *sums).first()
     n_training = n_occurrences + n_ends
     n_kinds = n_words + (n_ends > 0)
 
@@ -63,7 +74,7 @@ def unigram_scores(
     partly = stage(_score_common_words(distinct_texts_of(documents), gains, common_words))
     rare = partly.select("doc_id", F.explode("rare").alias("word"))
     # A word can be hot here only if it is very long or unseen; adaptive execution splits those.
-    known = rare.join(gains, "word").select(
+    known = rare.join(_hashed_if_small(gains, n_bytes), "word").select(
         "doc_id", F.lit(0).alias("n_words"), F.lit(1).alias("n_known"), "gain"
     )
     n_tokens = F.sum("n_words") + 1
@@ -81,22 +92,21 @@ def unigram_scores(
     )
 
 
+def _hashed_if_small(gains: DataFrame, n_bytes: int) -> DataFrame:
+    """Ask for a hash join, which sorts nothing but cannot spill, if the partitions are small."""
+    n_partitions = int(gains.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return gains.hint("shuffle_hash") if n_bytes <= n_partitions * _HASHED_BYTES else gains
+
+
 def _placed_words(
     batches: Iterable[pa.RecordBatch], common: pa.ChunkedArray
-) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[np.ndarray, Words, np.ndarray, np.ndarray]]:
     """Slice by slice: the ids, the words, each word's text, and its place in ``common`` or -1."""
-    slices = (
-        (np.array(batch["doc_id"]), *split_words(pc.ascii_lower(batch["text"])))
-        for batch in sliced(batches, "text", _SLICE_BYTES)
-    )
-    for group in batched(slices, _SLICES_AT_ONCE):
-        all_words = pa.chunked_array([words for _, words, _ in group])
-        places = pc.index_in(all_words, common).fill_null(-1).to_numpy()
-        for ids, words, owner in group:
-            yield ids, words, owner, places[: len(words)]
-            places = places[len(words) :]
-        del group, all_words
-    pa.default_memory_pool().release_unused()
+    index = WordIndex(common.combine_chunks())
+    for batch in sliced(batches, "text", _SLICE_BYTES):
+        words = Words(pc.ascii_lower(batch["text"]))
+        owner = np.repeat(np.arange(len(batch)), words.n_words)
+        yield np.array(batch["doc_id"]), words, owner, index.places(words)
 
 
 def _score_common_words(texts: DataFrame, gains: DataFrame, common_words: int) -> DataFrame:
@@ -109,18 +119,17 @@ def _score_common_words(texts: DataFrame, gains: DataFrame, common_words: int) -
     shared = texts.sparkSession.sparkContext.broadcast(common.combine_chunks())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common_gains = np.append(shared.value["gain"].to_numpy(), 0.0)
         for ids, words, owner, place in _placed_words(batches, shared.value["word"]):
-            is_rare = place < 0
-            gain = np.append(shared.value["gain"].to_numpy(), 0.0)[place]
-            n_words = np.bincount(owner, minlength=len(ids))
-            n_rare = np.bincount(owner[is_rare], minlength=len(ids))
+            rare, gain, n_words = np.flatnonzero(place < 0), common_gains.take(place), words.n_words
+            n_rare = np.bincount(owner[rare], minlength=len(ids))
             yield pa.record_batch(
                 {
                     "doc_id": ids,
                     "n_words": n_words,
                     "n_known": n_words - n_rare,
                     "gain": np.bincount(owner, gain, len(ids)).astype(float),
-                    "rare": pa.ListArray.from_arrays(offsets_of(n_rare), words.filter(is_rare)),
+                    "rare": pa.ListArray.from_arrays(offsets_of(n_rare), words.strings(rare)),
                 }
             )
 

@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from basketry.llm import context_mixing, queries, unigram
+from basketry.llm import context_mixing, mixing_task, queries, unigram
 from basketry.llm.context_mixing import mixing_scores, train_mixing_model
 from basketry.llm.mixing_task import Mixer, Stream, modelled_bytes, streams
 from basketry.llm.unigram import unigram_scores
+from basketry.llm.words_task import WordCounter, WordIndex, Words
 from tests.helpers import mapping
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, sample_column, untidy
 
@@ -173,6 +174,73 @@ def test_slices_that_share_a_word_lookup_get_their_own_places():
     assert found == {0: [1, 0], 1: [], 2: [-1, 1, 1], 3: [0], 4: [-1], 5: [0, -1]}
 
 
+def made_up_texts():
+    """Made-up noise with repeated words of every length, odd bytes and all kinds of white space."""
+    rng = random.Random(0)
+    words = ["".join(rng.choices("ab\0é\x1c", k=rng.randint(1, 24))) for _ in range(3000)]
+    spaced = [word + rng.choice([*" \t\n\v\f\r", "  "]) for word in rng.choices(words, k=12_000)]
+    texts = ["".join(spaced[first : first + 300]).strip(" ") for first in range(0, 12_000, 300)]
+    return ["", " ", "x" * 16, "x" * 17, *texts, "\0" * 9, "y" * 40_000]
+
+
+@pytest.mark.parametrize("size", [5000, 1 << 20])
+def test_counting_by_sorting_gives_the_keys_that_scoring_asks_for(size):
+    stream = Stream([modelled_bytes(text.encode()) for text in made_up_texts()])
+    runs = list(mixing_task.key_counts([stream], size))
+    runs += [shorter for run in runs for shorter in mixing_task.shorter_counts(*run)]
+    group = mixing_task.StreamGroup(stream.size)
+    group.add(stream)
+    asked = mixing_task.HeldTables(group, lambda keys: None).odds(slice(None))[stream.is_text]
+    np.testing.assert_equal(mixing_task.merged_counts(runs), np.unique(asked, return_counts=True))
+
+
+def test_bytes_share_a_key_only_if_they_share_its_context():
+    texts = [modelled_bytes(text.encode()) for text in made_up_texts()[:-1]]
+    stream = Stream(texts)
+    group = mixing_task.StreamGroup(stream.size)
+    group.add(stream)
+    keys = mixing_task.HeldTables(group, lambda keys: None).odds(slice(None))[stream.is_text]
+    plain = []
+    for text in texts:
+        padded = b"\n" * 6 + text
+        for at in range(len(text)):
+            word = text[text.rfind(b" ", 0, at) + 1 : at + 1]
+            plain += enumerate([*(padded[at + 6 - n : at + 7] for n in (2, 4, 6)), word])
+    found = keys.ravel().tolist()
+    assert len(set(zip(found, plain, strict=True))) == len(set(found)) == len(set(plain))
+
+
+@pytest.mark.parametrize("n_keys", [1, 2, 64, 5000])
+def test_keys_are_found_however_unevenly_they_are_spread(n_keys):
+    rng = np.random.default_rng(0)
+    even = rng.integers(1 << 64, size=n_keys, dtype=np.uint64)
+    for keys in map(np.unique, [even, even >> 50, even >> even % 64]):
+        wanted = np.concatenate([keys, keys - 1, keys + 1, even, ~keys])
+        expected = keys[:-1].searchsorted(wanted)
+        assert mixing_task._places_among(wanted, keys).tolist() == expected.tolist()
+
+
+def test_one_table_counts_or_finds_the_words_of_all_slices():
+    texts = made_up_texts()
+    plain = [word.decode() for text in texts for word in text.encode().split()]
+    known = {word: place for place, word in enumerate(sorted(set(plain))[::2])}
+    counter, index, places = WordCounter(len(plain)), WordIndex(pa.array(list(known))), []
+    for first in range(0, len(texts), 2):
+        words = Words(pa.array(texts).slice(first, 2))
+        counter.add(words)
+        places += index.places(words).tolist()
+    assert sorted(zip(*counter.counts().to_pydict().values())) == sorted(Counter(plain).items())
+    assert places == [known.get(word, -1) for word in plain]
+
+
+def test_a_task_with_more_words_than_room_counts_them_all(spark, monkeypatch):
+    monkeypatch.setattr(unigram, "_SLICE_BYTES", 1000)
+    monkeypatch.setattr(unigram, "_FLUSH_WORDS", 100)
+    texts = made_up_texts()
+    found = mapping(unigram.word_counts(documents_of(spark, texts).coalesce(1)), "word", "n")
+    assert found == Counter(word.decode() for text in texts for word in text.encode().split())
+
+
 def test_empty_tables(spark, model):
     blank = train_mixing_model(documents_of(spark, []), max_model_bytes=2 << 20)
     assert mixing_scores(documents_of(spark, ["any text"]), blank).first().bits_per_byte == 8
