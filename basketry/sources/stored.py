@@ -217,15 +217,19 @@ class KeyedTable(StoredTable):
         self.key = list(key)
         self.bucket_by = list(bucket_by or key)
 
-    def read(self, matching: Measured | DataFrame | None = None) -> DataFrame:
+    def read(
+        self, matching: Measured | DataFrame | None = None, n_rows: str | None = None
+    ) -> DataFrame:
         """The table as it is now, or just the rows that agree with a row of ``matching``.
 
-        ``matching`` has the ``bucket_by`` columns, and may have more of the key.
+        ``matching`` has the ``bucket_by`` columns, and may have more of the key. If it knows about
+        how many stored rows each of its rows has, name that column as ``n_rows``; this saves a scan
+        in search of hot keys.
         """
         if matching is None or self.log.latest("n_buckets") is None:
             return self._merged(self._live_commits())
         matching = measure(matching) if isinstance(matching, DataFrame) else matching
-        return self._merged(*self._located(matching))
+        return self._merged(*self._located(matching), n_rows)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table, in as many buckets as a new one would get."""
@@ -266,6 +270,13 @@ class KeyedTable(StoredTable):
         """The rows that one upsert inserted or replaced."""
         return self._surviving(self._scan([commit], self._DELETED))
 
+    def share_of(self, commit: Commit) -> float:
+        """The size of one upsert's files against that of the table's, without reading any."""
+        return self._bytes([commit]) / self._bytes(self._live_commits()) if commit["buckets"] else 0
+
+    def _bytes(self, commits: Iterable[Commit]) -> int:
+        return sum(files.total_bytes(self.spark, self.log.location(commit)) for commit in commits)
+
     def _add(self, rows: DataFrame, **notes: Any) -> Commit:
         commit = self._commit(rows, self._n_buckets(), full=False, **notes)
         live = self._live_commits(commit["buckets"])
@@ -307,8 +318,7 @@ class KeyedTable(StoredTable):
         shuffled = keys.shuffled_unless_tiny()
         if shuffled.fits_broadcast == keys.fits_broadcast:
             return live, keys
-        stored = sum(files.total_bytes(self.spark, self.log.location(commit)) for commit in live)
-        return live, keys if keys.n_bytes * self._BROADCAST_GAIN <= stored else shuffled
+        return live, keys if keys.n_bytes * self._BROADCAST_GAIN <= self._bytes(live) else shuffled
 
     def _n_buckets(self, anew: bool = False) -> int:
         last = None if anew else self.log.latest("n_buckets")
@@ -319,16 +329,18 @@ class KeyedTable(StoredTable):
         typed = (F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by)
         return F.pmod(F.xxhash64(*typed), F.lit(n_buckets))
 
-    def _merged(self, live: list[Commit], matching: Measured | None = None) -> DataFrame:
+    def _merged(
+        self, live: list[Commit], matching: Measured | None = None, n_rows: str | None = None
+    ) -> DataFrame:
         partial = [commit for commit in live if not commit["full"]]
         base = self._scan([commit for commit in live if commit["full"]]).select(*self.schema.names)
         changes = self._scan(partial, self._DELETED)
         if matching is not None and live:
             on = [name for name in self.key if name in matching.rows.columns]
             if len(partial) < len(live):
-                base = lookup(base, matching, on, "left_semi")
+                base = lookup(base, matching, on, "left_semi", n_rows)
             if partial:
-                changes = lookup(changes, matching, on, "left_semi")
+                changes = lookup(changes, matching, on, "left_semi", n_rows)
 
         untouched = base.join(changes.select(*self.key), self.key, "left_anti")
         if len({commit["version"] for commit in partial}) > 1:

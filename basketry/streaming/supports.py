@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from basketry import settings
 from basketry.functions.itemsets import itemset_size
 from basketry.functions.times import utc_date
 from basketry.operators.baskets import basket_rows
 from basketry.operators.containment import containment_join
 from basketry.operators.preparation import with_both_ids
-from basketry.scaling.checkpoints import materialize, measure
+from basketry.scaling.checkpoints import Measured, materialize, measure, measure_part
 from basketry.scaling.joins import lookup
 from basketry.scaling.ranking import first_per_group
 from basketry.sources.lines import rows_fingerprint
-from basketry.sources.stored import KeyedTable
+from basketry.sources.stored import Commit, KeyedTable
 from basketry.streaming.base import StreamJob
 
 _MEMBER = ["basket_id", "item"]
+# A batch that brings this share of all completions is likely to change most frequent itemsets.
+_LARGE_SHARE = 1 / 8
 
 
 class MonthlySupport(StreamJob):
@@ -57,7 +60,8 @@ class WatchlistAlerts(StreamJob):
     """Records each watched itemset that ``min_support`` users have completed, and since when.
 
     A user completes an itemset with their first review of the last business that they lacked.
-    A batch only revisits its own users, and then the itemsets whose completions changed.
+    A batch only revisits its own users, and then the itemsets whose completions changed. A large
+    batch revisits all itemsets, because picking out most of them costs more than it saves.
     """
 
     def __init__(
@@ -105,12 +109,24 @@ class WatchlistAlerts(StreamJob):
         """Every step writes absolute values, so a repeated batch does no harm."""
         watched = lookup(visits, self.items, "item", "left_semi")
         commit = self.visits.upsert(watched.withColumn("batch_id", F.lit(batch_id)))
-        commit = self.completions.upsert(self._completions(self.visits.upserted(commit), batch_id))
-        self.alerts.upsert(self._alerts_for(self.completions.upserted(commit)), batch_id=batch_id)
-
-    def _completions(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """The completions in which one of the ``changed`` visits takes part."""
-        visits = materialize(self.visits.read(changed.select("basket_id").distinct()))
+        users, most_visits = self._users(commit)
+        completions = self._completions(users, most_visits, batch_id)
+        commit = self.completions.upsert(completions, most_visits=most_visits)
+        self.alerts.upsert(self._alerts_for(commit), batch_id=batch_id)
+
+    def _users(self, commit: Commit) -> tuple[Measured, int]:
+        """The users of an upsert with their ``count`` in it, and a bound on any user's visits."""
+        counts = self.visits.upserted(commit).groupBy("basket_id").count()
+        _, users, totals = measure_part(counts, F.lit(True), most=F.max("count"))
+        last = next(self.completions.log.newest_first(), None)
+        earlier = last.get("most_visits", self.items.n_rows) if last else 0
+        return users, min(earlier + totals["most"], self.items.n_rows)
+
+    def _completions(self, users: Measured, most_visits: int, batch_id: int) -> DataFrame:
+        """The completions of ``users`` in which a visit of this batch takes part."""
+        # The stored visits are searched for hot users only if there can be any.
+        none_hot = most_visits <= settings.ROWS_PER_KEY.of(self.spark)
+        visits = materialize(self.visits.read(users, "count" if none_hot else None))
         members = visits.select(*_MEMBER, F.struct("first_at", "batch_id").alias("value"))
         return (
             containment_join(members, self.watched, recurring=True)
@@ -118,8 +134,12 @@ class WatchlistAlerts(StreamJob):
             .withColumn("completed_at", F.array_max("values.first_at"))
         )
 
-    def _alerts_for(self, changed: DataFrame) -> DataFrame:
-        completions = materialize(self.completions.read(changed.select("itemset").distinct()))
+    def _alerts_for(self, commit: Commit) -> DataFrame:
+        """The alerts that an upsert of completions may have changed."""
+        changed = None
+        if self.completions.share_of(commit) < _LARGE_SHARE:
+            changed = self.completions.upserted(commit).select("itemset").distinct()
+        completions = materialize(self.completions.read(changed).drop("basket_id"))
         supports = completions.groupBy("itemset").agg(F.count("*").alias("support"))
         return (
             first_per_group(completions, "itemset", ["completed_at"], self.min_support)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ from basketry.operators.identifying import identifying_itemsets
 from basketry.operators.significance import itemset_significance, swap_randomised
 from basketry.operators.similarity import similar_baskets
 from basketry.operators.tolerant import tolerant_itemsets
+from basketry.scaling import joins
 from basketry.sources.tables import SCHEMAS
 from basketry.streaming.pairs import PairSupport
 from basketry.streaming.supports import WatchlistAlerts
@@ -114,6 +116,53 @@ def test_a_large_batch_of_alerts_broadcasts_no_users(spark, tmp_path, set_limit,
     assert sent and "basket_id" not in sent
 
 
+@pytest.fixture
+def searched_keys(monkeypatch):
+    """The keys for which stored files were scanned in search of hot values."""
+    searched, estimate = [], joins._estimated_loads
+
+    def noting(facts, keys):
+        if facts.inputFiles():
+            searched.extend(keys)
+        return estimate(facts, keys)
+
+    monkeypatch.setattr(joins, "_estimated_loads", noting)
+    return searched
+
+
+def alerts_after(spark, folder, visits):
+    """Resume a job with ``(user, business, second)`` rows. Gives it, and its alerts by itemset."""
+    rows = [(0, *ids, 5, at and datetime.fromtimestamp(at, UTC), None) for *ids, at in visits]
+    frame(spark, rows, SCHEMAS["reviews"]).coalesce(1).write.parquet(f"{folder}/inbox", "append")
+    watched = frame(spark, [(["a", "b"],), ([""],), (["c"],)], "itemset array<string>")
+    job = WatchlistAlerts(spark, f"{folder}/job", watched, 2)
+    found = job.catch_up(spark.readStream.schema(SCHEMAS["reviews"]).parquet(f"{folder}/inbox"), 1)
+    return job, mapping(found, value=F.array("support", F.unix_seconds("frequent_since")))
+
+
+def test_alerts_scan_for_hot_keys_only_once_a_user_can_be_hot(
+    spark, tmp_path, no_broadcasts, set_limit, searched_keys
+):
+    set_limit(settings.ROWS_PER_KEY, 3)
+    odd = [(None, "a", 1), ("u", None, 1), ("v", "b", None), ("", "", 3), ("", "", 3), ("w", "", 4)]
+    _, found = alerts_after(spark, tmp_path, [("u", "a", 5), ("u", "b", 9), ("v", "a", 6), *odd])
+    assert found == {("",): (2, 4)}
+    _, found = alerts_after(spark, tmp_path, [("u", "b", 2), ("v", "b", 7)])
+    assert found == {("",): (2, 4), ("a", "b"): (2, 7)}
+    assert searched_keys == []
+    _, found = alerts_after(spark, tmp_path, [("u", "", 1), ("u", "c", 1)])
+    assert found == {("",): (3, 3), ("a", "b"): (2, 7)}
+    assert searched_keys == ["basket_id"]
+
+
+def test_a_small_batch_rewrites_only_its_own_alerts(spark, tmp_path):
+    assert alerts_after(spark, tmp_path, [(None, "c", 1)])[1] == {}
+    alerts_after(spark, tmp_path, [(long_id(n), item, 5) for n in range(50) for item in ("", "c")])
+    job, found = alerts_after(spark, tmp_path, [("u", "c", 1), ("v", "c", 2)])
+    assert found == {("",): (50, 5), ("c",): (52, 2)}
+    assert mapping(job.alerts.upserted(job.alerts.log.latest("batch_id"))) == {("c",): 52}
+
+
 def test_identifying_sets_are_searched_without_the_ids(spark, shuffled_ids):
     baskets = {}
     for n in range(30):
