miner_comparison: send FP-Growth's paths to their trees in one shuffle

Symptom: The query shuffled 234 MB for 1.3 M input lines, about 100 MB of it in the second miner.
Evidence: FP-Growth joined all baskets to a broadcast copy of themselves and shuffled the pairs to count them, three times over (21.7 MB each) as soon as one basket was long.
Fix: Cut each item's path from its basket's sorted list and let the tree drop infrequent items; pairs are counted in Spark only for items of long baskets and for bases too large for one task.
Effect: at 1 GB of input CPU 1394 -> 1064 s, shuffle 2.76 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 226 MB; at 6 GB of input CPU 5625 -> 3926 s, shuffle 21.10 -> 15.47 GB, spill 1.96 -> 0.00 GB, read 4.10 -> 4.10 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 1208 -> 872 MB; with hot keys, at 1 GB of input CPU 1297 -> 1161 s, shuffle 2.76 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 226 MB.

@@ -1,9 +1,9 @@
 """FP-Growth (Han, Pei and Yin, SIGMOD 2000), as a second opinion on the general-purpose miner.
 
 To be worth comparing with, it shares no mining code with the others: it works on the ids as they
-are, finds conditional pattern bases by joins and mines them as FP-trees. A base that is too large
-for one task is conditioned on a further item. No basket is ever held as a whole, so neither its
-length nor the number of frequent items is limited.
+are, gathers each item's conditional pattern base and mines it as an FP-tree. A base that is too
+large for one task is conditioned on a further item. No long basket is ever held as a whole, so
+neither its length nor the number of frequent items is limited.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from basketry.functions.itemsets import itemset_size
 from basketry.functions.thresholds import check_support
 from basketry.operators import fptree_task
 from basketry.operators.baskets import long_form
-from basketry.scaling.checkpoints import Measured, materialize_with_totals, measure, stage
+from basketry.scaling.checkpoints import Measured, materialize, measure, measure_part, stage
 from basketry.scaling.joins import lookup
 from basketry.scaling.ranking import first_per_group
 
@@ -35,6 +35,7 @@ cloudpickle.register_pickle_by_value(fptree_task)
 _CELLS_PER_NODE = 8
 _ROWS_PER_BATCH = 10_000
 _BASKET = ["suffix", "basket_id"]
+_PAIR = ["extended", "other"]
 
 
 def fpgrowth_itemsets(
@@ -45,31 +46,29 @@ def fpgrowth_itemsets(
     The trees are mined in ``num_partitions`` tasks, by default as many as their size calls for.
     """
     check_support(min_support)
-    spark = members.sparkSession
-    max_nodes = settings.TASK_CELLS.of(spark) // _CELLS_PER_NODE
     no_suffix = F.slice(F.array("item"), 1, 0).alias("suffix")
     cells = long_form(members).select(no_suffix, "basket_id", "item")
     frequent = _frequent_items(cells, min_support)
     found = [frequent.rows.select(_extended().alias("itemset"), "support")]
     while frequent.n_rows:
-        cells = _condition(cells, frequent, min_support)
+        paths = _condition(cells, frequent, min_support)
+        unmerged = paths.select("suffix", "path", F.lit(1).cast("long").alias("support"))
+        mined, large = _mine_small_bases(unmerged, min_support, num_partitions)
+        found.append(mined)
+        if large.n_rows == 0:
+            break
+
+        # A large base may still fit a task without its infrequent items and its repeated paths.
+        paths = lookup(paths, large, "suffix", "left_semi", "n_nodes")
+        cells = stage(paths.select(*_BASKET, F.explode("path").alias("item")))
         frequent = _frequent_items(cells, min_support)
         cells = lookup(cells, frequent, ["suffix", "item"], "left_semi", "support")
-        paths, totals = materialize_with_totals(
-            cells.groupBy(*_BASKET)
-            .agg(F.sort_array(F.collect_list("item")).alias("path"))
-            .groupBy("suffix", "path")
-            .agg(F.count("*").alias("support")),
-            n_nodes=F.sum(F.size("path")),
-        )
-        n_tasks = num_partitions or settings.tasks_for(spark, totals["n_nodes"] * _CELLS_PER_NODE)
-        if totals["n_nodes"] <= max_nodes:
-            found.append(_mine_trees(paths, min_support, n_tasks))
+        paths = _as_paths(cells).groupBy("suffix", "path").agg(F.count("*").alias("support"))
+        mined, large = _mine_small_bases(materialize(paths), min_support, num_partitions)
+        found.append(mined)
+        if large.n_rows == 0:
             break
-        sizes = paths.groupBy("suffix").agg(F.sum(F.size("path")).alias("n_nodes"))
-        large = measure(sizes.where(F.col("n_nodes") > max_nodes))
-        small_paths = lookup(paths, large, "suffix", "left_anti", "n_nodes")
-        found.append(_mine_trees(small_paths, min_support, n_tasks))
+
         frequent = measure(lookup(frequent.rows, large, "suffix", "left_semi"))
         found.append(frequent.rows.select(_extended().alias("itemset"), "support"))
         if frequent.n_rows:
@@ -88,38 +87,88 @@ def _frequent_items(cells: DataFrame, min_support: int) -> Measured:
     return measure(supports.where(F.col("support") >= min_support))
 
 
-def _condition(cells: DataFrame, frequent: Measured, min_support: int) -> DataFrame:
-    """Move each frequent item into the suffix; its base is the more frequent items beside it.
+def _as_paths(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*_BASKET).agg(F.sort_array(F.collect_list("item")).alias("path"))
 
-    An item is not paired up in its longest baskets, as long as they are too few to make a pair
-    frequent alone. The partners that it has elsewhere are looked up in them instead.
-    """
-    ranked = measure(lookup(cells, frequent, ["suffix", "item"], n_facts="support"))
-    heads = ranked.rows.withColumn("extended", _extended())
-    others = ranked.select(*_BASKET, F.col("item").alias("other"), F.col("support").alias("n"))
-    comes_first = F.struct(F.col("n").alias("support"), F.col("other").alias("item"))
 
-    def paired(some: DataFrame) -> DataFrame:
-        pairs = lookup(some, others, _BASKET).where(comes_first > F.struct("support", "item"))
-        return pairs.select("extended", "basket_id", "other")
+def _condition(cells: DataFrame, frequent: Measured, min_support: int) -> DataFrame:
+    """Move each frequent item into the suffix; its ``path`` is the more frequent items beside it.
 
-    widths = ranked.rows.groupBy(*_BASKET).agg(F.count("*").alias("width"))
+    A path is one row, so the pairs of an ordinary basket are never shuffled one by one.
+    """
+    ranked = lookup(cells, frequent, ["suffix", "item"], n_facts="support")
+    ranked = materialize(ranked.where(F.col("basket_id").isNotNull()))
+    widths = ranked.groupBy(*_BASKET).agg(F.count("*").alias("width"))
     long = measure(widths.where(F.col("width") > settings.PACKED_ITEMS.of(cells.sparkSession)))
+    ordinary = lookup(ranked, long, _BASKET, "left_anti", "width") if long.n_rows else ranked
+    rarest_first = F.sort_array(F.collect_set(F.struct("support", "item")))["item"]
+    later = F.slice("items", F.col("index") + 2, F.size("items"))
+    paths = (
+        materialize(ordinary.groupBy(*_BASKET).agg(rarest_first.alias("items")))
+        .select("*", F.posexplode("items").alias("index", "item"))
+        .select(_extended().alias("suffix"), "basket_id", later.alias("path"))
+        .where(F.size("path") > 0)
+    )
     if long.n_rows == 0:
-        return paired(heads).toDF(*_BASKET, "item")
+        return paths
+    in_long = measure(lookup(ranked, long, _BASKET, n_facts="width"))
+    return paths.union(_long_paths(in_long, paths, min_support))
+
+
+def _long_paths(in_long: Measured, ordinary: DataFrame, min_support: int) -> DataFrame:
+    """The paths of the long baskets, with just the items that are frequent with their suffix.
 
-    in_long = lookup(heads, long, _BASKET, n_facts="width")
+    An item is not paired up in its longest baskets, as long as they are too few to make a pair
+    frequent alone. The partners that it has elsewhere are looked up in them instead.
+    """
+    heads = in_long.rows.withColumn("extended", _extended())
+    others = in_long.select(*_BASKET, F.col("item").alias("other"), F.col("support").alias("n"))
+    comes_first = F.struct(F.col("n").alias("support"), F.col("other").alias("item"))
     longest_first = [F.desc("width"), "basket_id"]
-    skipped = measure(first_per_group(in_long, "extended", longest_first, min_support - 1))
-    pairs = paired(lookup(heads, skipped, [*_BASKET, "item"], "left_anti"))
-    partners = pairs.groupBy("extended", "other").agg(F.count("*").alias("n_met"))
+    skipped = measure(first_per_group(heads, "extended", longest_first, min_support - 1))
+    pairs = (
+        lookup(lookup(heads, skipped, [*_BASKET, "item"], "left_anti"), others, _BASKET)
+        .where(comes_first > F.struct("support", "item"))
+        .select(*_PAIR, "basket_id")
+    )
+
+    wanted = heads.select(F.col("extended").alias("suffix"), "support").distinct()
+    elsewhere = lookup(ordinary, wanted, "suffix", "left_semi", "support")
+    met = pairs.select(*_PAIR).union(elsewhere.select("suffix", F.explode("path")))
     n_skipped = skipped.rows.groupBy("extended").agg(F.count("*").alias("n_skipped"))
-    hopeful = partners.join(n_skipped, "extended").where(
-        F.col("n_met") + F.col("n_skipped") >= min_support
+    hopeful = materialize(
+        met.groupBy(*_PAIR)
+        .agg(F.count("*").alias("n_met"))
+        .join(n_skipped, "extended", "left")
+        .where(F.col("n_met") + F.zeroifnull("n_skipped") >= min_support)
+        .select(*_PAIR, "n_met")
     )
     asked = hopeful.join(skipped.rows, "extended")
     held = asked.join(others.rows, [*_BASKET, "other"], "left_semi")
-    return pairs.union(held.select(*pairs.columns)).toDF(*_BASKET, "item")
+    held = materialize(held.select(*pairs.columns))
+    frequent = (
+        hopeful.union(held.select(*_PAIR, F.lit(1)))
+        .groupBy(*_PAIR)
+        .agg(F.sum("n_met").alias("support"))
+        .where(F.col("support") >= min_support)
+    )
+    kept = lookup(pairs.union(held), frequent, _PAIR, "left_semi", "support")
+    return _as_paths(kept.select("extended", "basket_id", "other").toDF(*_BASKET, "item"))
+
+
+def _mine_small_bases(
+    paths: DataFrame, min_support: int, n_tasks: int | None
+) -> tuple[DataFrame, Measured]:
+    """The itemsets of the bases that fit a task, and ``(suffix, n_nodes)`` of the other bases."""
+    spark = paths.sparkSession
+    too_large = F.col("n_nodes") > settings.TASK_CELLS.of(spark) // _CELLS_PER_NODE
+    sizes = paths.groupBy("suffix").agg(F.sum(F.size("path")).alias("n_nodes"))
+    in_small = F.sum(F.when(~too_large, F.col("n_nodes")))
+    _, large, totals = measure_part(sizes, too_large, in_small=in_small)
+    if large.n_rows:
+        paths = lookup(paths, large, "suffix", "left_anti", "n_nodes")
+    n_tasks = n_tasks or settings.tasks_for(spark, totals["in_small"] * _CELLS_PER_NODE)
+    return _mine_trees(paths, min_support, n_tasks), large
 
 
 def _mine_trees(paths: DataFrame, min_support: int, n_tasks: int) -> DataFrame:

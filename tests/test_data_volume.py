@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketry import settings
 from basketry.models.recommender import Recommender, hold_out_last
 from basketry.operators.containment import candidate_support
+from basketry.operators.fpgrowth import fpgrowth_itemsets
 from basketry.operators.identifying import identifying_itemsets
 from basketry.operators.significance import itemset_significance, swap_randomised
 from basketry.operators.similarity import similar_baskets
@@ -99,6 +100,17 @@ def test_similar_pairs_are_compared_without_their_ids(spark, shuffled_ids):
     assert n_ids < 3000
 
 
+def test_fpgrowth_does_not_shuffle_a_basket_pair_by_pair(spark, shuffled_ids, set_limit):
+    set_limit(settings.PACKED_ITEMS, 40)
+    rows = {f"r{r}": [f"{r}-{c}" for c in range(40)] for r in range(40)}
+    columns = {f"c{c}": [f"{r}-{c}" for r in range(40)] for c in range(40)}
+    long = ["0-1", *(f"{n}-{n}" for n in range(40))]
+    members = members_of(spark, rows | columns | {"long": long})
+    found, n_ids = shuffled_ids(lambda: rows_of(fpgrowth_itemsets(members, 2), "k"))
+    assert found == {(1,): 1600, (2,): 2}
+    assert n_ids < 500
+
+
 def stream_of(spark, folder, baskets):
     rows = [(0, key, item, 5, 0, None) for key, items in baskets.items() for item in items]
     frame(spark, rows, SCHEMAS["reviews"]).coalesce(1).write.parquet(f"{folder}/inbox")

@@ -14,6 +14,7 @@ from tests.helpers import (
     SIX_USERS,
     all_supports,
     edges_of,
+    frame,
     mapping,
     members_of,
     random_baskets,
@@ -191,6 +192,12 @@ def test_fpgrowth_splits_a_tree_that_is_too_large_for_one_task(spark, set_limit,
     assert mapping(found) == all_supports(baskets, 4)
 
 
+def test_fpgrowth_counts_rows_with_a_null_id_but_pairs_none_of_them(spark):
+    rows = [(key, item) for key in (None, "", "u") for item in (None, "", "a")]
+    found = fpgrowth_itemsets(frame(spark, rows, "basket_id string, item string"), 2)
+    assert mapping(found) == {(None,): 3, ("",): 3, ("a",): 3, ("", "a"): 2}
+
+
 def test_pairs_are_counted_before_they_are_joined_to_the_wide_baskets(spark, set_limit, capsys):
     set_limit(settings.PACKED_ITEMS, 5)
     members = members_of(spark, {"wide": "abcdef", "1": "abc", "2": "def"})
